@@ -1,0 +1,16 @@
+"""Control over how often a costly column is computed."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters and projections read instead of recomputing.
+
+    Catalyst pushes a filter below a plain projection by copying the expression into it, which would
+    decode or clean each document twice. It does not push one below the generator used here, while
+    filters on other columns still reach the scan.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -68,25 +68,29 @@ class StopWordRule:
         """A struct of ``word_count``, ``target_words``, ``english_words`` and ``accepted``."""
 
         def among(found: Column, vocabulary: tuple[str, ...]) -> Column:
-            return F.size(F.filter(found, lambda word: word.isin(*vocabulary))).cast("bigint")
+            return F.filter(found, lambda word: word.isin(*vocabulary))
 
-        def count(found: Column) -> Column:
-            return F.struct(
-                F.size(found).cast("bigint").alias("word_count"),
-                among(found, self.target_words).alias("target_words"),
-                among(found, self.english_words).alias("english_words"),
-            )
-
-        def judge(counts: Column) -> Column:
-            target = counts["target_words"]
+        def judge(all_words: Column, stop_words: Column) -> Column:
+            total = F.size(all_words).cast("bigint")
+            target = F.size(among(stop_words, self.target_words)).cast("bigint")
+            english = F.size(among(stop_words, self.english_words)).cast("bigint")
             accepted = (
                 (target > 0)
-                & (target * _MAX_WORDS_PER_TARGET_WORD >= counts["word_count"])
-                & (counts["english_words"] * _MIN_TARGET_WORDS_PER_ENGLISH_WORD <= target)
+                & (target * _MAX_WORDS_PER_TARGET_WORD >= total)
+                & (english * _MIN_TARGET_WORDS_PER_ENGLISH_WORD <= target)
             )
-            return counts.withField("accepted", accepted)
+            return F.struct(
+                total.alias("word_count"),
+                target.alias("target_words"),
+                english.alias("english_words"),
+                accepted.alias("accepted"),
+            )
+
+        def sift(all_words: Column) -> Column:
+            stop_words = among(all_words, self.target_words + self.english_words)
+            return let(stop_words, lambda found: judge(all_words, found))
 
-        return let(let(excerpt_words(text, self.excerpt_chars), count), judge)
+        return let(excerpt_words(text, self.excerpt_chars), sift)
 
     def accepts(self, text: Column) -> Column:
         """The verdict alone; never null."""

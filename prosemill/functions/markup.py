@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,57 +29,72 @@ _WITHIN_LINE = "(?d)"
 _ACROSS_LINES = "(?s)"
 _ACROSS_LINES_ANY_CASE = "(?siu)"
 
+# The white space after a heading marker, as much of it as leaves a line end to follow.
+_HEADING_SPACE = rf"(?:{SPACE}*+(?=.*+\n)|{SPACE}*(?=\n))"
 _INNERMOST_BRACES = r"\{[^{}]*+\}"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One named cleaning step."""
+    """One named cleaning step.
+
+    A rule that never looks beyond a line may name a ``trigger``, a literal without which it leaves
+    a line alone. Most lines of prose are then spared its regex.
+    """
 
     name: str
     apply: Callable[[Column], Column]
+    trigger: str | None = None
+
+
+def delete_rule(name: str, pattern: str) -> Rule:
+    """A rule that deletes every match of a Java regex."""
+    # On long texts this beats regexp_replace, which copies what stays one character at a time.
+    return Rule(name, lambda text: F.array_join(F.split(text, pattern), ""))
 
 
-def replace_rule(name: str, pattern: str, replacement: str = "") -> Rule:
+def replace_rule(name: str, pattern: str, replacement: str = "", trigger: str | None = None) -> Rule:
     """A rule that replaces every match of a Java regex."""
-    return Rule(name, lambda text: F.regexp_replace(text, pattern, replacement))
+    return Rule(name, lambda text: F.regexp_replace(text, pattern, replacement), trigger)
 
 
 def _span_rule(name: str, opener: str, closer: str, reach: str, keep_body: bool = False) -> Rule:
-    """Delete from each opener to the next closer within reach.
+    """Delete from each literal ``opener`` to the next match of ``closer`` within reach.
 
     Once an opener has no closer, no later opener within reach has one either. The second branch
     takes that whole stretch and puts it back, which keeps thousands of open brackets linear.
     """
-    pattern = f"{reach}{opener}(?:(.*?){closer}|(?<=({opener}))(.*+))"
-    return replace_rule(name, pattern, "$1$2$3" if keep_body else "$2$3")
+    literal = re.escape(opener)
+    pattern = f"{reach}{literal}(?:(.*?){closer}|(?<=({literal}))(.*+))"
+    trigger = opener if reach == _WITHIN_LINE else None
+    return replace_rule(name, pattern, "$1$2$3" if keep_body else "$2$3", trigger)
 
 
 def _heading_rule(name: str, marker: str) -> Rule:
-    """Delete a heading marker and the white space after it, if a line end follows."""
-    return replace_rule(name, rf"(?dm){marker}(?:{SPACE}*+(.*+)\n|{SPACE}*\n)", "$1\n")
+    """Delete a marker at the start of a line, unless the previous deletion led up to that line."""
+    return delete_rule(name, rf"(?dm){marker}(?<=^{marker})(?<!\n\G{marker}){_HEADING_SPACE}")
 
 
 def _paragraph_rule(name: str, label: str) -> Rule:
     """Delete from ``label:``, in any case, to the next blank line or the end of the text."""
-    pattern = rf"{_ACROSS_LINES_ANY_CASE}{re.escape(label)}:{SPACE}*+.*?(?=\n\n|\z)"
-    return replace_rule(name, pattern)
+    return delete_rule(name, rf"{_ACROSS_LINES_ANY_CASE}{re.escape(label)}:{SPACE}*+.*?(?=\n\n|\z)")
 
 
 def markdown_rules(caption_word: str = "Gambar") -> tuple[Rule, ...]:
     """The twelve Markdown rules. ``caption_word`` is what figure captions start with."""
+    caption = rf"(?d){re.escape(caption_word)} \p{{Nd}}+\..*"
     return (
-        replace_rule("front_matter", r"(?s)\A---.*?---"),
-        _heading_rule("title_marker", r"\A#"),
-        _heading_rule("h4_marker", "^####"),
-        _heading_rule("h2_marker", "^##"),
-        replace_rule("bold_spans", r"(?d)\*\*.*?\*\*"),
-        replace_rule("inline_math", r"(?d)\$.*?\$"),
-        _span_rule("bracket_citations", r"\[", r"\]", _WITHIN_LINE),
-        _span_rule("parentheticals", r"\(", r"\)", _WITHIN_LINE),
-        replace_rule("figure_captions", rf"(?d){re.escape(caption_word)} \p{{Nd}}+\..*"),
+        delete_rule("front_matter", r"(?s)\A---.*?---"),
+        delete_rule("title_marker", rf"(?d)\A#{_HEADING_SPACE}"),
+        _heading_rule("h4_marker", "####"),
+        _heading_rule("h2_marker", "##"),
+        replace_rule("bold_spans", r"(?d)\*\*.*?\*\*", trigger="**"),
+        replace_rule("inline_math", r"(?d)\$.*?\$", trigger="$"),
+        _span_rule("bracket_citations", "[", r"\]", _WITHIN_LINE),
+        _span_rule("parentheticals", "(", r"\)", _WITHIN_LINE),
+        replace_rule("figure_captions", caption, trigger=caption_word),
         # The loop over rows is possessive: a plain one overflows the stack on long tables.
-        replace_rule("tables", r"(?d)\|.*\|(?:\n\|[-:| ]+\|)?(?:\n\|.*\|)*+"),
+        delete_rule("tables", r"(?d)\|.*\|(?:\n\|[-:| ]+\|)?(?:\n\|.*\|)*+"),
         _span_rule("keywords", "Keywords:", r"(?=\n\n)", _ACROSS_LINES),
         Rule("whitespace", collapse_whitespace),
     )
@@ -88,8 +105,8 @@ def mmd_rules(
 ) -> tuple[Rule, ...]:
     """The eleven rules for LaTeX-flavoured Markdown, with the corpus language's labels."""
     return (
-        _span_rule("title", r"\\title\{", r"\}", _ACROSS_LINES_ANY_CASE, keep_body=True),
-        _span_rule("author", r"\\author\{", r"\}", _ACROSS_LINES),
+        _span_rule("title", r"\title{", r"\}", _ACROSS_LINES_ANY_CASE, keep_body=True),
+        _span_rule("author", r"\author{", r"\}", _ACROSS_LINES),
         replace_rule(
             "abstract",
             r"(?s)\\begin\{abstract\}(.*?)\\end\{abstract\}",
@@ -97,27 +114,37 @@ def mmd_rules(
         ),
         _paragraph_rule("keywords", "Keywords"),
         _paragraph_rule("local_keywords", keywords_label),
-        _span_rule("footnotes", r"\\footnotetext\{", r"\}", _ACROSS_LINES),
-        replace_rule("commands", r"\\[a-zA-Z]++(?:\{[^}\n]*+\})*+"),
-        Rule("asterisks", lambda text: F.replace(text, F.lit("*"))),
-        replace_rule("heading_marks", f"#(?<!##)#*+{SPACE}"),
-        replace_rule("code_blocks", "(?s)```.*?```"),
+        _span_rule("footnotes", r"\footnotetext{", r"\}", _ACROSS_LINES),
+        replace_rule("commands", r"\\[a-zA-Z]++(?:\{[^}\n]*+\})*+", trigger="\\"),
+        delete_rule("asterisks", r"\*"),
+        delete_rule("heading_marks", f"#(?<!##)#*+{SPACE}"),
+        delete_rule("code_blocks", "(?s)```.*?```"),
         Rule("join_lines", join_lines),
     )
 
 
 MARKDOWN_RULES = markdown_rules()
 MMD_RULES = mmd_rules()
-BRACE_RULE = replace_rule("brace_groups", _INNERMOST_BRACES)
+BRACE_RULE = delete_rule("brace_groups", _INNERMOST_BRACES)
+MMD_AND_BRACE_RULES = (*MMD_RULES, BRACE_RULE)
 
 
 def apply_rules(text: Column, rules: Iterable[Rule]) -> Column:
     """Run the rules in order, each on what the earlier ones left. Null stays null."""
-    for rule in rules:
-        text = rule.apply(text)
+    for line_by_line, neighbours in groupby(rules, key=lambda rule: rule.trigger is not None):
+        if line_by_line:
+            text = F.array_join(reduce(_apply_to_lines, neighbours, F.split(text, "\n")), "\n")
+        else:
+            text = reduce(lambda whole, rule: rule.apply(whole), neighbours, text)
     return text
 
 
+def _apply_to_lines(lines: Column, rule: Rule) -> Column:
+    return F.transform(
+        lines, lambda line: F.when(line.contains(rule.trigger), rule.apply(line)).otherwise(line)
+    )
+
+
 def clean_markdown(text: Column) -> Column:
     """Markdown as one line of prose."""
     return apply_rules(text, MARKDOWN_RULES)

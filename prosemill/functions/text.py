@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,21 +26,26 @@ def has_text(text: Column) -> Column:
     return text.rlike(f"[^{SPACE}]")
 
 
+def join_lines(text: Column, tidy: Callable[[Column], Column] = strip) -> Column:
+    """Strip or otherwise ``tidy`` each line, drop the empty ones and join the rest with a space."""
+    return F.array_join(F.array_remove(F.transform(F.split(text, "\n"), tidy), ""), " ")
+
+
 def collapse_whitespace(text: Column) -> Column:
     """Turn every run of white space into one space, and drop those at the ends."""
-    # A lone plain space is already right; not matching it saves a replacement per word.
-    return F.trim(F.regexp_replace(text, f"{SPACE}(?:{SPACE}++|(?<! ))", " "))
 
+    def collapse(line: Column) -> Column:
+        # Most lines are printable ASCII with single spaces, which is cheaper to see than to redo.
+        is_tidy = line.rlike(r"\A[ -~]*\z") & ~line.contains("  ")
+        return F.trim(F.when(is_tidy, line).otherwise(F.regexp_replace(line, f"{SPACE}+", " ")))
 
-def join_lines(text: Column) -> Column:
-    """Strip each line, drop the empty ones and join the rest with a space."""
-    lines = F.transform(F.split(text, "\n"), strip)
-    return F.array_join(F.array_remove(lines, ""), " ")
+    return join_lines(text, collapse)
 
 
 def normalize_newlines(text: Column) -> Column:
     """Turn CRLF and lone CR into LF, as reading a file in text mode does."""
-    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.when(text.contains("\r"), unified).otherwise(text)
 
 
 def words(text: Column) -> Column:

@@ -22,11 +22,12 @@ from prosemill.operators.ordering import with_position
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import read_text, write_text
 
-VOCABULARY_SIZE = 256
+VOCABULARY_SIZE = 128
 DECISION_THRESHOLD = 0.5
 
-_REGULARIZATION = 0.05
-_MAX_ITERATIONS = 25
+# The labels are noisy. A strong penalty suits them, and makes the fit converge in a few passes.
+_REGULARIZATION = 0.2
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def train(
     instances = _with_features(examples, vocabulary, excerpt_chars).select(
         label.alias("label"), array_to_vector(F.col("features")).alias("features")
     )
-    learner = LogisticRegression(regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS)
+    learner = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE)
     fitted = learner.fit(checkpoint(instances))
     weights = tuple(fitted.coefficients.toArray().tolist())
     return VerdictModel(base_rate, vocabulary, weights, fitted.intercept, excerpt_chars)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from prosemill.functions.paths import is_pdf, without_file_scheme
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.functions.text import has_text
-from prosemill.operators.evaluation import compute_once
+from prosemill.operators.execution import compute_once
 from prosemill.sources.folder_scan import with_content
 
 

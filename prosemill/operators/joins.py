@@ -2,34 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prosemill.operators.execution import full_width
+
 # Any key beyond the most frequent 10,000 holds less than a ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session starts a shuffle with."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+_MIN_ROWS_PER_SALT = 8
 
 
 def lookup(rows: DataFrame, *tables: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left-join tables that have at most one row per ``key`` onto rows that may repeat it.
 
     The rows of a frequent key are dealt over several salts by their ``row_id``, and its table row
-    is copied to each. A key never has more salts than rows, so the copies never outweigh the
-    result. Adaptive skew handling cannot do this job: it skips joins that follow an aggregation.
+    is copied to each. A key has fewer salts than rows, so the copies never outweigh the result.
+    Adaptive skew handling cannot do this job: it skips joins that follow an aggregation.
     """
-    width = shuffle_width(rows.sparkSession)
+    width = full_width(rows.sparkSession)
+    wanted_salts = F.least(F.ceil(F.col("count") / _MIN_ROWS_PER_SALT), F.lit(4 * width))
     frequent = F.broadcast(
         rows.groupBy(F.xxhash64(key).alias("_key_hash"))
         .count()
-        .where(F.col("count") > 1)
+        .where(F.col("count") > _MIN_ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(_SALTED_KEYS)
-        .select("_key_hash", F.least("count", F.lit(width)).alias("_salts"))
+        .select("_key_hash", wanted_salts.alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prosemill.functions.binding import let
 from prosemill.functions.csv_records import ends_with_line_break, split_fields, split_records
-from prosemill.operators.evaluation import compute_once
+from prosemill.operators.execution import compute_once
 from prosemill.schemas import FILTER_MANIFEST_CSV, column_names
 from prosemill.sources.folder_scan import with_body
 

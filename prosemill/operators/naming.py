@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prosemill.functions import paths
-from prosemill.functions.binding import let
 from prosemill.functions.numbers import floor_div
 from prosemill.functions.text import occurrences
-from prosemill.operators.joins import lookup, shuffle_width
-from prosemill.operators.ordering import with_position
+from prosemill.operators.execution import full_width
+from prosemill.operators.joins import lookup
+from prosemill.operators.ordering import with_rank
 from prosemill.sources.folder_scan import with_content
+from prosemill.sources.scratch import checkpoint
 
 _FAMILY = ["stem", "extension"]
 _NUMBERS_PER_BLOCK = 16_384
@@ -38,9 +39,8 @@ def assign_unique_names(
     Among files of one name the first by path keeps it, unless a path of ``existing`` has it too.
     The others count up, skipping existing names and every incoming file's own name.
     """
-    incoming = split_names(incoming.select("path"))
-    existing = split_names(existing.select("path"))
-    ranked = with_position(incoming, order=["path"], group=_FAMILY, name="rank")
+    incoming = incoming.select("path")
+    ranked = with_rank(split_names(incoming), order=["path"], group=_FAMILY)
     free = _free_numbers(_claims(incoming, existing), block_size)
     ending = F.when(F.col("number") > 0, F.concat(F.lit("_"), "number")).otherwise("")
     return ranked.join(free, [*_FAMILY, "rank"]).select(
@@ -50,22 +50,29 @@ def assign_unique_names(
 
 def _claims(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """Per family, a row with a null number for each file to name, and one per taken number."""
-    files = incoming.select(*_FAMILY, F.lit(None).cast("bigint").alias("number"))
-    own_names = existing.select(*_FAMILY, F.lit(0).cast("bigint").alias("number"))
-    numbered_names = incoming.union(existing).select(
-        paths.without_copy_number(F.col("stem")).alias("stem"),
-        "extension",
-        paths.copy_number(F.col("stem")).alias("number"),
+    own_numbers = incoming.select("path", F.lit(None).cast("bigint").alias("number")).union(
+        existing.select("path", F.lit(0))
     )
-    return files.union(own_names).union(numbered_names.where(F.col("number").isNotNull()))
+    stem = F.col("stem")
+    in_own_family = F.struct(stem, "number")
+    in_parent_family = F.struct(
+        paths.without_copy_number(stem).alias("stem"), paths.copy_number(stem).alias("number")
+    )
+    claims = split_names(own_numbers).select(
+        "extension", F.posexplode(F.array(in_own_family, in_parent_family)).alias("index", "claim")
+    )
+    is_claim = (F.col("index") == 0) | F.col("claim.number").isNotNull()
+    return claims.where(is_claim).select("claim.*", "extension")
 
 
 def _free_numbers(claims: DataFrame, block_size: int) -> DataFrame:
     """Each family's lowest free numbers with their ``rank``, enough for all its files."""
     block_of_claim = floor_div(F.coalesce("number", F.lit(0)), block_size).alias("block")
-    blocks = claims.groupBy(*_FAMILY, block_of_claim).agg(
-        F.collect_set("number").alias("taken"),
-        F.count_if(F.col("number").isNull()).alias("files"),
+    blocks = checkpoint(
+        claims.groupBy(*_FAMILY, block_of_claim).agg(
+            F.collect_set("number").alias("taken"),
+            F.count_if(F.col("number").isNull()).alias("files"),
+        )
     )
 
     # All of a family's files are counted in its block 0, so their running total is the full one.
@@ -92,7 +99,7 @@ def _free_numbers(claims: DataFrame, block_size: int) -> DataFrame:
     )
     needed_blocks = (
         claimed_blocks.withColumn("block", F.explode(F.sequence("claimed_block", last_block)))
-        .repartition(shuffle_width(claims.sparkSession), *_FAMILY, "block")
+        .repartition(full_width(claims.sparkSession), *_FAMILY, "block")
         .join(blocks.select(*_FAMILY, "block", "taken"), [*_FAMILY, "block"], "left")
     )
 
@@ -142,13 +149,9 @@ def trace_renamed(files: DataFrame) -> DataFrame:
     )
     # After a missing link, hop counts run ahead of the positions in the chain.
     unbroken = F.filter("chain", lambda found, index: found["hops"] == index)
-    own_digest = F.col("chain")[0]["digest"]
-    root = let(
-        F.element_at(unbroken, -1),
-        lambda last: F.struct(
-            last["ancestor"].alias("root_path"),
-            last["hops"].alias("hops"),
-            (last["digest"] == own_digest).alias("same_bytes"),
-        ),
+    return chains.withColumn("root", F.element_at(unbroken, -1)).select(
+        "path",
+        F.col("root.ancestor").alias("root_path"),
+        "root.hops",
+        (F.col("root.digest") == F.col("chain")[0]["digest"]).alias("same_bytes"),
     )
-    return chains.select("path", root.alias("root")).select("path", "root.*")

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.functions.replies import job_decision, job_id
-from prosemill.operators.evaluation import compute_once
+from prosemill.operators.execution import compute_once
 from prosemill.operators.joins import lookup
 from prosemill.operators.ordering import latest_per_key
 
+# The outcomes that come with Markdown or an error sentence.
+OUTCOMES_WITH_TEXT = ("converted", "failed", "no_job")
+
 # How the text manifest words a refused upload and a failed job.
 _NO_JOB_MESSAGE = "Error: No pdf_id in the response for "
 _FAILED_MESSAGE = "Error in processing PDF: "

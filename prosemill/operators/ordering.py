@@ -7,17 +7,23 @@ one-row summary of the slices before it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prosemill.operators.execution import bound_partials
 from prosemill.sources.scratch import checkpoint
 
-# Up to this many rows, Spark's top-k, which ends in one task, beats a full sort.
-TOP_K_LIMIT = 100_000
+# Up to this many rows are found with a top-k, and fetched with a filter that reaches the scan.
+TOP_K_LIMIT = 1_000
 
 _SLICE = "_slice"
+_INDEX = "_index"
+# Spark's increasing ids hold a row's index within its partition in their lower 33 bits.
+_INDEX_MASK = (1 << 33) - 1
 
 
 def latest_per_key(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
@@ -28,22 +34,28 @@ def latest_per_key(rows: DataFrame, key: str, *order: Column | str) -> DataFrame
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range-partition the rows and record each one's slice.
+    """Range-partition and sort the rows, and record each one's slice and index in it.
 
     Range bounds come from a sample and may differ between two evaluations. The checkpoint fixes
     them, so the summaries and the rows always agree, also after an executor is lost.
     """
+    index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
     sliced = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(sliced.withColumn(_SLICE, F.spark_partition_id()))
+    return checkpoint(sliced.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index}))
 
 
-def with_position(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    group: Sequence[str] = (),
-    name: str = "position",
-) -> DataFrame:
-    """Number narrow rows from 0 in that order, overall or within non-null groups."""
+def with_position(rows: DataFrame, order: Sequence[Column | str], start: int = 0) -> DataFrame:
+    """Add to narrow rows their ``position`` in that order, counting from ``start``."""
+    sliced = _sorted_slices(rows, order)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    offsets = json.dumps(list(accumulate(in_order, initial=start)))
+    offset = F.from_json(F.lit(offsets), "array<bigint>")[F.col(_SLICE)]
+    return sliced.select(*rows.columns, (offset + F.col(_INDEX)).alias("position"))
+
+
+def with_rank(rows: DataFrame, order: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Add to narrow rows their ``rank`` from 0 within their non-null group."""
     sliced = _sorted_slices(rows, [*group, *order])
     piece = [*group, _SLICE]
     earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -54,16 +66,13 @@ def with_position(
         .select(*piece, F.sum("count").over(earlier).alias("_offset"))
         .where(F.col("_offset").isNotNull())
     )
-    in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(*order)) - 1
-    position = F.coalesce("_offset", F.lit(0)) + in_piece
-    numbered = sliced.join(F.broadcast(offsets), piece, "left")
-    return numbered.select(*rows.columns, position.alias(name))
+    in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(_INDEX)) - 1
+    ranked = sliced.join(F.broadcast(offsets), piece, "left")
+    return ranked.select(*rows.columns, (F.coalesce("_offset", F.lit(0)) + in_piece).alias("rank"))
 
 
-def with_previous(
-    rows: DataFrame, order: Sequence[str], group: Sequence[str], name: str = "previous"
-) -> DataFrame:
-    """Add to narrow rows the row before each in its non-null group, as a struct, or null."""
+def with_previous(rows: DataFrame, order: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Add to narrow rows the ``previous`` row of their non-null group, as a struct, or null."""
     sliced = _sorted_slices(rows, [*group, *order])
     piece = [*group, _SLICE]
     whole_row = F.struct(*rows.columns)
@@ -71,32 +80,30 @@ def with_previous(
     # Only a slice's first row can have its predecessor elsewhere: one hand-over per slice at most.
     handed_over = (
         sliced.groupBy(*piece)
-        .agg(F.max_by(whole_row, F.struct(*order)).alias("_last"))
+        .agg(F.max_by(whole_row, _INDEX).alias("_last"))
         .select(*piece, F.lag("_last").over(by_slice).alias("_handed_over"))
         .where(F.col("_handed_over").isNotNull())
     )
-    in_piece = F.lag(whole_row).over(Window.partitionBy(*piece).orderBy(*order))
+    in_piece = F.lag(whole_row).over(Window.partitionBy(*piece).orderBy(_INDEX))
     paired = sliced.join(F.broadcast(handed_over), piece, "left")
-    return paired.select(*rows.columns, F.coalesce(in_piece, "_handed_over").alias(name))
+    return paired.select(*rows.columns, F.coalesce(in_piece, "_handed_over").alias("previous"))
 
 
-def first_rows(
-    rows: DataFrame,
-    count: int,
-    key: str,
-    order: Sequence[Column | str],
-    top_k_limit: int = TOP_K_LIMIT,
+def rows_at(
+    rows: DataFrame, key: str, order: Sequence[Column | str], count: int, offset: int = 0
 ) -> DataFrame:
-    """The first ``count`` rows in an order that depends only on the unique ``key``.
+    """``count`` rows from ``offset`` on, with their ``position`` in an order of the unique ``key``.
 
     Only keys are ranked. The rest of each chosen row, which may be a whole file, is fetched after.
     """
-    keys = rows.select(key)
-    if count <= top_k_limit:
-        chosen = F.broadcast(keys.orderBy(*order).limit(count))
-    else:
-        chosen = with_position(keys, order).where(F.col("position") < count).select(key)
-    return rows.join(chosen, key, "left_semi").select(*rows.columns)
+    keys, end = rows.select(key), offset + count
+    if end > TOP_K_LIMIT:
+        numbered = with_position(keys, order).where(F.col("position").between(offset, end - 1))
+        return rows.join(numbered, key).select(*rows.columns, "position")
+    top = bound_partials(keys).orderBy(*order).limit(end).collect()
+    chosen = [F.lit(row[key]) for row in top[offset:]]
+    position = F.array_position(F.array(*chosen), F.col(key)) + (offset - 1)
+    return rows.where(F.col(key).isin(chosen)).withColumn("position", position)
 
 
 def sample_exactly(rows: DataFrame, count: int, key: str, seed: int = 0) -> DataFrame:
@@ -104,4 +111,5 @@ def sample_exactly(rows: DataFrame, count: int, key: str, seed: int = 0) -> Data
 
     The draw is a seeded hash of the unique ``key``, so neither row order nor a retry changes it.
     """
-    return first_rows(rows, count, key, [F.xxhash64(F.lit(seed).cast("bigint"), key), key])
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), key)
+    return rows_at(rows, key, [draw, key], count).drop("position")

@@ -22,10 +22,8 @@ def assign_subsets(
     """Add ``position`` by the unique ``key``, and ``subset_id``. Only the last subset is short."""
     if size < 1:
         raise ValueError(f"a subset needs room for at least one file, not {size}")
-    position = F.col("position") + first_position
-    return with_position(listing, order=[key]).withColumns(
-        {"position": position, "subset_id": floor_div(position, size) + 1}
-    )
+    numbered = with_position(listing, order=[key], start=first_position)
+    return numbered.withColumn("subset_id", floor_div(F.col("position"), size) + 1)
 
 
 def with_subset_files(assigned: DataFrame, size: int = SUBSET_SIZE) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prosemill.functions.language import EXCERPT_CHARS, excerpt, language_prompt
 from prosemill.functions.replies import parse_verdict, unwrap_output_tag
-from prosemill.operators.evaluation import compute_once
+from prosemill.operators.execution import compute_once
 from prosemill.operators.ordering import latest_per_key
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.operators.documents import pdf_files, validate
 from prosemill.operators.naming import assign_unique_names
-from prosemill.operators.ordering import first_rows
+from prosemill.operators.ordering import rows_at
 from prosemill.plans.results import JobResult, finish
 from prosemill.sources.csv_files import write_csv
-from prosemill.sources.file_sink import BOOKKEEPING, RECEIPT, copy_files
+from prosemill.sources.file_sink import BOOKKEEPING, RECEIPT, copy_once
 from prosemill.sources.folder_scan import list_folder, open_files
 from prosemill.sources.storage import child, exists
 from prosemill.sources.stored_table import StoredTable
@@ -42,21 +44,36 @@ class CollatedFolder:
             "copies", f"path string, dest_name string, modified_at timestamp, {RECEIPT}"
         )
 
-    def present_files(self) -> DataFrame:
-        """The ``path`` of every file that the folder or its catalog holds now."""
-        present = self.names.read().select("path").limit(0)
+    def present_files(self) -> list[DataFrame]:
+        """Listings of the files that the folder and its catalog hold now."""
+        listings = [] if self.catalog is None else [self.catalog]
         if exists(self.spark, self.folder):
-            present = list_folder(self.spark, self.folder).select("path")
-        return present if self.catalog is None else present.union(self.catalog.select("path"))
+            listings.append(list_folder(self.spark, self.folder))
+        return [listing.select("path") for listing in listings]
+
+    def add(
+        self, candidates: DataFrame, present: list[DataFrame], decoder: Decoder
+    ) -> tuple[DataFrame, DataFrame]:
+        """Check, name and copy the candidates that are not here yet.
 
-    def add(self, candidates: DataFrame, present: DataFrame, decoder: Decoder) -> DataFrame:
-        """Check, name and copy the candidates that are not here yet. Returns the new checks."""
+        Returns the receipts of all valid candidates, and the ``status`` of the rejected ones.
+        """
         checked = self.checks.commit(validate(self.names.unseen(candidates, "path"), decoder))
-        taken = present.union(self.names.read().select("dest_name"))
+        promised = self.names.read().select(F.col("dest_name").alias("path"))
+        taken = reduce(DataFrame.union, present, promised)
         self.names.commit(assign_unique_names(checked.where("is_valid"), taken))
-        to_copy = candidates.join(self.copies.unseen(self.names.read(), "path"), "path")
-        self.copies.commit(copy_files(to_copy, self.folder, F.col("dest_name")))
-        return checked
+        named = candidates.join(self.names.read(), "path")
+        receipts = copy_once(named, self.folder, F.col("dest_name"), self.copies)
+        return receipts, checked.where(~F.col("is_valid"))
+
+    def copied(self) -> DataFrame:
+        """The receipt of every file that any run has copied here."""
+        return self.copies.read().where(F.col("stored_path").isNotNull())
+
+    def rejected(self) -> DataFrame:
+        """The ``path`` and ``status`` of every file that was checked and never found valid."""
+        never_named = self.names.unseen(self.checks.read().where(~F.col("is_valid")), "path")
+        return never_named.select("path", "status").distinct()
 
 
 def collate_pdfs(
@@ -74,10 +91,10 @@ def collate_pdfs(
     """
     candidates = pdf_files(open_files(spark, source, recursive=True))
     if max_files:
-        candidates = first_rows(candidates, max_files, "path", ["path"])
+        candidates = rows_at(candidates, "path", ["path"], max_files).drop("position")
     folder = CollatedFolder(spark, destination, catalog)
-    rejected = folder.add(candidates, folder.present_files(), decoder).where(~F.col("is_valid"))
-    copies = folder.copies.read().withColumns({"status": F.lit("valid"), "is_valid": F.lit(True)})
+    receipts, rejected = folder.add(candidates, folder.present_files(), decoder)
+    copies = receipts.withColumns({"status": F.lit("valid"), "is_valid": F.lit(True)})
     rows = copies.unionByName(rejected, allowMissingColumns=True).withColumnsRenamed(
         {"path": "source_path", "is_valid": "copied"}
     )

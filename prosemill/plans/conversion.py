@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from prosemill.functions.markup import MARKDOWN_RULES, Rule
 from prosemill.operators import manifests
+from prosemill.operators.ocr_jobs import OUTCOMES_WITH_TEXT
 from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV, TABLES, TEXT_MANIFEST_CSV, column_names
 from prosemill.services.ocr import Converter
-from prosemill.sources.csv_files import open_manifest, write_csv
+from prosemill.sources.csv_files import open_manifest, with_row_ids, write_csv
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
@@ -47,18 +48,13 @@ def build_text_manifest(
     A failed or unfinished conversion keeps its row, and ``outcome`` says what happened.
     """
     relevant = open_manifest(spark, manifest, FILTER_MANIFEST_CSV).where("is_relevant")
-    if "row_id" in relevant.columns:
-        documents = relevant.select("row_id", "pdf_path", "page_count")
-    else:
-        row_id = F.monotonically_increasing_id().alias("row_id")
-        documents = checkpoint(relevant.select(row_id, "pdf_path", "page_count"))
-
+    documents = with_row_ids(relevant.drop("ocr_text")).select("row_id", "pdf_path", "page_count")
     cleaned = manifests.with_clean_text(converter.convert(documents, "row_id"), rules)
     rows = converted_table(spark, output).commit(cleaned)
     write_csv(rows.select(*column_names(TEXT_MANIFEST_CSV)), child(output, "text_manifest.csv"))
     counts = rows.agg(
         F.count_if(F.col("outcome") == "converted").alias("converted"),
-        F.count("extracted_meaningful_text").alias("cleaned"),
+        F.count_if(F.col("outcome").isin(*OUTCOMES_WITH_TEXT)).alias("cleaned"),
         F.count("*").alias("written"),
     )
     return finish("convert", output, rows, **counts.first().asDict())

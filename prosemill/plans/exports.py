@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prosemill.operators.ordering import sample_exactly
 from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV, TEXT_MANIFEST_CSV, TRAINING_CSV, column_names
-from prosemill.sources.csv_files import open_manifest, read_csv, write_csv
+from prosemill.sources.csv_files import open_manifest, read_csv, with_row_ids, write_csv
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
 
@@ -30,10 +30,11 @@ def export_training_text(
 
 
 def sample_relevant_for_ocr(
-    manifest: DataFrame, output: str, size: int = 5, seed: int = 0
+    spark: SparkSession, manifest: str | DataFrame, output: str, size: int = 5, seed: int = 0
 ) -> JobResult:
     """Write a few random relevant rows as ``filter_manifest.csv``, the input of a trial conversion."""
-    drawn = checkpoint(sample_exactly(manifest.where("is_relevant"), size, "row_id", seed))
+    relevant = open_manifest(spark, manifest, FILTER_MANIFEST_CSV).where("is_relevant")
+    drawn = checkpoint(sample_exactly(with_row_ids(relevant), size, "row_id", seed))
     trial = drawn.select(*column_names(FILTER_MANIFEST_CSV))
     written = write_csv(trial, child(output, "filter_manifest.csv"))
     return finish("sample", output, drawn, written=written)

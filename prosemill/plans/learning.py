@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.operators import classifier
 from prosemill.operators.documents import PageBounds, extract_text, pdf_files
-from prosemill.operators.evaluation import compute_once
+from prosemill.operators.execution import compute_once
 from prosemill.plans.results import JobResult, finish
 from prosemill.sources.csv_files import write_csv
 from prosemill.sources.folder_scan import open_files

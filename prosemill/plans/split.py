@@ -12,7 +12,7 @@ from prosemill.operators.documents import pdf_files
 from prosemill.operators.ordering import sample_exactly
 from prosemill.operators.subsets import SUBSET_SIZE, assign_subsets, subset_name
 from prosemill.plans.results import JobResult, finish, pin_settings
-from prosemill.sources.file_sink import BOOKKEEPING, RECEIPT, copy_files
+from prosemill.sources.file_sink import BOOKKEEPING, RECEIPT, copy_files, copy_once
 from prosemill.sources.folder_scan import open_files
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
@@ -42,10 +42,9 @@ def split_into_subsets(
     new_places = assign_subsets(new_files, subset_size, first_position=placed)
     pin_settings(spark, destination, subset_size=subset_size)
     places.commit(new_places)
-    to_copy = files.join(copies.unseen(places.read(), "path"), "path")
-    copies.commit(copy_files(to_copy, destination, place_in_subset(file_name(F.col("path")))))
+    name = place_in_subset(file_name(F.col("path")))
+    rows = copy_once(files.join(places.read(), "path"), destination, name, copies)
 
-    rows = copies.read()
     total, set_aside = rows.agg(F.count("*"), F.count_if("set_aside")).first()
     numbers = range(1, math.ceil(total / subset_size) + 1)
     folders = [child(destination, f"subset_{number}") for number in numbers]

@@ -77,15 +77,23 @@ def with_written_text(receipts: DataFrame) -> DataFrame:
     return receipts.withColumn("clean_text", read_bytes(F.col("stored_path")).cast("string"))
 
 
-def remove_braces_in_place(spark: SparkSession, folder: str) -> JobResult:
+def remove_braces_in_place(
+    spark: SparkSession, folder: str, written: DataFrame | None = None
+) -> JobResult:
     """Strip the innermost brace groups from every ``.txt`` file of a folder, exactly once.
 
     A second pass would take the next level of braces too. So each result goes into a journal before
     its file is replaced, and a file whose content is a journalled result is left alone. The rows
     are the texts that this run finished.
+
+    Pass a cleaning job's rows as ``written`` to take just its files, without listing the folder.
     """
     journal = StoredTable(spark, child(folder, BOOKKEEPING, "brace_journal"), _BRACE_JOURNAL)
-    texts = read_text_files(spark, folder, ".txt").withColumn("sha256", F.sha2("body", 256))
+    if written is None:
+        texts = read_text_files(spark, folder, ".txt")
+    else:
+        texts = with_written_text(written).select("pdf_id", F.col("clean_text").alias("body"))
+    texts = texts.withColumn("sha256", F.sha2("body", 256))
     stripped = journal.unseen(texts, "pdf_id", "sha256").select(
         "pdf_id",
         markup.remove_braces(F.col("body")).alias("final_text"),

@@ -13,8 +13,6 @@ from prosemill.reports import cleaning as reports
 from prosemill.sources.scratch import scratch_folder
 from prosemill.sources.tables import read_documents
 
-_MMD_AND_BRACE_RULES = (*markup.MMD_RULES, markup.BRACE_RULE)
-
 
 def _markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "markdown_files").where(download_succeeded())
@@ -24,15 +22,6 @@ def _mmd(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "mmd_files").where(F.col("body").isNotNull())
 
 
-def _final_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The ``text`` that the file jobs end up with, for the Markdown and for the LaTeX dialect."""
-    body = F.col("body")
-    return (
-        _markdown(spark, data_dir).withColumn("text", markup.clean_file(body, markup.MARKDOWN_RULES)),
-        _mmd(spark, data_dir).withColumn("text", markup.clean_file(body, _MMD_AND_BRACE_RULES)),
-    )
-
-
 def _written_files(receipts: DataFrame) -> DataFrame:
     return text_files.with_written_text(receipts).select(
         "pdf_id", "output_name", "clean_text", F.col("byte_count").alias("output_bytes")
@@ -66,8 +55,8 @@ def clean_mmd_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_braces_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the LaTeX dialect's text files, then strip their innermost brace groups in place."""
     folder = scratch_folder(spark, "mmd-texts")
-    text_files.clean_mmd_files(spark, _mmd(spark, data_dir), folder)
-    finished = text_files.remove_braces_in_place(spark, folder).rows
+    written = text_files.clean_mmd_files(spark, _mmd(spark, data_dir), folder).rows
+    finished = text_files.remove_braces_in_place(spark, folder, written).rows
     return finished.select("pdf_id", "final_text", "groups_removed")
 
 
@@ -95,7 +84,7 @@ def markdown_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def mmd_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each LaTeX rule and the brace pass remove across the corpus."""
     files = _mmd(spark, data_dir).withColumn("body", normalize_newlines(F.col("body")))
-    return reports.rule_impact(files, _MMD_AND_BRACE_RULES).drop("rule")
+    return reports.rule_impact(files, markup.MMD_AND_BRACE_RULES).drop("rule")
 
 
 def overcleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +94,11 @@ def overcleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leftover_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markup that survives each cleaner and would reach training."""
-    markdown, mmd = _final_texts(spark, data_dir)
-    return reports.leftover_marks(markdown, "markdown").union(reports.leftover_marks(mmd, "mmd"))
+    markdown = reports.leftover_marks(_markdown(spark, data_dir), markup.MARKDOWN_RULES, "markdown")
+    mmd = reports.leftover_marks(_mmd(spark, data_dir), markup.MMD_AND_BRACE_RULES, "mmd")
+    return markdown.union(mmd)
 
 
 def compare_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two cleaners keep of documents that came in both dialects, to choose a format."""
-    return reports.compare_dialects(*_final_texts(spark, data_dir))
+    return reports.compare_dialects(_markdown(spark, data_dir), _mmd(spark, data_dir))

@@ -64,7 +64,7 @@ def export_training_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_relevant_for_ocr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write five random relevant rows as the input of a trial conversion."""
     manifest = _filter_manifest(spark, data_dir).drop("subset_id", "written_at")
-    return exports.sample_relevant_for_ocr(manifest, scratch_folder(spark, "ocr-trial")).rows
+    return exports.sample_relevant_for_ocr(spark, manifest, scratch_folder(spark, "ocr-trial")).rows
 
 
 def sample_error_rows(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0) -> DataFrame:

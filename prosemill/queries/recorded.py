@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from prosemill.operators.screening import Screening
-from prosemill.services.judges import RecordedModel
+from prosemill.operators.verdicts import latest_verdicts
+from prosemill.services.judges import RecordedVerdicts
 from prosemill.services.ocr import RecordedOcr
+from prosemill.sources.scratch import materialize
 from prosemill.sources.tables import read_table
 
 
-def recorded_screening(spark: SparkSession, data_dir: str) -> Screening:
-    """The default filter, with verdicts from the logged model replies."""
-    return Screening(RecordedModel(read_table(spark, data_dir, "model_replies")))
+def recorded_screening(spark: SparkSession, data_dir: str, reused: bool = False) -> Screening:
+    """The default filter with the logged verdicts, which are worked out just once if ``reused``."""
+    verdicts = latest_verdicts(read_table(spark, data_dir, "model_replies"))
+    return Screening(RecordedVerdicts(materialize(verdicts, "verdicts") if reused else verdicts))
 
 
 def recorded_ocr(spark: SparkSession, data_dir: str) -> RecordedOcr:

@@ -21,7 +21,7 @@ def stream_collate_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     scraped = replay_table(spark, data_dir, "scraped_files", output)
     catalog = read_table(spark, data_dir, "collated_files")
     files.start_collation(scraped, destination, catalog).awaitTermination()
-    copies = CollatedFolder(spark, destination).copies.read()
+    copies = CollatedFolder(spark, destination).copied()
     return copies.select(F.col("path").alias("source_path"), "dest_name", "content_sha256")
 
 
@@ -29,7 +29,8 @@ def stream_filter_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the filter manifest as PDFs land in the collated folder."""
     output = scratch_folder(spark, "stream-filtered")
     collated = replay_table(spark, data_dir, "collated_files", output)
-    files.start_filtering(collated, output, recorded_screening(spark, data_dir)).awaitTermination()
+    screening = recorded_screening(spark, data_dir, reused=True)
+    files.start_filtering(collated, output, screening).awaitTermination()
     return files.read_filter_manifest(spark, output)
 
 

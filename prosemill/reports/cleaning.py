@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prosemill.functions.markup import Rule
+from prosemill.functions.markup import MARKDOWN_RULES, MMD_AND_BRACE_RULES, Rule, clean_file
 from prosemill.functions.text import char_count, occurrences, words
-from prosemill.operators.evaluation import compute_once
+from prosemill.operators.execution import compute_once
 from prosemill.reports.totals import fixed_rows, total
 
 # Signs of markup that should not reach training.
@@ -66,8 +66,11 @@ def overcleaned(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return measured.where(2 * F.col("clean_chars") < F.col("raw_chars"))
 
 
-def leftover_marks(texts: DataFrame, cleaner: str, marks: Sequence[str] = MARKS) -> DataFrame:
-    """Per mark: how many cleaned ``text`` values still hold it, and how often."""
+def leftover_marks(
+    documents: DataFrame, rules: Sequence[Rule], cleaner: str, marks: Sequence[str] = MARKS
+) -> DataFrame:
+    """Per mark: how many files still hold it after the named cleaner's rules, and how often."""
+    texts = documents.select(clean_file(F.col("body"), rules).alias("text"))
     counts = F.array(*(occurrences(F.col("text"), mark) for mark in marks))
     rows = (
         {
@@ -81,17 +84,22 @@ def leftover_marks(texts: DataFrame, cleaner: str, marks: Sequence[str] = MARKS)
     return fixed_rows(compute_once(texts, "counts", counts), rows)
 
 
-def compare_dialects(markdown_texts: DataFrame, mmd_texts: DataFrame) -> DataFrame:
-    """For each document cleaned in both dialects: both lengths, and the overlap of their words."""
-
-    def summary(texts: DataFrame, dialect: str) -> DataFrame:
-        return texts.select(
-            "pdf_id",
-            char_count(F.col("text")).alias(f"{dialect}_chars"),
-            F.array_distinct(words(F.col("text"))).alias(f"{dialect}_words"),
+def compare_dialects(markdown: DataFrame, mmd: DataFrame) -> DataFrame:
+    """For each document in both dialects: both cleaned lengths, and the overlap of their words."""
+    # Cleaning costs more than shuffling, so documents without a partner are dropped first.
+    bodies = markdown.select("pdf_id", "body").join(
+        mmd.select("pdf_id", F.col("body").alias("mmd_body")), "pdf_id"
+    )
+    pairs = bodies.select(
+        "pdf_id",
+        clean_file(F.col("body"), MARKDOWN_RULES).alias("markdown"),
+        clean_file(F.col("mmd_body"), MMD_AND_BRACE_RULES).alias("mmd"),
+    )
+    for dialect in ("markdown", "mmd"):
+        text = F.col(dialect)
+        pairs = pairs.withColumns(
+            {f"{dialect}_chars": char_count(text), f"{dialect}_words": F.array_distinct(words(text))}
         )
-
-    pairs = summary(markdown_texts, "markdown").join(summary(mmd_texts, "mmd"), "pdf_id")
     shared = F.size(F.array_intersect("markdown_words", "mmd_words")).cast("bigint")
     return pairs.withColumn("shared_words", shared).select(
         "pdf_id",

@@ -11,6 +11,7 @@ from prosemill.functions.paths import file_name, is_pdf, without_file_scheme
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.functions.text import char_count, occurrences
 from prosemill.operators.documents import PageBounds, extract_text, validate
+from prosemill.operators.execution import bound_partials
 from prosemill.reports.totals import fixed_rows, total
 from prosemill.sources.folder_scan import with_content
 
@@ -68,7 +69,8 @@ def frequent_names(files: DataFrame, min_share: float = 0.01) -> DataFrame:
         "approx_top_k", file_name(F.col("path")), F.lit(reportable), F.lit(tracked)
     )
     return (
-        files.agg(sketch.alias("top"), F.count("*").alias("candidates"))
+        bound_partials(files)
+        .agg(sketch.alias("top"), F.count("*").alias("candidates"))
         .select(F.inline("top").alias("file_name", "estimated_files"), "candidates")
         .where(F.col("estimated_files") >= F.col("candidates") * 0.75 * min_share)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from prosemill.functions.language import StopWordRule
 from prosemill.functions.markup import clean_markdown
 from prosemill.operators.documents import pdf_files
-from prosemill.operators.evaluation import compute_once
+from prosemill.operators.execution import compute_once
 from prosemill.operators.ordering import sample_exactly
 from prosemill.operators.screening import Screening
 from prosemill.reports.totals import fixed_rows

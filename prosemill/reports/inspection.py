@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.functions.paths import rebase
 from prosemill.functions.text import char_count
+from prosemill.operators.execution import bound_partials
 from prosemill.operators.manifests import has_path
-from prosemill.operators.ordering import TOP_K_LIMIT, with_position
+from prosemill.operators.ordering import rows_at
 from prosemill.reports.totals import fixed_rows
 
 PREVIEW_CHARS = 6_000
@@ -64,7 +65,7 @@ def estimate_size_quantiles(
     manifest: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Approximate percentiles of page count and text length, per verdict."""
-    sizes = manifest.select(
+    sizes = bound_partials(manifest).select(
         F.coalesce(F.col("is_relevant").cast("string"), F.lit("none")).alias("verdict"),
         F.col("page_count").cast("bigint").alias("page_count"),
         char_count(F.col("ocr_text")).alias("text_chars"),
@@ -114,14 +115,7 @@ def preview(
     manifest: DataFrame, offset: int = 0, count: int = 5, chars: int = PREVIEW_CHARS
 ) -> DataFrame:
     """``count`` filter manifest rows from a position in load order, with shortened text."""
-    row_ids, end = manifest.select("row_id"), offset + count
-    position = F.col("position")
-    if end <= TOP_K_LIMIT:
-        number = F.row_number().over(Window.orderBy("row_id")).cast("bigint") - 1
-        numbered = F.broadcast(row_ids.orderBy("row_id").limit(end).withColumn("position", number))
-    else:
-        numbered = with_position(row_ids, order=["row_id"]).where(position < end)
-    return manifest.join(numbered.where(position >= offset), "row_id").select(
+    return rows_at(manifest, "row_id", ["row_id"], count, offset).select(
         "position",
         "row_id",
         "pdf_path",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from prosemill.sources.scratch import scratch_folder
+from prosemill.sources.tables import read_parquet_files
 
 _RESULT_COLUMNS = "call_id bigint, called_at timestamp, reply string, error string"
 _RESULT_TYPES = {
@@ -44,10 +45,9 @@ def waves(requests: DataFrame, limits: CallLimits) -> Iterator[DataFrame]:
     spark = requests.sparkSession
     folder = scratch_folder(spark, "requests")
     requests.write.option("maxRecordsPerFile", limits.calls_per_task).parquet(folder)
-    reader = spark.read.schema(requests.schema)
-    parts = sorted(uri.rsplit("/", 1)[1] for uri in reader.parquet(folder).inputFiles())
+    parts = sorted(spark.read.schema(requests.schema).parquet(folder).inputFiles())
     for start in range(0, len(parts), limits.tasks):
-        wave = reader.parquet(*(f"{folder}/{part}" for part in parts[start : start + limits.tasks]))
+        wave = read_parquet_files(spark, parts[start : start + limits.tasks], requests.schema)
         if not wave.isEmpty():
             yield wave
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from prosemill.functions.language import EXCERPT_CHARS, StopWordRule
 from prosemill.operators.joins import lookup
 from prosemill.operators.ordering import latest_per_key
-from prosemill.operators.verdicts import latest_verdicts, with_prompts, with_verdicts
+from prosemill.operators.verdicts import with_prompts, with_verdicts
 from prosemill.services.calls import CallLimits, call_each, waves
 from prosemill.sources.scratch import materialize
 from prosemill.sources.stored_table import StoredTable
@@ -46,14 +46,17 @@ class StopWordJudge:
 
 
 @dataclass(frozen=True)
-class RecordedModel:
-    """Replays a log of model replies, such as the result of a bulk request."""
+class RecordedVerdicts:
+    """Verdicts that a model has given already, for instance in a bulk request.
 
-    replies: DataFrame
+    ``verdicts`` has a row per path, as :func:`prosemill.operators.verdicts.latest_verdicts` gives.
+    """
+
+    verdicts: DataFrame
 
     def judge(self, documents: DataFrame) -> DataFrame:
-        """Add the verdict of each path's latest reply, or false if it has none."""
-        return _default_to_false(documents.join(latest_verdicts(self.replies), "pdf_path", "left"))
+        """Add each path's verdict, or false if it has none."""
+        return _default_to_false(documents.join(self.verdicts, "pdf_path", "left"))
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A row holds a whole document, so the usual 4,096 rows per batch could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from prosemill.sources.scratch import materialize
 from prosemill.sources.storage import list_names
 
-# Quotes are doubled, a backslash is ordinary and nothing is trimmed.
+# Quotes are doubled, a backslash is ordinary and nothing is trimmed. Without the third option, the
+# reader takes NUL for an escape character and drops it.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -44,7 +47,9 @@ def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) ->
 def read_csv(spark: SparkSession, location: str, schema: str | StructType) -> DataFrame:
     """Read a CSV file or folder with LF or CRLF record ends. Empty fields are null.
 
-    The header must match the schema, so that one kind of manifest is never read as another.
+    The header must match the schema, so that one kind of manifest is never read as another. What
+    :func:`write_csv` wrote comes back unchanged; in a file whose records end in CRLF, Spark reads a
+    CRLF inside a field as LF.
     """
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
     return reader.csv(location)
@@ -53,3 +58,10 @@ def read_csv(spark: SparkSession, location: str, schema: str | StructType) -> Da
 def open_manifest(spark: SparkSession, source: str | DataFrame, schema: str) -> DataFrame:
     """A job's input manifest, from a CSV file or folder or from a table."""
     return source if isinstance(source, DataFrame) else read_csv(spark, source, schema)
+
+
+def with_row_ids(manifest: DataFrame) -> DataFrame:
+    """Give the rows of a CSV a ``row_id``, fixed by storing them. A table has one already."""
+    if "row_id" in manifest.columns:
+        return manifest
+    return materialize(manifest.withColumn("row_id", F.monotonically_increasing_id()), "manifest")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from prosemill.sources.folder_scan import with_content
 from prosemill.sources.storage import child, make_folder, qualify
+from prosemill.sources.stored_table import StoredTable
 from prosemill.sources.task_io import FileSystems
 
 # The one subfolder of a destination that holds the library's own records.
@@ -78,6 +79,15 @@ def copy_files(files: DataFrame, folder: str, name: Column) -> DataFrame:
     return write_files(with_content(files), folder, name, modified_at=F.col("modified_at"))
 
 
+def copy_once(files: DataFrame, folder: str, name: Column, copies: StoredTable) -> DataFrame:
+    """Copy the files that ``copies`` has no receipt of yet, and return the receipts of all."""
+    if not copies.commits():
+        return copies.commit(copy_files(files, folder, name))
+    done = copies.read().where(F.col("stored_path").isNotNull())
+    new = copies.commit(copy_files(files.join(done, "path", "left_anti"), folder, name))
+    return new.unionByName(done.join(files, "path", "left_semi"))
+
+
 class _FolderWriter:
     """Places the files of one task."""
 
@@ -103,7 +113,8 @@ class _FolderWriter:
         except OSError as error:
             if error.errno not in _NAME_ERRORS:
                 raise
-        spare_name = child(BOOKKEEPING, "set_aside", hashlib.sha256(content).hexdigest())
+        identity = str(name).encode() if self.replace else content
+        spare_name = child(BOOKKEEPING, "set_aside", hashlib.sha256(identity).hexdigest())
         self._place(spare_name, content, modified_micros)
         return child(self.root, spare_name), True
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from prosemill.schemas import TABLES
 from prosemill.sources.storage import child
@@ -23,6 +28,12 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, name))
 
 
+def read_parquet_files(spark: SparkSession, uris: Iterable[str], schema: str | StructType) -> DataFrame:
+    """Exactly the files that Spark reported under these URIs, whatever characters they hold."""
+    literal_paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris)
+    return spark.read.schema(schema).parquet(*literal_paths)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores.
 

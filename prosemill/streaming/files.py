@@ -11,7 +11,9 @@ from prosemill.operators.documents import pdf_files
 from prosemill.operators.screening import Screening, manifest_rows
 from prosemill.plans.collate import CollatedFolder
 from prosemill.plans.filtering import screened_table
-from prosemill.plans.results import finish
+from prosemill.sources.storage import child
+from prosemill.sources.stored_table import StoredTable
+from prosemill.sources.tables import use_all_cores
 from prosemill.streaming.runtime import start
 
 
@@ -31,21 +33,30 @@ def start_collation(
     present = folder.present_files()
 
     def collate(batch: DataFrame, _batch_id: int) -> None:
-        folder.add(batch, present, decoder)
+        folder.add(use_all_cores(batch), present, decoder)
 
     return start(pdf_files(scraped).writeStream.foreachBatch(collate), "collate", destination, every)
 
 
+def _batch_count_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, child(output, "batch_counts"), "batch_id int, seen bigint, kept bigint")
+
+
 def start_filtering(
     collated: DataFrame, output: str, screening: Screening, every: str | None = None
 ) -> StreamingQuery:
-    """Extend the filter manifest batch by batch, with a report of files seen and kept for each."""
+    """Extend the filter manifest batch by batch."""
     table = screened_table(collated.sparkSession, output)
+    batch_counts = _batch_count_table(collated.sparkSession, output)
 
     def screen(batch: DataFrame, batch_id: int) -> None:
-        screened = table.commit(screening.apply(batch), number=batch_id)
-        counts = screened.agg(F.count("*").alias("seen"), F.count_if("within_bounds").alias("kept"))
-        finish(f"filter_batch_{batch_id}", output, screened, **counts.first().asDict())
+        screened = table.commit(screening.apply(use_all_cores(batch)), number=batch_id)
+        counts = screened.agg(
+            F.lit(batch_id).alias("batch_id"),
+            F.count("*").alias("seen"),
+            F.count_if("within_bounds").alias("kept"),
+        )
+        batch_counts.commit(counts, number=batch_id)
 
     listed = pdf_files(collated, any_case=False)
     return start(listed.writeStream.foreachBatch(screen), "filter", output, every)
@@ -54,3 +65,8 @@ def start_filtering(
 def read_filter_manifest(spark: SparkSession, output: str) -> DataFrame:
     """The manifest that :func:`start_filtering` has built so far."""
     return manifest_rows(screened_table(spark, output).read())
+
+
+def read_batch_counts(spark: SparkSession, output: str) -> DataFrame:
+    """How many PDFs each batch of :func:`start_filtering` has seen and kept."""
+    return _batch_count_table(spark, output).read()

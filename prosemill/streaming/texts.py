@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from prosemill.functions.markup import MARKDOWN_RULES, Rule, apply_rules
+from prosemill.operators.joins import lookup
 from prosemill.operators.ocr_jobs import download_succeeded, submitted_jobs
 from prosemill.schemas import TABLES
+from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
-from prosemill.sources.tables import use_all_cores
+from prosemill.sources.tables import read_parquet_files, use_all_cores
 from prosemill.streaming.runtime import start
 
 
@@ -70,10 +72,14 @@ def start_pairing(
 
     Either side may arrive first, and by default however late, so the join forgets nothing. If the
     logs have a known ``max_delay``, such as ``"3 days"``, passing it bounds the state to that span.
+
+    The state holds no Markdown, only the name of the Parquet file that each download landed in, so
+    ``downloads`` must be a stream of such files.
     """
+    spark = submissions.sparkSession
     jobs = submitted_jobs(submissions).where(F.col("pdf_id").isNotNull())
-    markdown = downloads.where(download_succeeded()).select(
-        F.col("pdf_id").alias("fetched_id"), "fetched_at", "body"
+    markdown = downloads.where(F.col("http_status") == 200).select(
+        F.col("pdf_id").alias("fetched_id"), "fetched_at", "_metadata.file_path"
     )
     if max_delay:
         jobs = jobs.withWatermark("submitted_at", max_delay)
@@ -85,14 +91,18 @@ def start_pairing(
     pairs = jobs.dropDuplicates(["submission_id", "submitted_at"]).join(
         markdown, (F.col("pdf_id") == F.col("fetched_id")) & in_time
     )
-    texts = pairs.withColumn("extracted_meaningful_text", apply_rules(F.col("body"), rules))
-    table = converted_text_table(submissions.sparkSession, output)
+    table = converted_text_table(spark, output)
+    clean_text = apply_rules(F.col("body"), rules)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.commits():
-            # The pairs are stored, but Spark only saves the join's state for computed batches.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.commit(batch, number=batch_id)
+        matched = _with_bodies(checkpoint(batch)).where(F.col("body").isNotNull())
+        table.commit(matched.withColumn("extracted_meaningful_text", clean_text), number=batch_id)
+
+    return start(pairs.writeStream.foreachBatch(append), "pair", output, every)
+
 
-    return start(texts.drop("body").writeStream.foreachBatch(append), "pair", output, every)
+def _with_bodies(pairs: DataFrame) -> DataFrame:
+    """Add each pair's ``body``, reading only the files that the pairs point to."""
+    uris = [row.file_path for row in pairs.select("file_path").distinct().collect()]
+    downloads = read_parquet_files(pairs.sparkSession, uris, TABLES["markdown_files"])
+    return lookup(pairs, downloads.select("pdf_id", "body"), key="pdf_id", row_id="submission_id")

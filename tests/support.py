@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from prosemill.schemas import FILES, TABLES
 
@@ -22,6 +25,16 @@ INDONESIAN = "Kajian ini dan sebab yang ada di dalam rumah adalah contoh untuk u
 ENGLISH = "The aim of the study is to show that it works with the data."
 DAMAGED = None
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
 
 def at(**offset: float) -> datetime:
     """An instant after the start of March 2025."""
@@ -44,7 +57,8 @@ def make_pdf(*pages: str | None, trailer: bytes = b"") -> bytes:
 
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    columns = map(str.split, schema.split(","))
+    fields = pa.schema({name: ARROW_TYPES[data_type] for name, data_type in columns})
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
@@ -71,15 +85,43 @@ def make_tree(root: Path, contents: dict[str, bytes]) -> str:
 
 def read_tree(root: Path | str) -> dict[str, bytes]:
     """A folder's files, without the library's own records."""
-    files = (path.relative_to(root) for path in Path(root).rglob("*") if path.is_file())
-    return {str(name): (root / name).read_bytes() for name in files if name.parts[0] != "_prosemill"}
+    names = (path.relative_to(root) for path in Path(root).rglob("*") if path.is_file())
+    own = (name for name in names if name.parts[0] != "_prosemill")
+    return {str(name): Path(root, name).read_bytes() for name in own}
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: object, name: str, call: int = 1, before: Callable | None = None):
+    """Make that call of a function raise :class:`Stopped`, after ``before`` has had its arguments."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) < call:
+            return original(*arguments, **options)
+        if before:
+            before(*arguments, **options)
+        raise Stopped(name)
+
+    with mock.patch.object(owner, name, stopping):
+        yield
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    return sorted_rows(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls last."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())

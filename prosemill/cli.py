@@ -62,6 +62,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--max-pages": {"type": int, "default": PageBounds.max_pages},
     "--model": {"type": resolve_name, "help": "module:factory; without it, stop words decide"},
     "--ocr": {"type": resolve_name, "required": True, "help": "module:factory of the OCR client"},
+    "--logs": {"help": "where paid replies are kept, to share them between outputs"},
     "--columns": {"nargs": "+", "default": exports.TRAINING_COLUMNS},
 }
 _GATE = ("--decoder", "--min-pages", "--max-pages")
@@ -75,13 +76,13 @@ class _Commands:
         "validate": ("--decoder",),
         "split": ("--subset-size",),
         "sample": ("--size", "--seed"),
-        "filter": (*_GATE, "--model"),
-        "convert": ("--ocr",),
+        "filter": (*_GATE, "--model", "--logs"),
+        "convert": ("--ocr", "--logs"),
         "export": ("--columns",),
         "clean_markdown": (),
         "clean_mmd": (),
         "load_manifests": (),
-        "run": (*_GATE, "--model", "--ocr"),
+        "run": (*_GATE, "--model", "--ocr", "--logs"),
         "run_offline": (*_GATE, "--subset-size"),
     }
 
@@ -99,14 +100,17 @@ class _Commands:
     def _bounds(self) -> PageBounds:
         return PageBounds(self.args.min_pages, self.args.max_pages)
 
+    def _log_folder(self, name: str) -> str:
+        return child(self.args.logs or self.args.output, name)
+
     def _screening(self) -> Screening:
-        log_folder = child(self.args.output, "model_replies")
-        judge = HostedModel(self.args.model, log_folder) if self.args.model else StopWordJudge()
+        model = self.args.model
+        judge = HostedModel(model, self._log_folder("model_replies")) if model else StopWordJudge()
         return Screening(judge, self._bounds(), self.args.decoder)
 
     def _ocr(self, files: str | DataFrame | None = None) -> HostedOcr:
         table = files if isinstance(files, DataFrame) else None
-        return HostedOcr(self.args.ocr, child(self.args.output, "ocr_logs"), table)
+        return HostedOcr(self.args.ocr, self._log_folder("ocr_logs"), table)
 
     def collate(self) -> JobResult:
         """Gather a scraped tree's valid PDFs in one folder, under unique names."""
@@ -164,7 +168,8 @@ class _Commands:
 
     def query(self) -> JobResult:
         """Run a named query on a data folder of corpus tables, and write its rows as Parquet."""
-        named_queries()[self.args.name](self.spark, self.args.data_dir).write.parquet(self.args.output)
+        query = named_queries()[self.args.name]
+        query(self.spark, self.args.data_dir).write.parquet(self.args.output)
         rows = self.spark.read.parquet(self.args.output)
         return JobResult(rows, {"rows": rows.count()})
 

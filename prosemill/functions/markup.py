@@ -16,13 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from prosemill.functions.binding import let
-from prosemill.functions.text import (
-    SPACE,
-    collapse_whitespace,
-    join_lines,
-    normalize_newlines,
-    occurrences,
-)
+from prosemill.functions.text import SPACE, collapse_whitespace, join_lines, normalize_newlines
 
 # Java regex flags that say how far a dot reaches. Only LF ends a line.
 _WITHIN_LINE = "(?d)"
@@ -53,7 +47,9 @@ def delete_rule(name: str, pattern: str) -> Rule:
     return Rule(name, lambda text: F.array_join(F.split(text, pattern), ""))
 
 
-def replace_rule(name: str, pattern: str, replacement: str = "", trigger: str | None = None) -> Rule:
+def replace_rule(
+    name: str, pattern: str, replacement: str = "", trigger: str | None = None
+) -> Rule:
     """A rule that replaces every match of a Java regex."""
     return Rule(name, lambda text: F.regexp_replace(text, pattern, replacement), trigger)
 
@@ -173,20 +169,22 @@ def count_brace_groups(text: Column) -> Column:
 def remove_nested_braces(text: Column) -> Column:
     """Repeat :func:`remove_braces` until nothing changes: a struct of ``text`` and ``passes``."""
 
-    def state(current: Column, passes: Column) -> Column:
-        return F.struct(current.alias("text"), passes.alias("passes"))
+    def state(current: Column, passes: Column, changing: Column) -> Column:
+        return F.struct(current.alias("text"), passes.alias("passes"), changing.alias("changing"))
 
-    def run_pass(done: Column, attempt: Column) -> Column:
-        def count_if_changed(stripped: Column) -> Column:
-            return state(stripped, done["passes"] + (stripped != done["text"]).cast("int"))
+    def run_pass(done: Column, _: Column) -> Column:
+        def compare(stripped: Column) -> Column:
+            changed = stripped != done["text"]
+            return state(stripped, done["passes"] + changed.cast("int"), changed)
 
-        still_changing = done["passes"] == attempt
-        next_state = let(remove_braces(done["text"]), count_if_changed)
-        return F.when(still_changing, next_state).otherwise(done)
+        return F.when(done["changing"], let(remove_braces(done["text"]), compare)).otherwise(done)
 
-    def run_all(start: Column) -> Column:
-        # Every pass that changes the text takes a closing brace, so their number is enough.
-        attempts = F.sequence(F.lit(0), occurrences(start, "}"))
-        return F.aggregate(attempts, state(start, F.lit(0)), run_pass)
+    def run_series(done: Column, length: Column) -> Column:
+        series = F.aggregate(F.array_repeat(F.lit(0), length), done, run_pass)
+        return F.when(done["changing"], series).otherwise(done)
 
-    return let(text, run_all)
+    # A fold cannot stop early, and copies its state at every step. Passes therefore come in series
+    # of growing length, which together outlast the deepest nesting that a string can hold.
+    lengths = F.lit([4**power for power in range(1, 16)])
+    start = state(text, F.lit(0), F.lit(True))
+    return F.aggregate(lengths, start, run_series, lambda done: done.dropFields("changing"))

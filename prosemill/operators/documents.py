@@ -32,9 +32,9 @@ def pdf_files(files: DataFrame, any_case: bool = True) -> DataFrame:
 
 
 def _split(files: DataFrame, decoder: Decoder) -> DataFrame:
-    """Replace ``content`` by ``_pages``, which is null for an unreadable file."""
+    """Add ``_pages``, which is null for an unreadable file."""
     pages = decoder.split_pages(F.col("content"))
-    return compute_once(with_content(files), "_pages", pages).drop("content")
+    return compute_once(with_content(files), "_pages", pages)
 
 
 def _page_count() -> Column:
@@ -54,12 +54,12 @@ def extract_pages(files: DataFrame, decoder: Decoder = PLAIN_DECODER) -> DataFra
 
 
 def count_pages(files: DataFrame, decoder: Decoder = PLAIN_DECODER) -> DataFrame:
-    """Replace ``content`` by ``page_count``, which is 0 for an unreadable file."""
+    """Add ``page_count``, which is 0 for an unreadable file."""
     return _split(files, decoder).withColumn("page_count", _page_count()).drop("_pages")
 
 
 def validate(files: DataFrame, decoder: Decoder = PLAIN_DECODER) -> DataFrame:
-    """Replace ``content`` by ``status`` and ``is_valid``.
+    """Add ``status`` and ``is_valid``.
 
     A file is ``valid`` if a page with text comes before any damaged one. The others are
     ``unreadable``, ``no_pages``, ``damaged`` or, like blank and image-only scans, ``no_text``.
@@ -84,7 +84,7 @@ def validate(files: DataFrame, decoder: Decoder = PLAIN_DECODER) -> DataFrame:
 def extract_text(
     files: DataFrame, decoder: Decoder = PLAIN_DECODER, only_within: PageBounds | None = None
 ) -> DataFrame:
-    """Replace ``content`` by ``readable``, ``page_count``, ``ocr_text`` and ``error``.
+    """Add ``readable``, ``page_count``, ``ocr_text`` and ``error``.
 
     ``ocr_text`` is the embedded text layer with a line feed after every page, or a sentence that
     names the error. With ``only_within``, files of other lengths keep their row, but their pages

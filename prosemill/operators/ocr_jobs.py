@@ -100,18 +100,18 @@ def resolve_jobs(submissions: DataFrame, polls: DataFrame, downloads: DataFrame)
 
 
 def with_conversions(
-    documents: DataFrame,
-    submissions: DataFrame,
-    polls: DataFrame,
-    downloads: DataFrame,
-    row_id: str,
+    documents: DataFrame, submissions: DataFrame, polls: DataFrame, downloads: DataFrame
 ) -> DataFrame:
-    """Add to rows with a ``pdf_path`` what :func:`resolve_jobs` gives for it, or ``not_submitted``.
+    """Add what :func:`resolve_jobs` gives for each row's ``pdf_path``, or ``not_submitted``.
 
-    The Markdown is joined last, so that it crosses the network once.
+    Rows that may repeat a path should have a ``row_id``, by which the repeats are spread over
+    tasks. The Markdown is joined last, so that it crosses the network once.
     """
     jobs = latest_jobs(submissions).withColumn("_submitted", F.lit(True))
-    matched = lookup(documents, jobs, key="pdf_path", row_id=row_id)
+    if "row_id" in documents.columns:
+        row_id, matched = "row_id", lookup(documents, jobs, key="pdf_path", row_id="row_id")
+    else:
+        row_id, matched = "pdf_path", documents.join(jobs, "pdf_path", "left")
     resolved = _with_outcome(matched, polls, downloads, row_id)
     return resolved.select(*documents.columns, "pdf_id", "outcome", "md_extraction_result")
 

@@ -22,7 +22,10 @@ class Judge(Protocol):
     """Something that gives language verdicts. See :mod:`prosemill.services.judges`."""
 
     def judge(self, documents: DataFrame) -> DataFrame:
-        """Add ``is_relevant`` and ``verdict_basis`` to rows of ``pdf_path``, ``ocr_text``, ``error``."""
+        """Add ``is_relevant`` and ``verdict_basis``.
+
+        The rows have a ``pdf_path``, an ``ocr_text``, and an ``error`` if that text is not prose.
+        """
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class Screening:
         A file outside the bounds keeps its row, so that it can be accounted for. It has no text,
         which spares the decoding and keeps it from any model.
         """
-        documents = extract_text(files, self.decoder, only_within=self.bounds)
+        documents = extract_text(files, self.decoder, only_within=self.bounds).drop("content")
         documents = documents.withColumn("within_bounds", self.bounds.contain(F.col("page_count")))
         judged = self.judge.judge(documents.withColumnRenamed("path", "pdf_path"))
         gated = F.col("within_bounds")
@@ -50,7 +53,8 @@ class Screening:
 
 def manifest_rows(screened: DataFrame, *extra_columns: str) -> DataFrame:
     """The filter manifest: every file within the page bounds, whatever its verdict."""
-    return screened.where("within_bounds").select(*column_names(FILTER_MANIFEST_CSV), *extra_columns)
+    columns = [*column_names(FILTER_MANIFEST_CSV), *extra_columns]
+    return screened.where("within_bounds").select(columns)
 
 
 def screening_counts(screened: DataFrame) -> DataFrame:

@@ -11,21 +11,30 @@ from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.operators.documents import pdf_files, validate
 from prosemill.operators.naming import assign_unique_names
 from prosemill.operators.ordering import rows_at
+from prosemill.plans.copy_log import CopyLog
 from prosemill.plans.results import JobResult, finish
 from prosemill.sources.csv_files import write_csv
-from prosemill.sources.file_sink import BOOKKEEPING, RECEIPT, copy_once
+from prosemill.sources.file_sink import stage_files
 from prosemill.sources.folder_scan import list_folder, open_files
-from prosemill.sources.storage import child, exists
+from prosemill.sources.storage import BOOKKEEPING, child, exists
 from prosemill.sources.stored_table import StoredTable
 
 _CHECKS = "path string, status string, is_valid boolean"
+_STAGED = f"{_CHECKS}, modified_at timestamp, byte_count bigint, content_sha256 string"
+
+
+def check_and_stage(candidates: DataFrame, folder: str, decoder: Decoder) -> DataFrame:
+    """Validate files and stage the valid ones in the same pass, so that each is read once."""
+    judged = validate(candidates, decoder)
+    valid_content = F.when(F.col("is_valid"), F.col("content"))
+    return stage_files(judged.withColumn("content", valid_content), folder)
 
 
 class CollatedFolder:
     """A flat destination and its records: which files were checked, named and copied.
 
-    Names are stored before any byte is written. After a stop, a file is therefore finished under
-    the name it already has, and never copied under a second one.
+    Names are stored before any file takes one. After a stop, a file is therefore finished under the
+    name it already has, and never copied under a second one.
 
     ``catalog`` lists the paths of further files that count as being in the folder, for a collection
     that is kept partly as a table.
@@ -33,16 +42,14 @@ class CollatedFolder:
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame | None = None):
         def records(name: str, schema: str) -> StoredTable:
-            return StoredTable(spark, child(folder, BOOKKEEPING, name), schema)
+            return StoredTable(spark, child(folder, BOOKKEEPING, name), schema, narrow=True)
 
         self.spark = spark
         self.folder = folder
         self.catalog = catalog
-        self.checks = records("checks", _CHECKS)
+        self.checks = records("checks", _STAGED)
         self.names = records("names", "path string, dest_name string")
-        self.copies = records(
-            "copies", f"path string, dest_name string, modified_at timestamp, {RECEIPT}"
-        )
+        self.log = CopyLog(spark, folder, "dest_name string, modified_at timestamp")
 
     def present_files(self) -> list[DataFrame]:
         """Listings of the files that the folder and its catalog hold now."""
@@ -58,17 +65,17 @@ class CollatedFolder:
 
         Returns the receipts of all valid candidates, and the ``status`` of the rejected ones.
         """
-        checked = self.checks.commit(validate(self.names.unseen(candidates, "path"), decoder))
+        new_files, earlier = self.log.divide(candidates)
+        checked = self.checks.commit(check_and_stage(new_files, self.folder, decoder))
+        valid = checked.where("is_valid")
+
         promised = self.names.read().select(F.col("dest_name").alias("path"))
         taken = reduce(DataFrame.union, present, promised)
-        self.names.commit(assign_unique_names(checked.where("is_valid"), taken))
-        named = candidates.join(self.names.read(), "path")
-        receipts = copy_once(named, self.folder, F.col("dest_name"), self.copies)
-        return receipts, checked.where(~F.col("is_valid"))
+        self.names.commit(assign_unique_names(self.names.unseen(valid, "path"), taken))
 
-    def copied(self) -> DataFrame:
-        """The receipt of every file that any run has copied here."""
-        return self.copies.read().where(F.col("stored_path").isNotNull())
+        receipts = self.log.place(valid.join(self.names.read(), "path"), F.col("dest_name"))
+        rejected = checked.where(~F.col("is_valid")).select("path", "status")
+        return receipts.unionByName(earlier), rejected
 
     def rejected(self) -> DataFrame:
         """The ``path`` and ``status`` of every file that was checked and never found valid."""
@@ -94,9 +101,11 @@ def collate_pdfs(
         candidates = rows_at(candidates, "path", ["path"], max_files).drop("position")
     folder = CollatedFolder(spark, destination, catalog)
     receipts, rejected = folder.add(candidates, folder.present_files(), decoder)
-    copies = receipts.withColumns({"status": F.lit("valid"), "is_valid": F.lit(True)})
-    rows = copies.unionByName(rejected, allowMissingColumns=True).withColumnsRenamed(
-        {"path": "source_path", "is_valid": "copied"}
+    rows = (
+        receipts.withColumn("status", F.lit("valid"))
+        .unionByName(rejected, allowMissingColumns=True)
+        .withColumn("copied", F.col("status") == "valid")
+        .withColumnRenamed("path", "source_path")
     )
     counts = rows.agg(
         F.count("*").alias("found"),
@@ -111,8 +120,8 @@ def validate_pdfs(
 ) -> JobResult:
     """Check a tree's PDFs without copying any, and list the rejected ones in ``rejected.csv``."""
     candidates = pdf_files(open_files(spark, source, recursive=True))
-    checks = StoredTable(spark, child(output, "checks"), _CHECKS)
+    checks = StoredTable(spark, child(output, "checks"), _CHECKS, narrow=True)
     checked = checks.commit(validate(candidates, decoder))
-    write_csv(checked.where(~F.col("is_valid")).drop("is_valid"), child(output, "rejected.csv"))
-    counts = checked.agg(F.count("*").alias("found"), F.count_if("is_valid").alias("valid"))
-    return finish("validate", output, checked, **counts.first().asDict())
+    rejected = checked.where(~F.col("is_valid")).drop("is_valid")
+    written = write_csv(rejected, child(output, "rejected.csv"))
+    return finish("validate", output, checked, found=checked.count(), rejected=written)

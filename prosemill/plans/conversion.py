@@ -48,8 +48,12 @@ def build_text_manifest(
     A failed or unfinished conversion keeps its row, and ``outcome`` says what happened.
     """
     relevant = open_manifest(spark, manifest, FILTER_MANIFEST_CSV).where("is_relevant")
-    documents = with_row_ids(relevant.drop("ocr_text")).select("row_id", "pdf_path", "page_count")
-    cleaned = manifests.with_clean_text(converter.convert(documents, "row_id"), rules)
+    documents = relevant.drop("ocr_text")
+    if not isinstance(manifest, DataFrame):
+        documents = with_row_ids(documents)
+    cleaned = manifests.with_clean_text(converter.convert(documents), rules)
+    if "row_id" not in cleaned.columns:
+        cleaned = cleaned.withColumn("row_id", F.monotonically_increasing_id())
     rows = converted_table(spark, output).commit(cleaned)
     write_csv(rows.select(*column_names(TEXT_MANIFEST_CSV)), child(output, "text_manifest.csv"))
     counts = rows.agg(
@@ -79,9 +83,9 @@ def resume_text_manifest(
 
     last_row_id = stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
     row_id = last_row_id + 1 + F.monotonically_increasing_id()
-    missing = manifests.missing_conversions(filter_manifest, stored)
-    missing = checkpoint(missing.withColumns({"row_id": row_id, "written_at": F.now()}))
-    fresh = manifests.with_clean_text(converter.convert(missing), rules)
+    missing = checkpoint(manifests.missing_conversions(filter_manifest, stored))
+    converted = manifests.with_clean_text(converter.convert(missing), rules)
+    fresh = converted.withColumns({"row_id": row_id, "written_at": F.now()})
 
     action = F.when(manifests.has_markdown(), "kept").otherwise("left")
     earlier = manifests.best_conversions(stored).withColumn("action", action)

@@ -12,10 +12,11 @@ from prosemill.functions.language import StopWordRule
 from prosemill.functions.markup import MARKDOWN_RULES, Rule, apply_rules
 from prosemill.functions.paths import is_pdf
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
-from prosemill.operators.documents import PageBounds, pdf_files, validate
+from prosemill.operators.documents import PageBounds, pdf_files
 from prosemill.operators.naming import assign_unique_names
 from prosemill.operators.screening import SCREENED, Screening, manifest_rows, screening_counts
 from prosemill.operators.subsets import SUBSET_SIZE, assign_subsets
+from prosemill.plans.collate import check_and_stage
 from prosemill.plans.conversion import build_text_manifest, converted_table
 from prosemill.plans.exports import TRAINING_COLUMNS
 from prosemill.plans.filtering import build_filter_manifest, screened_table
@@ -25,7 +26,7 @@ from prosemill.schemas import TRAINING_CSV
 from prosemill.services.judges import StopWordJudge
 from prosemill.services.ocr import Converter
 from prosemill.sources.csv_files import write_csv
-from prosemill.sources.file_sink import RECEIPT, copy_files
+from prosemill.sources.file_sink import RECEIPT, place_files
 from prosemill.sources.folder_scan import open_files
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
@@ -81,23 +82,24 @@ def scrape_to_training_text_offline(
 ) -> JobResult:
     """From a scraped tree to training text without any service, using each PDF's own text layer.
 
-    Names and subsets are settled on paths alone, so each file is copied once, straight into
+    Names and subsets are settled on paths alone, so each file is written once, and ends up in
     ``subsets/subset_<k>``. ``filter_manifest.csv`` and ``training.csv`` have a folder per subset.
     """
     pin_settings(spark, output, subset_size=subset_size, **asdict(bounds), **asdict(language))
-    places = StoredTable(spark, child(output, "places"), _PLACES)
-    copies = StoredTable(spark, child(output, "copies"), f"{_PLACES}, {RECEIPT}")
+    places = StoredTable(spark, child(output, "places"), _PLACES, narrow=True)
+    copies = StoredTable(spark, child(output, "copies"), f"{_PLACES}, {RECEIPT}", narrow=True)
     screened = StoredTable(spark, child(output, "screened"), f"{_PLACES}, {SCREENED}")
     texts = StoredTable(spark, child(output, "texts"), f"{_PLACES}, page_count int, {TRAINING_CSV}")
 
     def collate() -> JobResult:
         candidates = pdf_files(open_files(spark, source, recursive=True))
+        folder = child(output, "subsets")
+        checked = checkpoint(check_and_stage(candidates, folder, decoder))
         if not places.commits():
-            places.commit(_plan_places(candidates, subset_size, decoder))
-        to_copy = candidates.join(places.latest(), F.col("path") == F.col("source_path"))
-        name = place_in_subset(F.col("dest_name"))
-        rows = copies.commit(copy_files(to_copy, child(output, "subsets"), name))
-        return finish("collate", output, rows, found=candidates.count(), copied=rows.count())
+            places.commit(_plan_places(checked.where("is_valid"), subset_size))
+        planned = checked.join(places.latest(), F.col("path") == F.col("source_path"))
+        rows = copies.commit(place_files(planned, folder, place_in_subset(F.col("dest_name"))))
+        return finish("collate", output, rows, found=checked.count(), copied=rows.count())
 
     def filter_files() -> JobResult:
         listed = copies.latest().where(is_pdf(F.col("dest_name"), any_case=False))
@@ -119,9 +121,8 @@ def scrape_to_training_text_offline(
     return JobResult(texts.latest(), reports)
 
 
-def _plan_places(candidates: DataFrame, subset_size: int, decoder: Decoder) -> DataFrame:
+def _plan_places(valid: DataFrame, subset_size: int) -> DataFrame:
     """A unique name and a subset for each valid candidate."""
-    valid = checkpoint(validate(candidates, decoder).where("is_valid").select("path"))
     named = assign_unique_names(valid, existing=valid.limit(0)).where(is_pdf(F.col("dest_name")))
     placed = assign_subsets(checkpoint(named), subset_size, key="dest_name")
     return placed.withColumnRenamed("path", "source_path")

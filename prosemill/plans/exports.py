@@ -32,7 +32,7 @@ def export_training_text(
 def sample_relevant_for_ocr(
     spark: SparkSession, manifest: str | DataFrame, output: str, size: int = 5, seed: int = 0
 ) -> JobResult:
-    """Write a few random relevant rows as ``filter_manifest.csv``, the input of a trial conversion."""
+    """Write a few random relevant rows as ``filter_manifest.csv``, for a trial conversion."""
     relevant = open_manifest(spark, manifest, FILTER_MANIFEST_CSV).where("is_relevant")
     drawn = checkpoint(sample_exactly(with_row_ids(relevant), size, "row_id", seed))
     trial = drawn.select(*column_names(FILTER_MANIFEST_CSV))

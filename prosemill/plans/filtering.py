@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.operators.documents import PageBounds, count_pages, pdf_files
-from prosemill.operators.screening import SCREENED, Screening, manifest_rows, screening_counts
+from prosemill.operators.screening import (
+    SCREENED,
+    Judge,
+    Screening,
+    manifest_rows,
+    screening_counts,
+)
 from prosemill.operators.verdicts import unsettled_documents
 from prosemill.plans.results import JobResult, finish
-from prosemill.sources.csv_files import write_csv
+from prosemill.schemas import FILTER_MANIFEST_CSV
+from prosemill.sources.csv_files import open_manifest, with_row_ids, write_csv
 from prosemill.sources.folder_scan import open_files
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
 
+_VERDICTS = "row_id bigint, pdf_path string, is_relevant boolean, verdict_basis string"
 _WORK_LIST = "pdf_path string, page_count int, attempts bigint, reason string"
 
 
@@ -38,6 +46,22 @@ def build_filter_manifest(
     return finish("filter", output, manifest, **screening_counts(screened).first().asDict())
 
 
+def judge_manifest(
+    spark: SparkSession, manifest: str | DataFrame, output: str, judge: Judge
+) -> JobResult:
+    """Judge a filter manifest's texts anew, without their PDFs, and store the ``verdicts``."""
+    rows = with_row_ids(open_manifest(spark, manifest, FILTER_MANIFEST_CSV))
+    texts = rows.select("row_id", "pdf_path", "ocr_text", F.lit(None).cast("string").alias("error"))
+    table = StoredTable(spark, child(output, "verdicts"), _VERDICTS, narrow=True)
+    verdicts = table.commit(judge.judge(texts))
+    counts = verdicts.agg(
+        F.count("*").alias("judged"),
+        F.count_if(F.col("verdict_basis") == "failed").alias("failed_calls"),
+        F.count_if("is_relevant").alias("relevant"),
+    )
+    return finish("judge", output, verdicts, **counts.first().asDict())
+
+
 def list_unsettled_files(
     spark: SparkSession,
     source: str | DataFrame,

@@ -10,8 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prosemill.sources.file_sink import BOOKKEEPING
-from prosemill.sources.storage import child, exists, read_text, write_text
+from prosemill.sources.storage import BOOKKEEPING, child, exists, read_text, write_text
 
 logger = logging.getLogger("prosemill")
 

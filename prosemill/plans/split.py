@@ -11,13 +11,15 @@ from prosemill.functions.paths import file_name
 from prosemill.operators.documents import pdf_files
 from prosemill.operators.ordering import sample_exactly
 from prosemill.operators.subsets import SUBSET_SIZE, assign_subsets, subset_name
+from prosemill.plans.copy_log import CopyLog
 from prosemill.plans.results import JobResult, finish, pin_settings
-from prosemill.sources.file_sink import BOOKKEEPING, RECEIPT, copy_files, copy_once
-from prosemill.sources.folder_scan import open_files
-from prosemill.sources.storage import child
+from prosemill.sources.file_sink import RECEIPT, stage_files, write_files
+from prosemill.sources.folder_scan import open_files, with_content
+from prosemill.sources.scratch import checkpoint
+from prosemill.sources.storage import BOOKKEEPING, child
 from prosemill.sources.stored_table import StoredTable
 
-_PLACES = "path string, position bigint, subset_id bigint"
+_PLACE = "position bigint, subset_id bigint"
 
 
 def place_in_subset(name: Column) -> Column:
@@ -34,16 +36,18 @@ def split_into_subsets(
     files that are new since, so no file ever lies in two subsets.
     """
     files = pdf_files(open_files(spark, source))
-    places = StoredTable(spark, child(destination, BOOKKEEPING, "places"), _PLACES)
-    copies = StoredTable(spark, child(destination, BOOKKEEPING, "copies"), f"{_PLACES}, {RECEIPT}")
-
+    places_folder = child(destination, BOOKKEEPING, "places")
+    places = StoredTable(spark, places_folder, f"path string, {_PLACE}", narrow=True)
     new_files = places.unseen(files.select("path"), "path")
     placed = places.read().count() if places.commits() else 0
     new_places = assign_subsets(new_files, subset_size, first_position=placed)
     pin_settings(spark, destination, subset_size=subset_size)
     places.commit(new_places)
-    name = place_in_subset(file_name(F.col("path")))
-    rows = copy_once(files.join(places.read(), "path"), destination, name, copies)
+
+    log = CopyLog(spark, destination, _PLACE)
+    missing, earlier = log.divide(files)
+    staged = checkpoint(stage_files(missing, destination)).join(places.read(), "path")
+    rows = log.place(staged, place_in_subset(file_name(F.col("path")))).unionByName(earlier)
 
     total, set_aside = rows.agg(F.count("*"), F.count_if("set_aside")).first()
     numbers = range(1, math.ceil(total / subset_size) + 1)
@@ -57,6 +61,8 @@ def copy_trial_sample(
     """Copy ``size`` random PDFs of a folder, under their own names, to try the filter cheaply."""
     files = pdf_files(open_files(spark, source), any_case=False)
     drawn = sample_exactly(files, size, "path", seed)
-    copies = StoredTable(spark, child(destination, BOOKKEEPING, "sample"), f"path string, {RECEIPT}")
-    rows = copies.commit(copy_files(drawn, destination, file_name(F.col("path"))))
+    name = file_name(F.col("path"))
+    receipts = write_files(with_content(drawn), destination, name, F.col("modified_at"))
+    record = StoredTable(spark, child(destination, BOOKKEEPING, "drawn"), f"path string, {RECEIPT}")
+    rows = record.commit(receipts)
     return finish("sample", destination, rows, files=rows.count())

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from prosemill.functions import markup
 from prosemill.functions.paths import file_name, stem
+from prosemill.operators.ocr_jobs import download_succeeded
 from prosemill.plans.results import JobResult, finish
-from prosemill.sources.file_sink import BOOKKEEPING, RECEIPT, write_files
+from prosemill.sources.file_sink import RECEIPT, write_files
 from prosemill.sources.folder_scan import list_folder, read_bytes, with_body
-from prosemill.sources.storage import child
+from prosemill.sources.storage import BOOKKEEPING, child
 from prosemill.sources.stored_table import StoredTable
 
 _WRITTEN = f"pdf_id string, output_name string, {RECEIPT}"
@@ -26,16 +27,29 @@ def read_text_files(spark: SparkSession, folder: str, extension: str) -> DataFra
     return with_body(files).select(stem(name).alias("pdf_id"), "body")
 
 
-def _write_texts(texts: DataFrame, folder: str) -> DataFrame:
-    """Write ``text`` to ``<pdf_id>.txt``, replacing what was there. Returns lazy receipts."""
+def _write_texts(texts: DataFrame, folder: str, extension: str = ".txt") -> DataFrame:
+    """Write each ``text`` to a file named for its ``pdf_id``, replacing what was there. Lazy."""
     files = texts.select(
         "pdf_id",
-        F.concat("pdf_id", F.lit(".txt")).alias("output_name"),
+        F.concat("pdf_id", F.lit(extension)).alias("output_name"),
         F.col("text").cast("binary").alias("content"),
     )
     return write_files(files, folder, F.col("output_name"), replace=True)
 
 
+def _store_receipts(job: str, folder: str, receipts: DataFrame) -> JobResult:
+    written = StoredTable(receipts.sparkSession, child(folder, BOOKKEEPING, "written"), _WRITTEN)
+    rows = written.commit(receipts)
+    files, set_aside = rows.agg(F.count("stored_path"), F.count_if("set_aside")).first()
+    return finish(job, folder, rows, files=files, set_aside=set_aside)
+
+
+def save_markdown_files(downloads: DataFrame, destination: str) -> JobResult:
+    """Write each successful download to ``<pdf_id>.md``, for people and other tools to read."""
+    texts = downloads.where(download_succeeded()).withColumnRenamed("body", "text")
+    return _store_receipts("save", destination, _write_texts(texts, destination, ".md"))
+
+
 def _clean_files(
     spark: SparkSession,
     source: str | DataFrame,
@@ -46,10 +60,7 @@ def _clean_files(
     if not isinstance(source, DataFrame):
         source = read_text_files(spark, source, extension)
     texts = source.select("pdf_id", markup.clean_file(F.col("body"), rules).alias("text"))
-    written = StoredTable(spark, child(destination, BOOKKEEPING, "written"), _WRITTEN)
-    rows = written.commit(_write_texts(texts, destination))
-    counts = rows.agg(F.count("stored_path").alias("files"), F.count_if("set_aside").alias("set_aside"))
-    return finish("clean", destination, rows, **counts.first().asDict())
+    return _store_receipts("clean", destination, _write_texts(texts, destination))
 
 
 def clean_markdown_files(
@@ -58,7 +69,7 @@ def clean_markdown_files(
     destination: str,
     rules: Sequence[markup.Rule] = markup.MARKDOWN_RULES,
 ) -> JobResult:
-    """Write a text file for each ``.md`` file of a folder, or each row of ``pdf_id`` and ``body``."""
+    """Write a text file per ``.md`` file of a folder, or per row of ``pdf_id`` and ``body``."""
     return _clean_files(spark, source, destination, ".md", rules)
 
 
@@ -68,7 +79,7 @@ def clean_mmd_files(
     destination: str,
     rules: Sequence[markup.Rule] = markup.MMD_RULES,
 ) -> JobResult:
-    """Write a text file for each ``.mmd`` file of a folder, or each row of ``pdf_id`` and ``body``."""
+    """Write a text file per ``.mmd`` file of a folder, or per row of ``pdf_id`` and ``body``."""
     return _clean_files(spark, source, destination, ".mmd", rules)
 
 

@@ -40,10 +40,18 @@ def clean_mmd(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.select("pdf_id", markup.clean_mmd(F.col("body")).alias("clean_text"))
 
 
+def save_markdown_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each successful download as a Markdown file, and give the receipts."""
+    downloads = read_documents(spark, data_dir, "markdown_files")
+    saved = text_files.save_markdown_files(downloads, scratch_folder(spark, "markdown"))
+    return saved.rows.select("pdf_id", "output_name", "byte_count", "content_sha256")
+
+
 def clean_markdown_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one text file per Markdown document, and read the files back."""
     folder = scratch_folder(spark, "markdown-texts")
-    return _written_files(text_files.clean_markdown_files(spark, _markdown(spark, data_dir), folder).rows)
+    written = text_files.clean_markdown_files(spark, _markdown(spark, data_dir), folder)
+    return _written_files(written.rows)
 
 
 def clean_mmd_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,11 @@ _MARKDOWN_STEPS = _steps(MARKDOWN_DOWNLOADS, "body", *_MARKDOWN_RULES)
 CLEAN_MARKDOWN = f"SELECT pdf_id, {cleaned_markdown('body')} AS clean_text FROM markdown_files"
 CLEAN_MMD = f"SELECT pdf_id, {_cleaned('body', *_MMD_RULES)} AS clean_text FROM mmd_files"
 
+SAVED_MARKDOWN = f"""
+SELECT pdf_id, pdf_id || '.md' AS output_name, strlen(body) AS byte_count,
+       sha256(body) AS content_sha256 {MARKDOWN_DOWNLOADS}
+"""
+
 MARKDOWN_TEXT_FILES = _text_files(MARKDOWN_DOWNLOADS, cleaned_markdown(_BODY_AS_READ))
 MMD_TEXT_FILES = _text_files(_MMD_DOWNLOADS, _cleaned(_BODY_AS_READ, *_MMD_RULES))
 
@@ -124,7 +129,8 @@ WITH texts AS (
 SELECT cleaner, mark, count(*) FILTER (contains(text, mark)) AS documents,
        sum(len(string_split(text, mark)) - 1)::BIGINT AS occurrences
 FROM (
-    SELECT *, unnest(['#', '|', '$', '*', '\', '{{', '}}', '<br>', 'Keywords:', 'Kata kunci:']) AS mark
+    SELECT *,
+           unnest(['#', '|', '$', '*', '\', '{{', '}}', '<br>', 'Keywords:', 'Kata kunci:']) AS mark
     FROM texts)
 GROUP BY ALL
 """

@@ -4,7 +4,9 @@ SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 ANY_CASE_PDF = r"regexp_matches(path, '\.[pP][dD][fF]$')"
 LOWER_CASE_PDF = "ends_with(path, '.pdf')"
 HAS_MARKDOWN = "coalesce(NOT starts_with(md_extraction_result, 'Error'), false)"
-LATEST_OF_PATH = "row_number() OVER (PARTITION BY pdf_path ORDER BY written_at DESC, row_id DESC) = 1"
+LATEST_OF_PATH = (
+    "row_number() OVER (PARTITION BY pdf_path ORDER BY written_at DESC, row_id DESC) = 1"
+)
 
 
 def name_of(path: str) -> str:

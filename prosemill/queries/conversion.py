@@ -56,7 +56,7 @@ def scrape_to_training_text_offline(spark: SparkSession, data_dir: str) -> DataF
     """Go from the raw scrape to clean text in one job, without any hosted service."""
     return end_to_end.scrape_to_training_text_offline(
         spark, read_documents(spark, data_dir, "scraped_files"), scratch_folder(spark, "offline")
-    ).rows.select("source_path", "dest_name", "subset_id", "page_count", "extracted_meaningful_text")
+    ).rows.drop("pdf_path")
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ WITH flights AS MATERIALIZED (
     FROM ({_JOBS}) WHERE ended_at > submitted_at),
 instants AS (
     SELECT since AS instant FROM flights
-    UNION SELECT unnest(generate_series(date_trunc('day', since), till, INTERVAL 1 DAY)) FROM flights)
+    UNION
+    SELECT unnest(generate_series(date_trunc('day', since), till, INTERVAL 1 DAY)) FROM flights)
 SELECT instant::DATE AS usage_date, count(*) AS peak_jobs,
        make_timestamptz(epoch_us(instant)) AS peak_at
 FROM instants JOIN flights ON since <= instant AND instant < till GROUP BY instant
@@ -160,5 +161,6 @@ FROM (
     SELECT *, min(num_pages) OVER () < max(num_pages) OVER () AS varies,
            if(varies, regr_intercept(wait_seconds, num_pages) OVER (), NULL) AS base,
            if(varies, regr_slope(wait_seconds, num_pages) OVER (), NULL) AS slope
-    FROM ({_JOBS}) WHERE status = 'completed' AND wait_seconds IS NOT NULL AND num_pages IS NOT NULL)
+    FROM ({_JOBS})
+    WHERE status = 'completed' AND wait_seconds IS NOT NULL AND num_pages IS NOT NULL)
 """

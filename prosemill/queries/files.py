@@ -103,7 +103,9 @@ def split_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assign_subsets_in_order(spark: SparkSession, data_dir: str, size: int = TRIAL_FILES) -> DataFrame:
+def assign_subsets_in_order(
+    spark: SparkSession, data_dir: str, size: int = TRIAL_FILES
+) -> DataFrame:
     """Plan small trial subsets of the scrape, as consecutive ranges of its sorted paths."""
     assigned = subsets.assign_subsets(_scraped_pdf_listing(spark, data_dir), size)
     return subsets.with_subset_files(assigned, size)

@@ -19,7 +19,8 @@ def _documents(table: str) -> str:
                 '\\([()\\])', '\1', 'g') END)
         END AS pages
     FROM (
-        SELECT *, ('"' || regexp_replace(hex(content), '(..)', '\\u00\1', 'g') || '"') ->> '$' AS source
+        SELECT *,
+            ('"' || regexp_replace(hex(content), '(..)', '\\u00\1', 'g') || '"') ->> '$' AS source
         FROM {table})
     """
 

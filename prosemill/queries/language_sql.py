@@ -36,7 +36,8 @@ def stop_word_scores(rows: str, chars: str = "15000") -> str:
             len(list_filter(words, lambda word: word IN (
                 'the', 'of', 'and', 'to', 'is', 'that', 'it', 'for', 'with', 'be'
             ))) AS english_words
-        FROM (SELECT *, {words_of(f"left(coalesce(ocr_text, ''), {chars})")} AS words FROM ({rows})))
+        FROM (
+            SELECT *, {words_of(f"left(coalesce(ocr_text, ''), {chars})")} AS words FROM ({rows})))
     """
 
 

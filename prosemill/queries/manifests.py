@@ -28,6 +28,10 @@ def _text_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_manifest")
 
 
+def _both_manifests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _filter_manifest(spark, data_dir), _text_manifest(spark, data_dir)
+
+
 def load_manifest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw manifest files into one typed table, quarantining their bad records."""
     raw_files = read_documents(spark, data_dir, "manifest_csv_files")
@@ -67,7 +71,9 @@ def sample_relevant_for_ocr(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.sample_relevant_for_ocr(spark, manifest, scratch_folder(spark, "ocr-trial")).rows
 
 
-def sample_error_rows(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0) -> DataFrame:
+def sample_error_rows(
+    spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0
+) -> DataFrame:
     """Ten random rows whose text mentions an error, for a person to read."""
     errors = inspection.error_rows(_text_manifest(spark, data_dir)).select(*_ERROR_COLUMNS)
     return sample_exactly(errors, size, "row_id", seed)
@@ -80,7 +86,8 @@ def triage_text_errors(
     expected_root: str = CORPUS_ROOT,
 ) -> DataFrame:
     """Sort the rows that mention an error into known failures, stray paths and the rest."""
-    triaged = inspection.triage_errors(_text_manifest(spark, data_dir), known_message, expected_root)
+    manifest = _text_manifest(spark, data_dir)
+    triaged = inspection.triage_errors(manifest, known_message, expected_root)
     return triaged.select(*_ERROR_COLUMNS, "category")
 
 
@@ -127,7 +134,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted text for every path of the text manifest, where the filter manifest has it."""
-    return inspection.look_up_paths(_filter_manifest(spark, data_dir), _text_manifest(spark, data_dir))
+    return inspection.look_up_paths(*_both_manifests(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, offset: int = 0, count: int = 5) -> DataFrame:
@@ -137,12 +144,12 @@ def preview_rows(spark: SparkSession, data_dir: str, offset: int = 0, count: int
 
 def subset_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subset, the documents judged, kept and converted, and the text they gave."""
-    return audits.yield_per_subset(_filter_manifest(spark, data_dir), _text_manifest(spark, data_dir))
+    return audits.yield_per_subset(*_both_manifests(spark, data_dir))
 
 
 def reconcile_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, failed and needless conversions, found despite differently spelled paths."""
-    return audits.reconcile(_filter_manifest(spark, data_dir), _text_manifest(spark, data_dir))
+    return audits.reconcile(*_both_manifests(spark, data_dir))
 
 
 def verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:

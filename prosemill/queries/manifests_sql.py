@@ -25,7 +25,8 @@ FROM text_manifest
 
 TRIAGED_ERRORS = """
 SELECT row_id, pdf_path, extracted_meaningful_text, CASE
-    WHEN contains(extracted_meaningful_text, 'Error: Failed to process PDF /srv/corpus') THEN 'known'
+    WHEN contains(extracted_meaningful_text, 'Error: Failed to process PDF /srv/corpus')
+    THEN 'known'
     WHEN pdf_path IS NULL OR NOT contains(pdf_path, '/srv/corpus') THEN 'unexpected_path'
     ELSE 'unknown' END AS category
 FROM text_manifest WHERE contains(extracted_meaningful_text, 'Error')

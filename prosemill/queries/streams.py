@@ -11,7 +11,7 @@ from prosemill.sources.scratch import scratch_folder
 from prosemill.sources.storage import child
 from prosemill.sources.tables import read_table
 from prosemill.streaming import files, monitors, texts
-from prosemill.streaming.runtime import replay_table
+from prosemill.streaming.runtime import backfill_options, replay_table
 
 
 def stream_collate_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def stream_collate_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     scraped = replay_table(spark, data_dir, "scraped_files", output)
     catalog = read_table(spark, data_dir, "collated_files")
     files.start_collation(scraped, destination, catalog).awaitTermination()
-    copies = CollatedFolder(spark, destination).copied()
+    copies = CollatedFolder(spark, destination).log.copied()
     return copies.select(F.col("path").alias("source_path"), "dest_name", "content_sha256")
 
 
@@ -47,7 +47,8 @@ def stream_converted_text(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "stream-converted")
     submissions = replay_table(spark, data_dir, "ocr_submissions", output)
     downloads = replay_table(spark, data_dir, "markdown_files", output)
-    texts.start_pairing(submissions, downloads, output).awaitTermination()
+    options = backfill_options(spark, data_dir, "ocr_submissions")
+    texts.start_pairing(submissions, downloads, output, options=options).awaitTermination()
     return texts.converted_text_table(spark, output).read()
 
 
@@ -55,7 +56,8 @@ def stream_ocr_job_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every OCR job from the poll stream, and flag those that hang."""
     output = scratch_folder(spark, "stream-jobs")
     polls = replay_table(spark, data_dir, "ocr_polls", output)
-    monitors.start_job_tracking(polls, output).awaitTermination()
+    options = backfill_options(spark, data_dir, "ocr_polls")
+    monitors.start_job_tracking(polls, output, options).awaitTermination()
     return monitors.read_job_status(spark, output)
 
 
@@ -63,5 +65,6 @@ def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count verdicts, failed calls and malformed replies per hour while the filter runs."""
     output = scratch_folder(spark, "stream-verdicts")
     replies = replay_table(spark, data_dir, "model_replies", output)
-    monitors.start_verdict_counting(replies, output).awaitTermination()
+    options = backfill_options(spark, data_dir, "model_replies")
+    monitors.start_verdict_counting(replies, output, options=options).awaitTermination()
     return monitors.read_hourly_verdicts(spark, output)

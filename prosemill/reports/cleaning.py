@@ -27,7 +27,11 @@ def _trace_rules(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for number, rule in enumerate(rules, start=1):
         result = F.col("_result")
         traced = traced.withColumn("_result", rule.apply(text)).withColumns(
-            {f"changed_{number}": result != text, f"chars_{number}": char_count(result), "body": result}
+            {
+                f"changed_{number}": result != text,
+                f"chars_{number}": char_count(result),
+                "body": result,
+            }
         )
     trace = F.struct(
         F.array(*(f"chars_{number}" for number in range(len(rules) + 1))).alias("chars"),
@@ -98,7 +102,10 @@ def compare_dialects(markdown: DataFrame, mmd: DataFrame) -> DataFrame:
     for dialect in ("markdown", "mmd"):
         text = F.col(dialect)
         pairs = pairs.withColumns(
-            {f"{dialect}_chars": char_count(text), f"{dialect}_words": F.array_distinct(words(text))}
+            {
+                f"{dialect}_chars": char_count(text),
+                f"{dialect}_words": F.array_distinct(words(text)),
+            }
         )
     shared = F.size(F.array_intersect("markdown_words", "mmd_words")).cast("bigint")
     return pairs.withColumn("shared_words", shared).select(

@@ -82,7 +82,7 @@ def page_bands(
     stricter_min_pages: int = 6,
     decoder: Decoder = PLAIN_DECODER,
 ) -> DataFrame:
-    """Files, pages and characters that the bounds drop, keep, and would lose to a higher minimum."""
+    """Files, pages and characters that the bounds drop, keep, or would lose to a higher minimum."""
     starts = sorted({0, 1, bounds.min_pages, stricter_min_pages, bounds.max_pages + 1})
     pages = F.col("page_count")
 

@@ -100,8 +100,14 @@ def profile_columns(table: DataFrame, table_name: str) -> DataFrame:
     return fixed_rows(table, rows)
 
 
-def look_up_paths(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each wanted ``pdf_path``, whether it is ``found``, and its first row's id and text."""
+def look_up_paths(manifest: DataFrame, wanted: DataFrame | Sequence[str]) -> DataFrame:
+    """For each wanted ``pdf_path``, whether it is ``found``, and its first row's id and text.
+
+    A plain list of paths becomes a filter on the scan, so that no other text is shuffled.
+    """
+    if not isinstance(wanted, DataFrame):
+        manifest = manifest.where(F.col("pdf_path").isin(list(wanted)))
+        wanted = manifest.sparkSession.createDataFrame(zip(wanted), "pdf_path string")
     first = manifest.groupBy("pdf_path").agg(
         F.min("row_id").alias("row_id"), F.min_by("ocr_text", "row_id").alias("ocr_text")
     )

@@ -42,7 +42,8 @@ class StopWordJudge:
     def judge(self, documents: DataFrame) -> DataFrame:
         """Add the rule's verdict."""
         accepted = self.rule.accepts(F.col("ocr_text")) & F.col("error").isNull()
-        return documents.withColumns({"is_relevant": accepted, "verdict_basis": F.lit("stop_words")})
+        basis = F.lit("stop_words")
+        return documents.withColumns({"is_relevant": accepted, "verdict_basis": basis})
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class HostedModel:
         return StoredTable(spark, self.log_folder, _REPLY_LOG)
 
     def judge(self, documents: DataFrame) -> DataFrame:
-        """Add the model's verdict: false if the call failed, or if there was no text to ask about."""
+        """Add the model's verdict: false if the call failed or there was no text to ask about."""
         digest = F.when(F.col("error").isNull(), F.sha2("prompt", 256)).alias("prompt_sha256")
         row_id = F.monotonically_increasing_id().alias("_row_id")
         keyed = self._with_prompts(documents).select(*documents.columns, digest, row_id)

@@ -35,11 +35,8 @@ _LONGEST_PAUSE_SECONDS = 60.0
 class Converter(Protocol):
     """Something that turns PDFs into Markdown."""
 
-    def convert(self, documents: DataFrame, row_id: str = "pdf_path") -> DataFrame:
-        """Add ``pdf_id``, ``outcome`` and ``md_extraction_result`` to narrow rows with a ``pdf_path``.
-
-        ``row_id`` names a column that tells the rows apart.
-        """
+    def convert(self, documents: DataFrame) -> DataFrame:
+        """Add ``pdf_id``, ``outcome`` and ``md_extraction_result`` for each ``pdf_path``."""
 
 
 class OcrClient(Protocol):
@@ -49,7 +46,7 @@ class OcrClient(Protocol):
         """Upload a PDF. Returns JSON whose ``pdf_id`` names the new job."""
 
     def status(self, pdf_id: str) -> str:
-        """Returns JSON whose ``status`` is ``completed``, ``error``, or anything else if pending."""
+        """Returns JSON whose ``status`` is ``completed``, ``error`` or, if pending, any other."""
 
     def fetch(self, pdf_id: str) -> str:
         """Returns a completed job's Markdown."""
@@ -63,9 +60,9 @@ class RecordedOcr:
     polls: DataFrame
     downloads: DataFrame
 
-    def convert(self, documents: DataFrame, row_id: str = "pdf_path") -> DataFrame:
+    def convert(self, documents: DataFrame) -> DataFrame:
         """Add the outcome of each path's latest submission."""
-        return with_conversions(documents, self.submissions, self.polls, self.downloads, row_id)
+        return with_conversions(documents, self.submissions, self.polls, self.downloads)
 
 
 class OcrLogs(NamedTuple):
@@ -111,7 +108,7 @@ class HostedOcr:
             )
         )
 
-    def convert(self, documents: DataFrame, row_id: str = "pdf_path") -> DataFrame:
+    def convert(self, documents: DataFrame) -> DataFrame:
         """Do the work that the logs lack, once per path, and then add what the logs say."""
         logs = self.logs(documents.sparkSession)
         for wave in waves(self._open_work(documents, logs), self.limits):
@@ -119,13 +116,14 @@ class HostedOcr:
             jobs = wave.where(~F.col("upload")).select("pdf_id").union(new_jobs.select("pdf_id"))
             completed = self._await(jobs.dropna().distinct(), logs.polls)
             logs.downloads.commit(self._fetch(completed))
-        return logs.recorded().convert(documents, row_id)
+        return logs.recorded().convert(documents)
 
     def _open_work(self, documents: DataFrame, logs: OcrLogs) -> DataFrame:
         """The paths that need an ``upload``, or have a job to follow up."""
         paths = documents.select("pdf_path").dropna().distinct()
         outcome = F.col("outcome")
-        upload = outcome.isin("not_submitted", "no_job") | ((outcome == "failed") & self.retry_failed)
+        retry = (outcome == "failed") & self.retry_failed
+        upload = outcome.isin("not_submitted", "no_job") | retry
         work = (
             logs.recorded()
             .convert(paths)
@@ -137,7 +135,9 @@ class HostedOcr:
         contents = self.files.select(F.col("path").alias("pdf_path"), "content")
         return work.join(contents, "pdf_path", "left")
 
-    def _call(self, requests: DataFrame, key: str, call: Callable[[OcrClient, dict], str]) -> DataFrame:
+    def _call(
+        self, requests: DataFrame, key: str, call: Callable[[OcrClient, dict], str]
+    ) -> DataFrame:
         return call_each(requests, self.connect, call, [key], self.limits)
 
     def _submit(self, uploads: DataFrame) -> DataFrame:

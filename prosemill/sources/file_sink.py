@@ -1,25 +1,29 @@
-"""Writing one named file per row, from the executors."""
+"""Writing one named file per row, from the executors.
+
+These functions return lazy receipts, and files are written when those are computed, so store them
+once. Each file appears whole or not at all, and a retried task changes nothing.
+
+Where names come from a join, use :func:`stage_files` before it and :func:`place_files` after it.
+The bytes then go from the scan straight to the destination, and only paths are shuffled.
+"""
 
 from __future__ import annotations
 
 import errno
 import hashlib
-import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prosemill.sources.folder_scan import with_content
-from prosemill.sources.storage import child, make_folder, qualify
-from prosemill.sources.stored_table import StoredTable
+from prosemill.sources.storage import BOOKKEEPING, child, make_folder, qualify
 from prosemill.sources.task_io import FileSystems
 
-# The one subfolder of a destination that holds the library's own records.
-BOOKKEEPING = "_prosemill"
-
 RECEIPT = "stored_path string, byte_count bigint, content_sha256 string, set_aside boolean"
 
 # Errors that blame a name, not the storage.
@@ -33,105 +37,146 @@ def write_files(
     modified_at: Column | None = None,
     replace: bool = False,
 ) -> DataFrame:
-    """Write each row's ``content`` to ``<folder>/<name>``, and return the receipts.
-
-    A receipt is the row without its content, plus the :data:`RECEIPT` columns. Files are written
-    when the receipts are computed, so store those once. Each file appears whole or not at all, and
-    a retried task changes nothing.
+    """Write each row's ``content`` to ``<folder>/<name>``, and give it a :data:`RECEIPT` instead.
 
     Unless ``replace`` is set, an existing file is never touched. Bytes whose name is taken by other
     bytes, or cannot be a file below the folder, are set aside in the bookkeeping subfolder instead
     of being lost. Null content writes nothing.
     """
-    make_folder(files.sparkSession, folder)
-    root = qualify(files.sparkSession, folder)
     described = files.withColumns(
         {
             "byte_count": F.octet_length("content").cast("bigint"),
             "content_sha256": F.sha2("content", 256),
         }
     )
-    kept = [column for column in described.columns if column != "content"]
-    receipts = described.select(
-        *kept,
-        F.lit(None).cast("string").alias("stored_path"),
-        F.lit(None).cast("boolean").alias("set_aside"),
-    )
+    micros = F.lit(None).cast("bigint") if modified_at is None else F.unix_micros(modified_at)
+    method = _Destination.replace if replace else _Destination.create
+    return _for_each_file(described, folder, method, name, F.col("content"), micros)
+
+
+def stage_files(files: DataFrame, folder: str) -> DataFrame:
+    """Copy files, with their modification times, into a folder's bookkeeping, to be named later."""
+    receipts = write_files(with_content(files), folder, _staged_name(), F.col("modified_at"), True)
+    return receipts.drop("stored_path", "set_aside")
+
+
+def place_files(staged: DataFrame, folder: str, name: Column) -> DataFrame:
+    """Rename staged files to ``<folder>/<name>``, on the same terms as :func:`write_files`."""
+    # These rows are tiny, but each costs a request to the storage.
+    spread = staged.repartition(staged.sparkSession.sparkContext.defaultParallelism, "path")
+    digest = F.col("content_sha256")
+    return _for_each_file(spread, folder, _Destination.rename, name, _staged_name(), digest)
+
+
+def _staged_name() -> Column:
+    key = F.sha2("path", 256)
+    return F.concat_ws("/", F.lit(BOOKKEEPING), F.lit("staged"), F.substring(key, 1, 2), key)
+
 
-    def write_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = _FolderWriter(root, replace)
+def _for_each_file(rows: DataFrame, folder: str, method: Callable, *arguments: Column) -> DataFrame:
+    """Call a method of :class:`_Destination` for each row, and add where the file went."""
+    make_folder(rows.sparkSession, folder)
+    root = qualify(rows.sparkSession, folder)
+    kept = [field for field in rows.schema if field.name != "content"]
+    names = [field.name for field in kept]
+
+    def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        destination = _Destination(root)
         for batch in batches:
-            rows = zip(*(batch[column].to_pylist() for column in ("_name", "content", "_micros")))
-            placed = [writer.write(*row) for row in rows]
+            values = zip(*(column.to_pylist() for column in batch.columns[len(names) :]))
+            placed = [method(destination, *row) for row in values]
             yield (
-                batch.select(kept)
+                batch.select(names)
                 .append_column("stored_path", pa.array([path for path, _ in placed], pa.string()))
                 .append_column("set_aside", pa.array([aside for _, aside in placed], pa.bool_()))
             )
 
-    micros = F.lit(None).cast("bigint") if modified_at is None else F.unix_micros(modified_at)
-    requests = described.withColumns({"_name": name, "_micros": micros})
-    return requests.mapInArrow(write_batches, receipts.schema)
-
-
-def copy_files(files: DataFrame, folder: str, name: Column) -> DataFrame:
-    """:func:`write_files` for a table or listing of files, keeping their modification times."""
-    return write_files(with_content(files), folder, name, modified_at=F.col("modified_at"))
+    numbered = (argument.alias(f"_{index}") for index, argument in enumerate(arguments))
+    schema = StructType(kept).add("stored_path", "string").add("set_aside", "boolean")
+    return rows.select(*names, *numbered).mapInArrow(process, schema)
 
 
-def copy_once(files: DataFrame, folder: str, name: Column, copies: StoredTable) -> DataFrame:
-    """Copy the files that ``copies`` has no receipt of yet, and return the receipts of all."""
-    if not copies.commits():
-        return copies.commit(copy_files(files, folder, name))
-    done = copies.read().where(F.col("stored_path").isNotNull())
-    new = copies.commit(copy_files(files.join(done, "path", "left_anti"), folder, name))
-    return new.unionByName(done.join(files, "path", "left_semi"))
+_Outcome = tuple[str | None, bool]
+_NOTHING_TO_WRITE: _Outcome = (None, False)
 
 
-class _FolderWriter:
-    """Places the files of one task."""
+class _Destination:
+    """One task's access to a folder. Methods return where a file is, and if it was set aside."""
 
-    def __init__(self, root: str, replace: bool):
+    def __init__(self, root: str):
         self.root = root
-        self.replace = replace
         self.files, self.base = FileSystems().resolve(root)
-        self.last_folder = self.base
-        # Tasks stage in different folders, so that they do not queue for one folder's lock.
+        # Tasks write in different folders, so that they do not queue for one folder's lock.
         lane = TaskContext.get().partitionId() % 64
-        self.staging = child(self.base, BOOKKEEPING, "staging", str(lane))
-        self.files.make_folder(self.staging)
+        self.partial_folder = child(self.base, BOOKKEEPING, "partial", str(lane))
+        self.files.make_folder(self.partial_folder)
+
+    def replace(self, name: str | None, content: bytes | None, micros: int | None) -> _Outcome:
+        """Write a file, whatever is there."""
+
+        def store(path: str) -> bool:
+            self.files.write(path, content, micros, self.partial_folder)
+            return True
 
-    def write(
-        self, name: str | None, content: bytes | None, modified_micros: int | None
-    ) -> tuple[str | None, bool]:
-        """Where the bytes went, and whether they had to be set aside."""
         if content is None:
-            return None, False
+            return _NOTHING_TO_WRITE
+        return self._store_or_set_aside(store, name, lambda: _digest(str(name).encode()))
+
+    def create(self, name: str | None, content: bytes | None, micros: int | None) -> _Outcome:
+        """Write a file, unless one is there."""
+
+        def store(path: str) -> bool:
+            present = self._read(path)
+            if present is None:
+                self.files.write(path, content, micros, self.partial_folder)
+            return present in (None, content)
+
+        if content is None:
+            return _NOTHING_TO_WRITE
+        return self._store_or_set_aside(store, name, lambda: _digest(content))
+
+    def rename(self, name: str | None, staged_name: str, digest: str | None) -> _Outcome:
+        """Give a staged file its name, unless other bytes have it."""
+        staged = child(self.base, staged_name)
+
+        def store(path: str) -> bool:
+            present = self._read(path)
+            if present is None:
+                self.files.rename(staged, path)
+            elif _digest(present) == digest:
+                # An earlier attempt got this far, and may have used up the staged file.
+                with suppress(FileNotFoundError):
+                    self.files.rename(staged, path)
+            else:
+                return False
+            return True
+
+        if digest is None:
+            return _NOTHING_TO_WRITE
+        return self._store_or_set_aside(store, name, lambda: digest)
+
+    def _read(self, path: str) -> bytes | None:
         try:
-            if _stays_below_folder(name) and self._place(name, content, modified_micros):
+            return self.files.read(path)
+        except FileNotFoundError:
+            return None
+
+    def _store_or_set_aside(
+        self, store: Callable[[str], bool], name: str | None, spare_key: Callable[[], str]
+    ) -> _Outcome:
+        try:
+            if _stays_below_folder(name) and store(child(self.base, name)):
                 return child(self.root, name), False
         except OSError as error:
             if error.errno not in _NAME_ERRORS:
                 raise
-        identity = str(name).encode() if self.replace else content
-        spare_name = child(BOOKKEEPING, "set_aside", hashlib.sha256(identity).hexdigest())
-        self._place(spare_name, content, modified_micros)
+        spare_name = child(BOOKKEEPING, "set_aside", spare_key())
+        store(child(self.base, spare_name))
         return child(self.root, spare_name), True
 
-    def _place(self, name: str, content: bytes, modified_micros: int | None) -> bool:
-        """Whether the file holds these bytes afterwards."""
-        path = child(self.base, name)
-        if not self.replace:
-            try:
-                return self.files.read(path) == content
-            except FileNotFoundError:
-                pass
-        folder = posixpath.dirname(path)
-        if folder != self.last_folder:
-            self.files.make_folder(folder)
-            self.last_folder = folder
-        self.files.write(path, content, modified_micros, self.staging)
-        return True
+
+def _digest(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
 
 
 def _stays_below_folder(name: str | None) -> bool:

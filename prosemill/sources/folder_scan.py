@@ -35,7 +35,7 @@ _ENTRY_SCHEMA = pa.schema(
     }
 )
 
-# Faults of one file. Any other error may be the storage's, and fails the task so that it is retried.
+# Faults of one file. Any other error may be the storage's, and fails the task to have it retried.
 _UNREADABLE = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 
 

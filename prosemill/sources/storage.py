@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# The one subfolder of a job's output that holds the library's own records.
+BOOKKEEPING = "_prosemill"
+
 
 def child(folder: str, *names: str) -> str:
     """A location below a folder."""

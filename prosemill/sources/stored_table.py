@@ -20,21 +20,26 @@ class StoredTable:
     successful. Nothing is replaced or removed, so earlier commits stay readable during and after a
     failed write. Use :meth:`latest` where each commit is a new version of the whole table, and
     :meth:`read` where each commit adds rows.
+
+    A ``narrow`` table holds a few fields per document. Its rows are regrouped before writing, or a
+    scan of a million splits would leave a million tiny files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, narrow: bool = False):
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
+        self.narrow = narrow
+        self._finished: dict[int, str] = {}
 
     def commits(self) -> dict[int, str]:
         """The folder of each finished commit, by number."""
-        attempts = map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.folder))
-        return {
-            int(attempt[1]): child(self.folder, attempt[0])
-            for attempt in attempts
-            if attempt and exists(self.spark, child(self.folder, attempt[0], "_SUCCESS"))
-        }
+        for name in list_names(self.spark, self.folder):
+            attempt = _COMMIT_FOLDER.fullmatch(name)
+            is_new = attempt and int(attempt[1]) not in self._finished
+            if is_new and exists(self.spark, child(self.folder, name, "_SUCCESS")):
+                self._finished[int(attempt[1])] = child(self.folder, name)
+        return dict(self._finished)
 
     def commit(
         self, rows: DataFrame, number: int | None = None, partition_by: str | None = None
@@ -50,7 +55,8 @@ class StoredTable:
         if number in finished:
             return self._read([finished[number]])
         folder = child(self.folder, f"commit={number:08d}_{uuid.uuid4().hex[:12]}")
-        writer = rows.select(*self.schema.names).write
+        stored = rows.select(*self.schema.names)
+        writer = (stored.hint("rebalance") if self.narrow else stored).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=partition_by)
         return self._read([folder])
@@ -71,7 +77,8 @@ class StoredTable:
         return rows.join(self.read().select(*key).distinct(), list(key), "left_anti")
 
     def _read(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.folder).parquet(*folders).select(*self.schema.names)
+            # The limit lets the optimizer see that there are no rows, and drop joins with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*folders).select(*self.schema.names)

@@ -28,7 +28,9 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, name))
 
 
-def read_parquet_files(spark: SparkSession, uris: Iterable[str], schema: str | StructType) -> DataFrame:
+def read_parquet_files(
+    spark: SparkSession, uris: Iterable[str], schema: str | StructType
+) -> DataFrame:
     """Exactly the files that Spark reported under these URIs, whatever characters they hold."""
     literal_paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris)
     return spark.read.schema(schema).parquet(*literal_paths)

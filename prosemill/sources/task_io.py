@@ -52,14 +52,22 @@ class MountedFiles:
         """Create a folder and its parents."""
         os.makedirs(folder, exist_ok=True)
 
-    def write(self, path: str, content: bytes, modified_micros: int | None, staging: str) -> None:
-        """Write in the staging folder, then rename, so that no reader sees a part of the file."""
-        partial = posixpath.join(staging, f"{uuid.uuid4().hex}.partial")
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a file atomically, creating its new folder if need be."""
+        try:
+            os.replace(path, new_path)
+        except FileNotFoundError:
+            self.make_folder(posixpath.dirname(new_path))
+            os.replace(path, new_path)
+
+    def write(self, path: str, content: bytes, modified_micros: int | None, via: str) -> None:
+        """Write in the folder ``via``, then rename, so that no reader sees a part of the file."""
+        partial = posixpath.join(via, uuid.uuid4().hex)
         with open(partial, "wb") as file:
             file.write(content)
         if modified_micros is not None:
             os.utime(partial, ns=(modified_micros * 1000, modified_micros * 1000))
-        os.replace(partial, path)
+        self.rename(partial, path)
 
 
 class RemoteFiles:
@@ -87,14 +95,18 @@ class RemoteFiles:
         if self.has_folders:
             self.file_system.create_dir(folder)
 
-    def write(self, path: str, content: bytes, modified_micros: int | None, staging: str) -> None:
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a file. An object store copies it on its own side."""
+        self.make_folder(posixpath.dirname(new_path))
+        self.file_system.move(path, new_path)
+
+    def write(self, path: str, content: bytes, modified_micros: int | None, via: str) -> None:
         """Write so that no reader sees a part of the file. An object upload is atomic already."""
-        partial = posixpath.join(staging, f"{uuid.uuid4().hex}.partial")
-        target = partial if self.has_folders else path
+        target = posixpath.join(via, uuid.uuid4().hex) if self.has_folders else path
         with self.file_system.open_output_stream(target, compression=None) as stream:
             stream.write(content)
-        if self.has_folders:
-            self.file_system.move(partial, path)
+        if target != path:
+            self.rename(target, path)
 
 
 class FileSystems:

@@ -14,7 +14,7 @@ from prosemill.plans.filtering import screened_table
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
 from prosemill.sources.tables import use_all_cores
-from prosemill.streaming.runtime import start
+from prosemill.streaming.runtime import RunOptions, progress_folder, start
 
 
 def start_collation(
@@ -22,7 +22,7 @@ def start_collation(
     destination: str,
     catalog: DataFrame | None = None,
     decoder: Decoder = PLAIN_DECODER,
-    every: str | None = None,
+    options: RunOptions = RunOptions(),
 ) -> StreamingQuery:
     """Check, name and copy scraped PDFs batch by batch.
 
@@ -35,15 +35,16 @@ def start_collation(
     def collate(batch: DataFrame, _batch_id: int) -> None:
         folder.add(use_all_cores(batch), present, decoder)
 
-    return start(pdf_files(scraped).writeStream.foreachBatch(collate), "collate", destination, every)
+    return start(pdf_files(scraped), collate, progress_folder(destination, "collate"), options)
 
 
 def _batch_count_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, child(output, "batch_counts"), "batch_id int, seen bigint, kept bigint")
+    schema = "batch_id int, seen bigint, kept bigint"
+    return StoredTable(spark, child(output, "batch_counts"), schema)
 
 
 def start_filtering(
-    collated: DataFrame, output: str, screening: Screening, every: str | None = None
+    collated: DataFrame, output: str, screening: Screening, options: RunOptions = RunOptions()
 ) -> StreamingQuery:
     """Extend the filter manifest batch by batch."""
     table = screened_table(collated.sparkSession, output)
@@ -59,7 +60,7 @@ def start_filtering(
         batch_counts.commit(counts, number=batch_id)
 
     listed = pdf_files(collated, any_case=False)
-    return start(listed.writeStream.foreachBatch(screen), "filter", output, every)
+    return start(listed, screen, progress_folder(output, "filter"), options)
 
 
 def read_filter_manifest(spark: SparkSession, output: str) -> DataFrame:

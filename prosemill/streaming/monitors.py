@@ -16,7 +16,7 @@ from prosemill.functions.numbers import seconds_between, utc_hour
 from prosemill.operators.ocr_jobs import job_states
 from prosemill.operators.verdicts import with_verdicts
 from prosemill.sources.storage import child
-from prosemill.streaming.runtime import UpdatedTable, start
+from prosemill.streaming.runtime import RunOptions, UpdatedTable, progress_folder, start
 
 _JOBS = (
     "pdf_id string, status string, decided_at timestamp, first_polled_at timestamp,"
@@ -32,10 +32,12 @@ def _job_table(spark: SparkSession, output: str) -> UpdatedTable:
     return UpdatedTable(spark, child(output, "jobs"), _JOBS, key="pdf_id")
 
 
-def start_job_tracking(polls: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_job_tracking(
+    polls: DataFrame, output: str, options: RunOptions = RunOptions()
+) -> StreamingQuery:
     """Keep every OCR job's status. An earlier deciding poll that arrives late corrects it."""
-    writer = _job_table(polls.sparkSession, output).writer(job_states(polls))
-    return start(writer, "jobs", output, every)
+    table = _job_table(polls.sparkSession, output)
+    return start(job_states(polls), table.save, progress_folder(output, "jobs"), options, "update")
 
 
 def read_job_status(
@@ -57,7 +59,10 @@ def _hour_table(spark: SparkSession, output: str) -> UpdatedTable:
 
 
 def start_verdict_counting(
-    replies: DataFrame, output: str, max_delay: str | None = None, every: str | None = None
+    replies: DataFrame,
+    output: str,
+    max_delay: str | None = None,
+    options: RunOptions = RunOptions(),
 ) -> StreamingQuery:
     """Count verdicts, failed calls and malformed replies per UTC hour, each reply once.
 
@@ -79,7 +84,8 @@ def start_verdict_counting(
             F.count_if(basis == "fallback").alias("fallbacks"),
         )
     )
-    return start(_hour_table(replies.sparkSession, output).writer(hours), "hours", output, every)
+    table = _hour_table(replies.sparkSession, output)
+    return start(hours, table.save, progress_folder(output, "hours"), options, "update")
 
 
 def read_hourly_verdicts(spark: SparkSession, output: str) -> DataFrame:

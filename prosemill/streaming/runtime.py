@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from prosemill.operators.ordering import latest_per_key
 from prosemill.schemas import TABLES
-from prosemill.sources.file_sink import BOOKKEEPING
-from prosemill.sources.storage import child
+from prosemill.sources.storage import BOOKKEEPING, child
 from prosemill.sources.stored_table import StoredTable
 from prosemill.sources.tables import read_table, table_location
 
 FILES_PER_BATCH = 1_000
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
+
+def _file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest; a late one must count.
+    limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**limits)
+
 
 def landing_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of Parquet files as they land in a folder, with that table's declared schema."""
-    # By default Spark ignores a file that is a week older than the newest; a late one must count.
-    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _file_reader(spark, TABLES[table], files_per_batch).parquet(folder)
+
+
+def folder_stream(
+    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The files that appear below a folder, as rows of a file table.
+
+    Unlike the batch jobs' listing, Spark's skips empty files and names starting with . or _.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = _file_reader(spark, schema, files_per_batch).option("recursiveFileLookup", True)
+    files = reader.format("binaryFile").load(root)
+    return files.withColumnRenamed("modificationTime", "modified_at")
 
 
 def replay_table(
@@ -42,18 +61,53 @@ def replay_table(
         files = batches * rows.rdd.getNumPartitions() or batches
         staged.commit(rows.repartition(files), number=0)
         folder = staged.commits()[0]
-    files_per_batch = min(math.floor(files / batches), FILES_PER_BATCH)
+    files_per_batch = min(files // batches, FILES_PER_BATCH)
     return landing_stream(spark, folder, table, files_per_batch)
 
 
-def start(writer: DataStreamWriter, job: str, output: str, every: str | None) -> StreamingQuery:
-    """Start a job, from where it last stopped in ``output``.
+@dataclass(frozen=True)
+class RunOptions:
+    """How a streaming job runs.
 
-    With an interval such as ``"1 minute"`` it keeps running. Without one it stops once it has
-    caught up with the input that was there.
+    With an interval for ``every``, such as ``"1 minute"``, it keeps running. Without one it stops
+    once it has caught up. Spark fixes the number of ``state_partitions`` at the first start, and
+    pays for each of them in every batch; the default is the session's shuffle width.
     """
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", child(output, BOOKKEEPING, f"{job}_progress")).start()
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+def backfill_options(spark: SparkSession, data_dir: str, table: str) -> RunOptions:
+    """Options for replaying a table, with no more state partitions than it has use for."""
+    splits = read_table(spark, data_dir, table).rdd.getNumPartitions()
+    useful = max(splits, spark.sparkContext.defaultParallelism)
+    return RunOptions(state_partitions=min(useful, int(spark.conf.get(_SHUFFLE_WIDTH))))
+
+
+def progress_folder(output: str, job: str) -> str:
+    """Where Spark keeps a job's offsets and state."""
+    return child(output, BOOKKEEPING, f"{job}_progress")
+
+
+def start(
+    stream: DataFrame,
+    save: Callable[[DataFrame, int], None],
+    progress: str,
+    options: RunOptions,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start saving a stream's batches, from where the ``progress`` folder says it last stopped."""
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(save).trigger(**trigger)
+    settings = stream.sparkSession.conf
+    session_width = settings.get(_SHUFFLE_WIDTH)
+    # A query copies the session's settings as it starts, and has no option of its own for this one.
+    settings.set(_SHUFFLE_WIDTH, options.state_partitions or session_width)
+    try:
+        return writer.start(checkpointLocation=progress)
+    finally:
+        settings.set(_SHUFFLE_WIDTH, session_width)
 
 
 class UpdatedTable:
@@ -67,15 +121,9 @@ class UpdatedTable:
         self.updates = StoredTable(spark, folder, f"{schema}, batch_id bigint")
         self.key = key
 
-    def writer(self, aggregation: DataFrame) -> DataStreamWriter:
-        """A stream writer that keeps the table up to date."""
-
-        def save(changed: DataFrame, batch_id: int) -> None:
-            numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            # A replayed batch is written again, as Spark only saves state for computed batches.
-            self.updates.commit(numbered)
-
-        return aggregation.writeStream.outputMode("update").foreachBatch(save)
+    def save(self, changed: DataFrame, batch_id: int) -> None:
+        """Commit one batch. A replay writes the same rows again, which changes no key's newest."""
+        self.updates.commit(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def read(self) -> DataFrame:
         """The current row of each key."""

@@ -17,7 +17,7 @@ from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
 from prosemill.sources.tables import read_parquet_files, use_all_cores
-from prosemill.streaming.runtime import start
+from prosemill.streaming.runtime import RunOptions, progress_folder, start
 
 
 def clean_text_table(spark: SparkSession, output: str) -> StoredTable:
@@ -35,7 +35,7 @@ def start_cleaning(
     downloads: DataFrame,
     output: str,
     rules: Sequence[Rule] = MARKDOWN_RULES,
-    every: str | None = None,
+    options: RunOptions = RunOptions(),
 ) -> StreamingQuery:
     """Append each download's clean text to a table, and quarantine the failed downloads."""
     texts = clean_text_table(downloads.sparkSession, output)
@@ -47,7 +47,7 @@ def start_cleaning(
         texts.commit(markdown.withColumn("clean_text", clean_text), number=batch_id)
         failures.commit(batch.where(~download_succeeded()), number=batch_id)
 
-    return start(downloads.writeStream.foreachBatch(clean), "clean", output, every)
+    return start(downloads, clean, progress_folder(output, "clean"), options)
 
 
 def converted_text_table(spark: SparkSession, output: str) -> StoredTable:
@@ -65,8 +65,9 @@ def start_pairing(
     output: str,
     within: timedelta = timedelta(hours=24),
     max_delay: str | None = None,
+    salts: int = 4,
     rules: Sequence[Rule] = MARKDOWN_RULES,
-    every: str | None = None,
+    options: RunOptions = RunOptions(),
 ) -> StreamingQuery:
     """Pair each submission with its job's download, if that followed ``within`` the given time.
 
@@ -74,12 +75,18 @@ def start_pairing(
     logs have a known ``max_delay``, such as ``"3 days"``, passing it bounds the state to that span.
 
     The state holds no Markdown, only the name of the Parquet file that each download landed in, so
-    ``downloads`` must be a stream of such files.
+    ``downloads`` must be a stream of such files. The name is kept under each of the ``salts``, over
+    which the submissions are dealt in case a service gives many of them one job.
     """
     spark = submissions.sparkSession
-    jobs = submitted_jobs(submissions).where(F.col("pdf_id").isNotNull())
+    jobs = (
+        submitted_jobs(submissions)
+        .where(F.col("pdf_id").isNotNull())
+        .withColumn("salt", F.pmod(F.hash("submission_id"), F.lit(salts)))
+    )
+    every_salt = F.explode(F.lit(list(range(salts)))).alias("salt")
     markdown = downloads.where(F.col("http_status") == 200).select(
-        F.col("pdf_id").alias("fetched_id"), "fetched_at", "_metadata.file_path"
+        "pdf_id", "fetched_at", "_metadata.file_path", every_salt
     )
     if max_delay:
         jobs = jobs.withWatermark("submitted_at", max_delay)
@@ -88,9 +95,8 @@ def start_pairing(
     submitted_at, fetched_at = F.col("submitted_at"), F.col("fetched_at")
     allowed = F.make_interval(secs=F.lit(within.total_seconds()))
     in_time = (fetched_at >= submitted_at) & (fetched_at <= submitted_at + allowed)
-    pairs = jobs.dropDuplicates(["submission_id", "submitted_at"]).join(
-        markdown, (F.col("pdf_id") == F.col("fetched_id")) & in_time
-    )
+    distinct_jobs = jobs.dropDuplicates(["submission_id", "submitted_at"])
+    pairs = distinct_jobs.join(markdown, ["pdf_id", "salt"]).where(in_time)
     table = converted_text_table(spark, output)
     clean_text = apply_rules(F.col("body"), rules)
 
@@ -98,7 +104,7 @@ def start_pairing(
         matched = _with_bodies(checkpoint(batch)).where(F.col("body").isNotNull())
         table.commit(matched.withColumn("extracted_meaningful_text", clean_text), number=batch_id)
 
-    return start(pairs.writeStream.foreachBatch(append), "pair", output, every)
+    return start(pairs, append, progress_folder(output, "pair"), options)
 
 
 def _with_bodies(pairs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from prosemill.schemas import TABLES
 from tests.support import DAMAGED, ENGLISH, INDONESIAN, arrow_table, at, make_pdf
 
-SPACES = [" ", " ", "  ", "\n", "\n", "\n\n", "\r", "\r\n", "\t", "\x1f", "\x85", "\xa0", "\N{LINE SEPARATOR}"]
+SPACES = [*"  \n\n\r\t\x1f\x85\xa0\N{LINE SEPARATOR}", "  ", "\n\n", "\r\n"]
 MARKDOWN_PIECES = [
     *SPACES,
     *"--- # ## ### #### ** * $ [ ] ( ) | |-:| a é 𝑥 <br> Keywords: keywords:".split(),
@@ -20,14 +20,15 @@ MARKDOWN_PIECES = [
 ]
 MMD_PIECES = [
     *SPACES,
-    *r"\title{ \TITLE{ \author{ \footnotetext{ \begin{abstract} \end{abstract} \cmd \ { { } }".split(),
+    *r"\title{ \TITLE{ \author{ \footnotetext{ \begin{abstract} \end{abstract}".split(),
+    *r"\cmd \ { { } }".split(),
     *["*", "#", "##", "```", "`", "$1", "a", "é", "Keywords:", "KEYWORDS:", "kata Kunci:"],
 ]
 JSON_VALUES = [
     *"true true false false null 1 -0 2.0 1e2 NaN True 01 [true] [] {}".split(),
     *['"true"', '"a\\"b"', '"a\nb"', "'x'", '{"answer": true}', '{"a": 1, "a": 2}', '"\\x"'],
 ]
-JSON_KEYS = ['"answer"', '"answer"', '"answer"', '"\\u0061nswer"', '"Answer"', '"reasoning"', "answer"]
+JSON_KEYS = [*['"answer"'] * 3, '"\\u0061nswer"', '"Answer"', '"reasoning"', "answer"]
 JSON_FRAMES = [
     *["@"] * 10,
     *[" @\r\n", "\xa0@", "@ true", "@,", "@]", "@@", '@,"end"]', "[@]", "```json\n@\n```"],
@@ -63,7 +64,8 @@ def scramble(rng: random.Random, pieces: list[str], most: int = 30) -> str:
 def model_reply(rng: random.Random) -> str | None:
     if rng.random() < 0.15:
         return rng.choice([None, "", " ", "TRUE", "nope", *JSON_VALUES])
-    members = (f"{rng.choice(JSON_KEYS)}: {rng.choice(JSON_VALUES)}" for _ in range(rng.randint(0, 2)))
+    keys = rng.choices(JSON_KEYS, k=rng.randint(0, 2))
+    members = (f"{key}: {rng.choice(JSON_VALUES)}" for key in keys)
     ending = rng.choice(["}"] * 10 + [",}", ""])
     return rng.choice(JSON_FRAMES).replace("@", "{" + ", ".join(members) + ending)
 
@@ -84,12 +86,14 @@ def build_tables(seed: int = 0) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
 
     def instant():
-        return at(days=rng.choice([0, 0, 1, 3]), seconds=rng.choice([0, 0, 0.25, 1, 59, 60, 3600, 7201]))
+        seconds = rng.choice([0, 0, 0.25, 1, 59, 60, 3600, 7201])
+        return at(days=rng.choice([0, 0, 1, 3]), seconds=seconds)
 
     def files(paths: list[str]) -> list[tuple]:
-        return [(path, instant(), rng.randint(0, 999), _content(rng)) for path in dict.fromkeys(paths)]
+        distinct = dict.fromkeys(paths)
+        return [(path, instant(), rng.randint(0, 999), _content(rng)) for path in distinct]
 
-    folders = [f"file:/srv/corpus/s{number % 3}/{number}" for number in range(40)] + ["file:", "/x/"]
+    folders = [f"file:/srv/corpus/s{n % 3}/{n}" for n in range(40)] + ["file:", "/x/"]
     scraped = files([f"{rng.choice(folders)}/{rng.choice(NAMES)}" for _ in range(120)])
     collated_names = rng.sample(NAMES, 24) + [f"paper{number}.pdf" for number in range(60)]
     collated = files([f"file:/srv/corpus/journals/{name}" for name in collated_names])
@@ -131,7 +135,8 @@ def build_tables(seed: int = 0) -> dict[str, list[tuple]]:
     failure = "Error: Failed to process PDF /srv/corpus/a.pdf"
     results = [None, "", failure, "Standard Error", ' "a",\r\n\\b\r', body(MARKDOWN_PIECES)]
     header = "pdf_path,page_count,is_relevant,ocr_text\r\n"
-    csv_bodies = [None, "", header, header + 'a,1,True,"x\n""y"""\r\nb,x,,\r\n' + header + 'c,,,"cut']
+    torn = header + 'a,1,True,"x\n""y"""\r\nb,x,,\r\n' + header + 'c,,,"cut'
+    csv_bodies = [None, "", header, torn]
     return {
         "scraped_files": [(row[0], rng.choice([None, "a", "b"]), *row[1:]) for row in scraped],
         "collated_files": collated,
@@ -149,7 +154,10 @@ def build_tables(seed: int = 0) -> dict[str, list[tuple]]:
         ),
         "ocr_polls": _with_copies(
             rng,
-            [(n, rng.choice(jobs + jobs[1:2] * 30), instant(), at(), poll_reply()) for n in range(450)],
+            [
+                (n, rng.choice(jobs + jobs[1:2] * 30), instant(), at(), poll_reply())
+                for n in range(450)
+            ],
         ),
         "markdown_files": [
             (job, instant(), rng.choice([200] * 8 + [404, None]), body(MARKDOWN_PIECES))

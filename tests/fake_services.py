@@ -44,7 +44,7 @@ class FakeModel(Recorder):
 
 
 class FakeOcr(Recorder):
-    """Goes by a file's name. ``slow`` and ``lost`` misbehave until the service has ``recovered``."""
+    """Goes by a file's name. ``slow`` and ``lost`` misbehave until it has ``recovered``."""
 
     recovered = False
 

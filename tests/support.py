@@ -96,7 +96,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at(owner: object, name: str, call: int = 1, before: Callable | None = None):
-    """Make that call of a function raise :class:`Stopped`, after ``before`` has had its arguments."""
+    """Make that call of a function raise :class:`Stopped`, after running ``before`` instead."""
     original, calls = getattr(owner, name), count(1)
 
     def stopping(*arguments, **options):

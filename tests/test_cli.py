@@ -25,7 +25,8 @@ def test_stage_by_stage_from_a_scrape_to_training_text(spark, run, tmp_path, mon
 
     assert run("collate", scrape, journals)["copied"] == 2
     (subset,) = run("split", journals, subsets)["subsets"]
-    assert run("filter", subset, out, "--min-pages", 2, "--model", f"{__name__}:model")["relevant"] == 1
+    filtered = run("filter", subset, out, "--min-pages", 2, "--model", f"{__name__}:model")
+    assert filtered["relevant"] == 1
     run("convert", out / "filter_manifest.csv", out, "--ocr", f"{__name__}:ocr")
     run("export", out / "text_manifest.csv", out)
     training = spark.read.csv(str(out / "training.csv"), header=True)

@@ -10,7 +10,8 @@ from tests.support import DAMAGED, file_table, make_pdf, rows_of
 
 
 def test_pages_survive_escapes_and_pdf_keywords_in_their_text(spark):
-    pages = ["a (b) \\ c\\(", "", " é\x85\r ", "endstream\n<< /Length 1 /Filter /X >>\nx) Tj", DAMAGED]
+    pages = ["a (b) \\ c\\(", "", " é\x85\r ", DAMAGED]
+    pages.append("endstream\n<< /Length 1 /Filter /X >>\nx) Tj")
     pages.append("trailer /Encrypt\n\n%%EOF")
     found = documents.extract_pages(file_table(spark, {"a": make_pdf(*pages)}))
     expected = [("a", number, text is None, text) for number, text in enumerate(pages, start=1)]

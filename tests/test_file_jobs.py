@@ -88,7 +88,8 @@ def test_rerun_of_a_split_appends_new_files_and_moves_none(spark, tmp_path, outp
 
     make_tree(tmp_path / "in", {"a.pdf": b"x", "z.pdf": b"x"})
     assert split.split_into_subsets(spark, source, output, subset_size=2).report["files"] == 5
-    placed = ["subset_1/b.pdf", "subset_1/c.PDF", "subset_2/d.pdf", "subset_2/a.pdf", "subset_3/z.pdf"]
+    subsets = {"b.pdf": 1, "c.PDF": 1, "d.pdf": 2, "a.pdf": 2, "z.pdf": 3}
+    placed = [f"subset_{number}/{name}" for name, number in subsets.items()]
     assert read_tree(output) == dict.fromkeys(placed, b"x")
     with pytest.raises(ValueError, match="new folder"):
         split.split_into_subsets(spark, source, output, subset_size=3)

@@ -126,7 +126,9 @@ def test_samples_are_unchanged_rows_of_the_right_kind(spark, data_dir):
     check(files.copy_trial_sample(spark, data_dir), 25, pdfs)
 
 
-@pytest.mark.parametrize(("folder", "tolerance"), [("awkward_dir", 1e-12), ("large_sample_dir", 0.1)])
+@pytest.mark.parametrize(
+    ("folder", "tolerance"), [("awkward_dir", 1e-12), ("large_sample_dir", 0.1)]
+)
 def test_estimated_shares(spark, request, folder, tolerance):
     data_dir = request.getfixturevalue(folder)
     total = sum(row["path"].endswith(".pdf") for row in table_rows(data_dir, "collated_files"))

@@ -16,7 +16,7 @@ def is_held_out(text):
     return hashlib.md5(text.encode()).hexdigest()[0] in "0123"
 
 
-def test_saved_model_predicts_held_out_verdicts_and_routes_new_files(spark, large_sample_dir, output):
+def test_saved_model_predicts_held_out_verdicts_and_routes_files(spark, large_sample_dir, output):
     manifest = read_table(spark, large_sample_dir, "filter_manifest")
     learned = learning.learn_language_verdict(spark, manifest, output)
     predictions = rows_of(learned.rows)
@@ -51,7 +51,8 @@ def test_held_out_labels_never_influence_scores(spark, awkward_dir, output):
     manifest = read_table(spark, awkward_dir, "filter_manifest")
     verdict = F.col("is_relevant")
     flipped = F.when(F.md5("ocr_text").rlike("^[0-3]"), ~verdict).otherwise(verdict)
-    altered = learning.learn_language_verdict(spark, manifest.withColumn("is_relevant", flipped), output)
+    mislabelled = manifest.withColumn("is_relevant", flipped)
+    altered = learning.learn_language_verdict(spark, mislabelled, output)
     scores = dict(rows_of(language.learn_language_verdict(spark, awkward_dir), "row_id", "score"))
     assert scores and dict(rows_of(altered.rows, "row_id", "score")) == pytest.approx(scores)
 

@@ -27,6 +27,10 @@ def kind_of(record):
     return "good" if is_int and verdict.lower() in ("", "true", "false") else "wrong_type"
 
 
+def good_records(body):
+    return [record for record in records_of(body)[1:] if kind_of(record) == "good"]
+
+
 @pytest.fixture(scope="module")
 def corrupted_dir(tmp_path_factory):
     rng = random.Random(9)
@@ -35,7 +39,8 @@ def corrupted_dir(tmp_path_factory):
         text = scramble(rng, [*',"\n\r\\ aé', "\r\n"], 8)
         count = rng.choice(["3", "3", "", "+07", "-2147483648", "2147483648", " 3", "3.0", "٣"])
         verdict = rng.choice(["True", "false", "", "TRUE", "yes", "true\n"])
-        return [rng.choice(["a", "", text]), count, verdict, text, "x"][: rng.choice([0, 1, 4, 4, 4, 5])]
+        fields = [rng.choice(["a", "", text]), count, verdict, text, "x"]
+        return fields[: rng.choice([0, 1, 4, 4, 4, 5])]
 
     def body():
         text = io.StringIO()
@@ -58,7 +63,7 @@ def test_loading_equals_the_standard_library(spark, csv_dir):
     expected = [
         (file["path"], path or None, int(count) if count else None, verdict, text or None)
         for file in table_rows(csv_dir, "manifest_csv_files")
-        for path, count, word, text in (r for r in records_of(file["body"])[1:] if kind_of(r) == "good")
+        for path, count, word, text in good_records(file["body"])
         for verdict in [word.lower() == "true" if word else None]
     ]
     assert rows_of(manifests.load_manifest_csv(spark, csv_dir)) == sorted_rows(expected)

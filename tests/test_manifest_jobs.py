@@ -37,9 +37,9 @@ class Watched:
     converter: Converter
     asked: list = field(default_factory=list)
 
-    def convert(self, documents, row_id="pdf_path"):
+    def convert(self, documents):
         self.asked.append(set(rows_of(documents, "pdf_path")))
-        return self.converter.convert(documents, row_id)
+        return self.converter.convert(documents)
 
 
 def quarantine(spark, output, table):
@@ -54,14 +54,17 @@ def test_merging_in_any_order_and_twice_gives_one_result(spark, awkward_dir, out
     assert merged.report == {"upserted": 0, "quarantined": 0}
     expected = run_sql(manifests_sql.CURRENT_FILTER_MANIFEST, awkward_dir)
     assert_same_table(merged.rows.select(expected.column_names).toArrow(), expected)
-    assert quarantine(spark, output, "filter_manifest") == rows_of(manifest.where("pdf_path IS NULL"))
+    pathless = manifest.where("pdf_path IS NULL")
+    assert quarantine(spark, output, "filter_manifest") == rows_of(pathless)
 
 
 def test_resuming_converts_no_kept_document_and_then_changes_nothing(spark, awkward_dir, output):
-    stored, wanted = (read_table(spark, awkward_dir, f"{kind}_manifest") for kind in ("text", "filter"))
+    stored = read_table(spark, awkward_dir, "text_manifest")
+    wanted = read_table(spark, awkward_dir, "filter_manifest")
     converter = Watched(recorded_ocr(spark, awkward_dir))
     first, second = (
-        conversion.resume_text_manifest(spark, stored, wanted, output, converter).rows for _ in range(2)
+        conversion.resume_text_manifest(spark, stored, wanted, output, converter).rows
+        for _ in range(2)
     )
     texts = ("pdf_path", "md_extraction_result", "extracted_meaningful_text")
     assert rows_of(first, *texts) == rows_of(second, *texts)
@@ -94,7 +97,8 @@ def test_trial_rows_can_be_converted_and_exported(spark, sample_dir, output):
 
 def test_restart_of_the_whole_job_skips_finished_stages(spark, tmp_path, output):
     relevant, rejected = make_pdf(*[INDONESIAN] * 3), make_pdf(*[ENGLISH] * 3)
-    folder = make_tree(tmp_path / "in", {"a.pdf": relevant, "broken.pdf": relevant, "c.pdf": rejected})
+    files = {"a.pdf": relevant, "broken.pdf": relevant, "c.pdf": rejected}
+    folder = make_tree(tmp_path / "in", files)
     client = FakeOcr(tmp_path / "calls")
     converter = HostedOcr(client.connect, str(tmp_path / "log"), limits=QUICK)
 
@@ -128,7 +132,7 @@ def test_offline_job_writes_every_output_by_subset(spark, tmp_path, output):
 
     with stop_at(end_to_end, "write_csv", call=2), pytest.raises(Stopped):
         run()
-    with stop_at(end_to_end, "copy_files"), stop_at(Screening, "apply"):
+    with stop_at(end_to_end, "check_and_stage"), stop_at(Screening, "apply"):
         result = run()
     assert rows_of(result.rows, "dest_name", "subset_id", "extracted_meaningful_text") == [
         ("a.pdf", 1, INDONESIAN),
@@ -139,6 +143,7 @@ def test_offline_job_writes_every_output_by_subset(spark, tmp_path, output):
         "subset_1/a_1.pdf": rejected,
         "subset_2/b.pdf": relevant,
     }
-    first_manifest = read_csv(spark, f"{output}/filter_manifest.csv/subset_id=1", FILTER_MANIFEST_CSV)
+    first_folder = f"{output}/filter_manifest.csv/subset_id=1"
+    first_manifest = read_csv(spark, first_folder, FILTER_MANIFEST_CSV)
     assert rows_of(first_manifest, "is_relevant") == [(False,), (True,)]
     assert {"subset_id=1", "subset_id=2"} <= set(os.listdir(f"{output}/training.csv"))

@@ -147,4 +147,6 @@ def test_pathological_documents_take_neither_long_nor_the_stack(spark):
     started = time.monotonic()
     assert evaluate(spark, markup.clean_markdown, list(markdown)) == list(markdown.values())
     assert evaluate(spark, markup.clean_mmd, list(mmd)) == list(mmd.values())
+    peeled = evaluate(spark, markup.remove_nested_braces, ["word {x{y}} " * 100_000])
+    assert peeled == [{"text": "word  " * 100_000, "passes": 2}]
     assert time.monotonic() - started < 30

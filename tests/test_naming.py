@@ -23,7 +23,7 @@ def names_one_by_one(incoming, existing):
 
 
 def assign(spark, incoming, existing, **options):
-    listings = (frame(spark, [(p,) for p in paths], "path string") for paths in (incoming, existing))
+    listings = (frame(spark, list(zip(paths)), "path string") for paths in (incoming, existing))
     return rows_of(assign_unique_names(*listings, **options), "path", "dest_name")
 
 

@@ -52,6 +52,7 @@ SQL = {
     conversion.fit_ocr_wait: conversion_sql.WAIT_FIT,
     cleaning.clean_markdown: cleaning_sql.CLEAN_MARKDOWN,
     cleaning.clean_mmd: cleaning_sql.CLEAN_MMD,
+    cleaning.save_markdown_files: cleaning_sql.SAVED_MARKDOWN,
     cleaning.clean_markdown_files: cleaning_sql.MARKDOWN_TEXT_FILES,
     cleaning.clean_mmd_files: cleaning_sql.MMD_TEXT_FILES,
     cleaning.remove_braces_in_place: cleaning_sql.TEXTS_WITHOUT_INNER_BRACES,

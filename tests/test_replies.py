@@ -54,6 +54,7 @@ def test_each_basis(spark):
 def test_verdicts_equal_a_strict_json_parser(spark):
     rng = random.Random(5)
     tokens = [*JSON_VALUES, *'{}[],:"\\ \n\t\x00\x0c/#', '"answer"', '"end"', '{"answer":']
+    tokens += ['"\\ud800"', "1e999", "9" * 30, "-Infinity"]
 
     def damaged(text):
         cut = rng.randint(0, len(text))

@@ -66,7 +66,8 @@ def test_replies_of_finished_waves_survive_a_stop(spark, tmp_path):
     rows = [(f"{number}.pdf", f"word{number}", None) for number in range(12)]
     documents = frame(spark, rows, "pdf_path string, ocr_text string, error string")
     model = FakeModel(tmp_path / "calls")
-    hosted = HostedModel(model.connect, str(tmp_path / "log"), limits=replace(QUICK, calls_per_task=2))
+    small_waves = replace(QUICK, calls_per_task=2)
+    hosted = HostedModel(model.connect, str(tmp_path / "log"), limits=small_waves)
     with stop_at(StoredTable, "commit", call=2), pytest.raises(Stopped):
         hosted.judge(documents)
     assert 0 < model.calls().total() <= 6
@@ -85,7 +86,8 @@ def test_conversion_records_each_outcome_and_resumes_without_paying_twice(spark,
     service = HostedOcr(client.connect, str(tmp_path / "log"), deadline_seconds=0, limits=QUICK)
 
     def results(job):
-        return [row[1:] for row in rows_of(job.rows, "pdf_path", "outcome", "extracted_meaningful_text")]
+        by_path = rows_of(job.rows, "pdf_path", "outcome", "extracted_meaningful_text")
+        return [row[1:] for row in by_path]
 
     first = build_text_manifest(spark, manifest, output, service)
     assert results(first) == [

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from prosemill.schemas import FILTER_MANIFEST_CSV, TEXT_MANIFEST_CSV
 from prosemill.sources import folder_scan
 from prosemill.sources.csv_files import read_csv, write_csv
-from prosemill.sources.file_sink import copy_files
+from prosemill.sources.file_sink import place_files, stage_files, write_files
+from prosemill.sources.scratch import checkpoint
 from prosemill.sources.stored_table import StoredTable
 from prosemill.sources.task_io import FileSystems, RemoteFiles
 from tests.awkward_corpus import scramble
@@ -53,15 +54,23 @@ def test_missing_root_fails(spark, tmp_path):
         folder_scan.scan_file_tree(spark, str(tmp_path / "missing"))
 
 
-def test_bytes_that_cannot_have_their_name_are_set_aside(spark, tmp_path):
+def stage_and_place(files, folder, name):
+    return place_files(checkpoint(stage_files(files, folder)), folder, name)
+
+
+@pytest.mark.parametrize("write", [write_files, stage_and_place])
+def test_bytes_that_cannot_have_their_name_are_set_aside(spark, tmp_path, write):
     folder = make_tree(tmp_path / "folder", {"taken": b"old", "same": b"same", "sub/x": b"x"})
     impossible = ["taken", "../escape", "/absolute", "x" * 300, "nul\0", "taken/below", "sub"]
     contents = {name: name.encode() for name in [*impossible, "same", "new/file"]} | {"void": None}
-    receipts = copy_files(file_table(spark, contents), folder, F.col("path")).collect()
+    lazy_receipts = write(file_table(spark, contents), folder, F.col("path"))
+    receipts = lazy_receipts.collect()
+    assert lazy_receipts.select("*").collect() == receipts, "a retry must change nothing"
 
     assert {receipt.path for receipt in receipts if receipt.set_aside} == set(impossible)
     for receipt in receipts:
-        stored = receipt.stored_path and Path(receipt.stored_path.removeprefix("file:")).read_bytes()
+        location = receipt.stored_path
+        stored = location and Path(location.removeprefix("file:")).read_bytes()
         assert stored == contents[receipt.path]
     kept = {"taken": b"old", "same": b"same", "sub/x": b"x", "new/file": b"new/file"}
     assert read_tree(Path(folder)) == kept
@@ -100,7 +109,8 @@ def test_csv_gives_back_every_value_but_the_empty_string(spark, output, width):
 
 
 def test_crlf_csv_is_read_with_lf_line_ends_and_capitalised_booleans(spark, tmp_path):
-    body = b'pdf_path,page_count,is_relevant,ocr_text\r\na,3,True,"x\n""y""\r\nz\\"\r\nb,,False,\r\n'
+    header = b"pdf_path,page_count,is_relevant,ocr_text\r\n"
+    body = header + b'a,3,True,"x\n""y""\r\nz\\"\r\nb,,False,\r\n'
     folder = make_tree(tmp_path, {"m.csv": body})
     assert rows_of(read_csv(spark, folder, FILTER_MANIFEST_CSV)) == [
         ("a", 3, True, 'x\n"y"\nz\\'),

@@ -17,13 +17,14 @@ from prosemill.schemas import TABLES
 from prosemill.services.judges import StopWordJudge
 from prosemill.sources.stored_table import StoredTable
 from prosemill.streaming import files, monitors, texts
-from prosemill.streaming.runtime import landing_stream
+from prosemill.streaming.runtime import folder_stream, landing_stream
 from tests.support import (
     INDONESIAN,
     arrow_table,
     at,
     file_rows,
     make_pdf,
+    make_tree,
     read_tree,
     rows_of,
     run_sql,
@@ -81,7 +82,8 @@ def test_collation_replays_a_batch_without_copying_twice(spark, land, output):
     files.start_collation(scraped({"x/a.pdf": make_pdf("two")}), output).awaitTermination()
     assert read_tree(output) == {"a.pdf": make_pdf("one"), "a_1.pdf": make_pdf("two")}
     assert rows_of(CollatedFolder(spark, output).rejected()) == [("y/b.pdf", "unreadable")]
-    assert rows_of(CollatedFolder(spark, output).copied(), "path") == [("x/a.pdf",), ("y/a.pdf",)]
+    receipts = CollatedFolder(spark, output).log.copied()
+    assert rows_of(receipts, "path") == [("x/a.pdf",), ("y/a.pdf",)]
 
 
 def test_filtering_writes_each_file_once_however_old(spark, land, output):
@@ -97,6 +99,16 @@ def test_filtering_writes_each_file_once_however_old(spark, land, output):
     assert rows_of(files.read_batch_counts(spark, output)) == [(0, 2, 1), (1, 1, 1)]
 
 
+def test_filtering_follows_a_real_folder(spark, tmp_path, output):
+    for name in ("a b%20.pdf", "c.pdf"):
+        folder = make_tree(tmp_path / "in", {name: make_pdf(*[INDONESIAN] * 3)})
+        screening = Screening(StopWordJudge())
+        files.start_filtering(folder_stream(spark, folder), output, screening).awaitTermination()
+    manifest = files.read_filter_manifest(spark, output)
+    expected = [(f"file:{folder}/a b%20.pdf",), (f"file:{folder}/c.pdf",)]
+    assert rows_of(manifest, "pdf_path") == expected
+
+
 def test_each_download_is_cleaned_or_quarantined_once(spark, land, output):
     stream = land("markdown_files", [("a", at(), 200, "x [1]"), ("b", at(), None, "page")])
     crash_after_commit(lambda: texts.start_cleaning(stream, output))

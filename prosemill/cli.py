@@ -63,6 +63,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--model": {"type": resolve_name, "help": "module:factory; without it, stop words decide"},
     "--ocr": {"type": resolve_name, "required": True, "help": "module:factory of the OCR client"},
     "--logs": {"help": "where paid replies are kept, to share them between outputs"},
+    "--work-list": {"help": "a CSV whose pdf_path column names the files to take"},
     "--columns": {"nargs": "+", "default": exports.TRAINING_COLUMNS},
 }
 _GATE = ("--decoder", "--min-pages", "--max-pages")
@@ -76,7 +77,7 @@ class _Commands:
         "validate": ("--decoder",),
         "split": ("--subset-size",),
         "sample": ("--size", "--seed"),
-        "filter": (*_GATE, "--model", "--logs"),
+        "filter": (*_GATE, "--model", "--logs", "--work-list"),
         "convert": ("--ocr", "--logs"),
         "export": ("--columns",),
         "clean_markdown": (),
@@ -130,7 +131,7 @@ class _Commands:
 
     def filter(self) -> JobResult:
         """Write the filter manifest of a folder of PDFs."""
-        return self._job(filtering.build_filter_manifest, self._screening())
+        return self._job(filtering.build_filter_manifest, self._screening(), self.args.work_list)
 
     def convert(self) -> JobResult:
         """Convert a filter manifest's relevant PDFs, and write the text manifest."""

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 # All loops are possessive, so matching is linear and uses no stack.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_BODY}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+RECORD = f"({_FIELD}(?:,{_FIELD})*+)"
+RECORD_END = r"\r?\n"
 
 
 def split_records(body: Column) -> Column:
     """The text's non-empty records, without their LF or CRLF."""
-    return F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
+    records = F.regexp_extract_all(body, F.lit(rf"{RECORD}(?:{RECORD_END}|\z)"), 1)
+    return F.array_remove(records, "")
 
 
 def split_fields(record: Column) -> Column:

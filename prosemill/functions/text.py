@@ -16,6 +16,11 @@ WHITESPACE = (
 SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
 
 
+def decode_utf8(content: Column) -> Column:
+    """Bytes as text, with U+FFFD for whatever is not UTF-8."""
+    return F.make_valid_utf8(content.cast("string"))
+
+
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
     return F.btrim(text, F.lit(WHITESPACE))

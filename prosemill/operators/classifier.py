@@ -80,29 +80,30 @@ def split_examples(manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where(~held_out), examples.where(held_out)
 
 
+def _common_words(documents: DataFrame, count: int, excerpt_chars: int | None) -> tuple[str, ...]:
+    """The ``count`` words that occur in the most documents."""
+    distinct_words = F.array_distinct(excerpt_words(F.col("ocr_text"), excerpt_chars))
+    per_word = documents.select(F.explode(distinct_words).alias("word")).groupBy("word").count()
+    return tuple(row.word for row in per_word.orderBy(F.desc("count"), "word").take(count))
+
+
 def train(
     examples: DataFrame,
     vocabulary_size: int = VOCABULARY_SIZE,
     excerpt_chars: int | None = EXCERPT_CHARS,
 ) -> VerdictModel:
     """Learn ``is_relevant`` from ``ocr_text``. Without both verdicts there is only a base rate."""
-    label = F.col("is_relevant").cast("double")
-    base_rate = examples.agg(F.coalesce(F.avg(label), F.lit(0.5))).first()[0]
-    if base_rate in (0.0, 1.0):
-        return VerdictModel(base_rate)
-
-    distinct_words = F.array_distinct(excerpt_words(F.col("ocr_text"), excerpt_chars))
-    documents_per_word = examples.select(F.explode(distinct_words).alias("word")).groupBy("word")
-    most_common = documents_per_word.count().orderBy(F.desc("count"), "word").limit(vocabulary_size)
-    vocabulary = tuple(row.word for row in most_common.collect())
-    if not vocabulary:
+    vocabulary = _common_words(examples, vocabulary_size, excerpt_chars)
+    instances = examples.select(F.col("is_relevant").cast("double").alias("label"), "ocr_text")
+    if vocabulary:
+        featured = _with_features(instances, vocabulary, excerpt_chars)
+        vector = array_to_vector(F.col("features")).alias("features")
+        instances = checkpoint(featured.select("label", vector))
+
+    base_rate = instances.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
+    if not vocabulary or base_rate in (0.0, 1.0):
         return VerdictModel(base_rate)
-
-    instances = _with_features(examples, vocabulary, excerpt_chars).select(
-        label.alias("label"), array_to_vector(F.col("features")).alias("features")
-    )
-    learner = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE)
-    fitted = learner.fit(checkpoint(instances))
+    fitted = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE).fit(instances)
     weights = tuple(fitted.coefficients.toArray().tolist())
     return VerdictModel(base_rate, vocabulary, weights, fitted.intercept, excerpt_chars)
 

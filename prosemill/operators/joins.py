@@ -1,4 +1,4 @@
-"""A lookup join that spreads hot and null keys over many tasks."""
+"""Joins that cope with hot keys, and with rows too wide to shuffle lightly."""
 
 from __future__ import annotations
 
@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.operators.execution import full_width
+from prosemill.sources.scratch import checkpoint
 
 # Any key beyond the most frequent 10,000 holds less than a ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
 _MIN_ROWS_PER_SALT = 8
 
+_BROADCAST_BYTES = 128 << 20
+_BYTES_PER_HASHED_ROW = 64
+
 
 def lookup(rows: DataFrame, *tables: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left-join tables that have at most one row per ``key`` onto rows that may repeat it.
@@ -42,3 +46,14 @@ def lookup(rows: DataFrame, *tables: DataFrame, key: str, row_id: str) -> DataFr
         copies = with_salts(table).select(*table.columns, every_salt)
         joined = joined.join(copies, [key, "_salt"], "left")
     return joined.drop("_salt")
+
+
+def broadcast_if_small(rows: DataFrame, key: str, limit: int = _BROADCAST_BYTES) -> DataFrame:
+    """One string column of the rows, computed now, and marked for broadcast if it measures small.
+
+    Picking files or texts by such a list then moves none of them. A longer list is left to an
+    ordinary join. Spark cannot choose this itself: it learns the size only after shuffling both.
+    """
+    keys = checkpoint(rows.select(key))
+    size = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW)).first()[0] or 0
+    return F.broadcast(keys) if size <= limit else keys

@@ -1,4 +1,8 @@
-"""Typed records from raw filter manifest CSV files, with a reason for each bad one."""
+"""Typed records from raw filter manifest CSV files, with a reason for each bad one.
+
+Files come as a table of ``path`` and whole ``body``, or as a folder listing, which is read in
+chunks, since one subset's manifest can be gigabytes.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from prosemill.functions.binding import let
 from prosemill.functions.csv_records import ends_with_line_break, split_fields, split_records
 from prosemill.operators.execution import compute_once
 from prosemill.schemas import FILTER_MANIFEST_CSV, column_names
-from prosemill.sources.folder_scan import with_body
+from prosemill.sources.csv_chunks import read_chunks
 
 _HEADER = column_names(FILTER_MANIFEST_CSV)
 
@@ -38,8 +42,10 @@ def _record_kind(fields: Column) -> Column:
 
 
 def _with_records(files: DataFrame) -> DataFrame:
-    body = F.coalesce("body", F.lit(""))
-    return compute_once(with_body(files), "records", split_records(body))
+    """Chunks of files, each with its ``records`` and the number of its ``first_record``."""
+    is_table = "body" in files.columns
+    chunks = files.withColumn("first_record", F.lit(0)) if is_table else read_chunks(files)
+    return compute_once(chunks, "records", split_records(F.coalesce("body", F.lit(""))))
 
 
 def parse_records(files: DataFrame) -> DataFrame:
@@ -48,8 +54,11 @@ def parse_records(files: DataFrame) -> DataFrame:
     A ``good`` record has its typed fields, and any other its raw text. Every file, even an empty
     one, gives exactly one row of kind ``header``.
     """
-    records = _with_records(files).select(
-        "path", F.posexplode_outer("records").alias("number", "record")
+    records = (
+        _with_records(files)
+        .select("path", "first_record", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("number", F.col("first_record") + F.coalesce("index", F.lit(0)))
+        .where(F.col("record").isNotNull() | (F.col("number") == 0))
     )
     fields = F.col("fields")
     kind = F.when(F.col("number") > 0, _record_kind(fields)).otherwise("header")
@@ -61,7 +70,7 @@ def parse_records(files: DataFrame) -> DataFrame:
 
     return judged.select(
         F.col("path").alias("source_file"),
-        F.coalesce("number", F.lit(0)).alias("record_number"),
+        F.col("number").alias("record_number"),
         "kind",
         typed("pdf_path", "string"),
         typed("page_count", "int"),
@@ -73,16 +82,25 @@ def parse_records(files: DataFrame) -> DataFrame:
 
 def check_files(files: DataFrame) -> DataFrame:
     """Per file: whether its header is right, its records by kind, and whether it is complete."""
-    after_header = F.filter("records", lambda _, index: index > 0)
+    start = F.col("first_record")
+    after_header = F.filter("records", lambda _, index: start + index > 0)
     kinds = F.transform(after_header, lambda record: let(split_fields(record), _record_kind))
+    counted = {"good_records": "good", **{kind: kind for kind in BAD_KINDS}}
 
     def count(kind: str) -> Column:
         return F.size(F.filter("kinds", lambda found: found == kind)).cast("bigint")
 
-    return compute_once(_with_records(files), "kinds", kinds).select(
+    chunks = compute_once(_with_records(files), "kinds", kinds).select(
         "path",
+        start,
         split_fields(F.get("records", 0)).eqNullSafe(F.lit(_HEADER)).alias("header_ok"),
-        count("good").alias("good_records"),
-        *(count(kind).alias(kind) for kind in BAD_KINDS),
+        *(count(kind).alias(name) for name, kind in counted.items()),
         ends_with_line_break(F.col("body"), F.col("records")).alias("complete"),
     )
+    if "body" in files.columns:
+        return chunks.drop(start)
+    return chunks.groupBy("path").agg(
+        F.min_by("header_ok", start).alias("header_ok"),
+        *(F.sum(name).alias(name) for name in counted),
+        F.max_by("complete", start).alias("complete"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.functions.markup import MARKDOWN_RULES, Rule, apply_rules
+from prosemill.operators.joins import broadcast_if_small
 from prosemill.operators.ordering import latest_per_key
 
 # A path's later row replaces its earlier ones.
@@ -49,7 +50,7 @@ def upsert(stored: DataFrame, updates: DataFrame, paths: DataFrame | None = None
 
     Pass the updates' ``paths`` where they are known already, so that the updates are computed once.
     """
-    replaced = (updates if paths is None else paths).select("pdf_path")
+    replaced = broadcast_if_small(updates if paths is None else paths, "pdf_path")
     return stored.join(replaced, "pdf_path", "left_anti").unionByName(updates)
 
 

@@ -47,6 +47,7 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def with_position(rows: DataFrame, order: Sequence[Column | str], start: int = 0) -> DataFrame:
     """Add to narrow rows their ``position`` in that order, counting from ``start``."""
     sliced = _sorted_slices(rows, order)
+    # One count per slice is all that leaves the executors.
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     offsets = json.dumps(list(accumulate(in_order, initial=start)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prosemill.operators.joins import broadcast_if_small
 from prosemill.sources.file_sink import RECEIPT, place_files
 from prosemill.sources.storage import BOOKKEEPING, child
 from prosemill.sources.stored_table import StoredTable
@@ -27,7 +28,8 @@ class CopyLog:
         copied = self.copied()
         if not self.table.commits():
             return files, copied
-        return files.join(copied, "path", "left_anti"), copied.join(files, "path", "left_semi")
+        missing = broadcast_if_small(files.join(copied, "path", "left_anti"), "path")
+        return files.join(missing, "path", "left_semi"), copied.join(files, "path", "left_semi")
 
     def place(self, staged: DataFrame, name: Column) -> DataFrame:
         """Give staged files their names, and return their stored receipts."""

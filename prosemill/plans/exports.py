@@ -11,7 +11,7 @@ from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV, TEXT_MANIFEST_CSV, TRAINING_CSV, column_names
 from prosemill.sources.csv_files import open_manifest, read_csv, with_row_ids, write_csv
 from prosemill.sources.scratch import checkpoint
-from prosemill.sources.storage import child
+from prosemill.sources.storage import child, escape_glob
 
 TRAINING_COLUMNS = tuple(column_names(TRAINING_CSV))
 
@@ -26,7 +26,8 @@ def export_training_text(
     chosen = open_manifest(spark, manifest, TEXT_MANIFEST_CSV).select(*columns)
     location = child(output, "training.csv")
     written = write_csv(chosen, location)
-    return finish("export", output, read_csv(spark, location, chosen.schema), written=written)
+    rows = read_csv(spark, escape_glob(location), chosen.schema)
+    return finish("export", output, rows, written=written)
 
 
 def sample_relevant_for_ocr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.operators.documents import PageBounds, count_pages, pdf_files
+from prosemill.operators.joins import broadcast_if_small
 from prosemill.operators.screening import (
     SCREENED,
     Judge,
@@ -17,13 +18,13 @@ from prosemill.operators.screening import (
 from prosemill.operators.verdicts import unsettled_documents
 from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV
-from prosemill.sources.csv_files import open_manifest, with_row_ids, write_csv
+from prosemill.sources.csv_files import open_manifest, read_csv, with_row_ids, write_csv
 from prosemill.sources.folder_scan import open_files
+from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
 
 _VERDICTS = "row_id bigint, pdf_path string, is_relevant boolean, verdict_basis string"
-_WORK_LIST = "pdf_path string, page_count int, attempts bigint, reason string"
 
 
 def screened_table(spark: SparkSession, output: str) -> StoredTable:
@@ -32,14 +33,22 @@ def screened_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def build_filter_manifest(
-    spark: SparkSession, source: str | DataFrame, output: str, screening: Screening
+    spark: SparkSession,
+    source: str | DataFrame,
+    output: str,
+    screening: Screening,
+    work_list: str | None = None,
 ) -> JobResult:
     """Screen a folder's ``*.pdf`` files, and write ``filter_manifest.csv`` below ``output``.
 
     Only the page gate drops a file from the manifest. Unreadable files and failed model calls fail
-    nothing, and are on record in the :func:`screened_table`.
+    nothing, and are on record in the :func:`screened_table`. A ``work_list``, which is a CSV with a
+    ``pdf_path`` column, restricts the run to the files it names.
     """
     files = pdf_files(open_files(spark, source), any_case=False)
+    if work_list:
+        wanted = read_csv(spark, work_list).withColumnRenamed("pdf_path", "path")
+        files = files.join(broadcast_if_small(wanted, "path"), "path", "left_semi")
     screened = screened_table(spark, output).commit(screening.apply(files))
     manifest = manifest_rows(screened)
     write_csv(manifest, child(output, "filter_manifest.csv"))
@@ -70,9 +79,8 @@ def list_unsettled_files(
     bounds: PageBounds = PageBounds(),
     decoder: Decoder = PLAIN_DECODER,
 ) -> JobResult:
-    """Write the ``work_list`` of gated files for which the reply log holds no real answer yet."""
+    """List in ``work_list.csv`` the gated files that the reply log has no real answer for."""
     counted = count_pages(pdf_files(open_files(spark, source), any_case=False), decoder)
     gated = counted.where(bounds.contain(F.col("page_count"))).withColumnRenamed("path", "pdf_path")
-    work_list = StoredTable(spark, child(output, "work_list"), _WORK_LIST)
-    rows = work_list.commit(unsettled_documents(gated, replies))
-    return finish("unsettled", output, rows, files=rows.count())
+    rows = checkpoint(unsettled_documents(gated.select("pdf_path", "page_count"), replies))
+    return finish("unsettled", output, rows, files=write_csv(rows, child(output, "work_list.csv")))

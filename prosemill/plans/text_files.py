@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from prosemill.functions import markup
 from prosemill.functions.paths import file_name, stem
+from prosemill.functions.text import decode_utf8
 from prosemill.operators.ocr_jobs import download_succeeded
 from prosemill.plans.results import JobResult, finish
 from prosemill.sources.file_sink import RECEIPT, write_files
-from prosemill.sources.folder_scan import list_folder, read_bytes, with_body
+from prosemill.sources.folder_scan import list_folder, read_bytes, with_content
 from prosemill.sources.storage import BOOKKEEPING, child
 from prosemill.sources.stored_table import StoredTable
 
@@ -24,7 +25,9 @@ def read_text_files(spark: SparkSession, folder: str, extension: str) -> DataFra
     """The whole ``body`` of each file with that extension, under its stem as ``pdf_id``."""
     name = file_name(F.col("path"))
     files = list_folder(spark, folder).where(name == F.concat(stem(name), F.lit(extension)))
-    return with_body(files).select(stem(name).alias("pdf_id"), "body")
+    return with_content(files).select(
+        stem(name).alias("pdf_id"), decode_utf8(F.col("content")).alias("body")
+    )
 
 
 def _write_texts(texts: DataFrame, folder: str, extension: str = ".txt") -> DataFrame:

@@ -48,12 +48,12 @@ def build_language_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict in every logged reply, malformed ones included."""
-    return verdicts.distinct_verdicts(read_table(spark, data_dir, "model_replies"))
+    return verdicts.distinct_verdicts(read_documents(spark, data_dir, "model_replies"))
 
 
 def parse_tagged_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reply's verdict without its output tags, to find those the fallback gets wrong."""
-    return verdicts.unwrapped_verdicts(read_table(spark, data_dir, "model_replies"))
+    return verdicts.unwrapped_verdicts(read_documents(spark, data_dir, "model_replies"))
 
 
 def classify_language_offline(

@@ -44,15 +44,17 @@ def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) ->
     return written.get["rows"]
 
 
-def read_csv(spark: SparkSession, location: str, schema: str | StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, schema: str | StructType | None = None
+) -> DataFrame:
     """Read a CSV file or folder with LF or CRLF record ends. Empty fields are null.
 
-    The header must match the schema, so that one kind of manifest is never read as another. What
-    :func:`write_csv` wrote comes back unchanged; in a file whose records end in CRLF, Spark reads a
-    CRLF inside a field as LF.
+    The header must match the schema, so that one kind of manifest is never read as another. Without
+    a schema all columns are strings. What :func:`write_csv` wrote comes back unchanged; in a file
+    whose records end in CRLF, Spark reads a CRLF inside a field as LF.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(location)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(location, schema)
 
 
 def open_manifest(spark: SparkSession, source: str | DataFrame, schema: str) -> DataFrame:

@@ -157,7 +157,8 @@ class _Destination:
 
     def _read(self, path: str) -> bytes | None:
         try:
-            return self.files.read(path)
+            with self.files.open(path) as file:
+                return file.read()
         except FileNotFoundError:
             return None
 

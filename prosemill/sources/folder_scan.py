@@ -118,28 +118,25 @@ def _read_or_none(file_systems: FileSystems, location: str | None) -> bytes | No
         return None
     files, path = file_systems.resolve(location)
     try:
-        return files.read(path)
+        with files.open(path) as file:
+            return file.read()
     except _UNREADABLE:
         return None
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """Add ``content`` to a listing, in tasks sized by the files' bytes. A table has it already."""
-    if "content" in files.columns:
-        return files
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(total_bytes / _BYTES_PER_TASK))
+def spread_by_bytes(listing: DataFrame) -> DataFrame:
+    """Repartition a listing for reading, by the size of its files rather than of its rows."""
+    total_bytes = listing.agg(F.sum("length")).first()[0] or 0
+    cores = listing.sparkSession.sparkContext.defaultParallelism
     # Ranges of paths keep a folder's files together, and with them any output split by folder.
-    return files.repartitionByRange(tasks, "path").withColumn("content", read_bytes(F.col("path")))
+    return listing.repartitionByRange(max(cores, math.ceil(total_bytes / _BYTES_PER_TASK)), "path")
 
 
-def with_body(files: DataFrame) -> DataFrame:
-    """Add ``body``, each whole file as UTF-8 text with U+FFFD for invalid bytes."""
-    if "body" in files.columns:
+def with_content(files: DataFrame) -> DataFrame:
+    """Add ``content`` to a listing. A table has it already."""
+    if "content" in files.columns:
         return files
-    body = F.make_valid_utf8(F.col("content").cast("string"))
-    return with_content(files).withColumn("body", body).drop("content")
+    return spread_by_bytes(files).withColumn("content", read_bytes(F.col("path")))
 
 
 def scan_file_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # The one subfolder of a job's output that holds the library's own records.
@@ -13,6 +15,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join((folder.rstrip("/"), *names))
 
 
+def escape_glob(location: str) -> str:
+    """A location in the form that Spark's readers, which expand globs, take literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from prosemill.sources.storage import child, exists, list_names
+from prosemill.sources.storage import child, escape_glob, exists, list_names
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)_[0-9a-f]+")
 
@@ -81,4 +81,4 @@ class StoredTable:
             # The limit lets the optimizer see that there are no rows, and drop joins with them.
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*map(escape_glob, folders)).select(*self.schema.names)

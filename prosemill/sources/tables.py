@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from prosemill.schemas import TABLES
-from prosemill.sources.storage import child
+from prosemill.sources.storage import child, escape_glob
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -32,8 +31,7 @@ def read_parquet_files(
     spark: SparkSession, uris: Iterable[str], schema: str | StructType
 ) -> DataFrame:
     """Exactly the files that Spark reported under these URIs, whatever characters they hold."""
-    literal_paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris)
-    return spark.read.schema(schema).parquet(*literal_paths)
+    return spark.read.schema(schema).parquet(*(escape_glob(unquote(uri)) for uri in uris))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs as arrow_fs
 
@@ -43,10 +43,9 @@ class MountedFiles:
                     status = entry.stat()
                     yield Entry(name, False, status.st_mtime_ns // 1000, status.st_size)
 
-    def read(self, path: str) -> bytes:
-        """A file's bytes."""
-        with open(path, "rb") as file:
-            return file.read()
+    def open(self, path: str) -> BinaryIO:
+        """A file, for reading."""
+        return open(path, "rb")
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
@@ -85,10 +84,9 @@ class RemoteFiles:
             elif info.type == arrow_fs.FileType.Directory:
                 yield Entry(info.base_name, True)
 
-    def read(self, path: str) -> bytes:
-        """A file's bytes."""
-        with self.file_system.open_input_stream(path, compression=None) as stream:
-            return stream.readall()
+    def open(self, path: str) -> BinaryIO:
+        """A file, for reading."""
+        return self.file_system.open_input_file(path)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, where the store has such a thing."""

@@ -32,7 +32,7 @@ def scrape(tmp_path):
 
 @pytest.fixture
 def journals(tmp_path):
-    return make_tree(tmp_path / "journals", {"paper.pdf": b"earlier"})
+    return make_tree(tmp_path / "journals [all]", {"paper.pdf": b"earlier"})
 
 
 def test_collation_copies_bytes_and_times_and_overwrites_nothing(spark, scrape, journals):

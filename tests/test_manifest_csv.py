@@ -7,10 +7,13 @@ import re
 
 import pytest
 
+from prosemill.operators.manifest_records import check_files, parse_records
 from prosemill.plans import manifest_store
 from prosemill.queries import manifests
+from prosemill.sources import csv_chunks
+from prosemill.sources.folder_scan import list_folder
 from tests.awkward_corpus import scramble, write_tables
-from tests.support import START, make_tree, rows_of, sorted_rows, table_rows
+from tests.support import START, frame, make_tree, rows_of, sorted_rows, table_rows
 
 HEADER = ["pdf_path", "page_count", "is_relevant", "ocr_text"]
 
@@ -82,6 +85,18 @@ def test_checking_equals_the_standard_library(spark, csv_dir):
     assert rows_of(manifests.check_manifest_csv_files(spark, csv_dir)) == sorted_rows(expected)
 
 
+@pytest.mark.parametrize("operator", [parse_records, check_files])
+def test_files_read_in_tiny_chunks_equal_whole_bodies(
+    spark, corrupted_dir, tmp_path, monkeypatch, operator
+):
+    files = table_rows(corrupted_dir, "manifest_csv_files")
+    folder = make_tree(tmp_path, {file["path"]: file["body"].encode() for file in files})
+    bodies = [(f"file:{folder}/{file['path']}", file["body"]) for file in files]
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 7)
+    whole = operator(frame(spark, bodies, "path string, body string"))
+    assert rows_of(operator(list_folder(spark, folder))) == rows_of(whole)
+
+
 def test_folder_is_loaded_once_and_bad_records_are_quarantined(spark, tmp_path, output):
     header = ",".join(HEADER).encode() + b"\r\n"
     first = header + b'a"b,1,True,x\r\nshort,2\r\n' + header + b"c,,,\r\n"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from prosemill.operators.documents import PageBounds
 from prosemill.operators.screening import Screening
-from prosemill.plans import conversion, end_to_end, exports, manifest_store
+from prosemill.plans import conversion, end_to_end, exports, filtering, manifest_store
 from prosemill.queries import manifests_sql
 from prosemill.queries.recorded import recorded_ocr
 from prosemill.schemas import FILTER_MANIFEST_CSV, TABLES, TRAINING_CSV, column_names
@@ -84,6 +84,16 @@ def test_recleaning_touches_only_the_text_and_only_once(spark, awkward_dir, outp
     assert rows_of(again.rows, *others) == rows_of(stored, *others)
 
 
+def test_work_list_restricts_the_next_filter_run(spark, awkward_dir, output):
+    files = read_table(spark, awkward_dir, "collated_files")
+    replies = read_table(spark, awkward_dir, "model_replies")
+    unsettled = filtering.list_unsettled_files(spark, files, replies, output)
+    rerun = filtering.build_filter_manifest(
+        spark, files, output, Screening(StopWordJudge()), work_list=f"{output}/work_list.csv"
+    )
+    assert rows_of(rerun.rows, "pdf_path") == rows_of(unsettled.rows, "pdf_path") != []
+
+
 def test_trial_rows_can_be_converted_and_exported(spark, sample_dir, output):
     manifest = read_table(spark, sample_dir, "filter_manifest")
     trial = exports.sample_relevant_for_ocr(spark, manifest, output)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from prosemill.functions.pdf import PLAIN_DECODER
 from prosemill.operators import documents
+from prosemill.operators.joins import broadcast_if_small
 from prosemill.plans.collate import check_and_stage
 from prosemill.queries import cleaning, conversion, files, language, manifests
 from prosemill.reports.inspection import look_up_paths
@@ -103,3 +104,11 @@ def test_looking_up_a_few_paths_filters_the_scan(spark, awkward_dir, plan_of):
     found = look_up_paths(manifest, ["/a%20b.pdf", "?"])
     assert "In(pdf_path" in plan_of(found)
     assert rows_of(found, "pdf_path", "found") == [("/a%20b.pdf", True), ("?", False)]
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10**3, False)])
+def test_path_list_is_broadcast_only_if_small(spark, sample_dir, plan_of, limit, is_broadcast):
+    scraped = tables.read_table(spark, sample_dir, "scraped_files")
+    picked = scraped.join(broadcast_if_small(scraped, "path", limit), "path", "left_semi")
+    assert ("Broadcast" in plan_of(picked)) == is_broadcast
+    assert picked.count() == scraped.count()

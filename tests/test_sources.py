@@ -81,11 +81,12 @@ def test_remote_file_system_adapter(tmp_path):
     files = RemoteFiles(arrow_fs.SubTreeFileSystem(str(tmp_path), arrow_fs.LocalFileSystem()))
     files.make_folder("a/staging")
     files.write("a/b%20.gz", b"plain", None, "a/staging")
-    assert files.read("a/b%20.gz") == (tmp_path / "a/b%20.gz").read_bytes() == b"plain"
+    with files.open("a/b%20.gz") as file:
+        assert file.read() == (tmp_path / "a/b%20.gz").read_bytes() == b"plain"
     entries = {(entry.name, entry.is_folder, entry.length) for entry in files.entries("a")}
     assert entries == {("b%20.gz", False, 5), ("staging", True, 0)}
     with pytest.raises(FileNotFoundError):
-        files.read("a/missing")
+        files.open("a/missing")
 
 
 @pytest.mark.parametrize("prefix", ["", "file:", "file://"])

@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pkgutil import resolve_name
 from typing import Any
 
@@ -64,6 +65,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--ocr": {"type": resolve_name, "required": True, "help": "module:factory of the OCR client"},
     "--logs": {"help": "where paid replies are kept, to share them between outputs"},
     "--work-list": {"help": "a CSV whose pdf_path column names the files to take"},
+    "--filter-manifest": {"required": True, "help": "says which documents are wanted"},
     "--columns": {"nargs": "+", "default": exports.TRAINING_COLUMNS},
 }
 _GATE = ("--decoder", "--min-pages", "--max-pages")
@@ -83,6 +85,9 @@ class _Commands:
         "clean_markdown": (),
         "clean_mmd": (),
         "load_manifests": (),
+        "merge": (),
+        "resume": ("--filter-manifest", "--ocr", "--logs"),
+        "reclean": (),
         "run": (*_GATE, "--model", "--ocr", "--logs"),
         "run_offline": (*_GATE, "--subset-size"),
     }
@@ -91,12 +96,11 @@ class _Commands:
         self.spark = spark
         self.args = args
 
-    def _source(self) -> str | DataFrame:
-        source = self.args.source
+    def _open(self, source: str) -> str | DataFrame:
         return self.spark.read.parquet(source) if source.endswith(".parquet") else source
 
     def _job(self, job: Callable[..., JobResult], *settings: Any, **named: Any) -> JobResult:
-        return job(self.spark, self._source(), self.args.output, *settings, **named)
+        return job(self.spark, self._open(self.args.source), self.args.output, *settings, **named)
 
     def _bounds(self) -> PageBounds:
         return PageBounds(self.args.min_pages, self.args.max_pages)
@@ -153,9 +157,24 @@ class _Commands:
         """Load a folder of filter manifest CSV files, quarantining bad records."""
         return self._job(manifest_store.load_manifest_csv)
 
+    def merge(self) -> JobResult:
+        """Upsert a filter manifest into a stored one that has a row per path."""
+        return self._job(manifest_store.merge_filter_manifests)
+
+    def resume(self) -> JobResult:
+        """Complete a text manifest, converting its missing and failed documents."""
+        converter = replace(self._ocr(), retry_failed=True)
+        source, wanted = self._open(self.args.source), self._open(self.args.filter_manifest)
+        job = conversion.resume_text_manifest
+        return job(self.spark, source, wanted, self.args.output, converter)
+
+    def reclean(self) -> JobResult:
+        """Store a text manifest with its Markdown cleaned by the current rules."""
+        return self._job(conversion.reclean_text_manifest)
+
     def run(self) -> JobResult:
         """Filter, convert, clean and export a folder of PDFs."""
-        converter = self._ocr(self._source())
+        converter = self._ocr(self._open(self.args.source))
         return self._job(end_to_end.folder_to_training_text, self._screening(), converter)
 
     def run_offline(self) -> JobResult:

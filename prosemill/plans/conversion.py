@@ -13,7 +13,8 @@ from prosemill.operators.ocr_jobs import OUTCOMES_WITH_TEXT
 from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV, TABLES, TEXT_MANIFEST_CSV, column_names
 from prosemill.services.ocr import Converter
-from prosemill.sources.csv_files import open_manifest, with_row_ids, write_csv
+from prosemill.sources.csv_files import write_csv
+from prosemill.sources.manifests import open_manifest
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
@@ -31,9 +32,9 @@ def text_manifest_table(spark: SparkSession, output: str, note: str | None = Non
     return StoredTable(spark, child(output, "text_manifest"), schema)
 
 
-def _current_text_manifest(spark: SparkSession, output: str, initial: DataFrame) -> DataFrame:
+def _current_text_manifest(spark: SparkSession, output: str, initial: str | DataFrame) -> DataFrame:
     table = text_manifest_table(spark, output)
-    return table.latest() if table.commits() else initial
+    return table.latest() if table.commits() else open_manifest(spark, initial, TEXT_MANIFEST_CSV)
 
 
 def build_text_manifest(
@@ -48,10 +49,7 @@ def build_text_manifest(
     A failed or unfinished conversion keeps its row, and ``outcome`` says what happened.
     """
     relevant = open_manifest(spark, manifest, FILTER_MANIFEST_CSV).where("is_relevant")
-    documents = relevant.drop("ocr_text")
-    if not isinstance(manifest, DataFrame):
-        documents = with_row_ids(documents)
-    cleaned = manifests.with_clean_text(converter.convert(documents), rules)
+    cleaned = manifests.with_clean_text(converter.convert(relevant.drop("ocr_text")), rules)
     if "row_id" not in cleaned.columns:
         cleaned = cleaned.withColumn("row_id", F.monotonically_increasing_id())
     rows = converted_table(spark, output).commit(cleaned)
@@ -66,8 +64,8 @@ def build_text_manifest(
 
 def resume_text_manifest(
     spark: SparkSession,
-    text_manifest: DataFrame,
-    filter_manifest: DataFrame,
+    text_manifest: str | DataFrame,
+    filter_manifest: str | DataFrame,
     output: str,
     converter: Converter,
     rules: Sequence[Rule] = MARKDOWN_RULES,
@@ -83,7 +81,8 @@ def resume_text_manifest(
 
     last_row_id = stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
     row_id = last_row_id + 1 + F.monotonically_increasing_id()
-    missing = checkpoint(manifests.missing_conversions(filter_manifest, stored))
+    wanted = open_manifest(spark, filter_manifest, FILTER_MANIFEST_CSV)
+    missing = checkpoint(manifests.missing_conversions(wanted, stored))
     converted = manifests.with_clean_text(converter.convert(missing), rules)
     fresh = converted.withColumns({"row_id": row_id, "written_at": F.now()})
 
@@ -96,7 +95,7 @@ def resume_text_manifest(
 
 def reclean_text_manifest(
     spark: SparkSession,
-    text_manifest: DataFrame,
+    text_manifest: str | DataFrame,
     output: str,
     rules: Sequence[Rule] = MARKDOWN_RULES,
 ) -> JobResult:

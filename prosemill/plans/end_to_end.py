@@ -1,4 +1,4 @@
-"""The whole way to training text as one job. A restart skips every stage that has reported."""
+"""The whole way to training text as one job. A restart skips every finished stage."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ from prosemill.sources.csv_files import write_csv
 from prosemill.sources.file_sink import RECEIPT, place_files
 from prosemill.sources.folder_scan import open_files
 from prosemill.sources.scratch import checkpoint
-from prosemill.sources.storage import child
+from prosemill.sources.storage import child, qualify
 from prosemill.sources.stored_table import StoredTable
 
 _PLACES = "source_path string, dest_name string, subset_id bigint"
@@ -48,7 +48,7 @@ def folder_to_training_text(
     Writes ``filter_manifest.csv``, ``text_manifest.csv`` and ``training.csv``. A relevant file that
     was not converted goes to ``not_converted.csv`` with its outcome, and never to training.
     """
-    pin_settings(spark, output, **asdict(screening.bounds))
+    pin_settings(spark, output, source=_describe(spark, source), **asdict(screening.bounds))
     is_converted = F.col("outcome") == "converted"
 
     def filter_files() -> JobResult:
@@ -85,7 +85,8 @@ def scrape_to_training_text_offline(
     Names and subsets are settled on paths alone, so each file is written once, and ends up in
     ``subsets/subset_<k>``. ``filter_manifest.csv`` and ``training.csv`` have a folder per subset.
     """
-    pin_settings(spark, output, subset_size=subset_size, **asdict(bounds), **asdict(language))
+    settings = {"subset_size": subset_size, **asdict(bounds), **asdict(language)}
+    pin_settings(spark, output, source=_describe(spark, source), **settings)
     places = StoredTable(spark, child(output, "places"), _PLACES, narrow=True)
     copies = StoredTable(spark, child(output, "copies"), f"{_PLACES}, {RECEIPT}", narrow=True)
     screened = StoredTable(spark, child(output, "screened"), f"{_PLACES}, {SCREENED}")
@@ -121,6 +122,10 @@ def scrape_to_training_text_offline(
     return JobResult(texts.latest(), reports)
 
 
+def _describe(spark: SparkSession, source: str | DataFrame) -> str:
+    return "a table" if isinstance(source, DataFrame) else qualify(spark, source)
+
+
 def _plan_places(valid: DataFrame, subset_size: int) -> DataFrame:
     """A unique name and a subset for each valid candidate."""
     named = assign_unique_names(valid, existing=valid.limit(0)).where(is_pdf(F.col("dest_name")))

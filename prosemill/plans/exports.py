@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from prosemill.operators.ordering import sample_exactly
 from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV, TEXT_MANIFEST_CSV, TRAINING_CSV, column_names
-from prosemill.sources.csv_files import open_manifest, read_csv, with_row_ids, write_csv
+from prosemill.sources.csv_files import read_csv, write_csv
+from prosemill.sources.manifests import open_manifest
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child, escape_glob
 
@@ -23,7 +24,9 @@ def export_training_text(
     columns: Sequence[str] = TRAINING_COLUMNS,
 ) -> JobResult:
     """Write columns of a text manifest, unfiltered, as ``training.csv``. The rows read it back."""
-    chosen = open_manifest(spark, manifest, TEXT_MANIFEST_CSV).select(*columns)
+    if not isinstance(manifest, DataFrame):
+        manifest = read_csv(spark, manifest, TEXT_MANIFEST_CSV)
+    chosen = manifest.select(*columns)
     location = child(output, "training.csv")
     written = write_csv(chosen, location)
     rows = read_csv(spark, escape_glob(location), chosen.schema)
@@ -35,7 +38,7 @@ def sample_relevant_for_ocr(
 ) -> JobResult:
     """Write a few random relevant rows as ``filter_manifest.csv``, for a trial conversion."""
     relevant = open_manifest(spark, manifest, FILTER_MANIFEST_CSV).where("is_relevant")
-    drawn = checkpoint(sample_exactly(with_row_ids(relevant), size, "row_id", seed))
+    drawn = checkpoint(sample_exactly(relevant, size, "row_id", seed))
     trial = drawn.select(*column_names(FILTER_MANIFEST_CSV))
     written = write_csv(trial, child(output, "filter_manifest.csv"))
     return finish("sample", output, drawn, written=written)

@@ -18,8 +18,9 @@ from prosemill.operators.screening import (
 from prosemill.operators.verdicts import unsettled_documents
 from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV
-from prosemill.sources.csv_files import open_manifest, read_csv, with_row_ids, write_csv
+from prosemill.sources.csv_files import read_csv, write_csv
 from prosemill.sources.folder_scan import open_files
+from prosemill.sources.manifests import open_manifest
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
@@ -59,7 +60,7 @@ def judge_manifest(
     spark: SparkSession, manifest: str | DataFrame, output: str, judge: Judge
 ) -> JobResult:
     """Judge a filter manifest's texts anew, without their PDFs, and store the ``verdicts``."""
-    rows = with_row_ids(open_manifest(spark, manifest, FILTER_MANIFEST_CSV))
+    rows = open_manifest(spark, manifest, FILTER_MANIFEST_CSV)
     texts = rows.select("row_id", "pdf_path", "ocr_text", F.lit(None).cast("string").alias("error"))
     table = StoredTable(spark, child(output, "verdicts"), _VERDICTS, narrow=True)
     verdicts = table.commit(judge.judge(texts))

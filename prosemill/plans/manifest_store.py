@@ -10,6 +10,7 @@ from prosemill.operators.manifest_records import BAD_KINDS, RECORDS, parse_recor
 from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV, TABLES, column_names
 from prosemill.sources.folder_scan import list_folder
+from prosemill.sources.manifests import open_manifest
 from prosemill.sources.scratch import materialize
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
@@ -52,12 +53,13 @@ def current_manifest_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, child(output, "filter_manifest"), TABLES["filter_manifest"])
 
 
-def merge_filter_manifests(spark: SparkSession, incoming: DataFrame, output: str) -> JobResult:
+def merge_filter_manifests(spark: SparkSession, source: str | DataFrame, output: str) -> JobResult:
     """Upsert manifest rows into the stored manifest; rows without a path go to ``quarantine``.
 
     The newest row of a path wins whole, so the order of merges does not matter and repeating one
     changes nothing. Stored texts take no part in choosing the winners.
     """
+    incoming = open_manifest(spark, source, FILTER_MANIFEST_CSV)
     quarantine = StoredTable(spark, child(output, "quarantine"), TABLES["filter_manifest"])
     pathless = quarantine.commit(quarantine.unseen(incoming.where(~manifests.has_path()), "row_id"))
 

@@ -39,7 +39,7 @@ def _load(spark: SparkSession, folder: str, name: str) -> dict[str, Any] | None:
 
 
 def finish(job: str, folder: str, rows: DataFrame, **report: Any) -> JobResult:
-    """Log and save a job's report. This is a job's last step, so it marks the output as whole."""
+    """Log a job's report, and save it beside the output."""
     logger.info("%s finished: %s", job, report)
     _save(rows.sparkSession, folder, job, report)
     return JobResult(rows, report)
@@ -48,8 +48,16 @@ def finish(job: str, folder: str, rows: DataFrame, **report: Any) -> JobResult:
 def run_unfinished(
     spark: SparkSession, folder: str, **stages: Callable[[], JobResult]
 ) -> dict[str, dict[str, Any]]:
-    """Run, in order, the stages that have no report of that name yet. Returns all reports."""
-    return {name: _load(spark, folder, name) or stage().report for name, stage in stages.items()}
+    """Run, in order, the stages that no earlier run has finished. Returns the reports of all."""
+    reports = {}
+    for name, stage in stages.items():
+        reports[name] = _load(spark, folder, f"stage_{name}")
+        if reports[name] is None:
+            reports[name] = stage().report
+            _save(spark, folder, f"stage_{name}", reports[name])
+        else:
+            logger.info("skipping %s, which finished earlier: %s", name, reports[name])
+    return reports
 
 
 def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +47,10 @@ def split_into_subsets(
     staged = checkpoint(stage_files(missing, destination)).join(places.read(), "path")
     rows = log.place(staged, place_in_subset(file_name(F.col("path")))).unionByName(earlier)
 
-    total, set_aside = rows.agg(F.count("*"), F.count_if("set_aside")).first()
-    numbers = range(1, math.ceil(total / subset_size) + 1)
-    folders = [child(destination, f"subset_{number}") for number in numbers]
+    total, set_aside, last = rows.agg(
+        F.count("*"), F.count_if("set_aside"), F.max("subset_id")
+    ).first()
+    folders = [child(destination, f"subset_{number + 1}") for number in range(last or 0)]
     return finish("split", destination, rows, files=total, set_aside=set_aside, subsets=folders)
 
 

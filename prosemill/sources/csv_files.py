@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prosemill.sources.scratch import materialize
-from prosemill.sources.storage import list_names
+from prosemill.sources.storage import child, list_names
 
 # Quotes are doubled, a backslash is ordinary and nothing is trimmed. Without the third option, the
 # reader takes NUL for an escape character and drops it.
@@ -30,20 +29,25 @@ def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) ->
     A folder that holds anything but such an export is refused, so a mistyped location costs no
     data. Call ``rows.repartition(1)`` first for a small table that is wanted as a single file.
     """
-    for name in list_names(rows.sparkSession, folder):
-        is_partition = partition_by is not None and name.startswith(f"{partition_by}=")
-        if not (is_partition or _WRITTEN_BY_SPARK.fullmatch(name)):
-            raise FileExistsError(f"{folder} holds {name!r}, which is not part of a CSV export")
+    _refuse_foreign_files(rows.sparkSession, folder, partition_by)
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     # Quoting every field protects a lone CR, and keeps a row of one null from being an empty line.
     writer = counted.write.options(**_DIALECT, quoteAll=True, lineSep="\n").mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
     writer.csv(folder)
     return written.get["rows"]
 
 
+def _refuse_foreign_files(spark: SparkSession, folder: str, partition_by: str | None) -> None:
+    for name in list_names(spark, folder):
+        if partition_by and name.startswith(f"{partition_by}="):
+            _refuse_foreign_files(spark, child(folder, name), None)
+        elif not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name!r}, which is not part of a CSV export")
+
+
 def read_csv(
     spark: SparkSession, location: str, schema: str | StructType | None = None
 ) -> DataFrame:
@@ -55,15 +59,3 @@ def read_csv(
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     return reader.csv(location, schema)
-
-
-def open_manifest(spark: SparkSession, source: str | DataFrame, schema: str) -> DataFrame:
-    """A job's input manifest, from a CSV file or folder or from a table."""
-    return source if isinstance(source, DataFrame) else read_csv(spark, source, schema)
-
-
-def with_row_ids(manifest: DataFrame) -> DataFrame:
-    """Give the rows of a CSV a ``row_id``, fixed by storing them. A table has one already."""
-    if "row_id" in manifest.columns:
-        return manifest
-    return materialize(manifest.withColumn("row_id", F.monotonically_increasing_id()), "manifest")

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from prosemill.cli import main
+from prosemill.plans.manifest_store import current_manifest_table
 from tests.fake_services import FakeModel, FakeOcr
 from tests.support import INDONESIAN, make_pdf, make_tree, rows_of
 
@@ -32,6 +33,14 @@ def test_stage_by_stage_from_a_scrape_to_training_text(spark, run, tmp_path, mon
     training = spark.read.csv(str(out / "training.csv"), header=True)
     assert rows_of(training) == [(f"file:{subset}/a.pdf", "Text of a")]
 
+    assert run("merge", out / "filter_manifest.csv", out)["upserted"] == 2
+    assert run("merge", out / "filter_manifest.csv", out)["upserted"] == 0
+    merged = current_manifest_table(spark, str(out)).latest()
+    assert rows_of(merged, "subset_id", "is_relevant") == [(1, False), (1, True)]
+    options = ["--filter-manifest", out / "filter_manifest.csv", "--ocr", f"{__name__}:ocr"]
+    assert run("resume", out / "text_manifest.csv", out, *options) == {"kept": 1}
+    assert run("reclean", out / "text_manifest.csv", out) == {"written": 1, "changed": 0}
+
 
 def test_filter_without_a_model_uses_stop_words(run, tmp_path, output):
     folder = make_tree(tmp_path / "in", {"a.pdf": make_pdf(*[INDONESIAN] * 3)})

@@ -1,9 +1,12 @@
 """Decoding and validating PDFs. The files are made up, and some are corrupted on purpose."""
 
+import sys
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PythonException
 
-from prosemill.functions.pdf import python_decoder
+from prosemill.functions.pdf import python_decoder, read_with_pypdf
 from prosemill.operators import documents
 from prosemill.operators.documents import PageBounds
 from tests.support import DAMAGED, file_table, make_pdf, rows_of
@@ -81,3 +84,9 @@ def test_missing_parser_library_fails_the_job_instead_of_rejecting_every_file(sp
 
     with pytest.raises(PythonException, match="no parser here"):
         documents.validate(file_table(spark, {"a": b"x"}), python_decoder(read_pages)).collect()
+
+
+def test_pypdf_reader_marks_a_page_that_raises_as_damaged(monkeypatch):
+    page = Mock(**{"extract_text.side_effect": ["one", ValueError, "three"]})
+    monkeypatch.setitem(sys.modules, "pypdf", Mock(**{"PdfReader.return_value.pages": [page] * 3}))
+    assert list(read_with_pypdf(b"")) == ["one", None, "three"]

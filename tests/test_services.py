@@ -111,6 +111,9 @@ def test_conversion_records_each_outcome_and_resumes_without_paying_twice(spark,
     written = read_csv(spark, f"{output}/text_manifest.csv", TEXT_MANIFEST_CSV)
     assert rows_of(written) == rows_of(second.rows, *column_names(TEXT_MANIFEST_CSV))
 
+    replace(service, retry_failed=True).convert(second.rows.select("pdf_path"))
+    assert (client.calls()["submit broken"], client.calls()["submit slow"]) == (2, 1)
+
 
 def test_pending_jobs_are_polled_until_they_end_and_the_logs_feed_the_reports(spark, tmp_path):
     files = file_table(spark, {"quick.pdf": make_pdf("a"), "queued.pdf": make_pdf("b")})

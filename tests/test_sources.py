@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyarrow import fs as arrow_fs
@@ -13,7 +14,7 @@ from prosemill.schemas import FILTER_MANIFEST_CSV, TEXT_MANIFEST_CSV
 from prosemill.sources import folder_scan
 from prosemill.sources.csv_files import read_csv, write_csv
 from prosemill.sources.file_sink import place_files, stage_files, write_files
-from prosemill.sources.scratch import checkpoint
+from prosemill.sources.scratch import checkpoint, scratch_folder
 from prosemill.sources.stored_table import StoredTable
 from prosemill.sources.task_io import FileSystems, RemoteFiles
 from tests.awkward_corpus import scramble
@@ -148,3 +149,11 @@ def test_numbered_commit_is_written_once(spark, output):
     table = StoredTable(spark, output, "id bigint")
     table.commit(spark.range(1), number=4)
     assert rows_of(table.commit(spark.range(9), number=4)) == rows_of(table.read()) == [(0,)]
+
+
+def test_scratch_is_in_the_shared_folder_and_a_cluster_must_name_one(spark):
+    assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "trial")

@@ -77,6 +77,11 @@ class CollatedFolder:
         rejected = checked.where(~F.col("is_valid")).select("path", "status")
         return receipts.unionByName(earlier), rejected
 
+    def listing(self) -> DataFrame:
+        """The copied files as a source for later jobs, which spares listing one huge folder."""
+        named = self.log.copied().where(~F.col("set_aside"))
+        return named.selectExpr("stored_path AS path", "modified_at", "byte_count AS length")
+
     def rejected(self) -> DataFrame:
         """The ``path`` and ``status`` of every file that was checked and never found valid."""
         never_named = self.names.unseen(self.checks.read().where(~F.col("is_valid")), "path")

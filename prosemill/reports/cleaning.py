@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prosemill.functions.markup import MARKDOWN_RULES, MMD_AND_BRACE_RULES, Rule, clean_file
+from prosemill.functions.markup import (
+    MARKDOWN_RULES,
+    MMD_AND_BRACE_RULES,
+    Rule,
+    apply_rules,
+    clean_file,
+)
 from prosemill.functions.text import char_count, occurrences, words
 from prosemill.operators.execution import compute_once
 from prosemill.reports.totals import fixed_rows, total
@@ -26,12 +32,9 @@ def _trace_rules(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     traced = documents.withColumn("chars_0", char_count(text))
     for number, rule in enumerate(rules, start=1):
         result = F.col("_result")
-        traced = traced.withColumn("_result", rule.apply(text)).withColumns(
-            {
-                f"changed_{number}": result != text,
-                f"chars_{number}": char_count(result),
-                "body": result,
-            }
+        chars = F.when(result == text, F.col(f"chars_{number - 1}")).otherwise(char_count(result))
+        traced = traced.withColumn("_result", apply_rules(text, [rule])).withColumns(
+            {f"changed_{number}": result != text, f"chars_{number}": chars, "body": result}
         )
     trace = F.struct(
         F.array(*(f"chars_{number}" for number in range(len(rules) + 1))).alias("chars"),

@@ -145,7 +145,7 @@ class _Destination:
                 self.files.rename(staged, path)
             elif _digest(present) == digest:
                 # An earlier attempt got this far, and may have used up the staged file.
-                with suppress(FileNotFoundError):
+                with suppress(OSError):
                     self.files.rename(staged, path)
             else:
                 return False

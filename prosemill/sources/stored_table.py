@@ -30,16 +30,18 @@ class StoredTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.narrow = narrow
-        self._finished: dict[int, str] = {}
+        self._known_to_writer: dict[int, str] | None = None
 
     def commits(self) -> dict[int, str]:
-        """The folder of each finished commit, by number."""
-        for name in list_names(self.spark, self.folder):
-            attempt = _COMMIT_FOLDER.fullmatch(name)
-            is_new = attempt and int(attempt[1]) not in self._finished
-            if is_new and exists(self.spark, child(self.folder, name, "_SUCCESS")):
-                self._finished[int(attempt[1])] = child(self.folder, name)
-        return dict(self._finished)
+        """The folder of each finished commit, by number. Its writer lists them only once."""
+        if self._known_to_writer is not None:
+            return self._known_to_writer
+        attempts = map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.folder))
+        return {
+            int(attempt[1]): child(self.folder, attempt[0])
+            for attempt in attempts
+            if attempt and exists(self.spark, child(self.folder, attempt[0], "_SUCCESS"))
+        }
 
     def commit(
         self, rows: DataFrame, number: int | None = None, partition_by: str | None = None
@@ -59,6 +61,7 @@ class StoredTable:
         writer = (stored.hint("rebalance") if self.narrow else stored).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=partition_by)
+        self._known_to_writer = {**finished, number: folder}
         return self._read([folder])
 
     def read(self) -> DataFrame:

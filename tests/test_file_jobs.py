@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from prosemill.plans import collate, split, text_files
+from prosemill.sources.folder_scan import list_folder
 from prosemill.sources.stored_table import StoredTable
 from tests.support import START, Stopped, make_pdf, make_tree, read_tree, rows_of, stop_at
 
@@ -42,7 +43,10 @@ def test_collation_copies_bytes_and_times_and_overwrites_nothing(spark, scrape,
     assert read_tree(journals) == COLLATED
     assert read_tree(scrape) == SCRAPE
     assert os.path.getmtime(f"{journals}/paper_1.pdf") == START.timestamp()
-    assert rows_of(collate.CollatedFolder(spark, journals).rejected()) == [
+    folder = collate.CollatedFolder(spark, journals)
+    newcomers = list_folder(spark, journals).where("path NOT LIKE '%/paper.pdf'")
+    assert rows_of(folder.listing()) == rows_of(newcomers)
+    assert rows_of(folder.rejected()) == [
         (f"file:{scrape}/a/broken.pdf", "unreadable"),
         (f"file:{scrape}/e/paper.pdf", "no_text"),
     ]

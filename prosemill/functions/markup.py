@@ -67,7 +67,11 @@ def _span_rule(name: str, opener: str, closer: str, reach: str, keep_body: bool
 
 
 def _heading_rule(name: str, marker: str) -> Rule:
-    """Delete a marker at the start of a line, unless the previous deletion led up to that line."""
+    """Delete a marker at the start of a line, with the white space after it.
+
+    An empty heading takes the next line as its text, so a marker right where the previous match
+    ended stays. The marker leads the pattern because Java finds a literal faster than a line start.
+    """
     return delete_rule(name, rf"(?dm){marker}(?<=^{marker})(?<!\n\G{marker}){_HEADING_SPACE}")
 
 

@@ -74,7 +74,24 @@ def _free_numbers(claims: DataFrame, block_size: int) -> DataFrame:
             F.count_if(F.col("number").isNull()).alias("files"),
         )
     )
+    needed_blocks = (
+        _needed_blocks(blocks, block_size)
+        .repartition(full_width(claims.sparkSession), *_FAMILY, "block")
+        .join(blocks.select(*_FAMILY, "block", "taken"), [*_FAMILY, "block"], "left")
+    )
+
+    start = F.col("block") * block_size
+    numbers = F.sequence(start, F.least(start + block_size - 1, "highest_number"))
+    free = F.array_except(numbers, F.coalesce("taken", F.array()))
+    listed = needed_blocks.select("*", F.posexplode(free).alias("index", "number"))
+    return listed.select(*_FAMILY, (F.col("first_rank") + F.col("index")).alias("rank"), "number")
+
+
+def _needed_blocks(blocks: DataFrame, block_size: int) -> DataFrame:
+    """The blocks that a family's files reach into, each with the rank of its first free number.
 
+    This is the only step that sees a whole family, and it sees just two counts per claimed block.
+    """
     # All of a family's files are counted in its block 0, so their running total is the full one.
     in_order = Window.partitionBy(*_FAMILY).orderBy("block")
     files = F.sum("files").over(in_order)
@@ -97,20 +114,11 @@ def _free_numbers(claims: DataFrame, block_size: int) -> DataFrame:
     last_block = F.least(
         F.col("next_claimed_block") - 1, floor_div(F.col("highest_number"), block_size)
     )
-    needed_blocks = (
-        claimed_blocks.withColumn("block", F.explode(F.sequence("claimed_block", last_block)))
-        .repartition(full_width(claims.sparkSession), *_FAMILY, "block")
-        .join(blocks.select(*_FAMILY, "block", "taken"), [*_FAMILY, "block"], "left")
-    )
-
-    start = F.col("block") * block_size
-    numbers = F.sequence(start, F.least(start + block_size - 1, "highest_number"))
-    free = F.array_except(numbers, F.coalesce("taken", F.array()))
     is_claimed = F.col("block") == F.col("claimed_block")
     skipped = F.when(is_claimed, F.col("taken_before")).otherwise(F.col("taken_through"))
-    return needed_blocks.select(
-        *_FAMILY, (start - skipped).alias("first_rank"), F.posexplode(free).alias("index", "number")
-    ).select(*_FAMILY, (F.col("first_rank") + F.col("index")).alias("rank"), "number")
+    first_rank = (F.col("block") * block_size - skipped).alias("first_rank")
+    needed = claimed_blocks.withColumn("block", F.explode(F.sequence("claimed_block", last_block)))
+    return needed.select(*_FAMILY, "block", "highest_number", first_rank)
 
 
 def _name_chain(name: Column) -> Column:
@@ -140,7 +148,7 @@ def trace_renamed(files: DataFrame) -> DataFrame:
     links = files.select(
         "path", F.posexplode(_name_chain(paths.file_name(path))).alias("hops", "name")
     ).select("path", "hops", F.concat(paths.folder_prefix(path), "name").alias("ancestor"))
-    # A file has fewer links than its name has characters.
+    # The list is short: a file has fewer links than its name has characters.
     link = F.struct("hops", "exists", "ancestor", "digest")
     chains = (
         lookup(links, digests, key="ancestor", row_id="path")

@@ -84,3 +84,84 @@ FROM filter_manifest WHERE pdf_path IS NOT NULL
 WINDOW runs AS (PARTITION BY pdf_path ORDER BY written_at, row_id)
 QUALIFY previous_row_id IS NOT NULL AND is_relevant IS DISTINCT FROM previous_verdict
 """
+
+PREVIEW = """
+SELECT row_number() OVER (ORDER BY row_id) - 1 AS position, row_id, pdf_path, page_count,
+       is_relevant, left(ocr_text, 6000) AS text_preview
+FROM filter_manifest QUALIFY position < 5
+"""
+
+# One percent-encoded UTF-8 character, or as much of one as is valid.
+_TAIL = "(?:%[89AB][0-9A-F])"
+_ESCAPED_CHARACTER = (
+    f"(?:%C[2-9A-F]|%D[0-9A-F]){_TAIL}"
+    f"|(?:%E0%[AB][0-9A-F]|%ED%[89][0-9A-F]|%E[1-9A-CEF]{_TAIL}){_TAIL}?"
+    f"|(?:%F0%[9AB][0-9A-F]|%F4%8[0-9A-F]|%F[1-3]{_TAIL}){_TAIL}{{0,2}}"
+    "|%[0-9A-F]{2}"
+)
+_CLEAN_PATH = f"""array_to_string(list_transform(
+    regexp_extract_all(regexp_replace(pdf_path, '^file:', ''), '(?is){_ESCAPED_CHARACTER}|.'),
+    lambda piece: if(length(piece) = 1, piece, coalesce(try(url_decode(piece)), chr(65533)))
+), '')"""
+
+CLEAN_PATHS = f"""
+SELECT *, if(starts_with(pdf_path, 'file:'), clean_path, pdf_path) AS upload_path
+FROM (SELECT row_id, pdf_path, {_CLEAN_PATH} AS clean_path FROM filter_manifest)
+"""
+
+RECONCILED_MANIFESTS = f"""
+SELECT clean_path, coalesce(judged, 0) AS filter_rows, coalesce(tried, 0) AS text_rows, CASE
+    WHEN judged IS NULL THEN 'orphan'
+    WHEN wanted THEN CASE WHEN good THEN 'done' WHEN NOT good THEN 'failed' ELSE 'missing' END
+    ELSE if(tried IS NULL, 'rejected', 'needless') END AS state
+FROM (
+    SELECT {_CLEAN_PATH} AS clean_path, count(*) AS judged,
+           last(is_relevant ORDER BY written_at, row_id) AS wanted
+    FROM filter_manifest WHERE pdf_path IS NOT NULL GROUP BY ALL)
+FULL JOIN (
+    SELECT {_CLEAN_PATH} AS clean_path, count(*) AS tried, bool_or({HAS_MARKDOWN}) AS good
+    FROM text_manifest WHERE pdf_path IS NOT NULL GROUP BY ALL)
+USING (clean_path)
+"""
+
+# Stray quotes are not covered: every quote is taken to open or close a quoted stretch.
+_CSV_RECORDS = r"""
+SELECT *, CASE
+    WHEN number = 1 THEN 'header'
+    WHEN len(fields) <> 4 THEN 'wrong_width'
+    WHEN (fields[2] IS NULL
+          OR regexp_full_match(fields[2], '[+-]?[0-9]+') AND try_cast(fields[2] AS INT) IS NOT NULL)
+     AND coalesce(lower(fields[3]), 'true') IN ('true', 'false') THEN 'good'
+    ELSE 'wrong_type' END AS kind
+FROM (
+    SELECT path, generate_subscripts(records, 1) AS number, list_transform(
+        regexp_extract_all(',' || unnest(records), ',((?:"[^"]*"?|[^",])*)', 1),
+        lambda field: nullif(if(
+            starts_with(field, '"'),
+            replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"'),
+            field), '')) AS fields
+    FROM (
+        SELECT path, list_filter(
+            regexp_extract_all(body, '((?:"[^"]*(?:"|$)|[^"\n])*?)(?:\r?\n|$)', 1),
+            lambda record: record <> '') AS records
+        FROM manifest_csv_files))
+"""
+
+LOADED_RECORDS = f"""
+SELECT path AS source_file, fields[1] AS pdf_path, try_cast(fields[2] AS INT) AS page_count,
+       lower(fields[3]) = 'true' AS is_relevant, fields[4] AS ocr_text
+FROM ({_CSV_RECORDS}) WHERE kind = 'good'
+"""
+
+CSV_FILE_CHECKS = f"""
+SELECT path,
+       count(*) FILTER (
+           number = 1 AND fields = ['pdf_path', 'page_count', 'is_relevant', 'ocr_text']
+       ) = 1 AS header_ok,
+       count(*) FILTER (kind = 'good') AS good_records,
+       count(*) FILTER (kind = 'wrong_width') AS wrong_width,
+       count(*) FILTER (kind = 'wrong_type') AS wrong_type,
+       coalesce(ends_with(body, chr(10)) AND len(string_split(body, '"')) % 2 = 1, false)
+           AS complete
+FROM manifest_csv_files LEFT JOIN ({_CSV_RECORDS}) USING (path) GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""Queries that SQL cannot state, against brute force or against their error bounds."""
+"""Lookups, samples and sketches, against brute force or against their error bounds."""
 
 import hashlib
 import math

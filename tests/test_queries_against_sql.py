@@ -73,6 +73,11 @@ SQL = {
     manifests.lookup_by_path: manifests_sql.TEXT_BY_PATH,
     manifests.subset_yield: manifests_sql.SUBSET_YIELD,
     manifests.verdict_changes: manifests_sql.VERDICT_CHANGES,
+    manifests.preview_rows: manifests_sql.PREVIEW,
+    manifests.clean_file_paths: manifests_sql.CLEAN_PATHS,
+    manifests.reconcile_manifests: manifests_sql.RECONCILED_MANIFESTS,
+    manifests.load_manifest_csv: manifests_sql.LOADED_RECORDS,
+    manifests.check_manifest_csv_files: manifests_sql.CSV_FILE_CHECKS,
     streams.stream_clean_markdown: streams_sql.CLEANED_DOWNLOADS,
     streams.stream_converted_text: streams_sql.CONVERTED_TEXT,
     streams.stream_ocr_job_status: streams_sql.JOB_STATUS,

@@ -17,7 +17,7 @@ from prosemill.schemas import TABLES
 from prosemill.services.judges import StopWordJudge
 from prosemill.sources.stored_table import StoredTable
 from prosemill.streaming import files, monitors, texts
-from prosemill.streaming.runtime import folder_stream, landing_stream
+from prosemill.streaming.runtime import RunOptions, folder_stream, landing_stream
 from tests.support import (
     INDONESIAN,
     arrow_table,
@@ -40,10 +40,11 @@ def land(spark, tmp_path):
     def drop(table, rows, modified=None):
         folder = tmp_path / "landing 100%" / table
         folder.mkdir(parents=True, exist_ok=True)
-        file = folder / f"{uuid.uuid4().hex}[1].parquet"
+        file = tmp_path / f"{uuid.uuid4().hex}[1].parquet"
         pq.write_table(arrow_table(rows, TABLES[table]), file)
         if modified:
             os.utime(file, (modified.timestamp(), modified.timestamp()))
+        file.rename(folder / file.name)
         return landing_stream(spark, str(folder), table)
 
     return drop
@@ -137,6 +138,31 @@ def test_pairs_form_whichever_side_comes_first(spark, land, output, max_delay):
     assert rows_of(pairs, "extracted_meaningful_text") == [("text 1",), ("text 2",), ("text 3",)]
 
 
+def test_known_delay_lets_the_state_forget_old_rows(spark, land, output):
+    def state_rows_after(day):
+        reply = f'{{"pdf_id": "job{day}"}}'
+        submissions = land("ocr_submissions", [(day, "a.pdf", at(days=day), "{}", reply)])
+        downloads = land("markdown_files", [(f"job{day}", at(days=day), 200, "text")])
+        query = texts.start_pairing(submissions, downloads, output, max_delay="3 days")
+        query.awaitTermination()
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+    assert state_rows_after(day=0) == state_rows_after(day=30) > 0
+    assert texts.converted_text_table(spark, output).read().count() == 2
+
+
+def test_job_with_an_interval_keeps_following_its_input(spark, land, output):
+    stream = land("markdown_files", [("a", at(), 200, "x")])
+    query = texts.start_cleaning(stream, output, options=RunOptions(every="100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        land("markdown_files", [("b", at(), 200, "y")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(texts.clean_text_table(spark, output).read(), "pdf_id") == [("a",), ("b",)]
+
+
 def test_late_poll_corrects_a_job_after_a_restart(spark, land, output):
     def start(*polls):
         rows = [(n, job, at(minutes=m), at(), f'{{"status": "{s}"}}') for n, job, m, s in polls]

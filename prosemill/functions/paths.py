@@ -21,7 +21,9 @@ def folder_prefix(path: Column) -> Column:
 
 def extension(name: Column) -> Column:
     """A name's last extension with its dot, or the empty string. Leading dots start none."""
-    return F.regexp_extract(name, r"(?s)\A\.*+.*(\.[^.]*+)\z", 1)
+    dot = F.lit(".")
+    has_extension = F.ltrim(name, dot).contains(dot)
+    return F.when(has_extension, F.concat(dot, F.substring_index(name, ".", -1))).otherwise("")
 
 
 def stem(name: Column) -> Column:
@@ -41,7 +43,9 @@ def is_pdf(path: Column, any_case: bool = True) -> Column:
 
 def copy_number(name_stem: Column) -> Column:
     """The ``k`` of a stem that ends in ``_k``; null without one, or beyond bigint."""
-    return F.regexp_extract(name_stem, _COPY_SUFFIX, 1).try_cast("bigint")
+    # A failing cast throws inside Spark, which is far too slow for the usual name without a number.
+    digits = F.regexp_extract(name_stem, _COPY_SUFFIX, 1)
+    return F.when(name_stem.rlike(_COPY_SUFFIX), digits.try_cast("bigint"))
 
 
 def without_copy_number(name_stem: Column) -> Column:

@@ -44,7 +44,8 @@ def lookup(rows: DataFrame, *tables: DataFrame, key: str, row_id: str) -> DataFr
     for table in tables:
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
         copies = with_salts(table).select(*table.columns, every_salt)
-        joined = joined.join(copies, [key, "_salt"], "left")
+        # Compressed text looks small to the planner, but must not be broadcast on that guess.
+        joined = joined.join(copies.hint("merge"), [key, "_salt"], "left")
     return joined.drop("_salt")
 
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prosemill.functions.paths import file_name, is_pdf, without_file_scheme
+from prosemill.functions.paths import file_name, folder_prefix, is_pdf, without_file_scheme
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.functions.text import char_count, occurrences
 from prosemill.operators.documents import PageBounds, extract_text, validate
@@ -34,23 +34,22 @@ def folder_totals(files: DataFrame) -> DataFrame:
 
     Files are summed per folder first, so only folders are multiplied by their ancestors.
     """
-    path = without_file_scheme(F.col("path"))
+    prefix = without_file_scheme(folder_prefix(F.col("path")))
     pdf = is_pdf(F.col("path"))
-    own_folder = F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("own_folder")
-    direct = files.groupBy(own_folder).agg(
+    direct = files.groupBy(prefix.alias("prefix")).agg(
         F.count("*").alias("files"),
         F.count_if(pdf).alias("pdf_files"),
         total("length", where=pdf).alias("pdf_bytes"),
     )
-    depths = F.sequence(F.lit(0), occurrences(F.col("own_folder"), "/").cast("int"))
-    ancestor = F.array_join(F.slice(F.split("own_folder", "/"), 1, F.col("depth") + 1), "/")
+    own_depth = occurrences(F.col("prefix"), "/").cast("int") - 1
     return (
-        direct.withColumn("depth", F.explode(depths))
-        .withColumn("folder", ancestor)
+        direct.withColumn("own_depth", own_depth)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), "own_depth")))
+        .withColumn("folder", F.expr("substring_index(prefix, '/', depth + 1)"))
         .where(F.col("folder") != "")
         .groupBy("folder", "depth")
         .agg(
-            total("files", where=F.col("folder") == F.col("own_folder")).alias("direct_files"),
+            total("files", where=F.col("depth") == F.col("own_depth")).alias("direct_files"),
             total("files").alias("total_files"),
             total("pdf_files").alias("pdf_files"),
             total("pdf_bytes").alias("pdf_bytes"),

@@ -93,7 +93,7 @@ def build_tables(seed: int = 0) -> dict[str, list[tuple]]:
         distinct = dict.fromkeys(paths)
         return [(path, instant(), rng.randint(0, 999), _content(rng)) for path in distinct]
 
-    folders = [f"file:/srv/corpus/s{n % 3}/{n}" for n in range(40)] + ["file:", "/x/"]
+    folders = [f"file:/srv/corpus/s{n % 3}/{n}" for n in range(40)] + ["file:", "/x/", "near"]
     scraped = files([f"{rng.choice(folders)}/{rng.choice(NAMES)}" for _ in range(120)])
     collated_names = rng.sample(NAMES, 24) + [f"paper{number}.pdf" for number in range(60)]
     collated = files([f"file:/srv/corpus/journals/{name}" for name in collated_names])

@@ -33,12 +33,16 @@ class MountedFiles:
     """A POSIX file system, which on a cluster must be mounted on every executor."""
 
     def entries(self, folder: str) -> Iterator[Entry]:
-        """Stream a folder's entries. Links to folders are not followed, so cycles cannot occur."""
+        """Stream a folder's entries. Links to folders are not followed, so cycles cannot occur.
+
+        A name that is not UTF-8 cannot be spelled in a path column. Its file or folder shows up as
+        one unreadable file, with U+FFFD in its name, rather than failing the scan.
+        """
         with os.scandir(folder) as found:
             for entry in found:
                 name = os.fsencode(entry.name).decode("utf-8", "replace")
                 if entry.is_dir(follow_symlinks=False):
-                    yield Entry(name, True)
+                    yield Entry(name, is_folder=name == entry.name)
                 elif entry.is_file():
                     status = entry.stat()
                     yield Entry(name, False, status.st_mtime_ns // 1000, status.st_size)

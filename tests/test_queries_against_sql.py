@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from prosemill.queries import (
@@ -96,11 +98,28 @@ FIXED_SHAPE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Both results of each selected case. Small jobs leave cores idle, so several run at once."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow(), run_sql(SQL[query], data_dir)
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["query"], item.callspec.params["folder"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (query, folder): pool.submit(run, query, request.getfixturevalue(folder))
+            for query, folder in cases
+        }
+
+
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data_dir, query):
-    expected = run_sql(SQL[query], data_dir)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_query_matches_sql(results, query, folder):
+    actual, expected = results[query, folder].result()
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+    assert_same_table(actual, expected)
 
 
 @pytest.mark.parametrize("query", FIXED_SHAPE, ids=lambda query: query.__name__)

@@ -50,6 +50,15 @@ def test_flat_listing_ignores_subfolders(spark, tmp_path):
     assert rows_of(folder_scan.list_folder(spark, root)) == [(f"file:{root}/.hidden", START, 1)]
 
 
+def test_names_that_are_not_utf8_show_up_as_unreadable(spark, tmp_path):
+    names = map(os.fsdecode, [b"caf\xe9/a.pdf", b"th\xe9.pdf"])
+    root = make_tree(tmp_path, dict.fromkeys(names, b"x"))
+    assert rows_of(folder_scan.scan_file_tree(spark, root)) == [
+        ("caf\N{REPLACEMENT CHARACTER}", None, None),
+        ("th\N{REPLACEMENT CHARACTER}.pdf", None, None),
+    ]
+
+
 def test_missing_root_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         folder_scan.scan_file_tree(spark, str(tmp_path / "missing"))

@@ -44,7 +44,8 @@ def waves(requests: DataFrame, limits: CallLimits) -> Iterator[DataFrame]:
     """Compute the requests once, and hand them out in waves of bounded size."""
     spark = requests.sparkSession
     folder = scratch_folder(spark, "requests")
-    requests.write.option("maxRecordsPerFile", limits.calls_per_task).parquet(folder)
+    writer = requests.hint("rebalance").write
+    writer.option("maxRecordsPerFile", limits.calls_per_task).parquet(folder)
     parts = sorted(spark.read.schema(requests.schema).parquet(folder).inputFiles())
     for start in range(0, len(parts), limits.tasks):
         wave = read_parquet_files(spark, parts[start : start + limits.tasks], requests.schema)

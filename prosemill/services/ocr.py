@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prosemill.functions.paths import file_name, upload_path
+from prosemill.operators.joins import broadcast_if_small
 from prosemill.operators.ocr_jobs import (
     download_succeeded,
     submitted_jobs,
@@ -30,6 +31,9 @@ from prosemill.sources.stored_table import StoredTable
 OCR_OPTIONS = {"conversion_formats": {"md": True}, "rm_spaces": True}
 
 _LONGEST_PAUSE_SECONDS = 60.0
+# The next wave may start while one job in this many is still open.
+_WAVE_TO_STRAGGLERS = 4
+_PENDING = "pdf_id string, deadline double"
 
 
 class Converter(Protocol):
@@ -82,10 +86,13 @@ class OcrLogs(NamedTuple):
 class HostedOcr:
     """Converts through the user's service, and logs every request in ``log_folder``.
 
-    A wave of PDFs is uploaded, polled as a whole until it ends or the deadline passes, and then
-    downloaded, so no task waits for a job. Each step is saved before the next. A later run polls
-    the unfinished jobs and fetches the missing downloads without uploading them again; it repeats
-    refused uploads, and with ``retry_failed`` also jobs that ended in an error.
+    PDFs are uploaded in waves, and all open jobs are polled together, so no task waits for a job.
+    The next wave starts once only a few stragglers are left; those are polled along with it until
+    their own deadline.
+
+    Each step is saved before the next. A later run polls the unfinished jobs and fetches the
+    missing downloads without uploading them again. It repeats refused uploads, and with
+    ``retry_failed`` also jobs that ended in an error.
 
     The bytes come from ``files``, a table with ``path`` and ``content``, or else from each path.
     """
@@ -111,11 +118,13 @@ class HostedOcr:
     def convert(self, documents: DataFrame) -> DataFrame:
         """Do the work that the logs lack, once per path, and then add what the logs say."""
         logs = self.logs(documents.sparkSession)
+        stragglers = self.limits.tasks * self.limits.calls_per_task // _WAVE_TO_STRAGGLERS
+        pending = documents.sparkSession.createDataFrame([], _PENDING).limit(0)
         for wave in waves(self._open_work(documents, logs), self.limits):
-            new_jobs = submitted_jobs(logs.submissions.commit(self._submit(wave.where("upload"))))
-            jobs = wave.where(~F.col("upload")).select("pdf_id").union(new_jobs.select("pdf_id"))
-            completed = self._await(jobs.dropna().distinct(), logs.polls)
-            logs.downloads.commit(self._fetch(completed))
+            jobs = pending.union(self._start(wave, logs)).dropDuplicates(["pdf_id"])
+            pending = self._follow(checkpoint(jobs), logs, stragglers)
+        if not pending.isEmpty():
+            self._follow(pending, logs, stragglers=0)
         return logs.recorded().convert(documents)
 
     def _open_work(self, documents: DataFrame, logs: OcrLogs) -> DataFrame:
@@ -132,8 +141,33 @@ class HostedOcr:
         )
         if self.files is None:
             return work
+        work = checkpoint(work)
         contents = self.files.select(F.col("path").alias("pdf_path"), "content")
-        return work.join(contents, "pdf_path", "left")
+        needed = contents.join(broadcast_if_small(work.where("upload"), "pdf_path"), "pdf_path")
+        return work.join(needed, "pdf_path", "left")
+
+    def _start(self, wave: DataFrame, logs: OcrLogs) -> DataFrame:
+        """Upload what the wave needs, and return its jobs with the time to give up on them."""
+        new_jobs = submitted_jobs(logs.submissions.commit(self._submit(wave.where("upload"))))
+        jobs = wave.where(~F.col("upload")).select("pdf_id").union(new_jobs.select("pdf_id"))
+        return jobs.dropna().withColumn("deadline", F.lit(time.monotonic() + self.deadline_seconds))
+
+    def _follow(self, pending: DataFrame, logs: OcrLogs, stragglers: int) -> DataFrame:
+        """Poll and download, with growing pauses, until at most that many jobs are still open."""
+        pause = self.poll_seconds
+        while True:
+            polled_at = time.monotonic()
+            answers = with_decision(logs.polls.commit(self._poll(pending)))
+            completed = answers.where(F.col("decision.status") == "completed").select("pdf_id")
+            if not completed.isEmpty():
+                logs.downloads.commit(self._fetch(completed))
+            undecided = answers.where(F.col("decision").isNull())
+            in_time = pending.where(F.col("deadline") > polled_at)
+            pending = checkpoint(in_time.join(undecided, "pdf_id", "left_semi"))
+            if pending.count() <= stragglers:
+                return pending
+            time.sleep(pause)
+            pause = min(2 * pause, _LONGEST_PAUSE_SECONDS)
 
     def _call(
         self, requests: DataFrame, key: str, call: Callable[[OcrClient, dict], str]
@@ -158,25 +192,11 @@ class HostedOcr:
             {"call_id": "submission_id", "called_at": "submitted_at"}
         )
 
-    def _await(self, pending: DataFrame, log: StoredTable) -> DataFrame:
-        """Poll all pending jobs, with growing pauses, and return those that completed in time."""
-        deadline = time.monotonic() + self.deadline_seconds
-        pause = self.poll_seconds
-        completed = pending.limit(0)
-        while True:
-            calls = self._call(pending, "pdf_id", lambda client, job: client.status(job["pdf_id"]))
-            polls = calls.withColumn("logged_at", F.col("called_at")).withColumnsRenamed(
-                {"call_id": "poll_id", "called_at": "polled_at"}
-            )
-            answers = with_decision(log.commit(polls))
-            done = answers.where(F.col("decision.status") == "completed").select("pdf_id")
-            completed = checkpoint(completed.union(done).coalesce(self.limits.tasks))
-            pending = answers.where(F.col("decision").isNull()).select("pdf_id")
-            seconds_left = deadline - time.monotonic()
-            if seconds_left <= 0 or pending.isEmpty():
-                return completed
-            time.sleep(min(pause, seconds_left))
-            pause = min(2 * pause, _LONGEST_PAUSE_SECONDS)
+    def _poll(self, pending: DataFrame) -> DataFrame:
+        calls = self._call(pending, "pdf_id", lambda client, job: client.status(job["pdf_id"]))
+        return calls.withColumn("logged_at", F.col("called_at")).withColumnsRenamed(
+            {"call_id": "poll_id", "called_at": "polled_at"}
+        )
 
     def _fetch(self, completed: DataFrame) -> DataFrame:
         calls = self._call(completed, "pdf_id", lambda client, job: client.fetch(job["pdf_id"]))

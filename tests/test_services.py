@@ -124,3 +124,26 @@ def test_pending_jobs_are_polled_until_they_end_and_the_logs_feed_the_reports(sp
     logs = service.logs(spark).recorded()
     timings = job_timings(logs.submissions, logs.polls)
     assert rows_of(timings, "pdf_id", "polls") == [("queued", 2), ("quick", 1)]
+
+
+def test_job_that_hangs_does_not_hold_up_later_waves(spark, tmp_path):
+    class FirstJobEndsLast(FakeOcr):
+        def status(self, pdf_id):
+            first = min(self.folder.glob("submit *"), key=lambda call: call.stat().st_mtime_ns)
+            others_are_open = len(list(self.folder.glob("fetch *"))) < 8
+            if first.name.split()[1] == pdf_id and others_are_open:
+                return '{"status": "working"}'
+            return '{"status": "completed"}'
+
+    files = file_table(spark, {f"{number}.pdf": make_pdf("a") for number in range(9)})
+    service = HostedOcr(
+        FirstJobEndsLast(tmp_path / "calls").connect,
+        str(tmp_path / "log"),
+        files,
+        poll_seconds=0.1,
+        deadline_seconds=120,
+        limits=replace(QUICK, tasks=2, calls_per_task=3),
+    )
+    converted = service.convert(files.selectExpr("path AS pdf_path"))
+    assert len(service.logs(spark).submissions.commits()) > 1
+    assert rows_of(converted, "outcome") == [("converted",)] * 9

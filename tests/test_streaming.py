@@ -12,15 +12,17 @@ from pyspark.errors import StreamingQueryException
 
 from prosemill.operators.screening import Screening
 from prosemill.plans.collate import CollatedFolder
-from prosemill.queries import files_sql, streams
+from prosemill.queries import files_sql, streams, streams_sql
 from prosemill.schemas import TABLES
 from prosemill.services.judges import StopWordJudge
 from prosemill.sources.stored_table import StoredTable
+from prosemill.sources.tables import read_table
 from prosemill.streaming import files, monitors, texts
-from prosemill.streaming.runtime import RunOptions, folder_stream, landing_stream
+from prosemill.streaming.runtime import RunOptions, folder_stream, landing_stream, replay_table
 from tests.support import (
     INDONESIAN,
     arrow_table,
+    assert_same_table,
     at,
     file_rows,
     make_pdf,
@@ -57,6 +59,23 @@ def crash_after_commit(start, call=1):
             start().awaitTermination()
 
 
+@pytest.mark.parametrize("table_files", [1, 7])
+def test_replay_comes_in_batches_and_copies_only_a_table_of_few_files(
+    spark, sample_dir, tmp_path, output, table_files
+):
+    polls = read_table(spark, sample_dir, "ocr_polls")
+    polls.repartition(table_files).write.parquet(str(tmp_path / "ocr_polls.parquet"))
+    stream = replay_table(spark, str(tmp_path), "ocr_polls", output)
+    assert os.path.exists(output) == (table_files == 1)
+
+    query = monitors.start_job_tracking(stream, output)
+    query.awaitTermination()
+    batch_sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert len(batch_sizes) >= 3 and sum(batch_sizes) == polls.count()
+    expected = run_sql(streams_sql.JOB_STATUS, sample_dir)
+    assert_same_table(monitors.read_job_status(spark, output).toArrow(), expected)
+
+
 def test_streamed_collation_keeps_names_unique_and_renames_only_on_a_clash(spark, data_dir):
     rows = rows_of(streams.stream_collate_pdfs(spark, data_dir))
     contents = {file["path"]: file["content"] for file in table_rows(data_dir, "scraped_files")}

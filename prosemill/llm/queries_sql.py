@@ -42,16 +42,17 @@ WITH split AS MATERIALIZED (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS start, unnest(list_transform(
-        range(1, len(words) - 3), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS phrase
-    FROM split
+    SELECT doc_id, start, word || ' ' || lead(word, 1) OVER onward || ' '
+        || lead(word, 2) OVER onward || ' ' || lead(word, 3) OVER onward || ' '
+        || lead(word, 4) OVER onward AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY start)
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place) AS covered
     FROM (
         SELECT doc_id, unnest(range(start, start + 5)) AS place
-        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1)
+        FROM (FROM windows QUALIFY count(phrase) OVER (PARTITION BY doc_id, phrase) > 1)
     )
     GROUP BY doc_id
 ),
@@ -61,7 +62,7 @@ measured AS (
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(covered, 0) AS n_repeat_words,
-           length(regexp_replace(body, '[^\pL\pM]', '', 'g')) AS n_letters,
+           length(array_to_string(regexp_extract_all(body, '[\pL\pM]+'), '')) AS n_letters,
            len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
            len(list_filter(lines, lambda l: regexp_matches(l, '^[\x20\x09-\x0D]*[-*•‣▪]')))
                AS n_bullet_lines,

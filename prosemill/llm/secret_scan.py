@@ -20,9 +20,10 @@ from prosemill.llm.frames import broadcast_if_small, store
 
 @dataclass(frozen=True)
 class Detector:
-    """A kind of candidate: that ``group`` of each leftmost, non-overlapping match, if long enough.
+    """A kind of candidate: each leftmost, non-overlapping match whose secret is long enough.
 
-    The group must end where the match does. Texts without the literal ``hint`` are not searched.
+    The secret is that ``group``, which must end where the match does. Texts without the literal
+    ``hint`` are not searched.
     """
 
     kind: str
@@ -61,9 +62,10 @@ DETECTORS = BASE_DETECTORS + FURTHER_DETECTORS
 _PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxx|123456"
 _MIN_DISTINCT_CHARACTERS = 5
 
+_MATCHES = "array<struct<match:string,secret:string,end:int>>"
 _FINDINGS = (
-    "array<struct<kind:string,start:int,end:int,secret_sha256:string,repositories:bigint,"
-    "owners:bigint,verdict:string>>"
+    "array<struct<kind:string,start:int,end:int,secret_start:int,secret_sha256:string,"
+    "repositories:bigint,owners:bigint,verdict:string>>"
 )
 
 
@@ -76,20 +78,25 @@ def _candidates(text: Column, detector: Detector, rank: int) -> Column:
     """One detector's candidates in a text; null if it has none."""
     pattern = F.lit(detector.pattern)
 
-    def candidate(value: Column, end: Column) -> Column:
+    def candidate(found: Column) -> Column:
+        match, secret, end = found["match"], found["secret"], found["end"]
         return F.struct(
-            (end - F.length(value)).alias("start"),
+            (end - F.length(match)).alias("start"),
             F.lit(rank).alias("rank"),
             F.lit(detector.kind).alias("kind"),
             end.alias("end"),
-            F.sha2(value, 256).alias("secret_sha256"),
-            _looks_live(value).alias("looks_live"),
+            (end - F.length(secret)).alias("secret_start"),
+            F.sha2(secret, 256).alias("secret_sha256"),
+            _looks_live(secret).alias("looks_live"),
         )
 
-    gaps = F.split(text, detector.pattern)
-    ends = let(F.regexp_extract_all(text, pattern, 0), lambda matches: match_ends(gaps, matches))
-    found = F.zip_with(F.regexp_extract_all(text, pattern, detector.group), ends, candidate)
-    long_enough = F.filter(found, lambda c: c["end"] - c["start"] >= detector.min_length)
+    def candidates(matches: Column) -> Column:
+        secrets = F.regexp_extract_all(text, pattern, detector.group)
+        ends = match_ends(F.split(text, detector.pattern), matches)
+        return F.transform(F.arrays_zip(matches, secrets, ends).cast(_MATCHES), candidate)
+
+    every = let(F.regexp_extract_all(text, pattern, 0), candidates)
+    long_enough = F.filter(every, lambda c: c["end"] - c["secret_start"] >= detector.min_length)
     return F.when(text.contains(detector.hint) & text.rlike(detector.pattern), long_enough)
 
 
@@ -125,8 +132,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``findings``, ordered by start and then by detector.
 
-    A finding has its ``kind``, ``start`` and exclusive ``end`` in code points, ``secret_sha256``,
-    the ``repositories`` and ``owners`` that hold it, and the first ``verdict`` that fits:
+    A finding has its ``kind``, and its match's ``start`` and exclusive ``end`` in code points. The
+    secret itself runs from ``secret_start`` to that end. It comes with its ``secret_sha256``, the
+    ``repositories`` and ``owners`` that hold it, and the first ``verdict`` that fits:
 
     - ``example``: it has ``example_owners`` owners, or several with ``example_repositories``;
     - ``placeholder``: it does not look like a real secret;
@@ -149,7 +157,8 @@ def scan_secrets(
     sightings = scanned.select("row", "doc_id", "repository", "owner", F.inline("found"))
     counts = broadcast_if_small(store(ownership(sightings), "secret-owners"))
     verdict = _verdict(example_owners, example_repositories)
-    finding = F.struct("kind", "start", "end", "secret_sha256", "repositories", "owners", verdict)
+    located = ("kind", "start", "end", "secret_start")
+    finding = F.struct(*located, "secret_sha256", "repositories", "owners", verdict)
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", finding.alias("finding"))))
     flagged = (
         sightings.join(counts, "secret_sha256")

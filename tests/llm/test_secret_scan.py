@@ -17,7 +17,7 @@ PLAIN_RULES = [
 
 def base_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -70,12 +70,12 @@ def test_further_detectors_mark_just_the_secret(spark):
     }
     text = "{prefixed} {jwt} db://me:{url}@host -----BEGIN PRIVATE KEY-----\n{pem}\n-----END"
     text = text.format(**secrets)
-    (found,) = findings(documents(spark, [text]), "kind", "start", "end")
+    (found,) = findings(documents(spark, [text]), "kind", "secret_start", "end")
     assert {kind: text[start:end] for kind, start, end in found} == secrets
 
 
 def test_odd_and_repeated_rows_each_get_a_result(spark):
     assert rows_of(scan_secrets(odd_documents(spark))) == [(row[0], []) for row in ODD_ROWS]
     leak = documents(spark, ["passwd: Zq81kfPw"])
-    assert findings(leak.union(leak), "start", "verdict") == [[(8, "owner_specific")]] * 2
+    assert findings(leak.union(leak), "secret_start", "verdict") == [[(8, "owner_specific")]] * 2
     assert scan_secrets(leak.limit(0)).count() == 0

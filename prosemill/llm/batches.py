@@ -51,7 +51,8 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]
 def to_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each segment of the values, as a binary array."""
     bounds = pa.array(offsets * values.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -73,7 +73,8 @@ class EditEmbedding:
         draws = self._random(1, self.walks, self.bands * self.band_size, _RECORDS)[walk]
         records = np.zeros(draws.shape)
         for turn in range(1, _RECORDS):
-            records[:, turn] = np.floor((records[:, turn - 1] + 1) * 2.0**64 / (draws[:, turn] + 1.0))
+            uniform = (draws[:, turn] + 1.0) / 2.0**64
+            records[:, turn] = np.floor((records[:, turn - 1] + 1) / uniform)
         last = [taken[np.searchsorted(taken, np.maximum(lengths, 1)) - 1] for taken in records]
         return np.stack(last, axis=1).astype(np.int64)
 
@@ -107,7 +108,9 @@ class EditEmbedding:
             samples.append(scramble(places << 21 | there) >> np.uint64(56))
         return np.hstack(samples)
 
-    def _walk(self, points: np.ndarray, blocks: np.ndarray, stays: np.ndarray, next_row: np.ndarray):
+    def _walk(
+        self, points: np.ndarray, blocks: np.ndarray, stays: np.ndarray, next_row: np.ndarray
+    ) -> np.ndarray:
         """How often each walk writes each character. All texts, longest first, advance together."""
         classes = (points ^ points >> 8).astype(np.uint8).reshape(-1, _BLOCK)
         firsts = offsets_of(blocks)

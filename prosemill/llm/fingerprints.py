@@ -91,7 +91,7 @@ def near_copy_classes(
     embedding: EditEmbedding = EMBEDDING,
     block_texts: int = _BLOCK_TEXTS,
 ) -> DataFrame:
-    """Each row's ``doc_id`` and ``component_id``: the smallest id that :func:`is_near_copy` reaches.
+    """Each row's ``doc_id`` and ``component_id``: the smallest id that near copies lead to.
 
     No false link passes verification, and no bucket is capped. A true one is missed if its texts
     share no band, which gets likelier with the number of edits; more walks or bands find more.
@@ -102,7 +102,8 @@ def near_copy_classes(
     doc_id = F.col("doc_id")
     texts = docs.select(doc_id.cast("bigint"), text_or_empty()).toDF("doc_id", "text")
     copies = texts.where(doc_id.isNotNull()).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    distinct = copies.groupBy("digest").agg(F.min(doc_id).alias("id"), F.first("text").alias("text"))
+    first = F.min(doc_id).alias("id"), F.first("text").alias("text")
+    distinct = copies.groupBy("digest").agg(*first)
     distinct = store(distinct.withColumn("fingerprint", fingerprint("text", embedding)), "prints")
 
     bands = F.explode(band_keys(F.col("fingerprint"), embedding))

@@ -93,7 +93,7 @@ def _snippets(words: Words) -> tuple[Words, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, n-gram ``weights`` for each bit, and each bit's ``reliability`` for each."""
+    """The ``languages``, each bit's n-gram ``weights``, and its ``reliability`` per language."""
 
     languages: tuple[str, ...]
     weights: np.ndarray

@@ -77,7 +77,7 @@ def duel(share: float, size: int, other_share: float, other_size: int, draw: flo
 def round_in_nodes(
     nodes: Sequence[int], shares: Sequence[float], sizes: Sequence[int], draws: Sequence[float]
 ) -> np.ndarray:
-    """Duel along each run of equal ``nodes``, so that at most one of its shares stays a fraction."""
+    """Duel along each run of equal ``nodes``, until at most one of its shares is a fraction."""
     shares, survivor = list(shares), None
     for index, node in enumerate(nodes):
         rivals = [index]

@@ -100,10 +100,11 @@ def plan_runs(histogram: Sequence[int]) -> list[Run]:
 def pack(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    The input needs ``doc_id``, ``piece`` and ``length``, as :func:`.tokenizing.tokenize` gives them.
-    It is computed once and shuffled once. A length that is null, or not between 1 and ``capacity``,
-    raises ``ValueError``. Pieces of equal length take their places in the order of a seeded hash.
-    Repeated rows and rows with a null id each get a place of their own, and no rows give none.
+    The input needs ``doc_id``, ``piece`` and ``length``, as :func:`.tokenizing.tokenize` gives
+    them. It is computed once and shuffled once. A length that is null, or not between 1 and
+    ``capacity``, raises ``ValueError``. Pieces of equal length take their places in the order of a
+    seeded hash. Repeated rows and rows with a null id each get a place of their own, and no rows
+    give none.
     """
     pieces, length = store(pieces, "pieces"), F.col("length")
     checked = F.when(length.between(1, capacity), length).otherwise(0).cast("int")
@@ -128,7 +129,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataFrame:
         .withColumn(names[2], position_by_cell(cell, sizes, draw, tie))
         .withColumn(names[3], count_up_to(run_starts, position) - 1)
     )
-    index, each = position - constants(run_starts)[run], constants(r.per_sequence for r in runs)[run]
+    index = position - constants(run_starts)[run]
+    each = constants(r.per_sequence for r in runs)[run]
     result = {
         "sequence_id": constants(r.first_sequence for r in runs)[run] + quotient(index, each),
         "offset": constants(r.offset for r in runs)[run] + index % each * length,
@@ -137,7 +139,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its unpadded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Each ``sequence_id`` with its unpadded ``ids``, its ``doc_ids`` and their ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.select(

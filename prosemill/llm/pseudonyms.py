@@ -100,7 +100,8 @@ def _rewrite(text: Column, key: str, formats: Sequence[Format], inverse: bool) -
         return F.when(F.size(matches) > 0, let(parts, lambda p: splice(p.gaps, matches, p.changes)))
 
     # Every format holds a digit or an at sign, which is far cheaper to look for.
-    changed = F.when(text.rlike("[0-9@]"), let(F.regexp_extract_all(text, F.lit(pattern), 0), rewrite))
+    every_match = F.regexp_extract_all(text, F.lit(pattern), 0)
+    changed = F.when(text.rlike("[0-9@]"), let(every_match, rewrite))
     return F.coalesce(changed, result(text, F.array().cast(_SPANS)))
 
 

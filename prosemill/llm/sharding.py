@@ -2,7 +2,7 @@
 
 Each shard owns many points of a ring. Rows are inserted in ring order, and each walks clockwise to
 the first point whose shard still has room. Rows between two points take the same walk, so their
-count is all that is needed to plan it: no row reaches the driver, and the rows are shuffled once.
+count is all that is needed to plan it: no row is collected, and the rows are shuffled once.
 """
 
 from __future__ import annotations

@@ -109,7 +109,7 @@ def _pieces(shared: Broadcast, longest: int, end_id: int, batches: Iterator[pa.R
 def tokenize(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode each text, append ``end_id``, and cut the result into pieces of ``longest`` ids.
 
-    ``tokenizer`` is the path of a ``tokenizers`` JSON file; only the driver needs to see it. Each
+    ``tokenizer`` is the path of a ``tokenizers`` JSON file; the executors need no copy of it. Each
     piece has its ``doc_id``, its ``piece`` number, its ``start`` in the document, its ``length``
     and its ``ids``, as little-endian unsigned 32-bit numbers.
 
@@ -120,5 +120,5 @@ def tokenize(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int =
         raise ValueError("a piece must hold at least one id")
     definition = Path(tokenizer).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).toDF("doc_id", "text")
     return texts.mapInArrow(partial(_pieces, shared, longest, end_id), PIECES)

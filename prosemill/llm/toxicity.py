@@ -85,7 +85,7 @@ class _Reader:
     def _embed(self, weights: recurrent.Weights, words: np.ndarray) -> np.ndarray:
         trigrams, counts = self._trigrams_of(words)
         offsets = offsets_of(counts)
-        means = [segment_sums(row.take(trigrams), offsets) / counts for row in weights["trigrams"].T]
+        means = [segment_sums(row[trigrams], offsets) / counts for row in weights["trigrams"].T]
         return np.column_stack((weights["words"][self._word_rows[words]], *means)).astype("f4")
 
     def _inputs(self, embedded: np.ndarray, places: np.ndarray, present: np.ndarray) -> np.ndarray:
@@ -130,7 +130,7 @@ class _Reader:
 
 
 def _cross_fitted(words: Words, labels: np.ndarray) -> tuple[_Reader, Evidence]:
-    """A reader whose evidence for each text comes from other texts only, as it will for new ones."""
+    """A reader whose evidence for each text comes from other texts, as it will for new ones."""
     vocabulary, folds = Vocabulary(words.vocabulary), np.arange(len(labels)) % _FOLDS
     counts = context_counts(words, labels, folds, _FOLDS)
     everything = counts.sum(axis=0, keepdims=True)
@@ -208,8 +208,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add a ``score`` from 0 to 1, and ``predicted``: 1 if it reaches ``threshold``, else 0.
 
-    Only the text is read, without a shuffle. Every window is scored, so an insult at the very end of
-    a long text counts in full. A null text, or one without a letter or digit, scores 0. Rows are
+    Only the text is read, without a shuffle. Every window is scored, so an insult at the very end
+    of a long text counts in full. A null text, or one without a letter or digit, scores 0. Rows are
     independent, so repeated rows give repeated results, and no rows give none.
     """
 

@@ -16,8 +16,8 @@ from xxhash import xxh32_intdigest
 from prosemill.llm.batches import Spellings, Words
 
 _ORDERS = (3, 4, 5, 6, 7, 8, 9)
-# A key counts once it is far likelier that it is this many times as frequent in class 1 than that it
-# is equally frequent in both. Its weight rises from none to full between these log odds.
+# A key counts once it is far likelier that it is this many times as frequent in class 1 than that
+# it is equally frequent in both. Its weight rises from none to full between these log odds.
 _TELLING_RATIO = 20
 _DOUBTFUL, _CERTAIN = 2.0, 12.0
 _FILTER_BITS = 20

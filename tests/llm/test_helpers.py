@@ -22,7 +22,8 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
     links += [(rng.randrange(200, 700), rng.randrange(200, 700)) for _ in range(300)]
     expected = smallest_reachable(range(-200, 1_000), links)
     edges = frame(spark, links, "one bigint, other bigint").repartition(5)
-    assert dict(rows_of(connected_components(edges))) == {n: c for n, c in expected.items() if n != c}
+    followers = {node: first for node, first in expected.items() if node != first}
+    assert dict(rows_of(connected_components(edges))) == followers
 
 
 @pytest.mark.parametrize("ascending", [[], [3], [-(2**63), 0, 3, 3, 7, 8, 9, 2**63 - 1]])

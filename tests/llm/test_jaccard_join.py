@@ -49,7 +49,8 @@ def texts():
 @pytest.mark.parametrize(("rule", "block"), [(Jaccard(80, 5), 3), (Jaccard(50, 2), 1_000)])
 def test_classes_equal_comparing_all_pairs(spark, texts, rule, block):
     sets = [shingle_set(text, rule.width) for text in texts]
-    classes = smallest_reachable(range(len(sets)), (link[:2] for link in links_of(sets, rule.percent)))
+    links = [link[:2] for link in links_of(sets, rule.percent)]
+    classes = smallest_reachable(range(len(sets)), links)
     result = similarity_classes(documents(spark, texts), rule, block_sets=block)
     assert rows_of(result) == [(n, len(own), classes[n]) for n, own in enumerate(sets)]
 

@@ -19,7 +19,8 @@ def test_excess_is_shared_again_until_no_target_is_above_its_ceiling(spark):
     sizes = {None: 500, "é": 90, "a": 400, "Z": 10}
     # Z stops at once, é only after it has taken its share of Z's excess.
     expected = {"Z": 20, "a": 100, "é": 180, None: 300}
-    assert targets(spark, sizes, mixing.repeating_weights([3, 1, 2]), 0.6) == pytest.approx(expected)
+    weighting = mixing.repeating_weights([3, 1, 2])
+    assert targets(spark, sizes, weighting, 0.6) == pytest.approx(expected)
 
 
 def test_budget_stays_unused_when_all_weighted_sources_stop(spark):
@@ -31,7 +32,8 @@ def test_duels_keep_each_total_and_each_expectation():
     rng = np.random.default_rng(5)
     nodes, sizes = [0, 0, 0, 0, 1, 1], np.array([50, 7, 7, 1, 3, 20])
     shares = np.array([0.3, 0.5, 0.5, 0.9, 0.1, 0.6])
-    runs = np.array([mixing.round_in_nodes(nodes, shares, sizes, d) for d in rng.random((9_000, 6))])
+    draws = rng.random((9_000, 6))
+    runs = np.array([mixing.round_in_nodes(nodes, shares, sizes, own) for own in draws])
     for node in (slice(0, 4), slice(4, 6)):
         assert np.allclose(runs[:, node] @ sizes[node], shares[node] @ sizes[node])
         assert (runs[:, node] % 1 > 0).sum(axis=1).max() == 1

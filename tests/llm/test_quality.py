@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from prosemill.llm import quality
+from tests.awkward_corpus import scramble
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, words_of
 from tests.support import frame, rows_of
 
@@ -25,7 +26,7 @@ def measure(text):
 def test_measurements_equal_brute_force(spark):
     rng = random.Random(2)
     pieces = ["a ", "a ", "b ", "A ", "a\n", "\n", "\r", "\x0b", "\xa0", "#", "<📄 "]
-    texts = ["".join(rng.choices(rng.sample(pieces, 4), k=rng.randint(0, 60))) for _ in range(2_000)]
+    texts = [scramble(rng, rng.sample(pieces, 4), 60) for _ in range(2_000)]
     ledger = quality.build_ledger(documents(spark, texts))
     assert rows_of(ledger, *BASE) == [(n, *measure(text)) for n, text in enumerate(texts)]
 

@@ -32,8 +32,8 @@ def findings(docs, *fields, **options):
 
 def test_base_spans_equal_plain_regular_expressions(spark):
     rng = random.Random(1)
-    pieces = ["token", "ToKeN=", "api_key", "paſſwd", "secret:", "AKIA", "Q7Z2Q7", "0123456789abcdef"]
-    pieces += [*"=: \"'\n📄é", "0123456789abcde"]
+    pieces = ["token", "ToKeN=", "api_key", "paſſwd", "secret:", "AKIA", "Q7Z2Q7"]
+    pieces += [*"=: \"'\n📄é", "0123456789abcde", "0123456789abcdef"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(3_000)]
     texts.append(LONG_TEXT + " token=abcdefgh" * 20_000)
     expected = list(map(base_spans, texts))

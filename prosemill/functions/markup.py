@@ -25,6 +25,9 @@ _ACROSS_LINES_ANY_CASE = "(?siu)"
 
 # The white space after a heading marker, as much of it as leaves a line end to follow.
 _HEADING_SPACE = rf"(?:{SPACE}*+(?=.*+\n)|{SPACE}*(?=\n))"
+_ABSTRACT = r"(?s)\\begin\{abstract\}(.*?)\\end\{abstract\}"
+_COMMAND = r"\\[a-zA-Z]++"
+_ARGUMENTS = r"(?:\{[^}\n]*+\})*+"
 _INNERMOST_BRACES = r"\{[^{}]*+\}"
 
 
@@ -66,6 +69,25 @@ def _span_rule(name: str, opener: str, closer: str, reach: str, keep_body: bool
     return replace_rule(name, pattern, "$1$2$3" if keep_body else "$2$3", trigger)
 
 
+def _closed_rule(
+    name: str, closer: str, closed: tuple[str, str], unclosed: str = "", trigger: str | None = None
+) -> Rule:
+    """Apply the ``closed`` pattern and replacement up to the last ``closer``.
+
+    Beyond it, only matches of ``unclosed`` are deleted. No opener then searches in vain, which
+    keeps thousands of open ones linear.
+    """
+
+    def apply(text: Column) -> Column:
+        def both_parts(tail: Column) -> Column:
+            head = F.regexp_replace(F.left(text, F.length(text) - F.length(tail)), *closed)
+            return F.concat(head, F.regexp_replace(tail, unclosed, "") if unclosed else tail)
+
+        return let(F.substring_index(text, closer, -1), both_parts)
+
+    return Rule(name, lambda text: let(text, apply), trigger)
+
+
 def _heading_rule(name: str, marker: str) -> Rule:
     """Delete a marker at the start of a line, with the white space after it.
 
@@ -104,18 +126,15 @@ def mmd_rules(
     abstract_label: str = "ABSTRAK", keywords_label: str = "Kata kunci"
 ) -> tuple[Rule, ...]:
     """The eleven rules for LaTeX-flavoured Markdown, with the corpus language's labels."""
+    labelled = f"{re.escape(abstract_label)}: $1"
     return (
         _span_rule("title", r"\title{", r"\}", _ACROSS_LINES_ANY_CASE, keep_body=True),
         _span_rule("author", r"\author{", r"\}", _ACROSS_LINES),
-        replace_rule(
-            "abstract",
-            r"(?s)\\begin\{abstract\}(.*?)\\end\{abstract\}",
-            f"{re.escape(abstract_label)}: $1",
-        ),
+        _closed_rule("abstract", r"\end{abstract}", (_ABSTRACT, labelled)),
         _paragraph_rule("keywords", "Keywords"),
         _paragraph_rule("local_keywords", keywords_label),
         _span_rule("footnotes", r"\footnotetext{", r"\}", _ACROSS_LINES),
-        replace_rule("commands", r"\\[a-zA-Z]++(?:\{[^}\n]*+\})*+", trigger="\\"),
+        _closed_rule("commands", "}", (_COMMAND + _ARGUMENTS, ""), _COMMAND, trigger="\\"),
         delete_rule("asterisks", r"\*"),
         delete_rule("heading_marks", f"#(?<!##)#*+{SPACE}"),
         delete_rule("code_blocks", "(?s)```.*?```"),

@@ -16,7 +16,8 @@ from prosemill.functions.strict_json import (
 )
 from prosemill.functions.text import strip
 
-_OUTPUT_ELEMENT = "(?s)<output>(.*?)</output>"
+# If the first opening tag is never closed, no later one is, so only the first is tried.
+_OUTPUT_ELEMENT = r"(?s)\A(?>.*?<output>)(.*?)</output>"
 
 
 def parse_verdict(reply: Column) -> Column:

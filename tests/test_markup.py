@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prosemill.functions import markup
+from prosemill.functions.replies import unwrap_output_tag
 from prosemill.functions.text import SPACE, WHITESPACE
 from prosemill.queries import cleaning, cleaning_sql
 from tests.awkward_corpus import MARKDOWN_PIECES, MMD_PIECES, scramble, write_tables
@@ -143,10 +144,14 @@ def test_pathological_documents_take_neither_long_nor_the_stack(spark):
         "#" * size: "#" * size,
         "\\cmd" + "{a}" * size: "",
         "\\title{\n" * 50_000: " ".join("{" * 50_000),
+        "\\begin{abstract}" * 50_000 + "a": "a",
+        "\\cmd{" * 50_000: "{" * 50_000,
+        "\\author{\\footnotetext{" * 50_000: "{" * 100_000,
     }
     started = time.monotonic()
     assert evaluate(spark, markup.clean_markdown, list(markdown)) == list(markdown.values())
     assert evaluate(spark, markup.clean_mmd, list(mmd)) == list(mmd.values())
     peeled = evaluate(spark, markup.remove_nested_braces, ["word {x{y}} " * 100_000])
     assert peeled == [{"text": "word  " * 100_000, "passes": 2}]
+    assert evaluate(spark, unwrap_output_tag, ["<output>" * 50_000]) == ["<output>" * 50_000]
     assert time.monotonic() - started < 30

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from prosemill.schemas import FILE_LISTING
 from prosemill.sources.scratch import checkpoint
-from prosemill.sources.storage import child, is_folder, qualify
+from prosemill.sources.storage import child, describe_file, exists, is_folder, qualify
 from prosemill.sources.task_io import FileSystems
 
 _FOLDERS_PER_TASK = 2_000
@@ -39,6 +39,18 @@ _ENTRY_SCHEMA = pa.schema(
 _UNREADABLE = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 
 
+def list_file(spark: SparkSession, location: str) -> DataFrame:
+    """A listing of just one file."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"no such file or folder: {location}")
+    modified_millis, length = describe_file(spark, location)
+    return spark.range(1, numPartitions=1).select(
+        F.lit(qualify(spark, location)).alias("path"),
+        F.timestamp_millis(F.lit(modified_millis)).alias("modified_at"),
+        F.lit(length).cast("bigint").alias("length"),
+    )
+
+
 def list_folder(
     spark: SparkSession,
     root: str,
@@ -47,6 +59,34 @@ def list_folder(
 ) -> DataFrame:
     """Every file in a folder, or at any depth below it, once each and whatever its name.
 
+    A folder's names can only be read in sequence. Where each file's time and length take a request
+    of their own, as on a mount, those requests are dealt over all executors.
+    """
+    files = _list_entries(spark, root, recursive, folders_per_task)
+    is_bare = F.col("length").isNull()
+    bare = files.where(is_bare).repartition(spark.sparkContext.defaultParallelism, "path")
+    described = bare.select("path").mapInArrow(_describe, FILE_LISTING)
+    return checkpoint(files.where(~is_bare).union(described))
+
+
+def list_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the ``path`` of each file in a folder, which takes no request per file."""
+    return _list_entries(spark, folder, recursive=False, folders_per_task=0).select("path")
+
+
+def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_systems = FileSystems()
+    for batch in batches:
+        located = map(file_systems.resolve, batch["path"].to_pylist())
+        times, lengths = zip(*(files.describe(path) for files, path in located), strict=True)
+        yield pa.record_batch([batch["path"], times, lengths], schema=_ENTRY_SCHEMA.remove(3))
+
+
+def _list_entries(
+    spark: SparkSession, root: str, recursive: bool, folders_per_task: int
+) -> DataFrame:
+    """The files, with whatever their folder's listing tells about them.
+
     Each task walks at most ``folders_per_task`` folders beyond those it was given, and hands back
     the ones it did not reach. The next pass deals those out evenly, so a site that holds most of
     the tree is still walked by all executors.

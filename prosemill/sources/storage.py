@@ -43,6 +43,13 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def describe_file(spark: SparkSession, location: str) -> tuple[int, int]:
+    """A file's modification time in milliseconds, and its length."""
+    file_system, path = _resolve(spark, location)
+    status = file_system.getFileStatus(path)
+    return status.getModificationTime(), status.getLen()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, if they are missing."""
     file_system, path = _resolve(spark, location)

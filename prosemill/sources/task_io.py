@@ -21,12 +21,12 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 
 
 class Entry(NamedTuple):
-    """A file or folder in a listing."""
+    """A file or folder in a listing, with its time and length if the listing tells them."""
 
     name: str
     is_folder: bool
-    modified_micros: int = 0
-    length: int = 0
+    modified_micros: int | None = None
+    length: int | None = None
 
 
 class MountedFiles:
@@ -44,8 +44,15 @@ class MountedFiles:
                 if entry.is_dir(follow_symlinks=False):
                     yield Entry(name, is_folder=name == entry.name)
                 elif entry.is_file():
-                    status = entry.stat()
-                    yield Entry(name, False, status.st_mtime_ns // 1000, status.st_size)
+                    yield Entry(name, is_folder=False)
+
+    def describe(self, path: str) -> tuple[int, int]:
+        """A file's modification time and length, at one request each; zeros if it is not there."""
+        try:
+            status = os.stat(path)
+        except (FileNotFoundError, PermissionError):
+            return 0, 0
+        return status.st_mtime_ns // 1000, status.st_size
 
     def open(self, path: str) -> BinaryIO:
         """A file, for reading."""
@@ -86,7 +93,7 @@ class RemoteFiles:
             if info.is_file:
                 yield Entry(info.base_name, False, (info.mtime_ns or 0) // 1000, info.size)
             elif info.type == arrow_fs.FileType.Directory:
-                yield Entry(info.base_name, True)
+                yield Entry(info.base_name, True, 0, 0)
 
     def open(self, path: str) -> BinaryIO:
         """A file, for reading."""

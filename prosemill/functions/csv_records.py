@@ -40,3 +40,9 @@ def ends_with_line_break(body: Column, records: Column) -> Column:
     """Whether the text ends with an LF outside quotes, given its :func:`split_records`."""
     inside_quotes = F.try_element_at(records, F.lit(-1)).endswith("\n").eqNullSafe(True)
     return body.endswith("\n").eqNullSafe(True) & ~inside_quotes
+
+
+def ends_with_closing_quote(records: Column) -> Column:
+    """Whether the last field of the last record is quoted, and that quote is closed."""
+    closed = rf'\A(?:{_FIELD},)*+"{_QUOTED_BODY}"\r?\z'
+    return F.try_element_at(records, F.lit(-1)).rlike(closed).eqNullSafe(True)

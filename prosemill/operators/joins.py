@@ -49,12 +49,20 @@ def lookup(rows: DataFrame, *tables: DataFrame, key: str, row_id: str) -> DataFr
     return joined.drop("_salt")
 
 
-def broadcast_if_small(rows: DataFrame, key: str, limit: int = _BROADCAST_BYTES) -> DataFrame:
-    """One string column of the rows, computed now, and marked for broadcast if it measures small.
+def measure(rows: DataFrame, limit: int = _BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Narrow rows, computed now, and whether they measure small enough to broadcast."""
+    computed = checkpoint(rows)
+    row_bytes = F.octet_length(F.concat_ws("", *computed.columns)) + _BYTES_PER_HASHED_ROW
+    return computed, (computed.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(
+    rows: DataFrame, columns: str | list[str], limit: int = _BROADCAST_BYTES
+) -> DataFrame:
+    """Narrow columns of the rows, computed now, and marked for broadcast if they measure small.
 
     Picking files or texts by such a list then moves none of them. A longer list is left to an
     ordinary join. Spark cannot choose this itself: it learns the size only after shuffling both.
     """
-    keys = checkpoint(rows.select(key))
-    size = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_HASHED_ROW)).first()[0] or 0
-    return F.broadcast(keys) if size <= limit else keys
+    computed, is_small = measure(rows.select(columns), limit)
+    return F.broadcast(computed) if is_small else computed

@@ -1,4 +1,4 @@
-"""Typed records from raw filter manifest CSV files, with a reason for each bad one.
+"""Typed records from raw manifest CSV files, with a reason for each bad one.
 
 Files come as a table of ``path`` and whole ``body``, or as a folder listing, which is read in
 chunks, since one subset's manifest can be gigabytes.
@@ -6,11 +6,19 @@ chunks, since one subset's manifest can be gigabytes.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.functions.binding import let
-from prosemill.functions.csv_records import ends_with_line_break, split_fields, split_records
+from prosemill.functions.csv_records import (
+    ends_with_closing_quote,
+    ends_with_line_break,
+    split_fields,
+    split_records,
+)
 from prosemill.operators.execution import compute_once
 from prosemill.schemas import FILTER_MANIFEST_CSV, column_names
 from prosemill.sources.csv_chunks import read_chunks
@@ -22,21 +30,25 @@ RECORDS = (
 )
 BAD_KINDS = ("wrong_width", "wrong_type")
 
+_WELL_FORMED = {"int": r"\A[+-]?[0-9]++\z", "boolean": r"(?i)\A(?:true|false)\z"}
 
-def _field(fields: Column, name: str) -> Column:
-    """A field by its header name; null if it is empty."""
-    value = F.get(fields, _HEADER.index(name))
-    return F.when(value != "", value)
 
+def _typed_fields(fields: Column, schema: str) -> list[tuple[str, str, Column]]:
+    """The name, type and raw value of each of the schema's fields. An empty value is null."""
+    raw = (F.get(fields, index) for index in range(len(column_names(schema))))
+    values = (F.when(value != "", value) for value in raw)
+    return [(*field.split(), value) for field, value in zip(schema.split(","), values, strict=True)]
 
-def _record_kind(fields: Column) -> Column:
-    count, verdict = _field(fields, "page_count"), _field(fields, "is_relevant")
-    is_integer = count.rlike(r"\A[+-]?[0-9]++\z") & count.try_cast("int").isNotNull()
-    is_boolean = verdict.rlike(r"(?i)\A(?:true|false)\z")
-    well_typed = (count.isNull() | is_integer) & (verdict.isNull() | is_boolean)
+
+def _record_kind(fields: Column, schema: str = FILTER_MANIFEST_CSV) -> Column:
+    checks = (
+        value.isNull() | value.rlike(_WELL_FORMED[kind]) & value.try_cast(kind).isNotNull()
+        for _, kind, value in _typed_fields(fields, schema)
+        if kind != "string"
+    )
     return (
-        F.when(F.size(fields) != len(_HEADER), "wrong_width")
-        .when(well_typed, "good")
+        F.when(F.size(fields) != len(column_names(schema)), "wrong_width")
+        .when(reduce(and_, checks, F.lit(True)), "good")
         .otherwise("wrong_type")
     )
 
@@ -48,35 +60,49 @@ def _with_records(files: DataFrame) -> DataFrame:
     return compute_once(chunks, "records", split_records(F.coalesce("body", F.lit(""))))
 
 
-def parse_records(files: DataFrame) -> DataFrame:
-    """One row per record, in the :data:`RECORDS` schema.
+def split_into_records(files: DataFrame) -> DataFrame:
+    """Each file's raw ``record`` by ``number``. The header is number 0, and null in an empty file.
 
-    A ``good`` record has its typed fields, and any other its raw text. Every file, even an empty
-    one, gives exactly one row of kind ``header``.
+    The last record is ``cut_off`` if it ends with neither a line break nor a closing quote.
     """
-    records = (
+    body, records = F.col("body"), F.col("records")
+    is_whole = ends_with_line_break(body, records) | ends_with_closing_quote(records)
+    index = F.coalesce("index", F.lit(0))
+    return (
         _with_records(files)
-        .select("path", "first_record", F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("number", F.col("first_record") + F.coalesce("index", F.lit(0)))
+        .withColumn("cut_index", F.when(~is_whole, F.size(records) - 1))
+        .select("*", F.posexplode_outer(records).alias("index", "record"))
+        .withColumn("number", index + F.col("first_record"))
+        .withColumn("cut_off", index == F.col("cut_index"))
         .where(F.col("record").isNotNull() | (F.col("number") == 0))
+        .drop("body", "records", "first_record", "index", "cut_index")
     )
-    fields = F.col("fields")
-    kind = F.when(F.col("number") > 0, _record_kind(fields)).otherwise("header")
-    judged = compute_once(records, "fields", split_fields(F.col("record"))).withColumn("kind", kind)
-    is_good = F.col("kind") == "good"
 
-    def typed(name: str, data_type: str) -> Column:
-        return F.when(is_good, _field(fields, name).cast(data_type)).alias(name)
 
-    return judged.select(
+def parse_records(
+    files: DataFrame, schema: str = FILTER_MANIFEST_CSV, strict: bool = False
+) -> DataFrame:
+    """One row per record of manifests in that schema, as in :data:`RECORDS`.
+
+    A ``good`` record has its typed fields, and any other its raw text. Every file, even an empty
+    one, gives exactly one row of kind ``header``. For rows that may replace others, ``strict`` adds
+    the file's ``modified_at``, and the kind ``cut_off`` for a last record that only looks whole.
+    """
+    fields = F.col("fields")
+    kind = F.when(F.col("number") == 0, "header").when(F.col("cut_off") & F.lit(strict), "cut_off")
+    split = compute_once(split_into_records(files), "fields", split_fields(F.col("record")))
+    is_good = F.col("kind") == "good"
+    typed = (
+        F.when(is_good, value.cast(data_type)).alias(name)
+        for name, data_type, value in _typed_fields(fields, schema)
+    )
+    return split.withColumn("kind", kind.otherwise(_record_kind(fields, schema))).select(
         F.col("path").alias("source_file"),
         F.col("number").alias("record_number"),
         "kind",
-        typed("pdf_path", "string"),
-        typed("page_count", "int"),
-        typed("is_relevant", "boolean"),
-        typed("ocr_text", "string"),
+        *typed,
         F.when(~is_good, F.col("record")).alias("raw_record"),
+        *(["modified_at"] if strict else []),
     )
 
 

@@ -26,6 +26,11 @@ def has_markdown() -> Column:
     return result.isNotNull() & ~result.startswith("Error")
 
 
+def has_one_row_per_path(manifest: DataFrame) -> bool:
+    """Whether every row has a path of its own."""
+    return manifest.agg(F.count("*") == F.count_distinct("pdf_path")).first()[0]
+
+
 def current_rows(manifest: DataFrame, *columns: Column | str) -> DataFrame:
     """Each path's latest row. Name ``columns`` to keep the text out of the shuffle."""
     if columns:

@@ -13,6 +13,7 @@ from prosemill.functions.replies import job_decision, job_id
 from prosemill.operators.execution import compute_once
 from prosemill.operators.joins import lookup
 from prosemill.operators.ordering import latest_per_key
+from prosemill.sources.scratch import checkpoint
 
 # The outcomes that come with Markdown or an error sentence.
 OUTCOMES_WITH_TEXT = ("converted", "failed", "no_job")
@@ -112,7 +113,8 @@ def with_conversions(
         row_id, matched = "row_id", lookup(documents, jobs, key="pdf_path", row_id="row_id")
     else:
         row_id, matched = "pdf_path", documents.join(jobs, "pdf_path", "left")
-    resolved = _with_outcome(matched, polls, downloads, row_id)
+    # The next lookup reads these narrow rows several times.
+    resolved = _with_outcome(checkpoint(matched), polls, downloads, row_id)
     return resolved.select(*documents.columns, "pdf_id", "outcome", "md_extraction_result")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,14 @@ class Judge(Protocol):
         """
 
 
+@runtime_checkable
+class KnowsPaths(Protocol):
+    """A judge that can prepare for a run from its paths, before any file is decoded."""
+
+    def restricted_to(self, files: DataFrame) -> Judge:
+        """A judge that gives the same verdicts for these files."""
+
+
 @dataclass(frozen=True)
 class Screening:
     """The settings of a filter run."""
@@ -44,7 +52,10 @@ class Screening:
         """
         documents = extract_text(files, self.decoder, only_within=self.bounds).drop("content")
         documents = documents.withColumn("within_bounds", self.bounds.contain(F.col("page_count")))
-        judged = self.judge.judge(documents.withColumnRenamed("path", "pdf_path"))
+        judge = self.judge
+        if isinstance(judge, KnowsPaths):
+            judge = judge.restricted_to(files)
+        judged = judge.judge(documents.withColumnRenamed("path", "pdf_path"))
         gated = F.col("within_bounds")
         return judged.withColumns(
             {name: F.when(gated, F.col(name)) for name in ("is_relevant", "verdict_basis")}

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from prosemill.functions.markup import MARKDOWN_RULES, Rule
 from prosemill.operators import manifests
 from prosemill.operators.ocr_jobs import OUTCOMES_WITH_TEXT
-from prosemill.plans.results import JobResult, finish
+from prosemill.plans.identity import rows_digest
+from prosemill.plans.results import JobResult, finish, remember
 from prosemill.schemas import FILTER_MANIFEST_CSV, TABLES, TEXT_MANIFEST_CSV, column_names
 from prosemill.services.ocr import Converter
 from prosemill.sources.csv_files import write_csv
-from prosemill.sources.manifests import open_manifest
+from prosemill.sources.manifests import Manifest, open_manifest
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
-from prosemill.sources.stored_table import StoredTable
+from prosemill.sources.stored_table import StoredTable, UpsertedTable
 
 
 def converted_table(spark: SparkSession, output: str) -> StoredTable:
@@ -26,15 +27,27 @@ def converted_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, child(output, "converted"), schema)
 
 
-def text_manifest_table(spark: SparkSession, output: str, note: str | None = None) -> StoredTable:
+def text_manifest_table(spark: SparkSession, output: str, note: str | None = None) -> UpsertedTable:
     """The stored text manifest. A job may ``note`` in one more column what it did to each row."""
     schema = ", ".join(filter(None, (TABLES["text_manifest"], note)))
-    return StoredTable(spark, child(output, "text_manifest"), schema)
+    return UpsertedTable(spark, child(output, "text_manifest"), schema, key="pdf_path")
 
 
-def _current_text_manifest(spark: SparkSession, output: str, initial: str | DataFrame) -> DataFrame:
-    table = text_manifest_table(spark, output)
-    return table.latest() if table.commits() else open_manifest(spark, initial, TEXT_MANIFEST_CSV)
+def _current_text_manifest(spark: SparkSession, output: str, source: str | DataFrame) -> Manifest:
+    """At first ``source``; later the stored manifest, if ``source`` is that or its origin."""
+
+    def digest(rows: DataFrame) -> str:
+        return rows_digest(rows.select("pdf_path", "page_count", "md_extraction_result"))
+
+    given = open_manifest(spark, source, TEXT_MANIFEST_CSV, output)
+    table, own = text_manifest_table(spark, output), digest(given.rows)
+    origin = remember(spark, output, "text_manifest_origin", own, anew=not table.commits())
+    if not table.commits():
+        return given
+    current = table.latest()
+    if own != origin and own != digest(current):
+        raise ValueError(f"{output} continues another text manifest; use a new folder")
+    return given._replace(rows=current)
 
 
 def build_text_manifest(
@@ -48,7 +61,8 @@ def build_text_manifest(
 
     A failed or unfinished conversion keeps its row, and ``outcome`` says what happened.
     """
-    relevant = open_manifest(spark, manifest, FILTER_MANIFEST_CSV).where("is_relevant")
+    opened = open_manifest(spark, manifest, FILTER_MANIFEST_CSV, output)
+    relevant = opened.rows.where("is_relevant")
     cleaned = manifests.with_clean_text(converter.convert(relevant.drop("ocr_text")), rules)
     if "row_id" not in cleaned.columns:
         cleaned = cleaned.withColumn("row_id", F.monotonically_increasing_id())
@@ -59,7 +73,7 @@ def build_text_manifest(
         F.count_if(F.col("outcome").isin(*OUTCOMES_WITH_TEXT)).alias("cleaned"),
         F.count("*").alias("written"),
     )
-    return finish("convert", output, rows, **counts.first().asDict())
+    return finish("convert", output, rows, **counts.first().asDict(), **opened.losses)
 
 
 def resume_text_manifest(
@@ -72,25 +86,32 @@ def resume_text_manifest(
 ) -> JobResult:
     """Convert the relevant documents that have no Markdown yet, and store one row per path.
 
-    ``text_manifest`` is where the first run starts; later runs continue from the stored table. Each
-    row's ``action`` is ``kept``, ``added``, ``retried`` or, for a failure nobody needs, ``left``.
+    ``text_manifest`` is where the first run starts. Later runs continue from the stored table,
+    write only the rows they convert, and refuse another manifest. Each row's ``action`` is
+    ``kept``, ``added``, ``retried`` or, for a failure nobody needs, ``left``.
     """
-    stored = _current_text_manifest(spark, output, text_manifest)
+    stored, bad_records = _current_text_manifest(spark, output, text_manifest)
     quarantine = StoredTable(spark, child(output, "quarantine"), TABLES["text_manifest"])
     quarantine.commit(quarantine.unseen(stored.where(~manifests.has_path()), "row_id"))
 
     last_row_id = stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
     row_id = last_row_id + 1 + F.monotonically_increasing_id()
-    wanted = open_manifest(spark, filter_manifest, FILTER_MANIFEST_CSV)
-    missing = checkpoint(manifests.missing_conversions(wanted, stored))
+    wanted = open_manifest(spark, filter_manifest, FILTER_MANIFEST_CSV, output)
+    missing = checkpoint(manifests.missing_conversions(wanted.rows, stored))
     converted = manifests.with_clean_text(converter.convert(missing), rules)
     fresh = converted.withColumns({"row_id": row_id, "written_at": F.now()})
 
+    table = text_manifest_table(spark, output, "action string")
     action = F.when(manifests.has_markdown(), "kept").otherwise("left")
-    earlier = manifests.best_conversions(stored).withColumn("action", action)
-    merged = manifests.upsert(earlier, fresh.select(*earlier.columns), paths=missing)
-    rows = text_manifest_table(spark, output, "action string").commit(merged)
-    return finish("resume", output, rows, **dict(rows.groupBy("action").count().collect()))
+    earlier = stored.withColumn("action", action)
+    if table.commits() and manifests.has_one_row_per_path(stored):
+        rows = manifests.upsert(earlier, table.upsert(fresh))
+    else:
+        best = manifests.best_conversions(earlier)
+        rows = table.replace(manifests.upsert(best, fresh.select(*best.columns), paths=missing))
+    losses = Manifest(rows, bad_records + wanted.bad_records).losses
+    actions = dict(rows.groupBy("action").count().collect())
+    return finish("resume", output, rows, **actions, **losses)
 
 
 def reclean_text_manifest(
@@ -101,9 +122,11 @@ def reclean_text_manifest(
 ) -> JobResult:
     """Apply the current rules to Markdown that is already paid for, and store the new version.
 
-    ``text_manifest`` is where the first run starts; later runs continue from the stored table.
+    ``text_manifest`` is where the first run starts. Later runs continue from the stored table, and
+    refuse another manifest.
     """
-    recleaned = manifests.reclean(_current_text_manifest(spark, output, text_manifest), rules)
-    rows = text_manifest_table(spark, output, "changed boolean").commit(recleaned)
+    current = _current_text_manifest(spark, output, text_manifest)
+    table = text_manifest_table(spark, output, "changed boolean")
+    rows = table.replace(manifests.reclean(current.rows, rules))
     counts = rows.agg(F.count("*").alias("written"), F.count_if("changed").alias("changed"))
-    return finish("reclean", output, rows, **counts.first().asDict())
+    return finish("reclean", output, rows, **counts.first().asDict(), **current.losses)

@@ -1,4 +1,8 @@
-"""The whole way to training text as one job. A restart skips every finished stage."""
+"""The whole way to training text as one job.
+
+A restart skips every finished stage. A run whose files, decoder, judge or rules differ from those
+that its output was started with is no restart, and is refused.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +24,7 @@ from prosemill.plans.collate import check_and_stage
 from prosemill.plans.conversion import build_text_manifest, converted_table
 from prosemill.plans.exports import TRAINING_COLUMNS
 from prosemill.plans.filtering import build_filter_manifest, screened_table
+from prosemill.plans.identity import listing_digest, setting_digest
 from prosemill.plans.results import JobResult, finish, pin_settings, run_unfinished
 from prosemill.plans.split import place_in_subset
 from prosemill.schemas import TRAINING_CSV
@@ -29,7 +34,7 @@ from prosemill.sources.csv_files import write_csv
 from prosemill.sources.file_sink import RECEIPT, place_files
 from prosemill.sources.folder_scan import open_files
 from prosemill.sources.scratch import checkpoint
-from prosemill.sources.storage import child, qualify
+from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
 
 _PLACES = "source_path string, dest_name string, subset_id bigint"
@@ -48,11 +53,12 @@ def folder_to_training_text(
     Writes ``filter_manifest.csv``, ``text_manifest.csv`` and ``training.csv``. A relevant file that
     was not converted goes to ``not_converted.csv`` with its outcome, and never to training.
     """
-    pin_settings(spark, output, source=_describe(spark, source), **asdict(screening.bounds))
+    files = open_files(spark, source)
+    _pin(files, output, screening, rules)
     is_converted = F.col("outcome") == "converted"
 
     def filter_files() -> JobResult:
-        return build_filter_manifest(spark, source, output, screening)
+        return build_filter_manifest(spark, files, output, screening)
 
     def convert() -> JobResult:
         manifest = manifest_rows(screened_table(spark, output).latest())
@@ -85,27 +91,30 @@ def scrape_to_training_text_offline(
     Names and subsets are settled on paths alone, so each file is written once, and ends up in
     ``subsets/subset_<k>``. ``filter_manifest.csv`` and ``training.csv`` have a folder per subset.
     """
-    settings = {"subset_size": subset_size, **asdict(bounds), **asdict(language)}
-    pin_settings(spark, output, source=_describe(spark, source), **settings)
+    candidates = pdf_files(open_files(spark, source, recursive=True))
+    screening = Screening(StopWordJudge(language), bounds, decoder)
+    _pin(candidates, output, screening, rules, subset_size=subset_size)
     places = StoredTable(spark, child(output, "places"), _PLACES, narrow=True)
     copies = StoredTable(spark, child(output, "copies"), f"{_PLACES}, {RECEIPT}", narrow=True)
     screened = StoredTable(spark, child(output, "screened"), f"{_PLACES}, {SCREENED}")
     texts = StoredTable(spark, child(output, "texts"), f"{_PLACES}, page_count int, {TRAINING_CSV}")
 
     def collate() -> JobResult:
-        candidates = pdf_files(open_files(spark, source, recursive=True))
         folder = child(output, "subsets")
         checked = checkpoint(check_and_stage(candidates, folder, decoder))
         if not places.commits():
             places.commit(_plan_places(checked.where("is_valid"), subset_size))
         planned = checked.join(places.latest(), F.col("path") == F.col("source_path"))
         rows = copies.commit(place_files(planned, folder, place_in_subset(F.col("dest_name"))))
-        return finish("collate", output, rows, found=checked.count(), copied=rows.count())
+        statuses = dict(checked.groupBy("status").count().collect())
+        counts = {"found": sum(statuses.values()), "copied": rows.where("NOT set_aside").count()}
+        rejected = {status: count for status, count in statuses.items() if status != "valid"}
+        return finish("collate", output, rows, **counts, rejected=rejected)
 
     def filter_files() -> JobResult:
         listed = copies.latest().where(is_pdf(F.col("dest_name"), any_case=False))
         files = listed.withColumnsRenamed({"stored_path": "path", "byte_count": "length"})
-        rows = screened.commit(Screening(StopWordJudge(language), bounds, decoder).apply(files))
+        rows = screened.commit(screening.apply(files))
         manifest = manifest_rows(rows, "subset_id")
         write_csv(manifest, child(output, "filter_manifest.csv"), partition_by="subset_id")
         return finish("filter", output, rows, **screening_counts(rows).first().asDict())
@@ -122,8 +131,19 @@ def scrape_to_training_text_offline(
     return JobResult(texts.latest(), reports)
 
 
-def _describe(spark: SparkSession, source: str | DataFrame) -> str:
-    return "a table" if isinstance(source, DataFrame) else qualify(spark, source)
+def _pin(
+    files: DataFrame, output: str, screening: Screening, rules: Sequence[Rule], **settings: int
+) -> None:
+    pin_settings(
+        files.sparkSession,
+        output,
+        source=listing_digest(files),
+        decoder=setting_digest(screening.decoder),
+        judge=setting_digest(screening.judge),
+        rule_set=setting_digest(tuple(rules)),
+        **asdict(screening.bounds),
+        **settings,
+    )
 
 
 def _plan_places(valid: DataFrame, subset_size: int) -> DataFrame:

@@ -24,21 +24,20 @@ def export_training_text(
     columns: Sequence[str] = TRAINING_COLUMNS,
 ) -> JobResult:
     """Write columns of a text manifest, unfiltered, as ``training.csv``. The rows read it back."""
-    if not isinstance(manifest, DataFrame):
-        manifest = read_csv(spark, manifest, TEXT_MANIFEST_CSV)
-    chosen = manifest.select(*columns)
+    opened = open_manifest(spark, manifest, TEXT_MANIFEST_CSV, output)
+    chosen = opened.rows.select(*columns)
     location = child(output, "training.csv")
     written = write_csv(chosen, location)
     rows = read_csv(spark, escape_glob(location), chosen.schema)
-    return finish("export", output, rows, written=written)
+    return finish("export", output, rows, written=written, **opened.losses)
 
 
 def sample_relevant_for_ocr(
     spark: SparkSession, manifest: str | DataFrame, output: str, size: int = 5, seed: int = 0
 ) -> JobResult:
     """Write a few random relevant rows as ``filter_manifest.csv``, for a trial conversion."""
-    relevant = open_manifest(spark, manifest, FILTER_MANIFEST_CSV).where("is_relevant")
-    drawn = checkpoint(sample_exactly(relevant, size, "row_id", seed))
+    opened = open_manifest(spark, manifest, FILTER_MANIFEST_CSV, output)
+    drawn = checkpoint(sample_exactly(opened.rows.where("is_relevant"), size, "row_id", seed))
     trial = drawn.select(*column_names(FILTER_MANIFEST_CSV))
     written = write_csv(trial, child(output, "filter_manifest.csv"))
-    return finish("sample", output, drawn, written=written)
+    return finish("sample", output, drawn, written=written, **opened.losses)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,20 @@ from prosemill.operators.screening import (
 from prosemill.operators.verdicts import unsettled_documents
 from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV
-from prosemill.sources.csv_files import read_csv, write_csv
+from prosemill.services.judges import HostedModel
+from prosemill.sources.csv_files import write_csv
 from prosemill.sources.folder_scan import open_files
-from prosemill.sources.manifests import open_manifest
+from prosemill.sources.manifests import open_manifest, read_work_list
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child
-from prosemill.sources.stored_table import StoredTable
+from prosemill.sources.stored_table import StoredTable, UpsertedTable
 
 _VERDICTS = "row_id bigint, pdf_path string, is_relevant boolean, verdict_basis string"
 
 
-def screened_table(spark: SparkSession, output: str) -> StoredTable:
+def screened_table(spark: SparkSession, output: str) -> UpsertedTable:
     """Every file that the filter saw, with its error and the basis of its verdict."""
-    return StoredTable(spark, child(output, "screened"), SCREENED)
+    return UpsertedTable(spark, child(output, "screened"), SCREENED, key="pdf_path")
 
 
 def build_filter_manifest(
@@ -43,14 +46,22 @@ def build_filter_manifest(
     """Screen a folder's ``*.pdf`` files, and write ``filter_manifest.csv`` below ``output``.
 
     Only the page gate drops a file from the manifest. Unreadable files and failed model calls fail
-    nothing, and are on record in the :func:`screened_table`. A ``work_list``, which is a CSV with a
-    ``pdf_path`` column, restricts the run to the files it names.
+    nothing, and are on record in the :func:`screened_table`.
+
+    A ``work_list`` is a CSV with a ``pdf_path`` column. Only the files it names are screened, and a
+    hosted model is asked again about those that lack a real answer. Their rows replace their
+    earlier ones in the output; all other rows stay, and the report covers them all.
     """
     files = pdf_files(open_files(spark, source), any_case=False)
+    table = screened_table(spark, output)
     if work_list:
-        wanted = read_csv(spark, work_list).withColumnRenamed("pdf_path", "path")
-        files = files.join(broadcast_if_small(wanted, "path"), "path", "left_semi")
-    screened = screened_table(spark, output).commit(screening.apply(files))
+        wanted = broadcast_if_small(read_work_list(spark, work_list).toDF("path"), "path")
+        if isinstance(screening.judge, HostedModel):
+            screening = replace(screening, judge=replace(screening.judge, retry_unsettled=True))
+        table.upsert(screening.apply(files.join(wanted, "path", "left_semi")))
+        screened = table.latest()
+    else:
+        screened = table.replace(screening.apply(files))
     manifest = manifest_rows(screened)
     write_csv(manifest, child(output, "filter_manifest.csv"))
     return finish("filter", output, manifest, **screening_counts(screened).first().asDict())
@@ -60,8 +71,9 @@ def judge_manifest(
     spark: SparkSession, manifest: str | DataFrame, output: str, judge: Judge
 ) -> JobResult:
     """Judge a filter manifest's texts anew, without their PDFs, and store the ``verdicts``."""
-    rows = open_manifest(spark, manifest, FILTER_MANIFEST_CSV)
-    texts = rows.select("row_id", "pdf_path", "ocr_text", F.lit(None).cast("string").alias("error"))
+    opened = open_manifest(spark, manifest, FILTER_MANIFEST_CSV, output)
+    no_error = F.lit(None).cast("string").alias("error")
+    texts = opened.rows.select("row_id", "pdf_path", "ocr_text", no_error)
     table = StoredTable(spark, child(output, "verdicts"), _VERDICTS, narrow=True)
     verdicts = table.commit(judge.judge(texts))
     counts = verdicts.agg(
@@ -69,7 +81,7 @@ def judge_manifest(
         F.count_if(F.col("verdict_basis") == "failed").alias("failed_calls"),
         F.count_if("is_relevant").alias("relevant"),
     )
-    return finish("judge", output, verdicts, **counts.first().asDict())
+    return finish("judge", output, verdicts, **counts.first().asDict(), **opened.losses)
 
 
 def list_unsettled_files(

@@ -9,11 +9,9 @@ from prosemill.operators import manifests
 from prosemill.operators.manifest_records import BAD_KINDS, RECORDS, parse_records
 from prosemill.plans.results import JobResult, finish
 from prosemill.schemas import FILTER_MANIFEST_CSV, TABLES, column_names
-from prosemill.sources.folder_scan import list_folder
-from prosemill.sources.manifests import open_manifest
-from prosemill.sources.scratch import materialize
+from prosemill.sources.manifests import csv_files, open_manifest
 from prosemill.sources.storage import child
-from prosemill.sources.stored_table import StoredTable
+from prosemill.sources.stored_table import StoredTable, UpsertedTable
 
 
 def _records_table(spark: SparkSession, output: str) -> StoredTable:
@@ -27,7 +25,7 @@ def load_manifest_csv(spark: SparkSession, source: str | DataFrame, output: str)
     disagree after a stop. The rows are the good records of all loads so far.
     """
     if not isinstance(source, DataFrame):
-        source = list_folder(spark, source).where(F.col("path").endswith(".csv"))
+        source = csv_files(spark, source)
     table, kind = _records_table(spark, output), F.col("kind")
     loaded = table.read().where(kind == "header").select(F.col("source_file").alias("path"))
     new_files = source.join(loaded, "path", "left_anti")
@@ -48,27 +46,24 @@ def quarantined_records(spark: SparkSession, output: str) -> DataFrame:
     return bad.select("source_file", "record_number", F.col("kind").alias("reason"), "raw_record")
 
 
-def current_manifest_table(spark: SparkSession, output: str) -> StoredTable:
+def current_manifest_table(spark: SparkSession, output: str) -> UpsertedTable:
     """The stored manifest with one row per path."""
-    return StoredTable(spark, child(output, "filter_manifest"), TABLES["filter_manifest"])
+    folder = child(output, "filter_manifest")
+    return UpsertedTable(spark, folder, TABLES["filter_manifest"], key="pdf_path")
 
 
 def merge_filter_manifests(spark: SparkSession, source: str | DataFrame, output: str) -> JobResult:
     """Upsert manifest rows into the stored manifest; rows without a path go to ``quarantine``.
 
     The newest row of a path wins whole, so the order of merges does not matter and repeating one
-    changes nothing. Stored texts take no part in choosing the winners.
+    changes nothing. Stored texts take no part in choosing the winners, and only winners are
+    written.
     """
-    incoming = open_manifest(spark, source, FILTER_MANIFEST_CSV)
+    incoming, bad_records = open_manifest(spark, source, FILTER_MANIFEST_CSV, output)
     quarantine = StoredTable(spark, child(output, "quarantine"), TABLES["filter_manifest"])
     pathless = quarantine.commit(quarantine.unseen(incoming.where(~manifests.has_path()), "row_id"))
 
     table = current_manifest_table(spark, output)
-    if not table.commits():
-        rows = updates = table.commit(manifests.current_rows(incoming))
-    else:
-        rows = table.latest()
-        updates = materialize(manifests.newer_rows(incoming, rows), "manifest-updates")
-        if not updates.isEmpty():
-            rows = table.commit(manifests.upsert(rows, updates))
-    return finish("merge", output, rows, upserted=updates.count(), quarantined=pathless.count())
+    updates = table.upsert(manifests.newer_rows(incoming, table.latest()))
+    report = {"upserted": updates.count(), "quarantined": pathless.count() + bad_records}
+    return finish("merge", output, table.latest(), **report)

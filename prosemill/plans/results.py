@@ -23,11 +23,11 @@ class JobResult:
     report: dict[str, Any]
 
 
-def _save(spark: SparkSession, folder: str, name: str, values: dict[str, Any]) -> None:
+def _save(spark: SparkSession, folder: str, name: str, values: Any) -> None:
     write_text(spark, child(folder, BOOKKEEPING, f"{name}.json"), json.dumps(values, indent=1))
 
 
-def _load(spark: SparkSession, folder: str, name: str) -> dict[str, Any] | None:
+def _load(spark: SparkSession, folder: str, name: str) -> Any:
     location = child(folder, BOOKKEEPING, f"{name}.json")
     if not exists(spark, location):
         return None
@@ -60,11 +60,18 @@ def run_unfinished(
     return reports
 
 
+def remember(spark: SparkSession, folder: str, name: str, value: Any, anew: bool = False) -> Any:
+    """What the first run in a folder gave for ``value``. With ``anew``, this run is the first."""
+    earlier = None if anew else _load(spark, folder, name)
+    if earlier is None:
+        _save(spark, folder, name, value)
+    return value if earlier is None else earlier
+
+
 def pin_settings(spark: SparkSession, folder: str, **settings: Any) -> None:
     """Refuse to continue in a folder whose earlier work was done with other settings."""
     settings = json.loads(json.dumps(settings))
-    earlier = _load(spark, folder, "settings")
-    if earlier is None:
-        _save(spark, folder, "settings", settings)
-    elif earlier != settings:
-        raise ValueError(f"{folder} was started with {earlier}, not {settings}; use a new folder")
+    earlier = remember(spark, folder, "settings", settings)
+    if changed := [name for name in earlier | settings if earlier.get(name) != settings.get(name)]:
+        names = ", ".join(changed)
+        raise ValueError(f"{folder} was started with another {names}; use a new folder")

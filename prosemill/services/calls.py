@@ -41,16 +41,21 @@ class CallLimits:
 
 
 def waves(requests: DataFrame, limits: CallLimits) -> Iterator[DataFrame]:
-    """Compute the requests once, and hand them out in waves of bounded size."""
+    """Compute the requests once, without a shuffle, and hand them out in waves of bounded size."""
     spark = requests.sparkSession
     folder = scratch_folder(spark, "requests")
-    writer = requests.hint("rebalance").write
-    writer.option("maxRecordsPerFile", limits.calls_per_task).parquet(folder)
-    parts = sorted(spark.read.schema(requests.schema).parquet(folder).inputFiles())
-    for start in range(0, len(parts), limits.tasks):
-        wave = read_parquet_files(spark, parts[start : start + limits.tasks], requests.schema)
-        if not wave.isEmpty():
-            yield wave
+    requests.write.option("maxRecordsPerFile", limits.calls_per_task).parquet(folder)
+    stored = spark.read.schema(requests.schema).parquet(folder)
+    parts = stored.groupBy("_metadata.file_path").count().orderBy("file_path").collect()
+    wave, size = [], 0
+    for part, count in parts:
+        if size + count > limits.tasks * limits.calls_per_task:
+            yield read_parquet_files(spark, wave, requests.schema)
+            wave, size = [], 0
+        wave.append(part)
+        size += count
+    if wave:
+        yield read_parquet_files(spark, wave, requests.schema)
 
 
 def call_each(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prosemill.functions.language import EXCERPT_CHARS, StopWordRule
-from prosemill.operators.joins import lookup
+from prosemill.operators.joins import broadcast_if_small, lookup, measure
 from prosemill.operators.ordering import latest_per_key
 from prosemill.operators.verdicts import with_prompts, with_verdicts
 from prosemill.services.calls import CallLimits, call_each, waves
@@ -22,6 +22,11 @@ _REPLY_LOG = (
 )
 
 
+def reply_log(spark: SparkSession, folder: str) -> StoredTable:
+    """The replies and errors that a :class:`HostedModel` has saved in a folder."""
+    return StoredTable(spark, folder, _REPLY_LOG, compact=True)
+
+
 def _default_to_false(judged: DataFrame) -> DataFrame:
     """Settle the documents that have no reply."""
     asked = F.col("basis").isNotNull()
@@ -55,6 +60,12 @@ class RecordedVerdicts:
 
     verdicts: DataFrame
 
+    def restricted_to(self, files: DataFrame) -> RecordedVerdicts:
+        """Just these files' verdicts. If they are few, they go to the texts, which stay put."""
+        paths = broadcast_if_small(files.withColumnRenamed("path", "pdf_path"), "pdf_path")
+        own = self.verdicts.join(paths, "pdf_path", "left_semi")
+        return RecordedVerdicts(broadcast_if_small(own, own.columns))
+
     def judge(self, documents: DataFrame) -> DataFrame:
         """Add each path's verdict, or false if it has none."""
         return _default_to_false(documents.join(self.verdicts, "pdf_path", "left"))
@@ -66,18 +77,20 @@ class HostedModel:
 
     ``connect`` runs once per task and returns a function from a prompt to the raw reply. Replies
     are filed under their prompt's digest, so copies of a document cost one call, and a later run
-    asks only about new texts and failed calls.
+    asks only about new texts and failed calls. With ``retry_unsettled``, it also asks again where
+    the reply held no real answer, for instance because it was cut off.
     """
 
     connect: Callable[[], Callable[[str], str]]
-    log_folder: str
+    log_folder: str = field(compare=False)
     language: str = "Indonesian"
     excerpt_chars: int | None = EXCERPT_CHARS
-    limits: CallLimits = CallLimits()
+    limits: CallLimits = field(default=CallLimits(), compare=False)
+    retry_unsettled: bool = False
 
     def log(self, spark: SparkSession) -> StoredTable:
         """The saved replies and errors."""
-        return StoredTable(spark, self.log_folder, _REPLY_LOG)
+        return reply_log(spark, self.log_folder)
 
     def judge(self, documents: DataFrame) -> DataFrame:
         """Add the model's verdict: false if the call failed or there was no text to ask about."""
@@ -87,24 +100,51 @@ class HostedModel:
         keyed = materialize(keyed, "documents-to-judge")
 
         log = self.log(documents.sparkSession)
-        self._ask_unanswered(keyed, log)
-        replies = log.read().select("prompt_sha256", "replied_at", "reply")
-        answered = F.col("basis") != "failed"
-        verdicts = latest_per_key(with_verdicts(replies), "prompt_sha256", answered, "replied_at")
-        judged = lookup(keyed, verdicts.drop("replied_at"), key="prompt_sha256", row_id="_row_id")
+        digests = broadcast_if_small(keyed.select("prompt_sha256").distinct(), "prompt_sha256")
+
+        def own_replies() -> DataFrame:
+            replies = log.read().join(digests, "prompt_sha256", "left_semi")
+            return with_verdicts(replies.withColumn("raw_reply", F.col("reply")))
+
+        self._ask_unanswered(keyed, own_replies(), log)
+        if self.retry_unsettled:
+            self._share_with_copies(keyed, own_replies(), log)
+        replies = own_replies().select("prompt_sha256", "replied_at", "basis", "is_relevant")
+        best = latest_per_key(replies, "prompt_sha256", F.col("basis") != "failed", "replied_at")
+        verdicts, is_small = measure(best.drop("replied_at"))
+        if is_small:
+            judged = keyed.join(F.broadcast(verdicts), "prompt_sha256", "left")
+        else:
+            judged = lookup(keyed, verdicts, key="prompt_sha256", row_id="_row_id")
         return _default_to_false(judged).drop("prompt_sha256", "_row_id")
 
     def _with_prompts(self, documents: DataFrame) -> DataFrame:
         return with_prompts(documents, self.language, self.excerpt_chars)
 
-    def _ask_unanswered(self, keyed: DataFrame, log: StoredTable) -> None:
-        answered = log.read().where(F.col("reply").isNotNull()).select("prompt_sha256")
-        questions = (
-            self._with_prompts(keyed.where(F.col("prompt_sha256").isNotNull()))
+    def _share_with_copies(self, keyed: DataFrame, replies: DataFrame, log: StoredTable) -> None:
+        """Log each real answer under every path with that text, so that work lists see it too."""
+        answers, key = replies.where(F.col("basis") == "json"), ["prompt_sha256", "pdf_path"]
+        unlisted = keyed.select(*key, "_row_id").join(answers, key, "left_anti")
+        newest = latest_per_key(answers.drop("pdf_path"), "prompt_sha256", "replied_at")
+        copies = lookup(unlisted, newest, key="prompt_sha256", row_id="_row_id")
+        entry = {
+            "reply_id": F.xxhash64("reply_id", "pdf_path"),
+            "replied_at": F.now(),
+            "reply": F.col("raw_reply"),
+        }
+        log.commit(copies.where(F.col("basis").isNotNull()).withColumns(entry))
+
+    def _ask_unanswered(self, keyed: DataFrame, replies: DataFrame, log: StoredTable) -> None:
+        basis = F.col("basis")
+        settled = replies.where(basis == "json" if self.retry_unsettled else basis != "failed")
+        askers = (
+            keyed.where(F.col("prompt_sha256").isNotNull())
             .groupBy("prompt_sha256")
-            .agg(F.min("pdf_path").alias("pdf_path"), F.any_value("prompt").alias("prompt"))
-            .join(answered, "prompt_sha256", "left_anti")
+            .agg(F.min_by("_row_id", F.struct("pdf_path")).alias("_row_id"))
+            .join(settled, "prompt_sha256", "left_anti")
         )
+        chosen = keyed.join(broadcast_if_small(askers, "_row_id"), "_row_id")
+        questions = self._with_prompts(chosen).select("prompt_sha256", "pdf_path", "prompt")
         for wave in waves(questions, self.limits):
             calls = call_each(
                 wave,

@@ -108,12 +108,12 @@ class HostedOcr:
 
     def logs(self, spark: SparkSession) -> OcrLogs:
         """The saved logs. They have the corpus tables' columns, and an ``error``."""
-        return OcrLogs(
-            *(
-                StoredTable(spark, child(self.log_folder, name), f"{TABLES[name]}, error string")
-                for name in ("ocr_submissions", "ocr_polls", "markdown_files")
-            )
-        )
+
+        def log(name: str) -> StoredTable:
+            schema = f"{TABLES[name]}, error string"
+            return StoredTable(spark, child(self.log_folder, name), schema, compact=True)
+
+        return OcrLogs(*map(log, ("ocr_submissions", "ocr_polls", "markdown_files")))
 
     def convert(self, documents: DataFrame) -> DataFrame:
         """Do the work that the logs lack, once per path, and then add what the logs say."""
@@ -143,8 +143,11 @@ class HostedOcr:
             return work
         work = checkpoint(work)
         contents = self.files.select(F.col("path").alias("pdf_path"), "content")
-        needed = contents.join(broadcast_if_small(work.where("upload"), "pdf_path"), "pdf_path")
-        return work.join(needed, "pdf_path", "left")
+        # The bytes stay where they are scanned; their one shuffle is the one to the calling tasks.
+        in_table = contents.select("pdf_path", F.lit(True).alias("upload"))
+        uploads = contents.join(broadcast_if_small(work.where("upload"), work.columns), "pdf_path")
+        others = work.join(in_table, in_table.columns, "left_anti")
+        return uploads.unionByName(others, allowMissingColumns=True)
 
     def _start(self, wave: DataFrame, logs: OcrLogs) -> DataFrame:
         """Upload what the wave needs, and return its jobs with the time to give up on them."""

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from prosemill.functions.csv_records import RECORD, RECORD_END
 from prosemill.functions.text import decode_utf8
+from prosemill.operators.execution import full_width
 from prosemill.sources.folder_scan import spread_by_bytes
 from prosemill.sources.task_io import FileSystems
 
 CHUNK_BYTES = 16 << 20
+# No document is this long. A quote that is never closed ends here, instead of filling the memory.
+LONGEST_RECORD_BYTES = 256 << 20
 
 _WHOLE_RECORD = re.compile(f"{RECORD}{RECORD_END}".encode())
-_CHUNK_SCHEMA = pa.schema({"path": pa.string(), "first_record": pa.int32(), "body": pa.binary()})
+_CHUNKS = "path string, modified_at timestamp, first_record int, body binary"
 
 
 def read_chunks(listing: DataFrame) -> DataFrame:
@@ -26,15 +29,17 @@ def read_chunks(listing: DataFrame) -> DataFrame:
 
     def read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_systems = FileSystems()
-        for location in (path for batch in batches for path in batch["path"].to_pylist()):
-            files, path = file_systems.resolve(location)
+        for listed in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            files, path = file_systems.resolve(listed["path"][0].as_py())
             with files.open(path) as file:
                 for first_record, body in _cut(file):
-                    columns = [[location], [first_record], [body]]
-                    yield pa.record_batch(columns, schema=_CHUNK_SCHEMA)
+                    numbered = listed.append_column("first_record", pa.array([first_record], "i4"))
+                    yield numbered.append_column("body", pa.array([body], pa.binary()))
 
-    paths = spread_by_bytes(listing).select("path")
-    chunks = paths.mapInArrow(read_batches, "path string, first_record int, body binary")
+    paths = spread_by_bytes(listing).select("path", "modified_at")
+    chunks = paths.mapInArrow(read_batches, _CHUNKS)
+    # Only finding the record ends needs a file in one task. The costly parsing does not.
+    chunks = chunks.repartition(full_width(listing.sparkSession), "path", "first_record")
     return chunks.withColumn("body", decode_utf8(F.col("body")))
 
 
@@ -50,5 +55,8 @@ def _cut(file: BinaryIO) -> Iterator[tuple[int, bytes]]:
         if records:
             yield first_record, pending[:end]
             pending, first_record = pending[end:], first_record + records
+        elif len(pending) > LONGEST_RECORD_BYTES:
+            yield first_record, pending
+            pending, first_record = b"", first_record + 1
     if pending or not first_record:
         yield first_record, pending

@@ -51,11 +51,11 @@ def _refuse_foreign_files(spark: SparkSession, folder: str, partition_by: str |
 def read_csv(
     spark: SparkSession, location: str, schema: str | StructType | None = None
 ) -> DataFrame:
-    """Read a CSV file or folder with LF or CRLF record ends. Empty fields are null.
+    """Read back, unchanged, what :func:`write_csv` wrote. Empty fields are null.
 
-    The header must match the schema, so that one kind of manifest is never read as another. Without
-    a schema all columns are strings. What :func:`write_csv` wrote comes back unchanged; in a file
-    whose records end in CRLF, Spark reads a CRLF inside a field as LF.
+    ``location`` may be a glob, and the header must match the schema. CSV from any other writer goes
+    through :mod:`prosemill.sources.manifests`: Spark's reader turns a torn record into a row, and
+    can turn CRLF inside a field into LF.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     return reader.csv(location, schema)

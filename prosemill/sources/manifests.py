@@ -1,30 +1,114 @@
-"""A job's input manifest, from a CSV file or folder or from a table."""
+"""A job's input manifest, from a table or from CSV files, which are read strictly."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prosemill.sources.csv_files import read_csv
+from prosemill.functions.csv_records import split_fields
+from prosemill.operators.manifest_records import parse_records, split_into_records
+from prosemill.schemas import FILTER_MANIFEST_CSV, TEXT_MANIFEST_CSV, column_names
+from prosemill.sources.folder_scan import list_file, list_folder
 from prosemill.sources.scratch import materialize
+from prosemill.sources.storage import BOOKKEEPING, child, is_folder, qualify
+from prosemill.sources.stored_table import StoredTable
+from prosemill.sources.task_io import FileSystems
+
+_BAD_RECORDS = "source_file string, record_number int, reason string, raw_record string"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+class Manifest(NamedTuple):
+    """A manifest's good rows, and how many CSV records were quarantined instead."""
+
+    rows: DataFrame
+    bad_records: int = 0
+
+    @property
+    def losses(self) -> dict[str, int]:
+        """What a job's report must say about its input; nothing if all of it was good."""
+        return {"quarantined": self.bad_records} if self.bad_records else {}
+
+
+def csv_files(spark: SparkSession, location: str) -> DataFrame:
+    """A listing of one file, or of the ``*.csv`` in a folder and its ``subset_id=<k>`` folders."""
+    if not is_folder(spark, location):
+        return list_file(spark, location)
+    below = F.substr("path", F.lit(len(child(qualify(spark, location), "")) + 1))
+    is_part = below.rlike(r"\A(subset_id=[^/]*/)?[^/]*\.csv\z")
+    return list_folder(spark, location, recursive=True).where(is_part)
+
 
+def guess_schema(files: DataFrame) -> str:
+    """Which of the two manifests some listed CSV files hold, by the header of the largest."""
+    for row in files.orderBy(F.desc("length"), "path").take(1):
+        file_system, path = FileSystems().resolve(row.path)
+        with file_system.open(path) as file:
+            if b"md_extraction_result" in file.read(100).partition(b"\n")[0]:
+                return TEXT_MANIFEST_CSV
+    return FILTER_MANIFEST_CSV
 
-def open_manifest(spark: SparkSession, source: str | DataFrame, schema: str) -> DataFrame:
-    """A table as it is, or a CSV of that schema with the columns that a stored manifest adds.
 
-    ``written_at`` is the CSV's modification time, and ``subset_id`` comes from the ``subset_<k>``
-    folder in each path, or is 0. Multi-line CSV can neither be split nor read by column, so it is
-    parsed once, into Parquet, which also fixes each ``row_id``.
+def bad_record_table(spark: SparkSession, output: str) -> StoredTable:
+    """The CSV records that the jobs writing to ``output`` could not use, each with its reason."""
+    return StoredTable(spark, child(output, BOOKKEEPING, "bad_records"), _BAD_RECORDS)
+
+
+def open_manifest(
+    spark: SparkSession, source: str | DataFrame, schema: str, output: str
+) -> Manifest:
+    """A table as it is, or CSV files of that schema with the columns that a stored manifest adds.
+
+    Fields come back exactly, whatever line ends they hold. Records that are cut off, have the wrong
+    width or are of the wrong type, as a second header is, go to the :func:`bad_record_table`. A
+    file with another header raises, so that one kind of manifest is never read as another.
+
+    ``written_at`` is the file's modification time. ``subset_id`` comes from the ``subset_id=<k>``
+    folder of the file or the ``subset_<k>`` folder of each path, or is 0. Multi-line CSV cannot be
+    read by column, so it is parsed once, into Parquet.
     """
     if isinstance(source, DataFrame):
-        return source
-    written_at = F.col("_metadata.file_modification_time")
-    row_id = F.xxhash64("_metadata.file_path", written_at, F.monotonically_increasing_id())
-    subset_id = F.regexp_extract("pdf_path", r"/subset_(\d+)/", 1).try_cast("bigint")
-    rows = read_csv(spark, source, schema).select(
-        F.shiftrightunsigned(row_id, 2).alias("row_id"),
-        F.coalesce(subset_id, F.lit(0)).alias("subset_id"),
-        written_at.alias("written_at"),
-        "*",
+        return Manifest(source)
+    names, kind = column_names(schema), F.col("kind")
+    records = materialize(parse_records(csv_files(spark, source), schema, True), "manifest")
+
+    # A writer that was stopped early leaves a part of the header, or nothing.
+    header = F.translate("raw_record", f'"\r{_BYTE_ORDER_MARK}', "")
+    is_foreign = (kind == "header") & ~F.lit(",".join(names)).startswith(header)
+    is_bad = ~kind.isin("good", "header")
+    first_foreign = F.min(F.when(is_foreign, F.col("source_file")))
+    foreign, bad = records.agg(first_foreign, F.count_if(is_bad)).first()
+    if foreign:
+        raise ValueError(f"the header of {foreign} is not {','.join(names)}")
+    if bad:
+        quarantine = bad_record_table(spark, output)
+        found = records.where(is_bad).withColumnRenamed("kind", "reason")
+        quarantine.commit(quarantine.unseen(found, "source_file", "record_number", "raw_record"))
+
+    first_row_id = F.shiftrightunsigned(F.xxhash64("source_file", "modified_at"), 2)
+    subsets = (
+        F.regexp_extract("source_file", r"/subset_id=(\d+)/", 1).try_cast("bigint"),
+        F.regexp_extract("pdf_path", r"/subset_(\d+)/", 1).try_cast("bigint"),
+    )
+    rows = records.where(kind == "good").select(
+        (first_row_id + F.col("record_number")).alias("row_id"),
+        F.coalesce(*subsets, F.lit(0)).alias("subset_id"),
+        F.col("modified_at").alias("written_at"),
+        *names,
     )
-    return materialize(rows, "manifest")
+    return Manifest(rows, bad)
+
+
+def read_work_list(spark: SparkSession, location: str) -> DataFrame:
+    """The ``pdf_path`` column of CSV files that may have any other columns."""
+    records = split_into_records(csv_files(spark, location)).where(F.col("record").isNotNull())
+    fields = split_fields(F.ltrim("record", F.lit(_BYTE_ORDER_MARK))).alias("fields")
+    records = materialize(records.select("path", "number", fields), "work-list")
+    place = F.array_position("fields", "pdf_path").cast("int").alias("place")
+    headers = records.where(F.col("number") == 0).select("path", place)
+    if lacking := headers.where(F.col("place") == 0).first():
+        raise ValueError(f"{lacking.path} has no pdf_path column")
+    listed = records.where(F.col("number") > 0).join(headers, "path")
+    return listed.select(F.try_element_at("fields", "place").alias("pdf_path"))

@@ -1,16 +1,30 @@
-"""A Parquet table that a stopped job can never leave half written."""
+"""Parquet tables that a stopped job can never leave half written."""
 
 from __future__ import annotations
 
 import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from prosemill.operators.joins import broadcast_if_small
 from prosemill.sources.storage import child, escape_glob, exists, list_names
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)_[0-9a-f]+")
+# This many commits of equal span are merged into one.
+MERGED_COMMITS = 8
+
+_COMMIT_FOLDER = re.compile(r"commit=(?:(\d+)-)?(\d+)_[0-9a-f]+")
+
+
+class _Commit(NamedTuple):
+    """A folder that holds the rows of the commits from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
 
 
 class StoredTable:
@@ -23,55 +37,79 @@ class StoredTable:
 
     A ``narrow`` table holds a few fields per document. Its rows are regrouped before writing, or a
     scan of a million splits would leave a million tiny files.
+
+    A ``compact`` table merges its commits in tiers, like the digits of a counter. After a million
+    commits, a read opens at most 50 folders, and a row has been written seven times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, narrow: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        narrow: bool = False,
+        compact: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.narrow = narrow
-        self._known_to_writer: dict[int, str] | None = None
+        self.compact = compact
+        self._known_to_writer: list[_Commit] | None = None
 
-    def commits(self) -> dict[int, str]:
-        """The folder of each finished commit, by number. Its writer lists them only once."""
+    def _live(self) -> list[_Commit]:
+        """The finished commits that no snapshot covers. Their writer lists them only once."""
         if self._known_to_writer is not None:
             return self._known_to_writer
-        attempts = map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.folder))
-        return {
-            int(attempt[1]): child(self.folder, attempt[0])
-            for attempt in attempts
-            if attempt and exists(self.spark, child(self.folder, attempt[0], "_SUCCESS"))
-        }
+        names = filter(None, map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.folder)))
+        attempts = (_Commit(int(n[1] or n[2]), int(n[2]), child(self.folder, n[0])) for n in names)
+        live: list[_Commit] = []
+        for attempt in sorted(attempts, key=lambda commit: (-commit.last, commit.first)):
+            is_covered = live and attempt.last >= live[-1].first
+            if not is_covered and exists(self.spark, child(attempt.folder, "_SUCCESS")):
+                live.append(attempt)
+        return live[::-1]
+
+    def commits(self) -> dict[int, str]:
+        """The folders that a read opens, by the number of their last commit."""
+        return {commit.last: commit.folder for commit in self._live()}
+
+    def next_number(self) -> int:
+        """The number that the next commit gets by default."""
+        return max(self.commits(), default=-1) + 1
 
     def commit(
         self, rows: DataFrame, number: int | None = None, partition_by: str | None = None
     ) -> DataFrame:
         """Write the next commit and return its rows as stored.
 
-        With a ``number``, such as a stream's batch id, a commit that is already there is kept and
-        ``rows`` is not computed, which makes replays harmless.
+        With a ``number``, such as a stream's batch id, the newest commit is kept if it has that
+        number, and ``rows`` is not computed. That makes a replay harmless.
         """
-        finished = self.commits()
-        if number is None:
-            number = max(finished, default=-1) + 1
-        if number in finished:
-            return self._read([finished[number]])
-        folder = child(self.folder, f"commit={number:08d}_{uuid.uuid4().hex[:12]}")
+        live = self._live()
+        following = live[-1].last + 1 if live else 0
+        number = following if number is None else number
+        if number == following - 1:
+            return self._read(live[-1:])
+        if number < following:
+            raise ValueError(f"{self.folder} is past commit {number}; was its progress lost?")
+        while self.compact and self._is_full_tier(tier := live[-MERGED_COMMITS:]):
+            live = self._write(live, self._read(tier), tier[0].first, tier[-1].last, partition_by)
         stored = rows.select(*self.schema.names)
-        writer = (stored.hint("rebalance") if self.narrow else stored).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=partition_by)
-        self._known_to_writer = {**finished, number: folder}
-        return self._read([folder])
+        stored = stored.hint("rebalance") if self.narrow else stored
+        return self._read(self._write(live, stored, number, number, partition_by)[-1:])
+
+    def snapshot(self, rows: DataFrame) -> DataFrame:
+        """Write the next commit in place of all earlier ones, and return its rows as stored."""
+        return self._read(self._write([], rows.select(*self.schema.names), 0, self.next_number()))
 
     def read(self) -> DataFrame:
         """The rows of all commits."""
-        return self._read(list(self.commits().values()))
+        return self._read(self._live())
 
     def latest(self) -> DataFrame:
         """The rows of the newest commit; none if there is no commit yet."""
-        finished = self.commits()
-        return self._read([finished[max(finished)]] if finished else [])
+        return self._read(self._live()[-1:])
 
     def unseen(self, rows: DataFrame, *key: str) -> DataFrame:
         """The rows whose key is in no commit."""
@@ -79,9 +117,72 @@ class StoredTable:
             return rows
         return rows.join(self.read().select(*key).distinct(), list(key), "left_anti")
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    @staticmethod
+    def _is_full_tier(commits: list[_Commit]) -> bool:
+        spans = {commit.last - commit.first for commit in commits}
+        return len(commits) == MERGED_COMMITS and len(spans) == 1
+
+    def _write(
+        self,
+        live: list[_Commit],
+        rows: DataFrame,
+        first: int,
+        last: int,
+        partition_by: str | None = None,
+    ) -> list[_Commit]:
+        span = f"{last:08d}" if first == last else f"{first:08d}-{last:08d}"
+        new = _Commit(first, last, child(self.folder, f"commit={span}_{uuid.uuid4().hex[:12]}"))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(new.folder, partitionBy=partition_by)
+        self._known_to_writer = [*(commit for commit in live if commit.last < first), new]
+        return self._known_to_writer
+
+    def _read(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
             # The limit lets the optimizer see that there are no rows, and drop joins with them.
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*map(escape_glob, folders)).select(*self.schema.names)
+        folders = (escape_glob(commit.folder) for commit in commits)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+
+class UpsertedTable:
+    """A table of wide rows in which a change costs as much as the changed rows.
+
+    A commit holds only those, and hides the earlier rows of their ``key``. Readers find the hidden
+    rows from the keys alone. Once they outnumber the others, the table is written anew.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
+        self._changes = StoredTable(spark, folder, f"{schema}, _version bigint", compact=True)
+        self._key = key
+
+    def commits(self) -> dict[int, str]:
+        """The folders that a read opens."""
+        return self._changes.commits()
+
+    def latest(self) -> DataFrame:
+        """The current rows; none if there is no commit yet."""
+        rows = self._changes.read()
+        if len(self.commits()) > 1:
+            newest = rows.groupBy(self._key).agg(F.max("_version").alias("_newest"))
+            older = rows.join(newest, self._key).where(F.col("_version") < F.col("_newest"))
+            hidden = broadcast_if_small(older, [self._key, "_version"])
+            rows = rows.join(hidden, hidden.columns, "left_anti").select(rows.columns)
+        return rows.drop("_version")
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Store rows in place of those with the same keys, and return them as stored."""
+        if len(self.commits()) > 1:
+            counts = self._changes.read().agg(F.count("*"), F.count_distinct(self._key))
+            stored, keys = counts.first()
+            if stored > 2 * keys:
+                self.replace(self.latest())
+        return self._changes.commit(self._versioned(rows)).drop("_version")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store rows in place of the whole table, and return them as stored."""
+        return self._changes.snapshot(self._versioned(rows)).drop("_version")
+
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_version", F.lit(self._changes.next_number()).cast("bigint"))

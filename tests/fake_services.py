@@ -33,14 +33,15 @@ class Recorder:
 
 
 class FakeModel(Recorder):
-    """Goes by a text's first word: ``yes`` is relevant, and ``flaky`` times out twice."""
+    """Goes by a text's first word. ``flaky`` times out twice, and ``torn`` is cut off once."""
 
     def __call__(self, prompt: str) -> str:
         word = prompt.split("<article>")[1].split()[0]
         self.note(word)
         if word == "flaky" and self.calls()[word] <= 2:
             raise TimeoutError("no answer")
-        return json.dumps({"reasoning": "made up", "answer": word in ("yes", "flaky")})
+        reply = json.dumps({"reasoning": "made up", "answer": word in ("yes", "flaky", "torn")})
+        return reply[:20] if word == "torn" and self.calls()[word] == 1 else reply
 
 
 class FakeOcr(Recorder):

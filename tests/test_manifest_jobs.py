@@ -1,11 +1,14 @@
 """Jobs that keep manifests, and the two that run end to end, across stops and reruns."""
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from prosemill.functions.language import StopWordRule
+from prosemill.functions.markup import markdown_rules
+from prosemill.functions.pdf import python_decoder
 from prosemill.operators.documents import PageBounds
 from prosemill.operators.screening import Screening
 from prosemill.plans import conversion, end_to_end, exports, filtering, manifest_store
@@ -23,6 +26,9 @@ from tests.support import (
     INDONESIAN,
     Stopped,
     assert_same_table,
+    at,
+    file_table,
+    frame,
     make_pdf,
     make_tree,
     read_tree,
@@ -58,6 +64,16 @@ def test_merging_in_any_order_and_twice_gives_one_result(spark, awkward_dir, out
     assert quarantine(spark, output, "filter_manifest") == rows_of(pathless)
 
 
+def test_merging_one_row_writes_one_row(spark, sample_dir, output):
+    manifest = read_table(spark, sample_dir, "filter_manifest")
+    before = manifest_store.merge_filter_manifests(spark, manifest, output).rows
+    row = (-1, 1, at(days=999), before.first().pdf_path, 3, None, "x")
+    newer = frame(spark, [row], "filter_manifest")
+    after = manifest_store.merge_filter_manifests(spark, newer, output).rows
+    assert after.count() == before.count() and rows_of(after.exceptAll(before)) == rows_of(newer)
+    assert spark.read.parquet(f"{output}/filter_manifest").count() == before.count() + 1
+
+
 def test_resuming_converts_no_kept_document_and_then_changes_nothing(spark, awkward_dir, output):
     stored = read_table(spark, awkward_dir, "text_manifest")
     wanted = read_table(spark, awkward_dir, "filter_manifest")
@@ -72,6 +88,10 @@ def test_resuming_converts_no_kept_document_and_then_changes_nothing(spark, awkw
         assert asked == set(rows_of(rows.where("action IN ('added', 'retried')"), "pdf_path"))
         assert rows.select("row_id").distinct().count() == rows.count()
     assert converter.asked[1] < converter.asked[0]
+    current = conversion.text_manifest_table(spark, output).latest()
+    assert rows_of(current, *texts) == rows_of(second, *texts)
+    written = spark.read.parquet(f"{output}/text_manifest").count()
+    assert written == first.count() + len(converter.asked[1])
     assert quarantine(spark, output, "text_manifest") == rows_of(stored.where("pdf_path IS NULL"))
 
 
@@ -82,6 +102,17 @@ def test_recleaning_touches_only_the_text_and_only_once(spark, awkward_dir, outp
     assert again.report["changed"] == 0
     others = stored.columns[:-1]
     assert rows_of(again.rows, *others) == rows_of(stored, *others)
+    assert conversion.reclean_text_manifest(spark, again.rows, output).report["changed"] == 0
+
+
+def test_stored_text_manifest_refuses_another_one(spark, empty_dir, output):
+    first, other = (frame(spark, [(1, 1, at(), "a", 3, md, "")], "text_manifest") for md in "xy")
+    conversion.reclean_text_manifest(spark, first, output)
+    with pytest.raises(ValueError, match="another text manifest"):
+        conversion.reclean_text_manifest(spark, other, output)
+    wanted, ocr = frame(spark, [], "filter_manifest"), recorded_ocr(spark, empty_dir)
+    with pytest.raises(ValueError, match="another text manifest"):
+        conversion.resume_text_manifest(spark, other, wanted, output, ocr)
 
 
 def test_work_list_restricts_the_next_filter_run(spark, awkward_dir, output):
@@ -132,6 +163,25 @@ def test_restart_of_the_whole_job_skips_finished_stages(spark, tmp_path, output)
         run(PageBounds(min_pages=6))
 
 
+@pytest.mark.parametrize("changed", ["source", "decoder", "judge", "rule_set"])
+def test_run_with_other_input_or_settings_is_no_restart(spark, empty_dir, output, changed):
+    def start(changed=None):
+        files = file_table(spark, {"b.pdf" if changed == "source" else "a.pdf": make_pdf("x")})
+        pages = (lambda _: ["x"]) if changed == "decoder" else (lambda _: ["y"])
+        rule = replace(StopWordRule(), excerpt_chars=9 if changed == "judge" else None)
+        screening = Screening(StopWordJudge(rule), decoder=python_decoder(pages))
+        rules = markdown_rules("Figure" if changed == "rule_set" else "Gambar")
+        with stop_at(end_to_end, "run_unfinished"):
+            ocr = recorded_ocr(spark, empty_dir)
+            end_to_end.folder_to_training_text(spark, files, output, screening, ocr, rules)
+
+    for _ in range(2):
+        with pytest.raises(Stopped):
+            start()
+    with pytest.raises(ValueError, match=f"another {changed};"):
+        start(changed)
+
+
 def test_offline_job_writes_every_output_by_subset(spark, tmp_path, output):
     relevant, rejected = make_pdf(INDONESIAN, "(1)", ""), make_pdf(*[ENGLISH] * 3)
     files = {"x/a.pdf": relevant, "y/a.pdf": rejected, "y/b.pdf": relevant, "y/c.pdf": b"<html>"}
@@ -157,3 +207,9 @@ def test_offline_job_writes_every_output_by_subset(spark, tmp_path, output):
     first_manifest = read_csv(spark, first_folder, FILTER_MANIFEST_CSV)
     assert rows_of(first_manifest, "is_relevant") == [(False,), (True,)]
     assert {"subset_id=1", "subset_id=2"} <= set(os.listdir(f"{output}/training.csv"))
+    assert result.report["collate"] == {"found": 4, "copied": 3, "rejected": {"unreadable": 1}}
+    merged = manifest_store.merge_filter_manifests(spark, f"{output}/filter_manifest.csv", output)
+    assert rows_of(merged.rows, "subset_id") == [(1,), (1,), (2,)]
+    make_tree(tmp_path / "scrape", {"new.pdf": relevant})
+    with pytest.raises(ValueError, match="another source"):
+        run()

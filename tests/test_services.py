@@ -6,7 +6,7 @@ import pytest
 
 from prosemill.operators.screening import Screening
 from prosemill.plans.conversion import build_text_manifest
-from prosemill.plans.filtering import build_filter_manifest, screened_table
+from prosemill.plans.filtering import build_filter_manifest, list_unsettled_files, screened_table
 from prosemill.reports.ocr import job_timings
 from prosemill.schemas import FILTER_MANIFEST_CSV, TEXT_MANIFEST_CSV, column_names
 from prosemill.services.judges import HostedModel
@@ -62,6 +62,28 @@ def test_model_is_asked_once_per_gated_text_and_again_only_after_a_failure(spark
     assert rows_of(written) == rows_of(second.rows)
 
 
+def test_work_list_rerun_asks_again_and_keeps_the_other_rows(spark, tmp_path):
+    texts = {"a.pdf": "yes", "b.pdf": "torn", "c.pdf": "no", "copy.pdf": "yes"}
+    files = file_table(spark, {name: make_pdf(text, "", "") for name, text in texts.items()})
+    model, output = FakeModel(tmp_path / "calls"), str(tmp_path / "run [1]")
+    hosted = HostedModel(model.connect, str(tmp_path / "log"), limits=QUICK)
+
+    def verdicts(work_list=None):
+        result = build_filter_manifest(spark, files, output, Screening(hosted), work_list)
+        return [verdict for _, verdict in rows_of(result.rows, "pdf_path", "is_relevant")]
+
+    def unsettled():
+        listed = list_unsettled_files(spark, files, hosted.log(spark).read(), output)
+        return rows_of(listed.rows, "pdf_path", "reason")
+
+    assert verdicts() == verdicts() == [True, False, False, True]
+    assert model.calls() == {"yes": 1, "torn": 1, "no": 1}
+    assert unsettled() == [("b.pdf", "fallback"), ("copy.pdf", "never_asked")]
+    assert verdicts(f"{output}/work_list.csv") == [True, True, False, True]
+    assert model.calls() == {"yes": 1, "torn": 2, "no": 1}
+    assert unsettled() == []
+
+
 def test_replies_of_finished_waves_survive_a_stop(spark, tmp_path):
     rows = [(f"{number}.pdf", f"word{number}", None) for number in range(12)]
     documents = frame(spark, rows, "pdf_path string, ocr_text string, error string")

@@ -8,15 +8,15 @@ from unittest.mock import Mock
 
 import pytest
 from pyarrow import fs as arrow_fs
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from prosemill.schemas import FILTER_MANIFEST_CSV, TEXT_MANIFEST_CSV
-from prosemill.sources import folder_scan
+from prosemill.sources import folder_scan, stored_table
 from prosemill.sources.csv_files import read_csv, write_csv
 from prosemill.sources.file_sink import place_files, stage_files, write_files
 from prosemill.sources.scratch import checkpoint, scratch_folder
-from prosemill.sources.stored_table import StoredTable
-from prosemill.sources.task_io import FileSystems, RemoteFiles
+from prosemill.sources.stored_table import StoredTable, UpsertedTable
+from prosemill.sources.task_io import FileSystems, MountedFiles, RemoteFiles
 from tests.awkward_corpus import scramble
 from tests.support import START, file_table, frame, make_tree, read_tree, rows_of
 
@@ -50,6 +50,20 @@ def test_flat_listing_ignores_subfolders(spark, tmp_path):
     assert rows_of(folder_scan.list_folder(spark, root)) == [(f"file:{root}/.hidden", START, 1)]
 
 
+def test_files_of_one_flat_folder_are_examined_in_several_tasks(spark, tmp_path, monkeypatch):
+    class TellingItsTask(MountedFiles):
+        def resolve(self, location):
+            return self, location.removeprefix("file:")
+
+        def describe(self, path):
+            return 0, TaskContext.get().partitionId()
+
+    monkeypatch.setattr(folder_scan, "FileSystems", TellingItsTask)
+    root = make_tree(tmp_path, {f"{number}.pdf": b"" for number in range(60)})
+    per_task = rows_of(folder_scan.list_folder(spark, root).groupBy("length").count(), "count")
+    assert len(per_task) == spark.sparkContext.defaultParallelism and max(per_task) < (40,)
+
+
 def test_names_that_are_not_utf8_show_up_as_unreadable(spark, tmp_path):
     names = map(os.fsdecode, [b"caf\xe9/a.pdf", b"th\xe9.pdf"])
     root = make_tree(tmp_path, dict.fromkeys(names, b"x"))
@@ -119,18 +133,6 @@ def test_csv_gives_back_every_value_but_the_empty_string(spark, output, width):
     assert rows_of(read_csv(spark, output, schema)) == rows_of(expected)
 
 
-def test_crlf_csv_is_read_with_lf_line_ends_and_capitalised_booleans(spark, tmp_path):
-    header = b"pdf_path,page_count,is_relevant,ocr_text\r\n"
-    body = header + b'a,3,True,"x\n""y""\r\nz\\"\r\nb,,False,\r\n'
-    folder = make_tree(tmp_path, {"m.csv": body})
-    assert rows_of(read_csv(spark, folder, FILTER_MANIFEST_CSV)) == [
-        ("a", 3, True, 'x\n"y"\nz\\'),
-        ("b", None, False, None),
-    ]
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, folder, TEXT_MANIFEST_CSV).collect()
-
-
 def test_csv_replaces_an_export_but_nothing_else(spark, output):
     write_csv(spark.range(9), output)
     write_csv(spark.range(2), output)
@@ -160,6 +162,31 @@ def test_numbered_commit_is_written_once(spark, output):
     assert rows_of(table.commit(spark.range(9), number=4)) == rows_of(table.read()) == [(0,)]
 
 
+def test_compact_table_opens_few_folders_and_loses_no_row(spark, output, monkeypatch):
+    def table():
+        return StoredTable(spark, output, "id bigint", compact=True)
+
+    monkeypatch.setattr(stored_table, "MERGED_COMMITS", 3)
+    for number in range(13):
+        table().commit(spark.range(number, number + 1), number)
+        assert len(table().commits()) <= 5
+    assert list(table().commits()) == [8, 11, 12]
+    assert rows_of(table().commit(spark.range(99), number=12)) == [(12,)]
+    assert rows_of(table().read()) == [(number,) for number in range(13)]
+    with pytest.raises(ValueError, match="past commit 0"):
+        table().commit(spark.range(99), number=0)
+
+
+def test_upserts_hide_earlier_rows_until_the_table_is_written_anew(spark, output):
+    schema = "key string, value int"
+    table = UpsertedTable(spark, output, schema, key="key")
+    table.upsert(frame(spark, [("a", 0), ("b", 0)], schema))
+    for value, folders in enumerate([2, 3, 4, 2], start=1):
+        table.upsert(frame(spark, [("a", value)], schema))
+        assert rows_of(table.latest()) == [("a", value), ("b", 0)]
+        assert len(table.commits()) == folders
+
+
 def test_scratch_is_in_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = Mock(**{"conf.get.return_value": None})

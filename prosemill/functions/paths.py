@@ -53,6 +53,11 @@ def without_copy_number(name_stem: Column) -> Column:
     return F.regexp_replace(name_stem, _COPY_SUFFIX, "")
 
 
+def name_family(name: Column) -> Column:
+    """What a name has in common with all its numbered copies, and with theirs."""
+    return F.regexp_replace(name, "_[0-9]++", "")
+
+
 def rebase(path: Column, folder: str) -> Column:
     """The path's file name under another folder."""
     return F.concat(F.lit(folder.rstrip("/") + "/"), file_name(path))

@@ -7,15 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prosemill.functions.paths import file_name, name_family
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.operators.documents import pdf_files, validate
+from prosemill.operators.joins import broadcast_if_small
 from prosemill.operators.naming import assign_unique_names
 from prosemill.operators.ordering import rows_at
 from prosemill.plans.copy_log import CopyLog
 from prosemill.plans.results import JobResult, finish
 from prosemill.sources.csv_files import write_csv
 from prosemill.sources.file_sink import stage_files
-from prosemill.sources.folder_scan import list_folder, open_files
+from prosemill.sources.folder_scan import list_paths, open_files
 from prosemill.sources.storage import BOOKKEEPING, child, exists
 from prosemill.sources.stored_table import StoredTable
 
@@ -42,7 +44,8 @@ class CollatedFolder:
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame | None = None):
         def records(name: str, schema: str) -> StoredTable:
-            return StoredTable(spark, child(folder, BOOKKEEPING, name), schema, narrow=True)
+            location = child(folder, BOOKKEEPING, name)
+            return StoredTable(spark, location, schema, narrow=True, compact=True)
 
         self.spark = spark
         self.folder = folder
@@ -55,7 +58,7 @@ class CollatedFolder:
         """Listings of the files that the folder and its catalog hold now."""
         listings = [] if self.catalog is None else [self.catalog]
         if exists(self.spark, self.folder):
-            listings.append(list_folder(self.spark, self.folder))
+            listings.append(list_paths(self.spark, self.folder))
         return [listing.select("path") for listing in listings]
 
     def add(
@@ -68,15 +71,24 @@ class CollatedFolder:
         new_files, earlier = self.log.divide(candidates)
         checked = self.checks.commit(check_and_stage(new_files, self.folder, decoder))
         valid = checked.where("is_valid")
-
-        promised = self.names.read().select(F.col("dest_name").alias("path"))
-        taken = reduce(DataFrame.union, present, promised)
-        self.names.commit(assign_unique_names(self.names.unseen(valid, "path"), taken))
-
-        receipts = self.log.place(valid.join(self.names.read(), "path"), F.col("dest_name"))
+        named = valid.join(self._name(valid, present), "path")
+        receipts = self.log.place(named, F.col("dest_name"))
         rejected = checked.where(~F.col("is_valid")).select("path", "status")
         return receipts.unionByName(earlier), rejected
 
+    def _name(self, valid: DataFrame, present: list[DataFrame]) -> DataFrame:
+        """Each file's stored ``dest_name``. Earlier names move only if they can clash."""
+        given = self.names.read()
+        taken = reduce(DataFrame.union, present, given.select(F.col("dest_name").alias("path")))
+        if not self.names.commits():
+            return self.names.commit(assign_unique_names(valid, taken))
+        family = name_family(file_name(F.col("path")))
+        own = broadcast_if_small(valid.withColumn("family", family), ["path", "family"])
+        promised = given.join(own, "path", "left_semi")
+        rivals = taken.withColumn("family", family).join(own.drop("path"), "family", "left_semi")
+        unnamed = valid.join(promised, "path", "left_anti")
+        return self.names.commit(assign_unique_names(unnamed, rivals)).union(promised)
+
     def listing(self) -> DataFrame:
         """The copied files as a source for later jobs, which spares listing one huge folder."""
         named = self.log.copied().where(~F.col("set_aside"))
@@ -100,6 +112,7 @@ def collate_pdfs(
 
     ``max_files`` makes a trial run over the first candidates by path, valid or not; ``None`` and 0
     mean all. The rows say for each ``source_path`` whether it was ``copied``, and under which name.
+    A valid file whose name the storage refuses is ``set_aside`` at its ``stored_path`` instead.
     """
     candidates = pdf_files(open_files(spark, source, recursive=True))
     if max_files:
@@ -109,7 +122,8 @@ def collate_pdfs(
     rows = (
         receipts.withColumn("status", F.lit("valid"))
         .unionByName(rejected, allowMissingColumns=True)
-        .withColumn("copied", F.col("status") == "valid")
+        .withColumn("copied", (F.col("status") == "valid") & ~F.col("set_aside"))
+        .withColumn("dest_name", F.when(F.col("copied"), F.col("dest_name")))
         .withColumnRenamed("path", "source_path")
     )
     counts = rows.agg(

@@ -17,7 +17,8 @@ class CopyLog:
     def __init__(self, spark: SparkSession, folder: str, columns: str):
         self.folder = folder
         schema = f"path string, {columns}, {RECEIPT}"
-        self.table = StoredTable(spark, child(folder, BOOKKEEPING, "copies"), schema, narrow=True)
+        location = child(folder, BOOKKEEPING, "copies")
+        self.table = StoredTable(spark, location, schema, narrow=True, compact=True)
 
     def copied(self) -> DataFrame:
         """The receipts of all runs. A file whose bytes could not be read does not count."""
@@ -28,8 +29,9 @@ class CopyLog:
         copied = self.copied()
         if not self.table.commits():
             return files, copied
-        missing = broadcast_if_small(files.join(copied, "path", "left_anti"), "path")
-        return files.join(missing, "path", "left_semi"), copied.join(files, "path", "left_semi")
+        earlier = copied.join(broadcast_if_small(files, "path"), "path", "left_semi")
+        missing = broadcast_if_small(files.join(earlier, "path", "left_anti"), "path")
+        return files.join(missing, "path", "left_semi"), earlier
 
     def place(self, staged: DataFrame, name: Column) -> DataFrame:
         """Give staged files their names, and return their stored receipts."""

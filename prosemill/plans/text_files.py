@@ -14,11 +14,12 @@ from prosemill.operators.ocr_jobs import download_succeeded
 from prosemill.plans.results import JobResult, finish
 from prosemill.sources.file_sink import RECEIPT, write_files
 from prosemill.sources.folder_scan import list_folder, read_bytes, with_content
+from prosemill.sources.scratch import materialize
 from prosemill.sources.storage import BOOKKEEPING, child
 from prosemill.sources.stored_table import StoredTable
 
 _WRITTEN = f"pdf_id string, output_name string, {RECEIPT}"
-_BRACE_JOURNAL = "pdf_id string, sha256 string, final_text string, groups_removed bigint"
+_BRACE_JOURNAL = "pdf_id string, sha256 string, groups_removed bigint"
 
 
 def read_text_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
@@ -96,9 +97,9 @@ def remove_braces_in_place(
 ) -> JobResult:
     """Strip the innermost brace groups from every ``.txt`` file of a folder, exactly once.
 
-    A second pass would take the next level of braces too. So each result goes into a journal before
-    its file is replaced, and a file whose content is a journalled result is left alone. The rows
-    are the texts that this run finished.
+    A second pass would take the next level of braces too. So each result's digest goes into a
+    journal before its file is replaced, and a file whose content is a journalled result is left
+    alone. The rows are all the texts, whichever run finished them.
 
     Pass a cleaning job's rows as ``written`` to take just its files, without listing the folder.
     """
@@ -107,12 +108,21 @@ def remove_braces_in_place(
         texts = read_text_files(spark, folder, ".txt")
     else:
         texts = with_written_text(written).select("pdf_id", F.col("clean_text").alias("body"))
-    texts = texts.withColumn("sha256", F.sha2("body", 256))
-    stripped = journal.unseen(texts, "pdf_id", "sha256").select(
-        "pdf_id",
-        markup.remove_braces(F.col("body")).alias("final_text"),
-        markup.count_brace_groups(F.col("body")).alias("groups_removed"),
+    body, is_new = F.col("body"), F.col("earlier").isNull()
+    removed = F.max("groups_removed").alias("earlier")
+    earlier = journal.read().groupBy("pdf_id", "sha256").agg(removed)
+    stripped = (
+        texts.withColumn("sha256", F.sha2(body, 256))
+        .join(earlier, ["pdf_id", "sha256"], "left")
+        .select(
+            "pdf_id",
+            F.when(is_new, markup.remove_braces(body)).otherwise(body).alias("final_text"),
+            F.coalesce("earlier", markup.count_brace_groups(body)).alias("groups_removed"),
+            is_new.alias("is_new"),
+        )
     )
-    rows = journal.commit(stripped.withColumn("sha256", F.sha2("final_text", 256)))
-    changed = rows.where(F.col("groups_removed") > 0).withColumnRenamed("final_text", "text")
-    return finish("remove_braces", folder, rows, replaced=_write_texts(changed, folder).count())
+    rows = materialize(stripped, "stripped-texts")
+    changed = rows.where(F.col("is_new") & (F.col("groups_removed") > 0))
+    journal.commit(changed.withColumn("sha256", F.sha2("final_text", 256)))
+    replaced = _write_texts(changed.withColumnRenamed("final_text", "text"), folder).count()
+    return finish("remove_braces", folder, rows.drop("is_new"), replaced=replaced)

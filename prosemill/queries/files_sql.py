@@ -3,7 +3,7 @@
 from prosemill.queries.common_sql import ANY_CASE_PDF, LOWER_CASE_PDF, SPACE, name_of
 
 
-def _documents(table: str) -> str:
+def documents(table: str) -> str:
     """The table's files with ``pages``: null if unreadable, with a null for each damaged page."""
     return rf"""
     SELECT * EXCLUDE (source), CASE
@@ -69,7 +69,7 @@ def text_layers(table: str) -> str:
         SELECT *, coalesce(len(pages), 0)::INT AS page_count, CASE
             WHEN pages IS NULL THEN 'unreadable file'
             WHEN list_count(pages) < len(pages) THEN 'damaged page' END AS error
-        FROM ({_documents(table)}))
+        FROM ({documents(table)}))
     """
 
 
@@ -77,7 +77,7 @@ PDF_PAGES = f"""
 SELECT path, page_number::INT AS page_number, page_text IS NULL AS damaged, page_text
 FROM (
     SELECT path, generate_subscripts(pages, 1) AS page_number, unnest(pages) AS page_text
-    FROM ({_documents("scraped_files")}))
+    FROM ({documents("scraped_files")}))
 """
 
 PDF_TEXT = text_layers("collated_files")
@@ -94,7 +94,7 @@ FROM (
     FROM (
         SELECT *, list_filter(
             pages, lambda page: page IS NULL OR NOT regexp_full_match(page, '{SPACE}*')) AS telling
-        FROM ({_documents("scraped_files")}) WHERE {ANY_CASE_PDF}))
+        FROM ({documents("scraped_files")}) WHERE {ANY_CASE_PDF}))
 """
 
 VALID_PATHS = f"SELECT path FROM ({PDF_VALIDITY}) WHERE is_valid"
@@ -104,12 +104,21 @@ UNIQUE_FILE_NAMES = unique_names(f"SELECT path FROM scraped_files WHERE {ANY_CAS
 COLLATED_PDFS = f"""
 SELECT source_path, dest_name, modified_at, sha256(content) AS content_sha256
 FROM ({unique_names(VALID_PATHS)}) JOIN scraped_files ON path = source_path
+WHERE strlen(dest_name) < 256
 """
 
 TRIAL_COLLATION = f"""
 WITH trial AS (FROM ({PDF_VALIDITY}) ORDER BY path LIMIT 100)
-SELECT path AS source_path, is_valid AS copied, dest_name
-FROM trial LEFT JOIN ({unique_names("SELECT path FROM trial WHERE is_valid")}) ON path = source_path
+SELECT path AS source_path, dest_name IS NOT NULL AS copied, dest_name
+FROM trial LEFT JOIN ({unique_names("SELECT path FROM trial WHERE is_valid")})
+ON path = source_path AND strlen(dest_name) < 256
+"""
+
+CONTENT_REPRESENTATIVES = f"""
+SELECT sha256(content) AS content_sha256, min(path) AS pdf_path, count(*) AS files,
+       coalesce(any_value(len(pages)), 0)::INT AS page_count,
+       page_count * (files - 1) AS pages_saved
+FROM ({documents("collated_files")}) WHERE {ANY_CASE_PDF} AND content IS NOT NULL GROUP BY content
 """
 
 SUBSET_COPIES = f"""

@@ -67,6 +67,16 @@ def test_collation_that_stopped_before_its_receipts_copies_nothing_twice(spark,
     assert read_tree(journals) == COLLATED | added
 
 
+def test_file_whose_new_name_is_too_long_counts_as_set_aside_only(spark, tmp_path, output):
+    name, pdf = "x" * 251 + ".pdf", make_pdf("text")
+    scrape = make_tree(tmp_path / "scrape", {f"a/{name}": pdf, f"b/{name}": pdf})
+    result = collate.collate_pdfs(spark, scrape, output)
+    assert result.report == {"found": 2, "copied": 1, "set_aside": 1}
+    assert rows_of(result.rows, "dest_name", "copied") == [(name, True), (None, False)]
+    ((kept_at,),) = rows_of(result.rows.where("set_aside"), "stored_path")
+    assert Path(kept_at.removeprefix("file:")).read_bytes() == pdf
+
+
 @pytest.mark.parametrize(("max_files", "found", "copied"), [(2, 2, 1), (0, 5, 3)])
 def test_cap_applies_before_validation(spark, scrape, output, max_files, found, copied):
     report = collate.collate_pdfs(spark, scrape, output, max_files).report
@@ -128,7 +138,9 @@ def test_brace_pass_strips_no_text_twice(spark, tmp_path, output):
     with stop_at(text_files, "write_files", before=replace_one_file), pytest.raises(Stopped):
         text_files.remove_braces_in_place(spark, output)
     for replaced in (1, 0):
-        assert text_files.remove_braces_in_place(spark, output).report == {"replaced": replaced}
+        result = text_files.remove_braces_in_place(spark, output)
+        assert result.report == {"replaced": replaced}
+        assert rows_of(result.rows) == [("a", "a{bd}e", 1), ("b", "{} y", 1), ("c", "z", 0)]
         assert read_tree(output) == once
 
     text_files.clean_mmd_files(spark, source, output)

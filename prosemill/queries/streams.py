@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the stored tables until they have caught up."""
+"""The streaming jobs, rehearsed on stored tables that are cut into a few batches, at any size."""
 
 from __future__ import annotations
 
@@ -11,24 +11,31 @@ from prosemill.sources.scratch import scratch_folder
 from prosemill.sources.storage import child
 from prosemill.sources.tables import read_table
 from prosemill.streaming import files, monitors, texts
-from prosemill.streaming.runtime import backfill_options, replay_table
+from prosemill.streaming.runtime import backfill_options, cut_into_batches
+
+BATCHES = 3
+
+
+def _replay(spark: SparkSession, data_dir: str, table: str, output: str) -> DataFrame:
+    rows = read_table(spark, data_dir, table)
+    return cut_into_batches(rows, table, child(output, "replay", table), BATCHES)
 
 
 def stream_collate_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collate scraped files as they arrive, with names that stay unique across batches."""
     output = scratch_folder(spark, "stream-collated")
     destination = child(output, "journals")
-    scraped = replay_table(spark, data_dir, "scraped_files", output)
+    scraped = _replay(spark, data_dir, "scraped_files", output)
     catalog = read_table(spark, data_dir, "collated_files")
     files.start_collation(scraped, destination, catalog).awaitTermination()
-    copies = CollatedFolder(spark, destination).log.copied()
+    copies = CollatedFolder(spark, destination).log.copied().where(~F.col("set_aside"))
     return copies.select(F.col("path").alias("source_path"), "dest_name", "content_sha256")
 
 
 def stream_filter_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the filter manifest as PDFs land in the collated folder."""
     output = scratch_folder(spark, "stream-filtered")
-    collated = replay_table(spark, data_dir, "collated_files", output)
+    collated = _replay(spark, data_dir, "collated_files", output)
     screening = recorded_screening(spark, data_dir, reused=True)
     files.start_filtering(collated, output, screening).awaitTermination()
     return files.read_filter_manifest(spark, output)
@@ -37,7 +44,7 @@ def stream_filter_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean downloads as they arrive, setting the failed ones aside."""
     output = scratch_folder(spark, "stream-cleaned")
-    downloads = replay_table(spark, data_dir, "markdown_files", output)
+    downloads = _replay(spark, data_dir, "markdown_files", output)
     texts.start_cleaning(downloads, output).awaitTermination()
     return texts.clean_text_table(spark, output).read()
 
@@ -45,8 +52,8 @@ def stream_clean_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_converted_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each submitted PDF its clean text as soon as both its submission and download are in."""
     output = scratch_folder(spark, "stream-converted")
-    submissions = replay_table(spark, data_dir, "ocr_submissions", output)
-    downloads = replay_table(spark, data_dir, "markdown_files", output)
+    submissions = _replay(spark, data_dir, "ocr_submissions", output)
+    downloads = _replay(spark, data_dir, "markdown_files", output)
     options = backfill_options(spark, data_dir, "ocr_submissions")
     texts.start_pairing(submissions, downloads, output, options=options).awaitTermination()
     return texts.converted_text_table(spark, output).read()
@@ -55,7 +62,7 @@ def stream_converted_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ocr_job_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every OCR job from the poll stream, and flag those that hang."""
     output = scratch_folder(spark, "stream-jobs")
-    polls = replay_table(spark, data_dir, "ocr_polls", output)
+    polls = _replay(spark, data_dir, "ocr_polls", output)
     options = backfill_options(spark, data_dir, "ocr_polls")
     monitors.start_job_tracking(polls, output, options).awaitTermination()
     return monitors.read_job_status(spark, output)
@@ -64,7 +71,7 @@ def stream_ocr_job_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count verdicts, failed calls and malformed replies per hour while the filter runs."""
     output = scratch_folder(spark, "stream-verdicts")
-    replies = replay_table(spark, data_dir, "model_replies", output)
+    replies = _replay(spark, data_dir, "model_replies", output)
     options = backfill_options(spark, data_dir, "model_replies")
     monitors.start_verdict_counting(replies, output, options=options).awaitTermination()
     return monitors.read_hourly_verdicts(spark, output)

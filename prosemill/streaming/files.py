@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.operators.documents import pdf_files
-from prosemill.operators.screening import Screening, manifest_rows
+from prosemill.operators.screening import SCREENED, Screening, manifest_rows
 from prosemill.plans.collate import CollatedFolder
-from prosemill.plans.filtering import screened_table
 from prosemill.sources.storage import child
 from prosemill.sources.stored_table import StoredTable
 from prosemill.sources.tables import use_all_cores
@@ -38,16 +37,20 @@ def start_collation(
     return start(pdf_files(scraped), collate, progress_folder(destination, "collate"), options)
 
 
+def _screened_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, child(output, "screened"), SCREENED, compact=True)
+
+
 def _batch_count_table(spark: SparkSession, output: str) -> StoredTable:
     schema = "batch_id int, seen bigint, kept bigint"
-    return StoredTable(spark, child(output, "batch_counts"), schema)
+    return StoredTable(spark, child(output, "batch_counts"), schema, compact=True)
 
 
 def start_filtering(
     collated: DataFrame, output: str, screening: Screening, options: RunOptions = RunOptions()
 ) -> StreamingQuery:
     """Extend the filter manifest batch by batch."""
-    table = screened_table(collated.sparkSession, output)
+    table = _screened_table(collated.sparkSession, output)
     batch_counts = _batch_count_table(collated.sparkSession, output)
 
     def screen(batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +68,7 @@ def start_filtering(
 
 def read_filter_manifest(spark: SparkSession, output: str) -> DataFrame:
     """The manifest that :func:`start_filtering` has built so far."""
-    return manifest_rows(screened_table(spark, output).read())
+    return manifest_rows(_screened_table(spark, output).read())
 
 
 def read_batch_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Live views of the two services' logs.
 
 A log row counts however late it comes, so these jobs keep a few fields of state per OCR job and per
-reply. Run them with Spark's RocksDB state store once that outgrows the executors' memory.
+reply. The state lies in RocksDB, so it is not limited by the executors' memory.
 """
 
 from __future__ import annotations

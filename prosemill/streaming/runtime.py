@@ -7,62 +7,60 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from prosemill.operators.ordering import latest_per_key
 from prosemill.schemas import TABLES
-from prosemill.sources.storage import BOOKKEEPING, child
+from prosemill.session import temporary_settings
+from prosemill.sources.storage import BOOKKEEPING, child, escape_glob
 from prosemill.sources.stored_table import StoredTable
-from prosemill.sources.tables import read_table, table_location
+from prosemill.sources.tables import read_table
 
 FILES_PER_BATCH = 1_000
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+# State grows with the log, so it lives on disk, and a batch saves only its changes to it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def _file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int
+) -> DataFrame:
+    """The rows of Parquet files as they land in a folder.
+
+    Spark reads a batch once for each of its paths that has a bracket or another glob character. A
+    folder with such a name is therefore read one file at a time; the files need plain names.
+    """
+    if escape_glob(folder) != folder:
+        files_per_batch = 1
     # By default Spark ignores a file that is a week older than the newest; a late one must count.
     limits = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**limits)
+    return spark.readStream.schema(schema).options(**limits).parquet(escape_glob(folder))
 
 
 def landing_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of Parquet files as they land in a folder, with that table's declared schema."""
-    return _file_reader(spark, TABLES[table], files_per_batch).parquet(folder)
+    """A :func:`parquet_stream` of a corpus table. It also backfills from a stored one, in place."""
+    return parquet_stream(spark, folder, TABLES[table], files_per_batch)
 
 
-def folder_stream(
-    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The files that appear below a folder, as rows of a file table.
-
-    Unlike the batch jobs' listing, Spark's skips empty files and names starting with . or _.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = _file_reader(spark, schema, files_per_batch).option("recursiveFileLookup", True)
-    files = reader.format("binaryFile").load(root)
-    return files.withColumnRenamed("modificationTime", "modified_at")
-
-
-def replay_table(
-    spark: SparkSession, data_dir: str, table: str, output: str, batches: int = 3
-) -> DataFrame:
-    """A stored corpus table as a stream of at least ``batches`` batches, to backfill a job.
+def cut_into_batches(rows: DataFrame, table: str, folder: str, batches: int) -> DataFrame:
+    """A corpus table's rows as a stream of about that many batches, to rehearse a job.
 
-    A file stream advances by whole files. A table of enough files is read where it lies; one of too
-    few is first cut into more, once, among the records of the job that writes to ``output``.
+    A file stream advances by whole files. So the rows are first copied, without a shuffle, into
+    enough files in a new ``folder``. A table that has many files already needs no copy: give it to
+    :func:`landing_stream`.
     """
-    rows = read_table(spark, data_dir, table)
-    folder, files = table_location(data_dir, table), len(rows.inputFiles())
-    if files < max(batches, 2):
-        staged = StoredTable(spark, child(output, "replay", table), TABLES[table])
-        files = batches * rows.rdd.getNumPartitions() or batches
-        staged.commit(rows.repartition(files), number=0)
-        folder = staged.commits()[0]
-    files_per_batch = min(files // batches, FILES_PER_BATCH)
-    return landing_stream(spark, folder, table, files_per_batch)
+    spark = rows.sparkSession
+    rows.write.option("maxRecordsPerFile", -(-rows.count() // batches)).parquet(folder)
+    files = len(spark.read.schema(rows.schema).parquet(escape_glob(folder)).inputFiles())
+    return landing_stream(spark, folder, table, max(files // batches, 1))
 
 
 @dataclass(frozen=True)
@@ -100,14 +98,10 @@ def start(
     """Start saving a stream's batches, from where the ``progress`` folder says it last stopped."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(save).trigger(**trigger)
-    settings = stream.sparkSession.conf
-    session_width = settings.get(_SHUFFLE_WIDTH)
-    # A query copies the session's settings as it starts, and has no option of its own for this one.
-    settings.set(_SHUFFLE_WIDTH, options.state_partitions or session_width)
-    try:
+    width = {_SHUFFLE_WIDTH: options.state_partitions} if options.state_partitions else {}
+    # A query copies the session's settings as it starts.
+    with temporary_settings(stream.sparkSession, _STATE_ON_DISK | width):
         return writer.start(checkpointLocation=progress)
-    finally:
-        settings.set(_SHUFFLE_WIDTH, session_width)
 
 
 class UpdatedTable:
@@ -118,7 +112,7 @@ class UpdatedTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
-        self.updates = StoredTable(spark, folder, f"{schema}, batch_id bigint")
+        self.updates = StoredTable(spark, folder, f"{schema}, batch_id bigint", compact=True)
         self.key = key
 
     def save(self, changed: DataFrame, batch_id: int) -> None:

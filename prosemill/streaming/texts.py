@@ -10,25 +10,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from prosemill.functions.markup import MARKDOWN_RULES, Rule, apply_rules
-from prosemill.operators.joins import lookup
+from prosemill.operators.joins import broadcast_if_small, lookup
 from prosemill.operators.ocr_jobs import download_succeeded, submitted_jobs
 from prosemill.schemas import TABLES
-from prosemill.sources.scratch import checkpoint
-from prosemill.sources.storage import child
+from prosemill.sources.storage import BOOKKEEPING, child
 from prosemill.sources.stored_table import StoredTable
-from prosemill.sources.tables import read_parquet_files, use_all_cores
+from prosemill.sources.tables import use_all_cores
 from prosemill.streaming.runtime import RunOptions, progress_folder, start
 
+_TEXT = "extracted_meaningful_text"
+_PAIRS = (
+    f"submission_id bigint, pdf_path string, pdf_id string, fetched_at timestamp, {_TEXT} string"
+)
+
 
 def clean_text_table(spark: SparkSession, output: str) -> StoredTable:
     """The texts that :func:`start_cleaning` appends to."""
     schema = "pdf_id string, fetched_at timestamp, clean_text string"
-    return StoredTable(spark, child(output, "clean_text"), schema)
+    return StoredTable(spark, child(output, "clean_text"), schema, compact=True)
 
 
 def failed_download_table(spark: SparkSession, output: str) -> StoredTable:
     """The downloads that :func:`start_cleaning` has set aside."""
-    return StoredTable(spark, child(output, "failed_downloads"), TABLES["markdown_files"])
+    folder = child(output, "failed_downloads")
+    return StoredTable(spark, folder, TABLES["markdown_files"], compact=True)
 
 
 def start_cleaning(
@@ -52,11 +57,7 @@ def start_cleaning(
 
 def converted_text_table(spark: SparkSession, output: str) -> StoredTable:
     """The pairs that :func:`start_pairing` appends to."""
-    schema = (
-        "submission_id bigint, pdf_path string, pdf_id string, fetched_at timestamp,"
-        " extracted_meaningful_text string"
-    )
-    return StoredTable(spark, child(output, "converted_text"), schema)
+    return StoredTable(spark, child(output, "converted_text"), _PAIRS, compact=True)
 
 
 def start_pairing(
@@ -74,9 +75,9 @@ def start_pairing(
     Either side may arrive first, and by default however late, so the join forgets nothing. If the
     logs have a known ``max_delay``, such as ``"3 days"``, passing it bounds the state to that span.
 
-    The state holds no Markdown, only the name of the Parquet file that each download landed in, so
-    ``downloads`` must be a stream of such files. The name is kept under each of the ``salts``, over
-    which the submissions are dealt in case a service gives many of them one job.
+    Each download is cleaned once, on arrival, and stored; a batch takes just its pairs' texts from
+    there. The state holds only a download's id and time, under each of the ``salts``, over which
+    the submissions are dealt in case a service gives many of them one job.
     """
     spark = submissions.sparkSession
     jobs = (
@@ -85,9 +86,8 @@ def start_pairing(
         .withColumn("salt", F.pmod(F.hash("submission_id"), F.lit(salts)))
     )
     every_salt = F.explode(F.lit(list(range(salts)))).alias("salt")
-    markdown = downloads.where(F.col("http_status") == 200).select(
-        "pdf_id", "fetched_at", "_metadata.file_path", every_salt
-    )
+    fetched = downloads.where(F.col("http_status") == 200)
+    markdown = fetched.select("pdf_id", "fetched_at", every_salt)
     if max_delay:
         jobs = jobs.withWatermark("submitted_at", max_delay)
         markdown = markdown.withWatermark("fetched_at", max_delay)
@@ -97,18 +97,29 @@ def start_pairing(
     in_time = (fetched_at >= submitted_at) & (fetched_at <= submitted_at + allowed)
     distinct_jobs = jobs.dropDuplicates(["submission_id", "submitted_at"])
     pairs = distinct_jobs.join(markdown, ["pdf_id", "salt"]).where(in_time)
+    cleaned = downloads.where(download_succeeded()).select(
+        "pdf_id", "fetched_at", apply_rules(F.col("body"), rules).alias(_TEXT)
+    )
+    arrivals = StoredTable(spark, child(output, BOOKKEEPING, "arrived"), _PAIRS, compact=True)
     table = converted_text_table(spark, output)
-    clean_text = apply_rules(F.col("body"), rules)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        matched = _with_bodies(checkpoint(batch)).where(F.col("body").isNotNull())
-        table.commit(matched.withColumn("extracted_meaningful_text", clean_text), number=batch_id)
-
-    return start(pairs, append, progress_folder(output, "pair"), options)
-
-
-def _with_bodies(pairs: DataFrame) -> DataFrame:
-    """Add each pair's ``body``, reading only the files that the pairs point to."""
-    uris = [row.file_path for row in pairs.select("file_path").distinct().collect()]
-    downloads = read_parquet_files(pairs.sparkSession, uris, TABLES["markdown_files"])
-    return lookup(pairs, downloads.select("pdf_id", "body"), key="pdf_id", row_id="submission_id")
+        if batch_id in arrivals.commits():
+            # A replayed batch is stored already, but Spark saves its state only as it is computed.
+            batch.write.format("noop").mode("append").save()
+        arrived = arrivals.commit(batch.sortWithinPartitions("fetched_at"), number=batch_id)
+        new_pairs = arrived.where(F.col("submission_id").isNotNull()).drop(_TEXT)
+        table.commit(_with_texts(new_pairs, arrivals.read()), number=batch_id)
+
+    pairs_and_texts = pairs.unionByName(cleaned, allowMissingColumns=True)
+    return start(pairs_and_texts, append, progress_folder(output, "pair"), options)
+
+
+def _with_texts(pairs: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Add each pair's text. The scan skips other times, and only the pairs' own texts are moved."""
+    earliest, latest = pairs.agg(*(F.unix_micros(f("fetched_at")) for f in (F.min, F.max))).first()
+    span = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest))
+    texts = arrived.where(F.col("fetched_at").between(*span) & F.col(_TEXT).isNotNull())
+    own = texts.join(broadcast_if_small(pairs, "pdf_id"), "pdf_id", "left_semi")
+    matched = lookup(pairs, own.select("pdf_id", _TEXT), key="pdf_id", row_id="submission_id")
+    return matched.where(F.col(_TEXT).isNotNull())

@@ -9,22 +9,25 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from prosemill.operators.screening import Screening
 from prosemill.plans.collate import CollatedFolder
 from prosemill.queries import files_sql, streams, streams_sql
 from prosemill.schemas import TABLES
-from prosemill.services.judges import StopWordJudge
+from prosemill.services.judges import RecordedVerdicts, StopWordJudge
 from prosemill.sources.stored_table import StoredTable
 from prosemill.sources.tables import read_table
 from prosemill.streaming import files, monitors, texts
-from prosemill.streaming.runtime import RunOptions, folder_stream, landing_stream, replay_table
+from prosemill.streaming.folders import folder_stream, start_watching
+from prosemill.streaming.runtime import RunOptions, cut_into_batches, landing_stream
 from tests.support import (
     INDONESIAN,
     arrow_table,
     assert_same_table,
     at,
     file_rows,
+    frame,
     make_pdf,
     make_tree,
     read_tree,
@@ -39,7 +42,7 @@ from tests.support import (
 def land(spark, tmp_path):
     """Drop rows into a table's landing folder as one file, and return the folder's stream."""
 
-    def drop(table, rows, modified=None):
+    def drop(table, rows, modified=None, files_per_batch=100):
         folder = tmp_path / "landing 100%" / table
         folder.mkdir(parents=True, exist_ok=True)
         file = tmp_path / f"{uuid.uuid4().hex}[1].parquet"
@@ -47,7 +50,7 @@ def land(spark, tmp_path):
         if modified:
             os.utime(file, (modified.timestamp(), modified.timestamp()))
         file.rename(folder / file.name)
-        return landing_stream(spark, str(folder), table)
+        return landing_stream(spark, str(folder), table, files_per_batch)
 
     return drop
 
@@ -59,19 +62,17 @@ def crash_after_commit(start, call=1):
             start().awaitTermination()
 
 
-@pytest.mark.parametrize("table_files", [1, 7])
-def test_replay_comes_in_batches_and_copies_only_a_table_of_few_files(
-    spark, sample_dir, tmp_path, output, table_files
+@pytest.mark.parametrize("splits", [1, 7])
+def test_table_comes_in_batches_and_state_lies_in_rocksdb(
+    spark, sample_dir, tmp_path, output, splits
 ):
-    polls = read_table(spark, sample_dir, "ocr_polls")
-    polls.repartition(table_files).write.parquet(str(tmp_path / "ocr_polls.parquet"))
-    stream = replay_table(spark, str(tmp_path), "ocr_polls", output)
-    assert os.path.exists(output) == (table_files == 1)
-
+    polls = read_table(spark, sample_dir, "ocr_polls").repartition(splits)
+    stream = cut_into_batches(polls, "ocr_polls", str(tmp_path / "cut [1]"), batches=3)
     query = monitors.start_job_tracking(stream, output)
     query.awaitTermination()
     batch_sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(batch_sizes) >= 3 and sum(batch_sizes) == polls.count()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     expected = run_sql(streams_sql.JOB_STATUS, sample_dir)
     assert_same_table(monitors.read_job_status(spark, output).toArrow(), expected)
 
@@ -83,7 +84,8 @@ def test_streamed_collation_keeps_names_unique_and_renames_only_on_a_clash(spark
     given = {name for _, name, _ in rows}
     valid = run_sql(files_sql.VALID_PATHS, data_dir)["path"].to_pylist()
 
-    assert [path for path, _, _ in rows] == sorted(valid)
+    storable = (path for path in valid if len(posixpath.basename(path).encode()) < 256)
+    assert [path for path, _, _ in rows] == sorted(storable)
     assert len(given) == len(rows) and not given & existing
     for path, name, digest in rows:
         assert digest == hashlib.sha256(contents[path]).hexdigest()
@@ -119,11 +121,88 @@ def test_filtering_writes_each_file_once_however_old(spark, land, output):
     assert rows_of(files.read_batch_counts(spark, output)) == [(0, 2, 1), (1, 1, 1)]
 
 
+def test_folder_stream_takes_hidden_names_and_rejects_an_empty_file(spark, tmp_path, output):
+    pdfs = {name: make_pdf(name) for name in ("a.pdf", "_b.pdf", ".c.pdf", "_site/d.pdf")}
+    scrape = make_tree(tmp_path / "scrape [1]", pdfs | {"empty.pdf": b""})
+    files.start_collation(folder_stream(spark, scrape, output), output).awaitTermination()
+    assert read_tree(output) == {posixpath.basename(name): pdf for name, pdf in pdfs.items()}
+    rejected = CollatedFolder(spark, output).rejected()
+    assert rows_of(rejected) == [(f"file:{scrape}/empty.pdf", "unreadable")]
+
+
+def test_watched_folder_adds_later_files_once(spark, tmp_path, output):
+    root, seen = make_tree(tmp_path / "in", {"_a.pdf": b""}), []
+    stream = folder_stream(spark, root, output)
+    make_tree(tmp_path / "in", {"_b.pdf": b""})
+    watcher = start_watching(spark, root, output, every="100 milliseconds")
+    while len(watcher.recentProgress) < 2:
+        watcher.awaitTermination(0.2)
+    watcher.stop()
+    writer = stream.writeStream.foreachBatch(lambda batch, _: seen.extend(rows_of(batch, "path")))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sorted(seen) == [(f"file:{root}/_a.pdf",), (f"file:{root}/_b.pdf",)]
+
+
+@pytest.fixture
+def shuffled_per_batch(spark, monkeypatch):
+    """The rows that each batch of a stream has shuffled, from Spark's own stage statistics."""
+    context, counts, register = spark.sparkContext._jsc.sc(), [], DataStreamWriter.foreachBatch
+    tracker = spark.sparkContext.statusTracker()
+
+    def measuring(writer, save):
+        counted = set()
+
+        def save_and_count(batch, batch_id):
+            save(batch, batch_id)
+            context.listenerBus().waitUntilEmpty()
+            jobs = tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))
+            stages = {s for job in set(jobs) - counted for s in tracker.getJobInfo(job).stageIds}
+            counted.update(jobs)
+            known = filter(tracker.getStageInfo, stages)
+            attempts = map(context.statusStore().lastStageAttempt, known)
+            counts.append(sum(attempt.shuffleWriteRecords() for attempt in attempts))
+
+        return register(writer, save_and_count)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", measuring)
+    return counts
+
+
+@pytest.mark.parametrize("job", ["collation", "filtering", "pairing"])
+def test_tenth_batch_shuffles_no_more_than_the_second(spark, land, output, shuffled_per_batch, job):
+    def stream(table, row):
+        for batch in range(10):
+            landed = land(table, [row(n) for n in range(batch, 200, 10)], at(days=batch), 1)
+        return landed
+
+    def file(n):
+        return f"{n}.pdf", at(), 1, make_pdf("a", "b", "c")
+
+    if job == "collation":
+        query = files.start_collation(stream("collated_files", file), output)
+        table = CollatedFolder(spark, output).names
+    elif job == "filtering":
+        known = [(f"{n}.pdf", "json", True) for n in range(5_000)]
+        schema = "pdf_path string, basis string, is_relevant boolean"
+        judge = RecordedVerdicts(frame(spark, known, schema))
+        query = files.start_filtering(stream("collated_files", file), output, Screening(judge))
+        table = StoredTable(spark, f"{output}/screened", "pdf_path string")
+    else:
+        submissions = stream("ocr_submissions", lambda n: (n, "", at(), "", f'{{"pdf_id": "{n}"}}'))
+        downloads = stream("markdown_files", lambda n: (str(n), at(), 200, "text"))
+        query = texts.start_pairing(submissions, downloads, output)
+        table = texts.converted_text_table(spark, output)
+    query.awaitTermination()
+    assert len(shuffled_per_batch) == 10 and table.read().count() == 200
+    assert 0 < max(shuffled_per_batch[2:]) <= 1.05 * shuffled_per_batch[1] < 1_000
+    assert len(table.commits()) == 3
+
+
 def test_filtering_follows_a_real_folder(spark, tmp_path, output):
     for name in ("a b%20.pdf", "c.pdf"):
         folder = make_tree(tmp_path / "in", {name: make_pdf(*[INDONESIAN] * 3)})
-        screening = Screening(StopWordJudge())
-        files.start_filtering(folder_stream(spark, folder), output, screening).awaitTermination()
+        stream = folder_stream(spark, folder, output)
+        files.start_filtering(stream, output, Screening(StopWordJudge())).awaitTermination()
     manifest = files.read_filter_manifest(spark, output)
     expected = [(f"file:{folder}/a b%20.pdf",), (f"file:{folder}/c.pdf",)]
     assert rows_of(manifest, "pdf_path") == expected

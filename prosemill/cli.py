@@ -23,12 +23,15 @@ from prosemill.plans import (
     end_to_end,
     exports,
     filtering,
+    final_corpus,
+    inspecting,
     manifest_store,
     split,
     text_files,
 )
 from prosemill.plans.results import JobResult
-from prosemill.services.judges import HostedModel, StopWordJudge
+from prosemill.reports.inspection import CORPUS_ROOT, KNOWN_FAILURE
+from prosemill.services.judges import HostedModel, StopWordJudge, reply_log
 from prosemill.services.ocr import HostedOcr
 from prosemill.session import build_session
 from prosemill.sources.storage import child
@@ -67,6 +70,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--work-list": {"help": "a CSV whose pdf_path column names the files to take"},
     "--filter-manifest": {"required": True, "help": "says which documents are wanted"},
     "--columns": {"nargs": "+", "default": exports.TRAINING_COLUMNS},
+    "--rows": {"type": int, "default": 5},
+    "--replies": {"required": True, "help": "a filter run's model_replies folder, or a table"},
+    "--path": {"help": "look up the text of exactly this pdf_path"},
+    "--trial": {"action": "store_true", "help": "also draw five relevant rows for a trial OCR run"},
+    "--known-message": {"default": KNOWN_FAILURE, "help": "errors that say this are known"},
+    "--expected-root": {"default": CORPUS_ROOT, "help": "paths without this are unexpected"},
 }
 _GATE = ("--decoder", "--min-pages", "--max-pages")
 
@@ -88,6 +97,10 @@ class _Commands:
         "merge": (),
         "resume": ("--filter-manifest", "--ocr", "--logs"),
         "reclean": (),
+        "inspect": ("--path", "--trial", "--known-message", "--expected-root"),
+        "ocr_trial": ("--rows", "--seed"),
+        "work_list": (*_GATE, "--replies"),
+        "corpus": ("--filter-manifest",),
         "run": (*_GATE, "--model", "--ocr", "--logs"),
         "run_offline": (*_GATE, "--subset-size"),
     }
@@ -172,6 +185,28 @@ class _Commands:
         """Store a text manifest with its Markdown cleaned by the current rules."""
         return self._job(conversion.reclean_text_manifest)
 
+    def inspect(self) -> JobResult:
+        """Count a manifest CSV's rows and verdicts, triage its errors, and look up a path."""
+        names = ("path", "trial", "known_message", "expected_root")
+        return self._job(inspecting.inspect_manifest_csv, **{n: vars(self.args)[n] for n in names})
+
+    def ocr_trial(self) -> JobResult:
+        """Write a few random relevant rows of a filter manifest, for a trial conversion."""
+        return self._job(exports.sample_relevant_for_ocr, self.args.rows, self.args.seed)
+
+    def work_list(self) -> JobResult:
+        """List a folder's PDFs that still lack a real verdict, for filter --work-list."""
+        replies = self._open(self.args.replies)
+        if not isinstance(replies, DataFrame):
+            replies = reply_log(self.spark, replies).read()
+        source, job = self._open(self.args.source), filtering.list_unsettled_files
+        return job(self.spark, source, replies, self.args.output, self._bounds(), self.args.decoder)
+
+    def corpus(self) -> JobResult:
+        """Export a text manifest's relevant documents as continuous text without English."""
+        source, wanted = self._open(self.args.source), self._open(self.args.filter_manifest)
+        return final_corpus.build_corpus(self.spark, source, wanted, self.args.output)
+
     def run(self) -> JobResult:
         """Filter, convert, clean and export a folder of PDFs."""
         converter = self._ocr(self._open(self.args.source))

@@ -53,6 +53,13 @@ def extract_pages(files: DataFrame, decoder: Decoder = PLAIN_DECODER) -> DataFra
     )
 
 
+def page_texts(files: DataFrame, decoder: Decoder = PLAIN_DECODER) -> DataFrame:
+    """The ``path`` and ``page_texts`` of each readable file without a damaged page."""
+    texts = F.transform("_pages", lambda page: decoder.page_text(page))
+    decoded = compute_once(_split(files, decoder), "page_texts", texts).select("path", "page_texts")
+    return decoded.where(F.forall("page_texts", lambda text: text.isNotNull()))
+
+
 def count_pages(files: DataFrame, decoder: Decoder = PLAIN_DECODER) -> DataFrame:
     """Add ``page_count``, which is 0 for an unreadable file."""
     return _split(files, decoder).withColumn("page_count", _page_count()).drop("_pages")

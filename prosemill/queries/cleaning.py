@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prosemill.functions import markup
+from prosemill.functions import markup, prose
 from prosemill.functions.text import normalize_newlines, occurrences
+from prosemill.operators.documents import page_texts
 from prosemill.operators.ocr_jobs import download_succeeded
 from prosemill.plans import text_files
 from prosemill.reports import cleaning as reports
@@ -40,6 +41,25 @@ def clean_mmd(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.select("pdf_id", markup.clean_mmd(F.col("body")).alias("clean_text"))
 
 
+def drop_english_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each converted document without its English paragraphs, and how many those were."""
+    sifted = _markdown(spark, data_dir).withColumn("result", prose.drop_english(F.col("body")))
+    return sifted.select("pdf_id", "result.*")
+
+
+def keep_continuous_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each converted document's sentences, without headings, page numbers, formulas or symbols."""
+    text = prose.continuous_text(F.col("body")).alias("continuous_text")
+    return _markdown(spark, data_dir).select("pdf_id", text)
+
+
+def remove_page_furniture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each intact PDF's text layer without page numbers and running heads, as one line."""
+    files = page_texts(read_documents(spark, data_dir, "collated_files"))
+    cleaned = files.withColumn("result", prose.remove_furniture(F.col("page_texts")))
+    return cleaned.select("path", "result.*")
+
+
 def save_markdown_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each successful download as a Markdown file, and give the receipts."""
     downloads = read_documents(spark, data_dir, "markdown_files")

@@ -7,7 +7,7 @@ no lookahead, so a terminator that must stay is captured and put back.
 from prosemill.queries.common_sql import SPACE, words_of
 
 # Each rule's replacements, as pairs of pattern and substitute.
-_MARKDOWN_RULES = (
+MARKDOWN_RULES = (
     [(r"(?s)^---.*?---", "")],
     [(rf"^#{SPACE}*(.*?\n)", r"\1")],
     [(rf"(?m)^####{SPACE}*(.*?\n)", r"\1")],
@@ -38,7 +38,8 @@ _BRACE_GROUP = r"\{[^{}]*\}"
 _BRACE_RULE = [(_BRACE_GROUP, "")]
 
 
-def _cleaned(text: str, *rules: list[tuple[str, str]]) -> str:
+def cleaned(text: str, *rules: list[tuple[str, str]]) -> str:
+    """The text after these rules."""
     for pattern, substitute in (step for rule in rules for step in rule):
         text = f"regexp_replace({text}, '{pattern}', '{substitute}', 'g')"
     return text
@@ -46,7 +47,7 @@ def _cleaned(text: str, *rules: list[tuple[str, str]]) -> str:
 
 def cleaned_markdown(text: str) -> str:
     """The text after all Markdown rules."""
-    return _cleaned(text, *_MARKDOWN_RULES)
+    return cleaned(text, *MARKDOWN_RULES)
 
 
 def _steps(files: str, body: str, *rules: list[tuple[str, str]]) -> str:
@@ -54,7 +55,7 @@ def _steps(files: str, body: str, *rules: list[tuple[str, str]]) -> str:
     steps = [f"step_0 AS (SELECT pdf_id, {body} AS after {files})"] + [
         f"""step_{number} AS MATERIALIZED (
             SELECT pdf_id, {number} AS rule_number, earlier.after AS before,
-                   {_cleaned("earlier.after", rule)} AS after
+                   {cleaned("earlier.after", rule)} AS after
             FROM step_{number - 1} AS earlier)"""
         for number, rule in enumerate(rules, start=1)
     ]
@@ -80,11 +81,11 @@ def _text_files(files: str, text: str) -> str:
 
 MARKDOWN_DOWNLOADS = "FROM markdown_files WHERE http_status = 200 AND body IS NOT NULL"
 _MMD_DOWNLOADS = "FROM mmd_files WHERE body IS NOT NULL"
-_BODY_AS_READ = _cleaned("body", [(r"\r\n?", "\n")])
-_MARKDOWN_STEPS = _steps(MARKDOWN_DOWNLOADS, "body", *_MARKDOWN_RULES)
+_BODY_AS_READ = cleaned("body", [(r"\r\n?", "\n")])
+_MARKDOWN_STEPS = _steps(MARKDOWN_DOWNLOADS, "body", *MARKDOWN_RULES)
 
 CLEAN_MARKDOWN = f"SELECT pdf_id, {cleaned_markdown('body')} AS clean_text FROM markdown_files"
-CLEAN_MMD = f"SELECT pdf_id, {_cleaned('body', *_MMD_RULES)} AS clean_text FROM mmd_files"
+CLEAN_MMD = f"SELECT pdf_id, {cleaned('body', *_MMD_RULES)} AS clean_text FROM mmd_files"
 
 SAVED_MARKDOWN = f"""
 SELECT pdf_id, pdf_id || '.md' AS output_name, strlen(body) AS byte_count,
@@ -92,13 +93,13 @@ SELECT pdf_id, pdf_id || '.md' AS output_name, strlen(body) AS byte_count,
 """
 
 MARKDOWN_TEXT_FILES = _text_files(MARKDOWN_DOWNLOADS, cleaned_markdown(_BODY_AS_READ))
-MMD_TEXT_FILES = _text_files(_MMD_DOWNLOADS, _cleaned(_BODY_AS_READ, *_MMD_RULES))
+MMD_TEXT_FILES = _text_files(_MMD_DOWNLOADS, cleaned(_BODY_AS_READ, *_MMD_RULES))
 
 MARKDOWN_RULE_IMPACT = _impact(_MARKDOWN_STEPS)
 MMD_RULE_IMPACT = _impact(_steps(_MMD_DOWNLOADS, _BODY_AS_READ, *_MMD_RULES, _BRACE_RULE))
 
 TEXTS_WITHOUT_INNER_BRACES = f"""
-SELECT pdf_id, {_cleaned("clean_text", _BRACE_RULE)} AS final_text,
+SELECT pdf_id, {cleaned("clean_text", _BRACE_RULE)} AS final_text,
        len(regexp_extract_all(clean_text, '{_BRACE_GROUP}')) AS groups_removed
 FROM ({MMD_TEXT_FILES})
 """
@@ -107,7 +108,7 @@ TEXTS_WITHOUT_BRACES = f"""
 WITH RECURSIVE peeled AS (
     SELECT pdf_id, clean_text AS final_text, 0 AS passes FROM ({MMD_TEXT_FILES})
     UNION ALL
-    SELECT pdf_id, {_cleaned("final_text", _BRACE_RULE)}, passes + 1
+    SELECT pdf_id, {cleaned("final_text", _BRACE_RULE)}, passes + 1
     FROM peeled WHERE regexp_matches(final_text, '{_BRACE_GROUP}'))
 SELECT *, len(regexp_extract_all(final_text, '[{{}}]')) AS braces_left
 FROM peeled WHERE NOT regexp_matches(final_text, '{_BRACE_GROUP}')

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prosemill.functions.paths import file_name, is_pdf
-from prosemill.operators import documents, naming, subsets
+from prosemill.operators import documents, naming, repeats, subsets
 from prosemill.plans import collate, split
 from prosemill.reports import files as reports
 from prosemill.sources.scratch import scratch_folder
@@ -94,6 +94,12 @@ def trace_renamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return naming.trace_renamed(read_table(spark, data_dir, "collated_files"))
 
 
+def dedupe_before_ocr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One collated PDF to convert for each content, and the pages that skipping the rest saves."""
+    collated = read_documents(spark, data_dir, "collated_files")
+    return repeats.representatives(documents.pdf_files(collated))
+
+
 def split_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scraped path's name, stem and extension, and which PDF name filter keeps it."""
     names = naming.split_names(read_table(spark, data_dir, "scraped_files").select("path"))

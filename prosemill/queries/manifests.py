@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from prosemill.functions.paths import clean_path, upload_path
 from prosemill.operators.manifest_records import check_files
 from prosemill.operators.ordering import sample_exactly
-from prosemill.plans import conversion, exports, manifest_store
+from prosemill.plans import conversion, exports, final_corpus, inspecting, manifest_store
 from prosemill.reports import audits, inspection
+from prosemill.reports.inspection import CORPUS_ROOT, KNOWN_FAILURE
 from prosemill.sources.scratch import scratch_folder
 from prosemill.sources.tables import read_documents, read_table
 
-# Where the corpus is kept, and the failure that its older conversion runs are known for.
-CORPUS_ROOT = "/srv/corpus"
-KNOWN_FAILURE = f"Error: Failed to process PDF {CORPUS_ROOT}"
-
 _ERROR_COLUMNS = ("row_id", "pdf_path", "extracted_meaningful_text")
 
 
@@ -44,6 +41,23 @@ def check_manifest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(read_documents(spark, data_dir, "manifest_csv_files"))
 
 
+def inspect_manifest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw manifest file's filled columns, verdicts, different paths and error rows."""
+    raw_files = read_documents(spark, data_dir, "manifest_csv_files")
+    output = scratch_folder(spark, "inspected")
+    return inspecting.inspect_manifest_csv(spark, raw_files, output).rows
+
+
+def build_indonesian_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every relevant document as continuous text without English, or say why not."""
+    return final_corpus.build_corpus(
+        spark,
+        read_documents(spark, data_dir, "text_manifest"),
+        _filter_manifest(spark, data_dir),
+        scratch_folder(spark, "final-corpus"),
+    ).rows
+
+
 def merge_filter_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the manifests of all subsets and reruns as one manifest with a row per path."""
     manifest, output = _filter_manifest(spark, data_dir), scratch_folder(spark, "merged")

@@ -99,14 +99,14 @@ _ESCAPED_CHARACTER = (
     f"|(?:%F0%[9AB][0-9A-F]|%F4%8[0-9A-F]|%F[1-3]{_TAIL}){_TAIL}{{0,2}}"
     "|%[0-9A-F]{2}"
 )
-_CLEAN_PATH = f"""array_to_string(list_transform(
+CLEAN_PATH = f"""array_to_string(list_transform(
     regexp_extract_all(regexp_replace(pdf_path, '^file:', ''), '(?is){_ESCAPED_CHARACTER}|.'),
     lambda piece: if(length(piece) = 1, piece, coalesce(try(url_decode(piece)), chr(65533)))
 ), '')"""
 
 CLEAN_PATHS = f"""
 SELECT *, if(starts_with(pdf_path, 'file:'), clean_path, pdf_path) AS upload_path
-FROM (SELECT row_id, pdf_path, {_CLEAN_PATH} AS clean_path FROM filter_manifest)
+FROM (SELECT row_id, pdf_path, {CLEAN_PATH} AS clean_path FROM filter_manifest)
 """
 
 RECONCILED_MANIFESTS = f"""
@@ -115,11 +115,11 @@ SELECT clean_path, coalesce(judged, 0) AS filter_rows, coalesce(tried, 0) AS tex
     WHEN wanted THEN CASE WHEN good THEN 'done' WHEN NOT good THEN 'failed' ELSE 'missing' END
     ELSE if(tried IS NULL, 'rejected', 'needless') END AS state
 FROM (
-    SELECT {_CLEAN_PATH} AS clean_path, count(*) AS judged,
+    SELECT {CLEAN_PATH} AS clean_path, count(*) AS judged,
            last(is_relevant ORDER BY written_at, row_id) AS wanted
     FROM filter_manifest WHERE pdf_path IS NOT NULL GROUP BY ALL)
 FULL JOIN (
-    SELECT {_CLEAN_PATH} AS clean_path, count(*) AS tried, bool_or({HAS_MARKDOWN}) AS good
+    SELECT {CLEAN_PATH} AS clean_path, count(*) AS tried, bool_or({HAS_MARKDOWN}) AS good
     FROM text_manifest WHERE pdf_path IS NOT NULL GROUP BY ALL)
 USING (clean_path)
 """
@@ -165,3 +165,15 @@ SELECT path,
            AS complete
 FROM manifest_csv_files LEFT JOIN ({_CSV_RECORDS}) USING (path) GROUP BY ALL
 """
+
+CSV_FILE_COUNTS = f"""
+SELECT path, count(good) AS row_count, count(*) FILTER (kind LIKE 'wrong%') AS bad_records,
+       count(good[1]) AS with_path, count(good[2]) AS with_page_count, count(good[4]) AS with_text,
+       count(*) FILTER (lower(good[3]) = 'true') AS relevant,
+       count(*) FILTER (lower(good[3]) = 'false') AS rejected,
+       count(good) - count(good[3]) AS undecided, count(DISTINCT good[1:1]) AS distinct_paths,
+       count(*) FILTER (contains(good[4], 'Error')) AS error_rows
+FROM manifest_csv_files
+LEFT JOIN (SELECT *, if(kind = 'good', fields, NULL) AS good FROM ({_CSV_RECORDS})) USING (path)
+GROUP BY path
+"""

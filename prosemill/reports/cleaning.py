@@ -93,23 +93,18 @@ def leftover_marks(
 
 def compare_dialects(markdown: DataFrame, mmd: DataFrame) -> DataFrame:
     """For each document in both dialects: both cleaned lengths, and the overlap of their words."""
-    # Cleaning costs more than shuffling, so documents without a partner are dropped first.
-    bodies = markdown.select("pdf_id", "body").join(
-        mmd.select("pdf_id", F.col("body").alias("mmd_body")), "pdf_id"
-    )
-    pairs = bodies.select(
-        "pdf_id",
-        clean_file(F.col("body"), MARKDOWN_RULES).alias("markdown"),
-        clean_file(F.col("mmd_body"), MMD_AND_BRACE_RULES).alias("mmd"),
-    )
-    for dialect in ("markdown", "mmd"):
-        text = F.col(dialect)
-        pairs = pairs.withColumns(
-            {
-                f"{dialect}_chars": char_count(text),
-                f"{dialect}_words": F.array_distinct(words(text)),
-            }
+
+    def reduced(files: DataFrame, rules: Sequence[Rule], dialect: str) -> DataFrame:
+        text = F.col("text")
+        return compute_once(files, "text", clean_file(F.col("body"), rules)).select(
+            "pdf_id",
+            char_count(text).alias(f"{dialect}_chars"),
+            F.array_distinct(words(text)).alias(f"{dialect}_words"),
         )
+
+    # Both sides grow with the corpus, however small the planner guesses them to be.
+    other = reduced(mmd, MMD_AND_BRACE_RULES, "mmd").hint("merge")
+    pairs = reduced(markdown, MARKDOWN_RULES, "markdown").join(other, "pdf_id")
     shared = F.size(F.array_intersect("markdown_words", "mmd_words")).cast("bigint")
     return pairs.withColumn("shared_words", shared).select(
         "pdf_id",

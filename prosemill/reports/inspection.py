@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 from prosemill.functions.paths import rebase
 from prosemill.functions.text import char_count
 from prosemill.operators.execution import bound_partials
+from prosemill.operators.joins import broadcast_if_small
 from prosemill.operators.manifests import has_path
 from prosemill.operators.ordering import rows_at
 from prosemill.reports.totals import fixed_rows
+from prosemill.sources.scratch import checkpoint
 
 PREVIEW_CHARS = 6_000
 
+# Where the corpus is kept, and the failure that its older conversion runs are known for.
+CORPUS_ROOT = "/srv/corpus"
+KNOWN_FAILURE = f"Error: Failed to process PDF {CORPUS_ROOT}"
+
+_CLEANED = "extracted_meaningful_text"
+
 # 2^14 buckets give a standard error under 1%.
 _SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
@@ -103,20 +111,57 @@ def profile_columns(table: DataFrame, table_name: str) -> DataFrame:
 def look_up_paths(manifest: DataFrame, wanted: DataFrame | Sequence[str]) -> DataFrame:
     """For each wanted ``pdf_path``, whether it is ``found``, and its first row's id and text.
 
-    A plain list of paths becomes a filter on the scan, so that no other text is shuffled.
+    Rows are chosen on paths and ids, and only their texts are fetched. A plain list of paths also
+    becomes a filter on the scan.
     """
     if not isinstance(wanted, DataFrame):
         manifest = manifest.where(F.col("pdf_path").isin(list(wanted)))
         wanted = manifest.sparkSession.createDataFrame(zip(wanted), "pdf_path string")
-    first = manifest.groupBy("pdf_path").agg(
-        F.min("row_id").alias("row_id"), F.min_by("ocr_text", "row_id").alias("ocr_text")
-    )
+    first = manifest.groupBy("pdf_path").agg(F.min("row_id").alias("row_id"))
     paths = wanted.where(has_path()).select("pdf_path").distinct()
-    return paths.join(first, "pdf_path", "left").select(
-        "pdf_path", F.col("row_id").isNotNull().alias("found"), "row_id", "ocr_text"
+    chosen, found = checkpoint(paths.join(first, "pdf_path", "left")), F.col("row_id").isNotNull()
+    texts = manifest.join(broadcast_if_small(chosen.where(found), "row_id"), "row_id")
+    answers = texts.unionByName(chosen.where(~found), allowMissingColumns=True)
+    return answers.select("pdf_path", found.alias("found"), "row_id", "ocr_text")
+
+
+def first_text_per_file(records: DataFrame, path: str, text: str) -> DataFrame:
+    """For each file of parsed records, whether it has a good one of that path, and its ``text``."""
+    place = F.when(F.col("pdf_path") == path, F.col("record_number"))
+    return records.groupBy("source_file").agg(
+        F.min(place).isNotNull().alias("found"),
+        F.min(place).alias("record_number"),
+        F.min_by(F.when(place.isNotNull(), F.col(text)), place).alias(text),
     )
 
 
+def file_counts(records: DataFrame, text: str) -> DataFrame:
+    """For each file of parsed records: filled columns, verdicts, different paths and error rows.
+
+    Bad records count only as such. A text manifest has no verdicts, so its rows are undecided.
+    """
+    kind = F.col("kind")
+    has_verdicts = "is_relevant" in records.columns
+    verdict = F.col("is_relevant") if has_verdicts else F.lit(None).cast("boolean")
+    counted = {
+        "row_count": kind == "good",
+        "bad_records": ~kind.isin("good", "header"),
+        "with_path": has_path(),
+        "with_page_count": F.col("page_count").isNotNull(),
+        "with_text": F.col(text).isNotNull(),
+        "relevant": verdict,
+        "rejected": ~verdict,
+        "undecided": (kind == "good") & verdict.isNull(),
+        "error_rows": F.col(text).contains("Error"),
+    }
+    per_path = records.groupBy(F.col("source_file").alias("path"), "pdf_path").agg(
+        *(F.count_if(condition).alias(name) for name, condition in counted.items())
+    )
+    *sums, errors = (F.sum(name).alias(name) for name in counted)
+    distinct_paths = F.count_if(F.col("row_count") > 0).alias("distinct_paths")
+    return per_path.groupBy("path").agg(*sums, distinct_paths, errors)
+
+
 def preview(
     manifest: DataFrame, offset: int = 0, count: int = 5, chars: int = PREVIEW_CHARS
 ) -> DataFrame:
@@ -140,16 +185,18 @@ def rebased_paths(manifest: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def error_rows(text_manifest: DataFrame) -> DataFrame:
+def error_rows(manifest: DataFrame, text: str = _CLEANED) -> DataFrame:
     """Rows whose text says ``Error`` anywhere. The match is broad on purpose: a person reads it."""
-    return text_manifest.where(F.col("extracted_meaningful_text").contains("Error"))
+    return manifest.where(F.col(text).contains("Error"))
 
 
-def triage_errors(text_manifest: DataFrame, known_message: str, expected_root: str) -> DataFrame:
+def triage_errors(
+    manifest: DataFrame, known_message: str, expected_root: str, text: str = _CLEANED
+) -> DataFrame:
     """The :func:`error_rows`, each in category ``known``, ``unexpected_path`` or ``unknown``."""
     category = (
-        F.when(F.col("extracted_meaningful_text").contains(known_message), "known")
+        F.when(F.col(text).contains(known_message), "known")
         .when(F.col("pdf_path").contains(expected_root), "unknown")
         .otherwise("unexpected_path")
     )
-    return error_rows(text_manifest).withColumn("category", category)
+    return error_rows(manifest, text).withColumn("category", category)

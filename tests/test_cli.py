@@ -4,6 +4,7 @@ import pytest
 
 from prosemill.cli import main
 from prosemill.plans.manifest_store import current_manifest_table
+from prosemill.sources.csv_files import read_csv
 from tests.fake_services import FakeModel, FakeOcr
 from tests.support import INDONESIAN, make_pdf, make_tree, rows_of
 
@@ -41,6 +42,37 @@ def test_stage_by_stage_from_a_scrape_to_training_text(spark, run, tmp_path, mon
     assert run("resume", out / "text_manifest.csv", out, *options) == {"kept": 1}
     assert run("reclean", out / "text_manifest.csv", out) == {"written": 1, "changed": 0}
 
+    replies = ["--replies", out / "model_replies", "--min-pages", 2]
+    assert run("work-list", subset, out, *replies) == {"files": 0}
+    assert run("ocr-trial", out / "filter_manifest.csv", tmp_path / "trial") == {"written": 1}
+    assert run("corpus", out / "text_manifest.csv", tmp_path / "corpus", *options[:2])["empty"] == 1
+
+
+def test_inspecting_filter_manifests_counts_looks_up_and_draws(spark, run, tmp_path, output):
+    header = b"pdf_path,page_count,is_relevant,ocr_text\r\n"
+    records = b"a,x,True,bad\r\na,3,True,first\r\na,4,False,Standard Error\r\n,,, \r\n"
+    folder = make_tree(tmp_path / "runs [1]", {"1.csv": header + records, "2.csv": b""})
+    report = run("inspect", folder, output, "--path", "a", "--trial")
+    assert (report["files"], report["files_with_path"], report["trial_rows"]) == (2, 1, 1)
+
+    def written(name):
+        return [row[1:] for row in rows_of(read_csv(spark, f"{output}/{name}.csv"))]
+
+    assert written("files") == [tuple("3122311121"), tuple("0000000000")]
+    assert written("lookup") == [("true", "2", "first"), ("false", None, None)]
+    assert written("errors") == [("3", "a", "unexpected_path", "Standard Error")]
+    assert written("trial/filter_manifest") == [("3", "true", "first")]
+
+
+def test_inspecting_a_text_manifest_triages_its_cleaned_text(spark, run, tmp_path, output):
+    header = b"pdf_path,page_count,md_extraction_result,extracted_meaningful_text\n"
+    records = b"/r/a,3,Error,fine\n/r/b,3,,Error: gone\n/r/c,3,,Error?\n"
+    file = f"{make_tree(tmp_path / 'in', {'texts.csv': header + records})}/texts.csv"
+    options = ["--known-message", "Error: gone", "--expected-root", "/r/"]
+    assert run("inspect", file, output, *options)["error_rows"] == 2
+    errors = read_csv(spark, f"{output}/errors.csv")
+    assert rows_of(errors, "pdf_path", "category") == [("/r/b", "known"), ("/r/c", "unknown")]
+
 
 def test_filter_without_a_model_uses_stop_words(run, tmp_path, output):
     folder = make_tree(tmp_path / "in", {"a.pdf": make_pdf(*[INDONESIAN] * 3)})

@@ -3,16 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from prosemill.functions.pdf import PLAIN_DECODER
 from prosemill.operators import documents
 from prosemill.operators.joins import broadcast_if_small
+from prosemill.operators.screening import Screening
 from prosemill.plans.collate import check_and_stage
 from prosemill.queries import cleaning, conversion, files, language, manifests
+from prosemill.queries.recorded import recorded_screening
 from prosemill.reports.inspection import look_up_paths
+from prosemill.services.judges import HostedModel
+from prosemill.services.ocr import HostedOcr
 from prosemill.sources import tables
-from tests.support import rows_of
+from tests.fake_services import QUICK, FakeModel, FakeOcr
+from tests.support import file_table, make_pdf, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +36,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def moves(plan_of, monkeypatch):
+    """Counts the shuffles and broadcasts of a column in a result and in all that was stored."""
+    stored, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        stored.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def count(column, result):
+        plans = "".join(map(plan_of, [*stored, result]))
+        return len(re.findall(rf"Exchange\nInput .*\b{column}#", plans))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return count
+
+
 def name_of(value):
     return getattr(value, "__name__", None)
 
@@ -41,6 +64,9 @@ def name_of(value):
         (cleaning.overcleaned_documents, "Keywords:(?:"),
         (cleaning.clean_mmd, "ABSTRAK"),
         (cleaning.remove_nested_braces, "ABSTRAK"),
+        (cleaning.keep_continuous_text, "Keywords:(?:"),
+        (cleaning.drop_english_passages, r"\p{L}+"),
+        (cleaning.remove_page_furniture, "ISO-8859-1"),
         (files.extract_pdf_pages, "ISO-8859-1"),
         (files.extract_pdf_text, "ISO-8859-1"),
         (language.classify_language_offline, r"\p{L}+"),
@@ -99,6 +125,28 @@ def test_ordered_work_never_lands_in_one_partition(spark, sample_dir, plan_of, q
     assert "SinglePartition" not in plan_of(query(spark, sample_dir))
 
 
+def test_texts_stay_put_to_get_verdicts_or_to_be_looked_up(spark, sample_dir, tmp_path, moves):
+    collated = tables.read_table(spark, sample_dir, "collated_files")
+    assert moves("ocr_text", recorded_screening(spark, sample_dir).apply(collated)) == 0
+    assert moves("ocr_text", manifests.lookup_by_path(spark, sample_dir)) == 0
+    hosted = HostedModel(FakeModel(tmp_path / "calls").connect, str(tmp_path / "log"), limits=QUICK)
+    judged = Screening(hosted).apply(file_table(spark, {"a.pdf": make_pdf("yes", "", "")}))
+    assert (moves("ocr_text", judged), moves("prompt", judged)) == (0, 1)
+
+
+def test_markdown_is_reduced_before_it_moves(spark, sample_dir, moves):
+    assert moves("body", cleaning.compare_cleaners(spark, sample_dir)) == 0
+    assert moves("md_extraction_result", manifests.build_indonesian_corpus(spark, sample_dir)) == 0
+
+
+def test_bytes_for_the_ocr_service_cross_one_shuffle(spark, tmp_path, moves):
+    table = file_table(spark, {"a.pdf": make_pdf("a"), "unwanted.pdf": make_pdf("b")})
+    service = HostedOcr(FakeOcr(tmp_path / "calls").connect, str(tmp_path / "log"), table)
+    converted = service.convert(spark.createDataFrame([("a.pdf",), ("gone.pdf",)], ["pdf_path"]))
+    assert moves("content", converted) == 1
+    assert rows_of(converted, "outcome") == [("converted",), ("no_job",)]
+
+
 def test_looking_up_a_few_paths_filters_the_scan(spark, awkward_dir, plan_of):
     manifest = tables.read_table(spark, awkward_dir, "filter_manifest")
     found = look_up_paths(manifest, ["/a%20b.pdf", "?"])

@@ -15,6 +15,7 @@ from prosemill.queries import (
     language_sql,
     manifests,
     manifests_sql,
+    prose_sql,
     streams,
     streams_sql,
 )
@@ -80,6 +81,12 @@ SQL = {
     manifests.reconcile_manifests: manifests_sql.RECONCILED_MANIFESTS,
     manifests.load_manifest_csv: manifests_sql.LOADED_RECORDS,
     manifests.check_manifest_csv_files: manifests_sql.CSV_FILE_CHECKS,
+    files.dedupe_before_ocr: files_sql.CONTENT_REPRESENTATIVES,
+    cleaning.drop_english_passages: prose_sql.MARKDOWN_WITHOUT_ENGLISH,
+    cleaning.keep_continuous_text: prose_sql.CONTINUOUS_TEXT,
+    cleaning.remove_page_furniture: prose_sql.TEXT_WITHOUT_FURNITURE,
+    manifests.inspect_manifest_csv: manifests_sql.CSV_FILE_COUNTS,
+    manifests.build_indonesian_corpus: prose_sql.FINAL_CORPUS,
     streams.stream_clean_markdown: streams_sql.CLEANED_DOWNLOADS,
     streams.stream_converted_text: streams_sql.CONVERTED_TEXT,
     streams.stream_ocr_job_status: streams_sql.JOB_STATUS,
@@ -134,6 +141,8 @@ def test_report_keeps_its_rows_over_empty_tables(spark, empty_dir, query):
         conversion.scrape_to_training_text_offline,
         files.copy_trial_sample,
         language.route_uncertain_verdicts,
+        manifests.build_indonesian_corpus,
+        manifests.inspect_manifest_csv,
         manifests.load_manifest_csv,
         manifests.preview_rows,
         manifests.relevance_counts,

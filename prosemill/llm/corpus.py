@@ -6,6 +6,7 @@ import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prosemill.llm.mixing import plan_mix, repeating_weights
 from prosemill.llm.packing import pack
@@ -38,7 +39,9 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(escape_glob(table_location(data_dir, name)))
+    """A table's declared columns in their declared types, however wide its writer made them."""
+    scan = spark.read.parquet(escape_glob(table_location(data_dir, name)))
+    return scan.to(StructType.fromDDL(schema))
 
 
 def read_corpus(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:

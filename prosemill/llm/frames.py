@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prosemill.llm.expressions import constants
 from prosemill.operators.execution import compute_once
+from prosemill.session import temporary_settings
 from prosemill.sources.scratch import materialize
 
 _WHILE_STORING = {
@@ -45,25 +45,13 @@ def row_hash() -> Column:
     return F.xxhash64(F.struct("*").cast("string"))
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows now into the shared folder, where they outlive any executor.
 
     Store an aggregate before joining it to rows with a hot key: Spark splits a skewed join only
     when both sides come straight from a shuffle.
     """
-    with _settings(rows.sparkSession, _WHILE_STORING):
+    with temporary_settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows, purpose)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from prosemill.llm import corpus, frames, queries, queries_sql
 from tests.llm.support import ODD_ROWS, plan_of, run_corpus_sql, words_of, write_corpus
 from tests.llm.test_packing import plain_pieces
+from tests.llm.test_pseudonyms import passes_luhn
 from tests.llm.test_secret_scan import base_spans
 from tests.support import assert_same_table, rows_of, table_rows
 
@@ -92,7 +93,9 @@ def test_personal_data_goes_and_all_else_stays(spark, sample_dir, texts):
         hidden = queries.pseudonymized_documents(spark, sample_dir)
     for doc_id, text, count in rows_of(hidden, "doc_id", "text", "n_pii"):
         values = personal.findall(texts[doc_id])
-        assert count == len(values) and not any(value in text for value in values)
+        not_cards = [value for value in values if value.isdigit() and not passes_luhn(value)]
+        assert [value for value in values if value in text] == not_cards
+        assert count == len(values) - len(not_cards)
         assert personal.split(text) == personal.split(texts[doc_id])
 
 

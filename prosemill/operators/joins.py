@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from prosemill.operators.execution import full_width
@@ -51,9 +51,10 @@ def lookup(rows: DataFrame, *tables: DataFrame, key: str, row_id: str) -> DataFr
 
 def measure(rows: DataFrame, limit: int = _BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Narrow rows, computed now, and whether they measure small enough to broadcast."""
-    computed = checkpoint(rows)
-    row_bytes = F.octet_length(F.concat_ws("", *computed.columns)) + _BYTES_PER_HASHED_ROW
-    return computed, (computed.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    size = Observation()
+    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_HASHED_ROW
+    computed = checkpoint(rows.observe(size, F.sum(row_bytes).alias("bytes")))
+    return computed, (size.get["bytes"] or 0) <= limit
 
 
 def broadcast_if_small(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import errno
 import hashlib
+import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from prosemill.sources.folder_scan import with_content
 from prosemill.sources.storage import BOOKKEEPING, child, make_folder, qualify
-from prosemill.sources.task_io import FileSystems
+from prosemill.sources.task_io import FileSystems, MountedFiles
 
 RECEIPT = "stored_path string, byte_count bigint, content_sha256 string, set_aside boolean"
 
@@ -106,6 +107,8 @@ class _Destination:
     def __init__(self, root: str):
         self.root = root
         self.files, self.base = FileSystems().resolve(root)
+        if isinstance(self.files, MountedFiles) and not os.path.isdir(self.base):
+            raise FileNotFoundError(f"this executor cannot see {root}; is the mount shared?")
         # Tasks write in different folders, so that they do not queue for one folder's lock.
         lane = TaskContext.get().partitionId() % 64
         self.partial_folder = child(self.base, BOOKKEEPING, "partial", str(lane))

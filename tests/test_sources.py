@@ -11,7 +11,7 @@ from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from prosemill.sources import folder_scan, stored_table
+from prosemill.sources import file_sink, folder_scan, stored_table
 from prosemill.sources.csv_files import read_csv, write_csv
 from prosemill.sources.file_sink import place_files, stage_files, write_files
 from prosemill.sources.scratch import checkpoint, scratch_folder
@@ -101,6 +101,13 @@ def test_bytes_that_cannot_have_their_name_are_set_aside(spark, tmp_path, write)
     assert os.listdir(tmp_path) == ["folder"]
 
 
+def test_folder_that_a_task_cannot_see_is_not_made_on_its_own_disk(spark, output, monkeypatch):
+    monkeypatch.setattr(file_sink, "make_folder", Mock())
+    with pytest.raises(Exception, match="is the mount shared"):
+        write_files(file_table(spark, {"a": b"x"}), output, F.col("path")).collect()
+    assert not os.path.exists(output)
+
+
 def test_remote_file_system_adapter(tmp_path):
     files = RemoteFiles(arrow_fs.SubTreeFileSystem(str(tmp_path), arrow_fs.LocalFileSystem()))
     files.make_folder("a/staging")

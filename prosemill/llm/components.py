@@ -58,7 +58,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, parent, lowest, above = map(F.col, ("node", "parent", "lowest", "above"))
     while True:
-        stars = links.toDF("one", "other").mapInArrow(_contract, "node bigint, parent bigint")
+        # A retried task must cut the same batches: a mix of two contractions can lose a link.
+        ordered = links.toDF("one", "other").sortWithinPartitions("other", "one")
+        stars = ordered.mapInArrow(_contract, "node bigint, parent bigint")
         edges = stars.repartition("node").distinct()
         edges = edges.withColumn("lowest", F.min(parent).over(Window.partitionBy(node)))
         edges = store(edges, "component-edges")

@@ -100,6 +100,7 @@ class _Commands:
         "inspect": ("--path", "--trial", "--known-message", "--expected-root"),
         "ocr_trial": ("--rows", "--seed"),
         "work_list": (*_GATE, "--replies"),
+        "dedupe": ("--decoder",),
         "corpus": ("--filter-manifest",),
         "run": (*_GATE, "--model", "--ocr", "--logs"),
         "run_offline": (*_GATE, "--subset-size"),
@@ -202,6 +203,10 @@ class _Commands:
         source, job = self._open(self.args.source), filtering.list_unsettled_files
         return job(self.spark, source, replies, self.args.output, self._bounds(), self.args.decoder)
 
+    def dedupe(self) -> JobResult:
+        """List one of a folder's PDFs for each content, for filter --work-list."""
+        return self._job(filtering.list_distinct_files, self.args.decoder)
+
     def corpus(self) -> JobResult:
         """Export a text manifest's relevant documents as continuous text without English."""
         source, wanted = self._open(self.args.source), self._open(self.args.filter_manifest)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from prosemill.functions.pdf import PLAIN_DECODER, Decoder
 from prosemill.operators.documents import PageBounds, count_pages, pdf_files
 from prosemill.operators.joins import broadcast_if_small
+from prosemill.operators.repeats import representatives
 from prosemill.operators.screening import (
     SCREENED,
     Judge,
@@ -19,6 +20,7 @@ from prosemill.operators.screening import (
 )
 from prosemill.operators.verdicts import unsettled_documents
 from prosemill.plans.results import JobResult, finish
+from prosemill.reports.totals import total
 from prosemill.schemas import FILTER_MANIFEST_CSV
 from prosemill.services.judges import HostedModel
 from prosemill.sources.csv_files import write_csv
@@ -97,3 +99,14 @@ def list_unsettled_files(
     gated = counted.where(bounds.contain(F.col("page_count"))).withColumnRenamed("path", "pdf_path")
     rows = checkpoint(unsettled_documents(gated.select("pdf_path", "page_count"), replies))
     return finish("unsettled", output, rows, files=write_csv(rows, child(output, "work_list.csv")))
+
+
+def list_distinct_files(
+    spark: SparkSession, source: str | DataFrame, output: str, decoder: Decoder = PLAIN_DECODER
+) -> JobResult:
+    """List one ``*.pdf`` file per content in ``distinct_files.csv``, which is a work list."""
+    files = pdf_files(open_files(spark, source), any_case=False)
+    rows = checkpoint(representatives(files, decoder))
+    distinct = write_csv(rows, child(output, "distinct_files.csv"))
+    sums = rows.agg(*(total(name).alias(name) for name in ("files", "pages_saved"))).first()
+    return finish("dedupe", output, rows, distinct=distinct, **sums.asDict())

@@ -79,6 +79,14 @@ def test_filter_without_a_model_uses_stop_words(run, tmp_path, output):
     assert run("filter", folder, output)["relevant"] == 1
 
 
+def test_only_one_of_identical_files_reaches_the_filter(run, tmp_path, output):
+    pdf = make_pdf(*[INDONESIAN] * 3)
+    folder = make_tree(tmp_path / "in", dict.fromkeys(["a.PDF", "b.pdf", "c.pdf"], pdf))
+    assert run("dedupe", folder, output) == {"distinct": 1, "files": 2, "pages_saved": 3}
+    report = run("filter", folder, output, "--work-list", f"{output}/distinct_files.csv")
+    assert report["listed"] == report["relevant"] == 1
+
+
 def test_tables_work_as_sources_and_for_named_queries(run, sample_dir, tmp_path):
     table = f"{sample_dir}/collated_files.parquet"
     assert run("sample", table, tmp_path / "trial", "--size", 3) == {"files": 3}

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.llm.expressions import constants, text_or_empty
-from prosemill.operators.execution import bound_partials
 
 MAX_LABELS = 1_000
 
+# Enough to fill a sample even if nine rows in ten are copies.
+_SPARE_TURNS = 12
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -31,13 +33,15 @@ def label_counts(rows: DataFrame) -> dict:
 
 
 def balanced_draw(rows: DataFrame, counts: dict, size: int) -> DataFrame:
-    """The ``size`` rows that come first if the labels take turns in the order of their ``key``.
+    """The first ``size`` distinct rows if the labels take turns in the order of their ``key``.
 
-    The key is a 64-bit hash. A rare label gives all its rows, and the others share the rest.
+    The key is a 64-bit hash. A rare label gives all its rows, and the others share the rest. Rows
+    whose turn is far off go at the scan, so what is shuffled does not grow with the corpus.
     """
     sizes = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair))
     expected_turn = (F.col("key") / 2.0**64 + 0.5) * sizes[F.col("label")]
-    return bound_partials(rows).orderBy(expected_turn, "key").limit(size)
+    early = rows.where(expected_turn <= _SPARE_TURNS * size).distinct()
+    return early.orderBy(expected_turn, "key").limit(size)
 
 
 def sample_texts(docs: DataFrame, label: Column, bound: SampleBound) -> tuple[pa.Array, list]:
@@ -53,7 +57,7 @@ def sample_texts(docs: DataFrame, label: Column, bound: SampleBound) -> tuple[pa
         return pa.array([], pa.string()), []
 
     sizes = rows.select("key", "label", F.octet_length("text").alias("size"))
-    sizes = sizes.where(F.col("size") <= bound.text_bytes // (4 * len(counts))).distinct()
+    sizes = sizes.where(F.col("size") <= bound.text_bytes // (4 * len(counts)))
     chosen, room = [], bound.text_bytes
     for key, _, size in balanced_draw(sizes, counts, bound.rows).collect():
         if size <= room:

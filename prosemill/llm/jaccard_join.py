@@ -123,7 +123,8 @@ def similarity_classes(
     A null, empty or blank text has no shingles and links with nothing; a long one is read whole. A
     similarity of exactly ``rule.percent`` links. Each repeated row gets a result, and rows that
     share an id are one document, linked through any of its texts. A row with a null id links with
-    nothing and has a null component. No rows give none.
+    nothing and has a null component. No rows give none. Other columns are ignored, whatever their
+    names.
     """
     profiles = prefix_profiles(docs, rule)
     sets = _distinct_sets(profiles)

@@ -159,7 +159,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
 
     A null text or one without a letter is ``und``, scores 0 and is ambiguous; so is every text if
     the model had nothing to learn from. A tie goes to the first language in code point order. Rows
-    are independent, so repeated rows give repeated results, and no rows give none.
+    are independent, so repeated rows give repeated results, and no rows give none. Other columns
+    stay, unless they have the name of an added one.
     """
 
     def predict(texts):

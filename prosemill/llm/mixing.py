@@ -143,7 +143,8 @@ def plan_mix(
 
     A null source is a source of its own. Null and empty texts have size 0 and get no copies; long
     ones are taken whole or not at all. Equal sizes duel in the order of their draws. Repeated rows
-    and rows with a null id each count as a document, and no rows give none.
+    and rows with a null id each count as a document, and no rows give none. Other columns are
+    ignored, whatever their names.
     """
     if budget < 0 or max_epochs < 0 or fan_in < 2:
         raise ValueError("budget and max_epochs must not be negative, and fan_in at least 2")

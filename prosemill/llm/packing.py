@@ -104,7 +104,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataFrame:
     them. It is computed once and shuffled once. A length that is null, or not between 1 and
     ``capacity``, raises ``ValueError``. Pieces of equal length take their places in the order of a
     seeded hash. Repeated rows and rows with a null id each get a place of their own, and no rows
-    give none.
+    give none. Other columns stay, unless they have the name of an added one.
     """
     pieces, length = store(pieces, "pieces"), F.col("length")
     checked = F.when(length.between(1, capacity), length).otherwise(0).cast("int")

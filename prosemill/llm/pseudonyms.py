@@ -114,7 +114,8 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     has a ``kind``, a ``start`` and an exclusive ``end``, in code points.
 
     Rows are independent, so repeated rows give repeated results, and no rows give none. A null or
-    empty text stays so, without spans. A long text is rewritten whole.
+    empty text stays so, without spans. A long text is rewritten whole. Other columns stay, unless
+    they have the name of an added one.
     """
     return with_fields(docs, _rewrite(F.col("text"), key, formats, inverse=False))
 

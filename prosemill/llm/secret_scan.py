@@ -143,7 +143,8 @@ def scan_secrets(
 
     By default the owner is the repository's name up to its first slash. A null repository or owner
     counts as one. Null and empty texts have no findings, and long ones are scanned whole. Repeated
-    rows and rows with a null id each get a result, and no rows give none.
+    rows and rows with a null id each get a result, and no rows give none. Other columns are
+    ignored, whatever their names.
     """
     owner = F.substring_index(repository, "/", 1) if owner is None else owner
     rows = docs.select("doc_id", repository, owner, text_or_empty())

@@ -114,7 +114,8 @@ def tokenize(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int =
     and its ``ids``, as little-endian unsigned 32-bit numbers.
 
     A null or empty text gives one piece, of ``end_id`` alone. Only a document's last piece can be
-    short. Repeated rows and rows with a null id each get their pieces, and no rows give none.
+    short. Repeated rows and rows with a null id each get their pieces, and no rows give none. Other
+    columns are ignored, whatever their names.
     """
     if longest < 1:
         raise ValueError("a piece must hold at least one id")

@@ -210,7 +210,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     Only the text is read, without a shuffle. Every window is scored, so an insult at the very end
     of a long text counts in full. A null text, or one without a letter or digit, scores 0. Rows are
-    independent, so repeated rows give repeated results, and no rows give none.
+    independent, so repeated rows give repeated results, and no rows give none. Other columns stay,
+    unless they have the name of an added one.
     """
 
     def judge(texts):

@@ -32,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled rows, and set each row's ``lang`` to the predicted one.
 
     Ambiguous texts go, null and letterless ones among them. Without any label, all are ambiguous.
+    Repeated rows stay or go together.
     """
     judged = identify_language(spread_if_small(docs), train_language_model(docs))
     return judged.where(~F.col("ambiguous")).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
@@ -43,17 +44,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. They are as long as the values, so ``n_chars`` holds."""
+    """Replace personal data by pseudonyms. They are as long as the values, so ``n_chars`` holds.
+
+    Every row stays, repeated ones too, and null and empty texts stay as they are.
+    """
     return pseudonymize(docs, pseudonym_key(spark)).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, keep or repeat documents, ids included, until each source meets its target."""
+    """Drop, keep or repeat whole documents, ids included, until each source meets its target.
+
+    Null is a source of its own, each repeated row counts, and texts without words go.
+    """
     return apply_mix(docs.select(COLUMNS), mix_plan(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, each repeat on its own, and place its pieces in training sequences."""
+    """Tokenize every row, each repeat on its own, and place its pieces in training sequences.
+
+    A null or empty text is the end-of-document id alone, and a long text is cut into full pieces.
+    """
     return packed_layout(docs)
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prosemill.llm.expressions import constants
+from prosemill.llm.expressions import constants, count_up_to
 from prosemill.operators.execution import compute_once
 from prosemill.session import temporary_settings
 from prosemill.sources.scratch import materialize
@@ -68,7 +68,27 @@ def cell_sizes(rows: DataFrame, cell: Column, cells: int) -> list[int]:
     return [counts.get(number, 0) for number in range(cells)]
 
 
-def position_by_cell(cell: Column, sizes: Sequence[int], *order: Column | str) -> Column:
-    """Each row's position from 0, by cell and then by ``order``. A task sorts only whole cells."""
-    starts = constants(accumulate(sizes, initial=0))
-    return starts[cell] + F.row_number().over(Window.partitionBy(cell).orderBy(*order)) - 1
+def place_in_runs(
+    rows: DataFrame,
+    cell: Column,
+    sizes: Sequence[int],
+    order: Column,
+    run_lengths: Iterable[int],
+    describe: Callable[[Column, Column], dict[str, Column]],
+) -> DataFrame:
+    """Line the rows up by ``cell`` and ``order``, and cut the line into runs of given lengths.
+
+    ``describe`` turns a row's run and its index in it into the columns to add. The
+    :func:`cell_sizes` tell where each cell starts, so a task needs to sort only its own cells.
+    """
+    names = [spare_name(rows, stem) for stem in ("cell", "tie", "position", "run")]
+    own_cell, tie, position, run = map(F.col, names)
+    in_cell = F.row_number().over(Window.partitionBy(own_cell).orderBy(order, tie)) - 1
+    run_starts = list(accumulate(run_lengths, initial=0))
+    return (
+        rows.withColumns({names[0]: cell, names[1]: row_hash()})
+        .withColumn(names[2], constants(accumulate(sizes, initial=0))[own_cell] + in_cell)
+        .withColumn(names[3], count_up_to(run_starts, position) - 1)
+        .withColumns(describe(run, position - constants(run_starts)[run]))
+        .drop(*names)
+    )

@@ -15,11 +15,11 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prosemill.llm.expressions import constants, count_up_to, quotient
-from prosemill.llm.frames import cell_sizes, position_by_cell, row_hash, spare_name, store
+from prosemill.llm.expressions import constants, quotient
+from prosemill.llm.frames import cell_sizes, place_in_runs, store
 from prosemill.operators.execution import full_width
 
 _CELLS_PER_TASK = 8
@@ -118,24 +118,17 @@ def pack(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataFrame:
     cuts = [-(-count // cell_limit) for count in histogram]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "piece"), 32)
     first_cell = constants(accumulate(cuts, initial=0))[checked]
-    own_cell = (first_cell + F.shiftright(draw * constants(cuts)[checked], 32)).cast("int")
-    sizes = cell_sizes(pieces, own_cell, sum(cuts))
-
-    run_starts = list(accumulate((r.pieces for r in runs), initial=0))
-    names = [spare_name(pieces, stem) for stem in ("cell", "tie", "position", "run")]
-    cell, tie, position, run = map(F.col, names)
-    placed = (
-        pieces.withColumns({names[0]: own_cell, names[1]: row_hash()})
-        .withColumn(names[2], position_by_cell(cell, sizes, draw, tie))
-        .withColumn(names[3], count_up_to(run_starts, position) - 1)
-    )
-    index = position - constants(run_starts)[run]
-    each = constants(r.per_sequence for r in runs)[run]
-    result = {
-        "sequence_id": constants(r.first_sequence for r in runs)[run] + quotient(index, each),
-        "offset": constants(r.offset for r in runs)[run] + index % each * length,
-    }
-    return placed.withColumns(result).drop(*names)
+    cell = (first_cell + F.shiftright(draw * constants(cuts)[checked], 32)).cast("int")
+
+    def describe(run: Column, index: Column) -> dict[str, Column]:
+        each = constants(r.per_sequence for r in runs)[run]
+        return {
+            "sequence_id": constants(r.first_sequence for r in runs)[run] + quotient(index, each),
+            "offset": constants(r.offset for r in runs)[run] + index % each * length,
+        }
+
+    sizes = cell_sizes(pieces, cell, sum(cuts))
+    return place_in_runs(pieces, cell, sizes, draw, (r.pieces for r in runs), describe)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

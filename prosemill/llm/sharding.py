@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.llm.expressions import constants, count_up_to
-from prosemill.llm.frames import cell_sizes, position_by_cell, row_hash, spare_name
+from prosemill.llm.frames import cell_sizes, place_in_runs
 from prosemill.operators.execution import full_width
 
 _RING_START, _RING_SIZE = -(1 << 63), 1 << 64
@@ -27,9 +27,10 @@ _CELLS_PER_TASK = 8
 class _Run(NamedTuple):
     """Rows that follow each other on the ring, and take consecutive slots of one shard."""
 
-    first_position: int
+    rows: int
     shard: int
     first_slot: int
+    home_shard: int
 
 
 def ring_nodes(shards: int, virtual_nodes: int, seed: int = 0) -> list[tuple[int, int]]:
@@ -58,14 +59,14 @@ def _fill(
     owners: Sequence[int], first_nodes: Sequence[int], sizes: Sequence[int], room: Sequence[int]
 ) -> Iterator[_Run]:
     """Walk each cell's rows clockwise from its first node, until all have found room."""
-    loads, position = [0] * len(room), 0
+    loads = [0] * len(room)
     for node, waiting in zip(first_nodes, sizes, strict=True):
+        home_shard = owners[node]
         while waiting:
             shard = owners[node % len(owners)]
             if placed := min(waiting, room[shard] - loads[shard]):
-                yield _Run(position, shard, loads[shard])
+                yield _Run(placed, shard, loads[shard], home_shard)
                 loads[shard] += placed
-                position += placed
                 waiting -= placed
             node += 1
 
@@ -98,23 +99,18 @@ def assign_shards(
     first_nodes = [bisect_right(points, start) % len(points) for start in cell_starts]
 
     point = ring_point(key, seed)
-    cell_of_point = count_up_to(cell_starts, point) - 1
-    sizes = cell_sizes(rows, cell_of_point, len(cell_starts))
+    cell = count_up_to(cell_starts, point) - 1
+    sizes = cell_sizes(rows, cell, len(cell_starts))
     runs = list(_fill(owners, first_nodes, sizes, capacities(sum(sizes), shards, slack)))
 
-    names = [spare_name(rows, stem) for stem in ("cell", "tie", "position", "run")]
-    cell, tie, position, run = map(F.col, names)
-    placed = (
-        rows.withColumns({names[0]: cell_of_point, names[1]: row_hash()})
-        .withColumn(names[2], position_by_cell(cell, sizes, point, tie))
-        .withColumn(names[3], count_up_to([r.first_position for r in runs], position) - 1)
-    )
-    result = {
-        "shard": constants(r.shard for r in runs)[run].cast("int"),
-        "slot": position + constants(r.first_slot - r.first_position for r in runs)[run],
-        "home_shard": constants(owners[node] for node in first_nodes)[cell].cast("int"),
-    }
-    return placed.withColumns(result).drop(*names)
+    def describe(run: Column, index: Column) -> dict[str, Column]:
+        return {
+            "shard": constants(r.shard for r in runs)[run].cast("int"),
+            "slot": constants(r.first_slot for r in runs)[run] + index,
+            "home_shard": constants(r.home_shard for r in runs)[run].cast("int"),
+        }
+
+    return place_in_runs(rows, cell, sizes, point, (r.rows for r in runs), describe)
 
 
 def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:

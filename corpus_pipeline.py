@@ -31,10 +31,13 @@ COLUMNS = column_names(DOCUMENTS)
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and set each row's ``lang`` to the predicted one.
 
-    Ambiguous texts go, null and letterless ones among them. Without any label, all are ambiguous.
-    Repeated rows stay or go together.
+    Ambiguous texts go, null and letterless ones among them, and repeated rows stay or go together.
+    If there is no label to learn from, every text with a letter stays as it is.
     """
-    judged = identify_language(spread_if_small(docs), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    judged = identify_language(spread_if_small(docs), model)
     return judged.where(~F.col("ambiguous")).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import odd_documents, prose, write_corpus
+from tests.llm.support import documents, odd_documents, prose, write_corpus
 from tests.support import rows_of
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*anyone can undo")
@@ -66,5 +66,10 @@ def test_later_stage_takes_odd_rows_on_its_own(spark, stage, expected):
     assert set(ids(stage(spark, odd_documents(spark), ""))) == expected
 
 
+def test_without_labels_only_letterless_texts_go(spark):
+    docs = documents(spark, ["some words", "42", None])
+    assert ids(corpus_pipeline.keep_known_languages(spark, docs, "")) == {0: 1}
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []

@@ -28,7 +28,7 @@ def test_only_clearly_english_paragraphs_go(spark):
 
 def test_continuous_text_keeps_only_paragraphs_with_a_sentence(spark):
     cases = {
-        "﻿---\na: b.\n---\n# Judul.\r\nA Budi\r\rIsi ini.\n 12\xa0\nlagi": "Isi ini. lagi",
+        "\ufeff---\na: b.\n---\n# Judul.\r\nA Budi\r\rIsi ini.\n 12\xa0\nlagi": "Isi ini. lagi",
         "Awal $$x.\n\ny$$ akhir? Sisa $$ ada": "Awal akhir? Sisa ada",
         "a<br>b_c {d} \\e 5° + \ue000f !": "a b c d e 5 f !",
         "Tahun 2020.\n\n12 buah. (Budi, 2001)": "12 buah.",

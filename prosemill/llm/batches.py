@@ -35,11 +35,16 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive slices of items whose sizes add up to ``limit`` at most, or of a single item."""
+    """Consecutive slices of items whose sizes add up to ``limit`` at most, or of a single item.
+
+    Arrow keeps freed memory, and a Python worker outlives its task. So that memory is handed back
+    after each slice, or it would add up over the operators of a job.
+    """
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, end)
+        pa.default_memory_pool().release_unused()
         start = end
 
 

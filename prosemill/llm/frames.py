@@ -18,6 +18,8 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the hot keys of a join even if a later step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of whole documents is held outside the heap, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 6 << 20,
 }
 _BROADCAST_BYTES = 32 << 20
 _BYTES_PER_HASHED_ROW = 64

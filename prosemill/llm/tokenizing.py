@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +23,10 @@ from prosemill.llm.expressions import text_or_empty
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_CHUNK_BYTES = 16 << 20
-_REMEMBERED_WORDS = 1_500_000
+_CHUNK_BYTES = 8 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
+_PLAIN_WORD = "^[a-z]{1,52}$"
 # A tokenizer that gives this text the ids of its words, one by one, ignores white space.
 _PROBE = "One  two,\tit's\n\n3 45.\r\n(É) \x0b\x0c- - a 's e \u0301 漢 字 "
 
@@ -45,8 +49,9 @@ class _Encoder:
         self._encode = partial(self._tokenizer.encode, add_special_tokens=False)
         by_word = self._encode(_PROBE.split(), is_pretokenized=True)
         self._ignores_space = by_word.ids == self._encode(_PROBE).ids
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._plain_is_ready = self._leaves_plain_words_alone()
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets of each text's."""
@@ -54,29 +59,52 @@ class _Encoder:
             each = [np.array(self._encode(text).ids, np.uint32) for text in texts.to_pylist()]
             return np.concatenate(each), offsets_of([len(ids) for ids in each])
         words = Words.split(texts)
-        per_word = self._ids_of(words.vocabulary.cast(pa.large_string())).take(words.tokens)
+        per_word = self._ids_of(words.vocabulary.cast(pa.string())).take(words.tokens)
         return per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[words.offsets]
 
+    def _leaves_plain_words_alone(self) -> bool:
+        """Whether a word of a-z reaches the model as it is. The steps before it cost the most."""
+        tokenizer, word = self._tokenizer, ascii_lowercase * 2
+        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else []
+        added = (token.content.lower() for token in tokenizer.get_added_tokens_decoder().values())
+        has_plain_token = any(re.match(_PLAIN_WORD, content) for content in added)
+        return [piece for piece, _ in pieces] == [word] and not has_plain_token
+
     def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
         # Hashing the chunk's words and probing with the known ones needs the smaller table.
         found = pc.index_in(self._known_words, vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(vocabulary.take(new), _PLAIN_WORD))
+        is_ready = is_plain & self._plain_is_ready
+        new, ready = np.concatenate((new[is_ready], new[~is_ready])), int(is_ready.sum())
         places[new] = len(self._known_words) + np.arange(len(new))
 
         new_words = vocabulary.take(new)
-        ids = pa.concat_arrays([self._known_ids, *self._encode_words(new_words)])
-        self._known_words = pa.concat_arrays([self._known_words, new_words])[:_REMEMBERED_WORDS]
-        self._known_ids = ids[:_REMEMBERED_WORDS]
+        by_model = map(self._by_model, _in_calls(new_words[:ready]))
+        by_all_steps = map(self._by_all_steps, _in_calls(new_words[ready:]))
+        ids = pa.concat_arrays([self._known_ids, *by_model, *by_all_steps])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
         return ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._encode(some, is_pretokenized=True)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+    def _by_model(self, words: list[str]) -> pa.Array:
+        tokens = list(map(self._tokenizer.model.tokenize, words))
+        ids = np.array([token.id for token in chain.from_iterable(tokens)], np.uint32)
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, tokens))), ids)
+
+    def _by_all_steps(self, words: list[str]) -> pa.Array:
+        encoding = self._encode(words, is_pretokenized=True)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+
+
+def _in_calls(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        yield words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, longest: int, end_id: int):

@@ -63,7 +63,7 @@ def test_plan_stays_small_for_a_trillion_pieces():
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_equal_encoding_each_whole_text(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_CHUNK_BYTES", 2_000)
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
     rng = random.Random(7)
     parts = [*"  \n\t\x0b\x1c\xa0\0'.1İΣé́漢📄", "s", "Word", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(1_000)]

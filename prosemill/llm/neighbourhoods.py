@@ -30,6 +30,8 @@ Wanted = Callable[[int, int], bool]
 # Yields two indexes and their similarity for each wanted pair of a tile's items that is linked.
 Matcher = Callable[[list[dict], Wanted], Iterator[tuple[int, int, float]]]
 
+# Each member sits in two small blocks, and a random deal needs some room to spare.
+_FINER = 3
 _TILE = ("anchor", "first_block", "second_block")
 _LINKS = pa.schema({"left_id": pa.int64(), "right_id": pa.int64(), "similarity": pa.float64()})
 
@@ -87,15 +89,22 @@ def _meeting(block: Column, blocks: Column) -> Column:
 
 
 def _with_blocks(members: DataFrame, block_items: int, block_weight: int) -> DataFrame:
-    """Add the number of ``blocks`` of each member's neighbourhood, and drop lone members."""
+    """Add how finely each member's neighbourhood is cut, and drop lone members.
+
+    ``blocks`` meet each other, so they grow with the neighbourhood, or its members would be copied
+    too often. ``small_blocks`` are matched alone, and have the same size in any neighbourhood.
+    """
     members = store(members, "members")
     count = F.count("*")
-    # Larger neighbourhoods get larger blocks, or their members would be copied too often.
     by_count = F.ceil(count / F.greatest(F.lit(block_items), F.sqrt(count * block_items / 8)))
     blocks = F.least(F.greatest(by_count, F.ceil(F.sum("weight") / block_weight)), count)
-    sizes = members.groupBy("anchor").agg(blocks.alias("blocks"), count.alias("count"))
+    finer = _FINER * F.greatest(blocks, F.ceil(count / block_items))
+    small = F.when(blocks > 1, finer).otherwise(1)
+    sizes = members.groupBy("anchor").agg(
+        blocks.alias("blocks"), small.alias("small_blocks"), count.alias("count")
+    )
     sizes = store(sizes.where(F.col("count") > 1), "neighbourhoods")
-    return members.join(sizes, "anchor").select("id", "anchor", "blocks")
+    return members.join(sizes, "anchor").select("id", "anchor", "blocks", "small_blocks")
 
 
 def _stray_seats(members: DataFrame, components: DataFrame) -> DataFrame | None:
@@ -134,7 +143,7 @@ def linked_components(
     ``items`` has the ``id`` and whatever the matcher reads. A neighbourhood is split if it has more
     than ``block_items`` members or weighs more than ``block_weight``.
     """
-    members, blocks = _with_blocks(members, block_items, block_weight), F.col("blocks")
+    members, blocks = _with_blocks(members, block_items, block_weight), F.col("small_blocks")
     # Two independent deals connect a dense class; the anchor, in all blocks, connects a star.
     own_blocks = F.when(F.col("id") == F.col("anchor"), F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array_distinct(F.array(_deal(blocks, 0), _deal(blocks, 1)))

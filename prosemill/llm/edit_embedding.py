@@ -21,6 +21,7 @@ CLASSES = 256
 
 _BLOCK = 64
 _RECORDS = 96
+_GRAM = 4
 _COMPARISONS_AT_ONCE = 1 << 20
 
 
@@ -126,6 +127,19 @@ class EditEmbedding:
         return written
 
 
+def _fewest_edits(one: np.ndarray, other: np.ndarray) -> int:
+    """A lower bound on the distance: an edit destroys only the n-grams that it touches."""
+    cells = len(one) + len(other)
+
+    def histogram(points: np.ndarray) -> np.ndarray:
+        grams = np.zeros(max(len(points) - _GRAM + 1, 0), np.int64)
+        for shift in range(_GRAM):
+            grams = grams * 1009 + points[shift : shift + len(grams)]
+        return np.bincount(grams % cells, minlength=cells)
+
+    return int(np.maximum(histogram(one) - histogram(other), 0).sum()) // _GRAM
+
+
 def edit_distance(one: str, other: str, limit: int) -> int | None:
     """The Levenshtein distance in code points; ``None`` if it is above ``limit``.
 
@@ -136,6 +150,8 @@ def edit_distance(one: str, other: str, limit: int) -> int | None:
     if abs(goal) > limit:
         return None
     left, right = np.append(code_points(one), -1), np.append(code_points(other), -2)
+    if _fewest_edits(left, right) > limit:
+        return None
     reached = np.zeros(1, np.int64)
     for edits in range(limit + 1):
         sliding, stride = np.arange(len(reached)), 2

@@ -12,12 +12,13 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.llm.batches import to_blobs
 from prosemill.llm.edit_embedding import EditEmbedding, edit_distance
-from prosemill.llm.expressions import quotient, text_or_empty
+from prosemill.llm.expressions import text_or_empty
 from prosemill.llm.frames import store
 from prosemill.llm.neighbourhoods import Wanted, linked_components, with_component
 
@@ -36,8 +37,7 @@ def fingerprint(text: Column | str, embedding: EditEmbedding = EMBEDDING) -> Col
     """
 
     def embed(texts):
-        samples = embedding.fingerprints(texts.to_numpy(zero_copy_only=False))
-        return to_blobs(samples.ravel(), np.arange(len(texts) + 1) * embedding.size)
+        return _as_binary(embedding.fingerprints(texts.to_numpy(zero_copy_only=False)))
 
     return F.arrow_udf(embed, "binary")(text_or_empty(text))
 
@@ -55,18 +55,40 @@ def band_keys(prints: Column, embedding: EditEmbedding = EMBEDDING) -> Column:
     return F.array(*(F.xxhash64(F.lit(i), prints.substr(i, embedding.band_size)) for i in starts))
 
 
-def is_near_copy(
-    texts: tuple[Column, Column],
-    prints: tuple[Column, Column],
+def compare(
+    one: Column | str,
+    other: Column | str,
     max_edit_percent: int = MAX_EDIT_PERCENT,
     embedding: EditEmbedding = EMBEDDING,
 ) -> Column:
-    """Whether two non-null texts share a band, and edits change at most that much of the longer."""
-    is_candidate = F.arrays_overlap(*(band_keys(own, embedding) for own in prints))
-    longer = F.greatest(*map(F.length, texts)).cast("bigint")
-    limit = quotient(longer * max_edit_percent, F.lit(100)).cast("int")
-    verified = (texts[0] == texts[1]) | (F.call_function("levenshtein", *texts, limit) >= 0)
-    return F.when(is_candidate, verified).otherwise(False)
+    """A struct of the :func:`fingerprint` of ``one`` text and the ``other``, and ``is_near_copy``.
+
+    That says whether they share a band, and edits change at most that much of the longer.
+    """
+
+    def judge(ones, others):
+        texts = [side.to_numpy(zero_copy_only=False) for side in (ones, others)]
+        prints = [embedding.fingerprints(side) for side in texts]
+        agree = np.equal(*prints).reshape(len(ones), -1, embedding.band_size)
+        is_copy = agree.all(axis=2).any(axis=1)
+        for row in np.flatnonzero(is_copy):
+            is_copy[row] = _similarity(texts[0][row], texts[1][row], max_edit_percent) is not None
+        columns = [*map(_as_binary, prints), is_copy]
+        return pa.StructArray.from_arrays(columns, ["one", "other", "is_near_copy"])
+
+    result = F.arrow_udf(judge, "one binary, other binary, is_near_copy boolean")
+    return result(text_or_empty(one), text_or_empty(other))
+
+
+def _as_binary(prints: np.ndarray) -> pa.Array:
+    return to_blobs(prints.ravel(), np.arange(len(prints) + 1) * prints.shape[1])
+
+
+def _similarity(one: str, other: str, max_edit_percent: int) -> float | None:
+    """The share of the longer text that needs no edit; ``None`` if too much of it does."""
+    longer = max(len(one), len(other), 1)
+    edits = edit_distance(one, other, longer * max_edit_percent // 100)
+    return None if edits is None else 1 - edits / longer
 
 
 def _match(
@@ -77,10 +99,9 @@ def _match(
         starts = range(0, len(item["fingerprint"]), band_size)
         own = [buckets[start, item["fingerprint"][start : start + band_size]] for start in starts]
         for j in filter(partial(wanted, i), sorted(set().union(*own))):
-            longer = max(len(item["text"]), len(items[j]["text"]))
-            edits = edit_distance(item["text"], items[j]["text"], longer * max_edit_percent // 100)
-            if edits is not None:
-                yield i, j, 1 - edits / longer
+            similarity = _similarity(item["text"], items[j]["text"], max_edit_percent)
+            if similarity is not None:
+                yield i, j, similarity
         for bucket in own:
             bucket.append(i)
 
@@ -97,7 +118,8 @@ def near_copy_classes(
     share no band, which gets likelier with the number of edits; more walks or bands find more.
 
     Equal texts are one class, and so are all null and empty ones. Each repeated row gets a result.
-    A row with a null id links with nothing and has a null component. No rows give none.
+    A row with a null id links with nothing and has a null component. No rows give none. Other
+    columns are ignored, whatever their names.
     """
     doc_id = F.col("doc_id")
     texts = docs.select(doc_id.cast("bigint"), text_or_empty()).toDF("doc_id", "text")

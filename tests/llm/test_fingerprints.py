@@ -5,13 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from prosemill.llm.edit_embedding import CLASSES, PERIOD, edit_distance, scramble
-from prosemill.llm.fingerprints import (
-    EMBEDDING,
-    fingerprint,
-    is_near_copy,
-    likeness,
-    near_copy_classes,
-)
+from prosemill.llm.fingerprints import EMBEDDING, compare, fingerprint, likeness, near_copy_classes
 from tests.llm.support import documents, odd_documents, prose, smallest_reachable
 from tests.support import frame, rows_of
 
@@ -69,12 +63,9 @@ def test_likeness_falls_with_the_edits_and_only_close_pairs_are_verified(spark):
         half = text[:800] + prose(rng, 150)
         others = [text, with_typos(rng, text, 2), half, prose(rng, 300)]
         rows += [(kind, text, other) for kind, other in enumerate(others)]
-    texts, prints = (F.col("a"), F.col("b")), (F.col("of_a"), F.col("of_b"))
-    pairs = frame(spark, rows, "kind int, a string, b string")
-    pairs = pairs.withColumns({"of_a": fingerprint("a"), "of_b": fingerprint("b")})
-    means = pairs.groupBy("kind").agg(
-        F.avg(likeness(*prints)).alias("likeness"), F.count_if(is_near_copy(texts, prints))
-    )
+    pairs = frame(spark, rows, "kind int, a string, b string").withColumn("c", compare("a", "b"))
+    alike = likeness(F.col("c.one"), F.col("c.other"))
+    means = pairs.groupBy("kind").agg(F.avg(alike).alias("likeness"), F.count_if("c.is_near_copy"))
     _, (same, typos, half, unrelated), copies = zip(*rows_of(means), strict=True)
     assert same == 1 and typos > 0.85 and 0.4 < half < 0.6 and unrelated < 0.12
     assert copies == (40, 40, 0, 0)

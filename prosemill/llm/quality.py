@@ -62,27 +62,45 @@ CURRENT_POLICY = Policy(
 )
 
 
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. They must sort by that key first."""
+
+    def neighbours(ordered: Column) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            before, after = (key(F.get(ordered, i + step)) for step in (-1, 1))
+            return (key(own) == before) | (key(own) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), neighbours)
+
+
 def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a window of five that the text holds more than once."""
+    """How many words lie in a window of five that the text holds more than once.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.slice(tokens, start, WINDOW_WORDS))
-        # The hash only speeds up the sort; the phrase decides what is equal.
-        return F.struct(F.hash(phrase), phrase.alias("phrase"), start.alias("start"))
+    Windows are first sorted as plain numbers, a hash above a position. Only those whose hash comes
+    twice are then spelled out and compared.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            return own.phrase.isin(F.get(ordered, i - 1).phrase, F.get(ordered, i + 1).phrase)
+    def hashed(word: Column, start: Column) -> Column:
+        following = (F.get(tokens, start + step) for step in range(1, WINDOW_WORDS))
+        return F.shiftleft(F.hash(word, *following).cast("bigint"), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND((1 << 32) - 1).cast("int")
+        window = F.slice(tokens, start + 1, WINDOW_WORDS)
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        new = F.transform(starts, lambda s, i: F.least(s - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
-        return F.aggregate(new, F.lit(0), lambda total, more: total + more)
+        def new_words(start: Column, i: Column) -> Column:
+            return F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS))
+
+        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda n, more: n + more)
 
-    last_start = F.size(tokens) - (WINDOW_WORDS - 1)
-    windows = F.sort_array(F.transform(F.sequence(F.lit(1), last_start), window))
-    return F.when(last_start > 1, let(let(windows, repeated_starts), covered)).otherwise(0)
+    # The last four windows are short, each in its own length, so they have no twin.
+    suspects = _with_twin(F.transform(tokens, hashed), lambda number: F.shiftright(number, 32))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda window: window.words)
+    return let(F.sort_array(repeated["start"]), covered)
 
 
 def measurements(text: Column) -> Column:
@@ -98,7 +116,8 @@ def measurements(text: Column) -> Column:
         def endings_like(pattern: str) -> Column:
             return F.size(F.filter(endings, lambda ending: ending.rlike(pattern)))
 
-        endings = F.transform(parts.lines, lambda line: F.right(F.btrim(line, F.lit(" \t\r")), F.lit(3)))
+        trimmed = F.transform(parts.lines, lambda line: F.btrim(line, F.lit(" \t\r")))
+        endings = F.transform(trimmed, lambda line: F.right(line, F.lit(3)))
         word_chars = F.length(F.concat_ws("", parts.words))
         counts = {
             "n_words": F.size(parts.words),
@@ -126,7 +145,8 @@ def build_ledger(
 
     The ledger goes to a new ``folder``, by default in the shared scratch folder. A null or empty
     text measures zero throughout, and so is too short. A long text is measured whole. Rows are
-    independent: repeated rows and null ids each get an entry, and no rows give none.
+    independent: repeated rows and null ids each get an entry, and no rows give none. A measurement
+    exactly at a limit passes. Other columns are ignored, whatever their names.
     """
     if len({rule.bit for rule in rules} & set(range(63))) != len(rules):
         raise ValueError("each rule needs a bit of its own, from 0 to 62")

@@ -1,9 +1,7 @@
 """Word shingles, and each document's prefix of its rarest ones.
 
 Ordering shingles by rarity needs their frequency in the whole corpus. A row per shingle would
-shuffle many times the corpus. Instead, each bounded shard of documents sends each bucket of the
-hash range one packed list of its distinct shingles, and gets back one byte for each. A shingle that
-every document holds is then one entry per shard, not a hot key.
+shuffle many times the corpus, so bounded shards of documents ask for :mod:`.frequencies` in bulk.
 """
 
 from __future__ import annotations
@@ -12,24 +10,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from prosemill.llm.batches import from_blobs, offsets_of, to_blobs
+from prosemill.llm.batches import offsets_of
 from prosemill.llm.expressions import text_or_empty
 from prosemill.llm.frames import store
+from prosemill.llm.frequencies import QUESTIONS, Route, answer, ask, levels_of
 from prosemill.operators.execution import full_width
 
 _SHARD_BYTES = 6 << 20
 _BYTES_PER_ROW = 64
-_RARITY_STEPS_PER_DOUBLING = 6
+# A shard has about a million shingles. One hop then serves 50 GB, and two hops 400 TB.
+_FAN_OUT = 8_192
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_QUESTIONS = "shard bigint, bucket bigint, keys binary, counts binary"
-_ANSWERS = "shard bigint, bucket bigint, levels binary"
 _PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -83,30 +80,9 @@ def _hash_all(rule: Jaccard, shard: pa.Table) -> list[np.ndarray]:
     return [rule.hashes(text) for text in shard["text"].to_numpy()]
 
 
-def _ask(rule: Jaccard, buckets: int, shard: pa.Table) -> pa.Table:
-    """A shard's shingle counts. The upper half of a hash picks the bucket; the lower is sent."""
+def _ask(rule: Jaccard, route: Route, shard: pa.Table) -> pa.Table:
     hashes, counts = np.unique(np.concatenate(_hash_all(rule, shard)), return_counts=True)
-    sizes = np.bincount((hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32)
-    filled = np.flatnonzero(sizes)
-    offsets = offsets_of(sizes[filled])
-    columns = {
-        "shard": pa.repeat(shard["shard"][0], len(filled)),
-        "bucket": filled,
-        "keys": to_blobs(hashes.astype(np.uint32), offsets),
-        "counts": to_blobs(counts.astype(np.uint32), offsets),
-    }
-    return pa.table(columns)
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Each asked shingle's frequency on a log scale, on which only a frequency of one is 0."""
-    _, slots = np.unique(from_blobs(questions["keys"], np.uint32), return_inverse=True)
-    totals = np.bincount(slots, from_blobs(questions["counts"], np.uint32))
-    levels = np.minimum(np.log2(totals) * _RARITY_STEPS_PER_DOUBLING, 255).astype(np.uint8)
-    offsets = offsets_of(pc.binary_length(questions["keys"]).to_numpy() // 4)
-    return questions.select(["shard", "bucket"]).append_column(
-        "levels", to_blobs(levels[slots], offsets)
-    )
+    return ask(route, shard["shard"][0], hashes, counts)
 
 
 def _describe(rule: Jaccard, hashes: np.ndarray, levels: np.ndarray) -> dict:
@@ -129,7 +105,7 @@ def _describe(rule: Jaccard, hashes: np.ndarray, levels: np.ndarray) -> dict:
 def _profile(rule: Jaccard, shard: pa.Table, answers: pa.Table) -> pa.Table:
     sets = _hash_all(rule, shard)
     _, slots = np.unique(np.concatenate(sets), return_inverse=True)
-    levels = from_blobs(answers.sort_by("bucket")["levels"], np.uint8)[slots]
+    levels = levels_of(answers)[slots]
     own_levels = np.split(levels, offsets_of([len(hashes) for hashes in sets])[1:-1])
     rows = []
     for row, hashes, own in zip(shard.to_pylist(), sets, own_levels, strict=True):
@@ -139,7 +115,7 @@ def _profile(rule: Jaccard, shard: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows, _PROFILE)
 
 
-def prefix_profiles(docs: DataFrame, rule: Jaccard) -> DataFrame:
+def prefix_profiles(docs: DataFrame, rule: Jaccard, fan_out: int = _FAN_OUT) -> DataFrame:
     """Store each row's ``doc_id`` and set ``size``, and more if it can be linked at all.
 
     Shingles are ordered by rarity, then by hash. Those that no other row holds come first and match
@@ -150,6 +126,7 @@ def prefix_profiles(docs: DataFrame, rule: Jaccard) -> DataFrame:
     - ``text`` is the text's bytes.
 
     Colliding hashes can only raise a frequency. That keeps the order common to all documents.
+    ``fan_out`` is the most lists that a shard sends while shingles are counted.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary"))
     texts = texts.toDF("doc_id", "text")
@@ -157,9 +134,9 @@ def prefix_profiles(docs: DataFrame, rule: Jaccard) -> DataFrame:
     parts = max(volume // _SHARD_BYTES + 1, full_width(docs.sparkSession))
     shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), parts)).groupBy("shard")
 
-    questions = shards.applyInArrow(lambda shard: _ask(rule, parts, shard), _QUESTIONS)
-    answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
-    profiles = shards.cogroup(answers.groupBy("shard")).applyInArrow(
+    route = Route.for_shards(parts, fan_out)
+    questions = shards.applyInArrow(lambda shard: _ask(rule, route, shard), QUESTIONS)
+    profiles = shards.cogroup(answer(questions, route).groupBy("sender")).applyInArrow(
         lambda shard, answered: _profile(rule, shard, answered), from_arrow_schema(_PROFILE)
     )
     return store(profiles, "prefix-profiles")

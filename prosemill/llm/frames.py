@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prosemill.llm.expressions import constants, count_up_to
-from prosemill.operators.execution import compute_once
+from prosemill.operators.execution import compute_once, full_width
+from prosemill.operators.ordering import with_position
 from prosemill.session import temporary_settings
 from prosemill.sources.scratch import materialize
 
@@ -23,6 +24,7 @@ _WHILE_STORING = {
 }
 _BROADCAST_BYTES = 32 << 20
 _BYTES_PER_HASHED_ROW = 64
+_SMALL_CELL_ROWS = 1_000
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -64,12 +66,39 @@ def broadcast_if_small(stored: DataFrame, limit: int = _BROADCAST_BYTES) -> Data
     return stored.hint("broadcast" if size <= limit else "merge")
 
 
+def with_ordinal(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add each row's place from 0 in an order, however many rows tie in it.
+
+    Ties go by :func:`row_hash`. Rows that are equal in that too are interchangeable, so a stored
+    row number may spread them over tasks without changing the result.
+    """
+    keys = [*order, row_hash(), F.monotonically_increasing_id()]
+    names = [f"key_{number}" for number in range(len(keys))]
+    keyed = store(rows.select(F.struct("*"), *keys).toDF("row", *names), "numbered-rows")
+    return with_position(keyed, names).select("row.*", F.col("position").alias(name))
+
+
 def cell_sizes(rows: DataFrame, cell: Column, cells: int) -> list[int]:
     """How many rows fall in each of the cells 0 to ``cells - 1``."""
     counts = dict(rows.groupBy(cell.alias("cell")).count().collect())
     return [counts.get(number, 0) for number in range(cells)]
 
 
+def _line_up(
+    rows: DataFrame, name: str, cell: Column, sizes: Sequence[int], order: Column
+) -> DataFrame:
+    """:func:`with_ordinal` by cell and order, in a single shuffle unless a cell is hot."""
+    if max(sizes, default=0) > max(sum(sizes) // full_width(rows.sparkSession), _SMALL_CELL_ROWS):
+        return with_ordinal(rows, name, cell, order)
+    own_cell, tie = spare_name(rows, "cell"), spare_name(rows, "tie")
+    in_cell = F.row_number().over(Window.partitionBy(own_cell).orderBy(order, tie)) - 1
+    return (
+        rows.withColumns({own_cell: cell, tie: row_hash()})
+        .withColumn(name, constants(accumulate(sizes, initial=0))[F.col(own_cell)] + in_cell)
+        .drop(own_cell, tie)
+    )
+
+
 def place_in_runs(
     rows: DataFrame,
     cell: Column,
@@ -81,16 +110,15 @@ def place_in_runs(
     """Line the rows up by ``cell`` and ``order``, and cut the line into runs of given lengths.
 
     ``describe`` turns a row's run and its index in it into the columns to add. The
-    :func:`cell_sizes` tell where each cell starts, so a task needs to sort only its own cells.
+    :func:`cell_sizes` tell where each cell starts, so a task needs to sort only its own cells. A
+    cell with more than a task's share of the rows is split, with the same result.
     """
-    names = [spare_name(rows, stem) for stem in ("cell", "tie", "position", "run")]
-    own_cell, tie, position, run = map(F.col, names)
-    in_cell = F.row_number().over(Window.partitionBy(own_cell).orderBy(order, tie)) - 1
+    names = spare_name(rows, "position"), spare_name(rows, "run")
+    position, run = map(F.col, names)
     run_starts = list(accumulate(run_lengths, initial=0))
     return (
-        rows.withColumns({names[0]: cell, names[1]: row_hash()})
-        .withColumn(names[2], constants(accumulate(sizes, initial=0))[own_cell] + in_cell)
-        .withColumn(names[3], count_up_to(run_starts, position) - 1)
+        _line_up(rows, names[0], cell, sizes, order)
+        .withColumn(names[1], count_up_to(run_starts, position) - 1)
         .withColumns(describe(run, position - constants(run_starts)[run]))
         .drop(*names)
     )

@@ -85,10 +85,10 @@ def assign_shards(
     most one apart; some slack moves fewer rows when shards or rows are added. Slots follow the
     ring, so each shard is also shuffled. The plan holds ``shards * virtual_nodes`` numbers.
 
-    Only ``key``, which should identify a row, is hashed; null, empty, long and equal texts are
-    placed like any other. A null key is one more value. Rows with equal keys each get a slot of
-    their own, in the order of a hash of their columns. No rows give no rows. Other columns stay,
-    unless they have the name of an added one.
+    Only ``key`` is hashed; null, empty, long and equal texts are placed like any other. A null key
+    is one more value. Rows with equal keys each get a slot of their own, in the order of a hash of
+    their columns, and many tasks share a hot key. No rows give no rows. Other columns stay, unless
+    they have the name of an added one.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 
 import duckdb
@@ -80,5 +81,11 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return {node: min(members) for node, members in classes.items()}
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    tasks = result.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values()) / len(tasks)
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -13,12 +13,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.llm.batches import whole_groups
 from prosemill.llm.expressions import count_of, quotient, text_or_empty, words
-from prosemill.llm.frames import broadcast_if_small, spare_name, store
+from prosemill.llm.frames import broadcast_if_small, spare_name, store, with_ordinal
 from prosemill.operators.ordering import with_position
 
 # Adds a ``weight`` to a table with one row per ``source``.
@@ -105,7 +105,7 @@ def _round_shares(rows: DataFrame, most_documents: int, fan_in: int, seed: int)
     settled, span = [], 1
     while span < most_documents:
         settled.append(rows.where(~is_open))
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}/{span}"), "doc_id"), 11) / 2.0**53
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}/{span}"), "ticket"), 11) / 2.0**53
         # Large documents duel first, so that the fraction left over tends to be a small one's.
         level = (
             rows.where(is_open)
@@ -124,6 +124,14 @@ def _size(size: Column | None) -> Column:
     return F.greatest(counted, F.lit(0)).alias("size")
 
 
+def _with_ticket(sized: DataFrame) -> DataFrame:
+    """Add the number that a row draws with: its id, or its rank if ids repeat or are missing."""
+    rows, ids = sized.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return sized.withColumn("ticket", F.col("doc_id"))
+    return with_ordinal(sized, "ticket", *sized.columns)
+
+
 def plan_mix(
     docs: DataFrame,
     weighting: Weighting,
@@ -143,12 +151,12 @@ def plan_mix(
 
     A null source is a source of its own. Null and empty texts have size 0 and get no copies; long
     ones are taken whole or not at all. Equal sizes duel in the order of their draws. Repeated rows
-    and rows with a null id each count as a document, and no rows give none. Other columns are
-    ignored, whatever their names.
+    and rows with a null id each count as a document; all rows then draw by their rank instead, so
+    that a hot id fills no node. No rows give none. Other columns are ignored, whatever their names.
     """
     if budget < 0 or max_epochs < 0 or fan_in < 2:
         raise ValueError("budget and max_epochs must not be negative, and fan_in at least 2")
-    sized = store(docs.select("doc_id", "source", _size(size)), "mix-sizes")
+    sized = _with_ticket(store(docs.select("doc_id", "source", _size(size)), "mix-sizes"))
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
@@ -161,9 +169,10 @@ def plan_mix(
     described = ("doc_id", "source", "size", "source_size", "target")
     fractions = sized.join(by_source, F.col("source").eqNullSafe(F.col("name"))).select(
         *described,
+        "ticket",
         F.floor(epochs).alias("whole"),
         (epochs % 1).alias("share"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), leaves).alias("node"),
+        F.pmod(F.xxhash64(F.lit(seed), "ticket"), leaves).alias("node"),
     )
     copies = F.col("whole") + (F.col("share") >= 0.5).cast("bigint")
     return _round_shares(fractions, most_documents, fan_in, seed).select(
@@ -174,17 +183,21 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs`` as often as their :func:`plan_mix` says.
 
-    Rows with the same id and source, null included, share their copies evenly.
+    Rows with the same id and source, null included, share their copies evenly, in many tasks if
+    they are many.
     """
-    key, copies, rows = (spare_name(docs, stem) for stem in ("key", "copies", "rows"))
+    names = [spare_name(docs, stem) for stem in ("key", "copies", "rows", "turn")]
+    key, copies, rows, turn = names
     identity = F.struct("doc_id", "source")
-    wanted = (
-        plan.groupBy(identity.alias(key))
-        .agg(F.sum("copies").alias(copies), F.count("*").alias(rows))
-        .where(F.col(copies) > 0)
-    )
-    turn = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text")))
-    own = quotient(F.col(copies) + F.col(rows) - turn, F.col(rows)).cast("int")
-    joined = docs.withColumn(key, identity).join(wanted.hint("merge"), key).withColumn(copies, own)
-    repeated = joined.withColumn(rows, F.explode(F.array_repeat(F.lit(0), F.col(copies))))
-    return repeated.drop(key, copies, rows)
+    wanted = plan.groupBy(identity.alias(key)).agg(F.sum("copies"), F.count("*"))
+    wanted = store(wanted.toDF(key, copies, rows).where(F.col(copies) > 0), "mix-copies")
+
+    keyed = docs.withColumn(key, identity)
+    if wanted.where(F.col(rows) > 1).isEmpty():
+        keyed = keyed.withColumn(turn, F.lit(0))
+    else:
+        keyed = with_ordinal(keyed, turn, key)
+    # A key's rows have consecutive ordinals, so each gets another remainder.
+    own = quotient(F.col(copies) + F.col(turn) % F.col(rows), F.col(rows)).cast("int")
+    joined = keyed.join(wanted.hint("merge"), key)
+    return joined.withColumn(turn, F.explode(F.array_repeat(F.lit(0), own))).drop(*names)

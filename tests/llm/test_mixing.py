@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prosemill.llm import mixing
-from tests.llm.support import documents, odd_documents
+from tests.llm.support import documents, largest_task_share, odd_documents
 from tests.support import frame, rows_of
 
 
@@ -58,6 +58,24 @@ def test_a_deep_tree_meets_each_target_whatever_the_partitioning(spark):
     assert Counter(rows_of(mixing.apply_mix(docs, mix), "doc_id")) == copies
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_hot_id_fills_neither_a_node_nor_a_task(spark, monkeypatch, hot_id):
+    largest_leaves, round_shares = [], mixing._round_shares
+
+    def measuring(rows, *settings):
+        largest_leaves.append(rows.groupBy("node").count().agg(F.max("count")).first()[0])
+        return round_shares(rows, *settings)
+
+    monkeypatch.setattr(mixing, "_round_shares", measuring)
+    docs = documents(spark, ["two words"] * 3_000)
+    docs = docs.withColumn("doc_id", F.when(docs.doc_id < 2_400, hot_id).otherwise(docs.doc_id))
+    mix = mixing.plan_mix(docs, mixing.repeating_weights([1]), budget=1.5, fan_in=60)
+    assert largest_leaves[0] < 120 and largest_task_share(mix) < 0.5
+    copies = Counter(doc_id for (doc_id,) in rows_of(mixing.apply_mix(docs, mix), "doc_id"))
+    assert copies == dict(rows_of(mix.groupBy("doc_id").sum("copies")))
+    assert copies.total() == 4_500 and abs(copies[hot_id] - 3_600) < 50
+
+
 def test_odd_rows_each_count_as_a_document(spark):
     docs, equal = odd_documents(spark), mixing.repeating_weights([1])
     mix = mixing.plan_mix(docs, equal, budget=2)

@@ -16,11 +16,11 @@ from functools import cache, partial
 from itertools import combinations, count, product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.llm.expressions import quotient
-from prosemill.llm.frames import row_hash, spare_name, store
+from prosemill.llm.frames import row_hash, store
 from prosemill.llm.neighbourhoods import Wanted, all_links, linked_components, with_component
 from prosemill.llm.shingles import Jaccard, prefix_profiles
 
@@ -152,14 +152,20 @@ def similar_pairs(
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The row with the smallest id of each class, once. Rows with a null id all stay."""
-    doc_id, turn = F.col("doc_id"), spare_name(docs, "turn")
-    later_copies = classes.where(doc_id != F.col("component_id")).select("doc_id")
-    firsts = (
-        docs.where(doc_id.isNotNull())
-        .join(later_copies, "doc_id", "left_anti")
-        .withColumn(turn, row_hash())
-        .withColumn(turn, F.row_number().over(Window.partitionBy(doc_id).orderBy(turn)))
-        .where(F.col(turn) == 1)
-    )
-    return docs.where(doc_id.isNull()).unionByName(firsts.drop(turn))
+    """The row with the smallest id of each class, once. Rows with a null id all stay.
+
+    Only the ids that lose rows are joined to the texts. Where a kept id has several rows, each task
+    picks one of its own first, so that they never meet in one place.
+    """
+    doc_id, stays = F.col("doc_id"), F.col("stays")
+    ids = classes.where(doc_id.isNotNull()).groupBy(doc_id)
+    ids = ids.agg((F.min("component_id") == doc_id).alias("stays"), F.count("*").alias("rows"))
+    losing = store(ids.where(~stays | (F.col("rows") > 1)), "ids-that-lose-rows")
+
+    identified = docs.where(doc_id.isNotNull())
+    kept = docs.where(doc_id.isNull()).unionByName(identified.join(losing, "doc_id", "left_anti"))
+    if losing.where(stays).isEmpty():
+        return kept
+    repeated = identified.join(losing.where(stays), "doc_id", "left_semi")
+    once = repeated.groupBy(doc_id).agg(F.min_by(F.struct("*"), row_hash()).alias("row"))
+    return kept.unionByName(once.select("row.*"))

@@ -24,6 +24,7 @@ from prosemill.llm.batches import offsets_of, whole_groups
 from prosemill.llm.components import DisjointSets, connected_components
 from prosemill.llm.frames import store
 from prosemill.operators.execution import full_width
+from prosemill.operators.joins import lookup
 
 # Says whether two items of a tile, given by their indexes, still need comparing.
 Wanted = Callable[[int, int], bool]
@@ -170,7 +171,10 @@ def all_links(
 
 
 def with_component(copies: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
-    """Add to rows the ``component_id`` of the original (``id``) that has their ``digest``."""
+    """Add to rows the ``component_id`` of the original (``id``) that has their ``digest``.
+
+    Rows without a digest go. A large group of copies is salted by ``doc_id``.
+    """
     classes = originals.select("id", "digest").join(components, "id", "left")
     classes = classes.select("digest", F.coalesce("component", "id").alias("component_id"))
-    return copies.join(classes, "digest")
+    return lookup(copies.where(F.col("digest").isNotNull()), classes, key="digest", row_id="doc_id")

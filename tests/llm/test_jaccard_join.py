@@ -7,7 +7,14 @@ import pytest
 from prosemill.llm import jaccard_join
 from prosemill.llm.jaccard_join import keep_one_per_class, similar_pairs, similarity_classes
 from prosemill.llm.shingles import Jaccard, prefix_profiles
-from tests.llm.support import documents, odd_documents, prose, smallest_reachable, words_of
+from tests.llm.support import (
+    documents,
+    largest_task_share,
+    odd_documents,
+    prose,
+    smallest_reachable,
+    words_of,
+)
 from tests.support import rows_of
 
 
@@ -91,6 +98,13 @@ def test_a_hot_class_of_near_copies_takes_a_few_verifications_each(spark, monkey
     assert 1_000 < verified.value < 15 * 1_500
 
 
+def test_a_hot_group_of_exact_copies_is_labelled_by_many_tasks(spark):
+    docs = documents(spark, [prose(random.Random(20), 30)] * 3_000)
+    classes = similarity_classes(docs)
+    assert largest_task_share(classes) < 0.7
+    assert rows_of(keep_one_per_class(docs, classes), "doc_id") == [(0,)]
+
+
 def test_odd_rows_stand_alone_and_a_repeated_row_stays_once(spark):
     docs = odd_documents(spark)
     classes = similarity_classes(docs)

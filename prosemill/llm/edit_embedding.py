@@ -8,6 +8,7 @@ they meet again, and from then on write the same. With k edits, they mostly diff
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ CLASSES = 256
 _BLOCK = 64
 _RECORDS = 96
 _GRAM = 4
+_PIECE_SIZES = (8, 5, 3)
 _COMPARISONS_AT_ONCE = 1 << 20
 
 
@@ -140,11 +142,36 @@ def _fewest_edits(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.maximum(histogram(one) - histogram(other), 0).sum()) // _GRAM
 
 
+def _lost_pieces(one: np.ndarray, other: np.ndarray, size: int, limit: int) -> list[int]:
+    """Cut ``one`` into pieces, and list where those start that ``other`` does not have nearby.
+
+    Any way from one text to the other within ``limit`` edits has an edit in each of them.
+    """
+    if min(len(one), len(other)) < size:
+        return []
+
+    def placed(points: np.ndarray, step: int) -> np.ndarray:
+        places = np.arange(0, len(points) - size + 1, step)
+        grams = np.zeros(len(places), np.int64)
+        for shift in range(size):
+            grams *= 1009
+            grams += points[shift::step][: len(places)]
+        return grams << 34 | places + (1 << 32)
+
+    # A piece can move only so far that the remaining edits still even out the lengths.
+    goal, pieces = len(other) - len(one), np.sort(placed(one, size))
+    offered = np.sort(placed(other, 1))
+    firsts = np.searchsorted(offered, pieces - (limit - goal) // 2)
+    ends = np.searchsorted(offered, pieces + (limit + goal) // 2, "right")
+    return np.sort(pieces[firsts == ends] & 0xFFFFFFFF).tolist()
+
+
 def edit_distance(one: str, other: str, limit: int) -> int | None:
     """The Levenshtein distance in code points; ``None`` if it is above ``limit``.
 
     For each number of edits, this finds how far every diagonal gets (Ukkonen, 1985). The work grows
-    with the distance, not with the product of the lengths.
+    with the distance, not with the product of the lengths. It ends as soon as the rest of the text
+    is sure to need more edits than are left.
     """
     goal = len(other) - len(one)
     if abs(goal) > limit:
@@ -152,6 +179,11 @@ def edit_distance(one: str, other: str, limit: int) -> int | None:
     left, right = np.append(code_points(one), -1), np.append(code_points(other), -2)
     if _fewest_edits(left, right) > limit:
         return None
+    lost = []
+    for size in _PIECE_SIZES:
+        lost.append(_lost_pieces(left[:-1], right[:-1], size, limit))
+        if len(lost[-1]) > limit:
+            return None
     reached = np.zeros(1, np.int64)
     for edits in range(limit + 1):
         sliding, stride = np.arange(len(reached)), 2
@@ -165,6 +197,9 @@ def edit_distance(one: str, other: str, limit: int) -> int | None:
             stride = min(8 * stride, _COMPARISONS_AT_ONCE // (len(sliding) + 1) + 1)
         if abs(goal) <= edits and reached[goal + edits] >= len(one):
             return edits
+        furthest = int(reached.max())
+        if any(edits + len(starts) - bisect_left(starts, furthest) > limit for starts in lost):
+            return None
         wider = np.concatenate(([-2, -2], reached, [-2, -2]))
         reached = np.maximum(np.maximum(wider[1:-1], wider[2:]) + 1, wider[:-2])
     return None

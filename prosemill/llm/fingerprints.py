@@ -1,8 +1,10 @@
 """Document fingerprints that follow edit distance, and the search for near copies with them.
 
 A fingerprint samples the text's :mod:`.edit_embedding`. Texts that agree on a whole band of samples
-are candidates, and a candidate is a near copy if its true edit distance is small. Shingles cannot
-see a text as a near copy if a typo sits in every few words; this method counts each typo once.
+are candidates, and a candidate is a near copy if its true edit distance is small. Many scattered
+edits keep the embedding's walks out of step, so texts that share one of their :mod:`.gram_bands`
+are candidates too. Word shingles cannot see a text as a near copy if a typo sits in every few
+words; this method counts each typo once.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from prosemill.llm.batches import to_blobs
 from prosemill.llm.edit_embedding import EditEmbedding, edit_distance
 from prosemill.llm.expressions import text_or_empty
 from prosemill.llm.frames import store
+from prosemill.llm.gram_bands import BANDS, gram_bands
 from prosemill.llm.neighbourhoods import Wanted, linked_components, with_component
 
 EMBEDDING = EditEmbedding()
@@ -55,6 +58,23 @@ def band_keys(prints: Column, embedding: EditEmbedding = EMBEDDING) -> Column:
     return F.array(*(F.xxhash64(F.lit(i), prints.substr(i, embedding.band_size)) for i in starts))
 
 
+def candidate_keys(
+    text: Column | str,
+    max_edit_percent: int = MAX_EDIT_PERCENT,
+    embedding: EditEmbedding = EMBEDDING,
+) -> Column:
+    """The keys of a text's n-gram and fingerprint bands. Texts that share one are compared."""
+
+    def sketch(texts):
+        keys = np.empty((len(texts), BANDS), np.int64)
+        for row, own in enumerate(texts):
+            keys[row] = gram_bands(own.as_py(), max_edit_percent)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * BANDS, keys.ravel())
+
+    of_grams = F.arrow_udf(sketch, "array<bigint>")(text_or_empty(text))
+    return F.concat(of_grams, band_keys(fingerprint(text, embedding), embedding))
+
+
 def compare(
     one: Column | str,
     other: Column | str,
@@ -63,17 +83,14 @@ def compare(
 ) -> Column:
     """A struct of the :func:`fingerprint` of ``one`` text and the ``other``, and ``is_near_copy``.
 
-    That says whether they share a band, and edits change at most that much of the longer.
+    That says whether edits change at most that much of the longer. Every pair is verified.
     """
 
     def judge(ones, others):
         texts = [side.to_numpy(zero_copy_only=False) for side in (ones, others)]
         prints = [embedding.fingerprints(side) for side in texts]
-        agree = np.equal(*prints).reshape(len(ones), -1, embedding.band_size)
-        is_copy = agree.all(axis=2).any(axis=1)
-        for row in np.flatnonzero(is_copy):
-            is_copy[row] = _similarity(texts[0][row], texts[1][row], max_edit_percent) is not None
-        columns = [*map(_as_binary, prints), is_copy]
+        is_copy = [_similarity(*pair, max_edit_percent) is not None for pair in zip(*texts)]
+        columns = [*map(_as_binary, prints), pa.array(is_copy, pa.bool_())]
         return pa.StructArray.from_arrays(columns, ["one", "other", "is_near_copy"])
 
     result = F.arrow_udf(judge, "one binary, other binary, is_near_copy boolean")
@@ -92,18 +109,21 @@ def _similarity(one: str, other: str, max_edit_percent: int) -> float | None:
 
 
 def _match(
-    band_size: int, max_edit_percent: int, items: list[dict], wanted: Wanted
+    max_edit_percent: int, items: list[dict], wanted: Wanted
 ) -> Iterator[tuple[int, int, float]]:
+    """Verify a pair only under the lowest anchor of the bands that it shares, not under each."""
     buckets = defaultdict(list)
     for i, item in enumerate(items):
-        starts = range(0, len(item["fingerprint"]), band_size)
-        own = [buckets[start, item["fingerprint"][start : start + band_size]] for start in starts]
-        for j in filter(partial(wanted, i), sorted(set().union(*own))):
+        here, elsewhere = set(), set()
+        for shared in item["bands"]:
+            if shared["anchor"] <= item["anchor"]:
+                bucket = buckets[shared["band"]]
+                (here if shared["anchor"] == item["anchor"] else elsewhere).update(bucket)
+                bucket.append(i)
+        for j in filter(partial(wanted, i), sorted(here - elsewhere)):
             similarity = _similarity(item["text"], items[j]["text"], max_edit_percent)
             if similarity is not None:
                 yield i, j, similarity
-        for bucket in own:
-            bucket.append(i)
 
 
 def near_copy_classes(
@@ -115,7 +135,8 @@ def near_copy_classes(
     """Each row's ``doc_id`` and ``component_id``: the smallest id that near copies lead to.
 
     No false link passes verification, and no bucket is capped. A true one is missed if its texts
-    share no band, which gets likelier with the number of edits; more walks or bands find more.
+    share no band. At any length, that befalls about one pair in a hundred if it has all the edits
+    allowed in the worst places, and far fewer otherwise.
 
     Equal texts are one class, and so are all null and empty ones. Each repeated row gets a result.
     A row with a null id links with nothing and has a null component. No rows give none. Other
@@ -126,17 +147,19 @@ def near_copy_classes(
     copies = texts.where(doc_id.isNotNull()).withColumn("digest", F.unhex(F.sha2("text", 256)))
     first = F.min(doc_id).alias("id"), F.first("text").alias("text")
     distinct = copies.groupBy("digest").agg(*first)
-    distinct = store(distinct.withColumn("fingerprint", fingerprint("text", embedding)), "prints")
+    bands = candidate_keys("text", max_edit_percent, embedding)
+    distinct = store(distinct.withColumn("bands", bands), "prints")
 
-    bands = F.explode(band_keys(F.col("fingerprint"), embedding))
-    postings = distinct.select("id", F.length("text").alias("weight"), "fingerprint")
-    postings = postings.select("id", "weight", bands.alias("band"))
+    postings = distinct.select("id", F.length("text").alias("weight"), "bands")
+    postings = postings.select("id", "weight", F.explode("bands").alias("band"))
     anchors = postings.groupBy("band").agg(F.min("id").alias("anchor"), F.count("*").alias("texts"))
     anchors = store(anchors.where(F.col("texts") > 1), "band-anchors")
-    members = postings.join(anchors, "band").select("id", "anchor", "weight").distinct()
+    shared = store(postings.join(anchors, "band").drop("texts"), "shared-bands")
+    members = shared.select("id", "anchor", "weight").distinct()
 
-    items = distinct.select("id", "text", "fingerprint")
-    matcher = partial(_match, embedding.band_size, max_edit_percent)
+    lists = shared.groupBy("id").agg(F.collect_list(F.struct("band", "anchor")).alias("bands"))
+    items = distinct.select("id", "text").join(lists.hint("merge"), "id")
+    matcher = partial(_match, max_edit_percent)
     components = linked_components(members, items, matcher, block_texts, _BLOCK_CHARACTERS)
     linked = with_component(copies.drop("text"), distinct, components).drop("digest")
     return linked.union(texts.where(doc_id.isNull()).select(doc_id, doc_id))

@@ -17,6 +17,18 @@ def with_typos(rng, text, typos):
     return text
 
 
+def scattered_copies(rng):
+    """Pairs with up to 5% of edits all over. The texts and their typos are made up for the test."""
+    for size in (200, 5_000, 12_000):
+        for percent in (1, 2, 3, 4, 5) * 2:
+            text = prose(rng, size // 4)[:size]
+            yield text, with_typos(rng, text, size * percent // 100)
+        text = prose(rng, size // 4)[:size]
+        yield text, "".join("x" if at % 20 == 9 else own for at, own in enumerate(text))
+        text = (prose(rng, 3) * size)[:size]
+        yield text, with_typos(rng, text, size // 20)
+
+
 def plain_distance(one, other):
     row = list(range(len(other) + 1))
     for i, own in enumerate(one, start=1):
@@ -56,6 +68,17 @@ def test_bounded_distance_equals_the_full_table():
         assert edit_distance(one, other, limit) == (distance if distance <= limit else None)
 
 
+def test_bounded_distance_is_exact_at_its_limit():
+    rng = random.Random(26)
+    for _ in range(60):
+        text = prose(rng, 25)
+        pair = [text, with_typos(rng, text[rng.randrange(9) :] + "z" * rng.randrange(9), 6)]
+        distance = plain_distance(*pair)
+        for one, other in (pair, pair[::-1]):
+            assert edit_distance(one, other, distance) == distance
+            assert edit_distance(one, other, distance - 1) is None
+
+
 def test_likeness_falls_with_the_edits_and_only_close_pairs_are_verified(spark):
     rng, rows = random.Random(22), []
     for _ in range(40):
@@ -86,6 +109,26 @@ def test_classes_equal_verifying_all_pairs(spark):
     assert dict(rows_of(classes)) == smallest_reachable(range(len(texts)), links)
 
 
+def test_scattered_edits_are_found_at_every_length(spark):
+    texts = [text for pair in scattered_copies(random.Random(24)) for text in pair]
+    links = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(texts), 2)
+        if edit_distance(a, b, max(len(a), len(b)) * 5 // 100) is not None
+    ]
+    assert len(links) == len(texts) // 2
+    classes = near_copy_classes(documents(spark, texts))
+    assert dict(rows_of(classes)) == smallest_reachable(range(len(texts)), links)
+
+
+def test_a_given_pair_is_judged_by_its_distance_alone(spark):
+    rows = [(*pair, True) for pair in scattered_copies(random.Random(25))]
+    rows += [("a" * 100, "a" * 94 + "b" * 6, False), (None, "", True), ("a", None, False)]
+    pairs = frame(spark, rows, "a string, b string, expected boolean")
+    verdicts = rows_of(pairs.select("expected", compare("a", "b")["is_near_copy"].alias("found")))
+    assert all(expected == found for expected, found in verdicts)
+
+
 def test_odd_rows_get_fingerprints_and_classes(spark):
     docs = odd_documents(spark)
     prints = [own for _, own in rows_of(docs.select("doc_id", fingerprint("text")))]

@@ -1,4 +1,4 @@
-"""From a table of documents to the layout of packed training sequences, in five stages.
+"""From a table of documents to token ids packed into training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the five columns of ``documents``; other input columns are ignored. Every stage
@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from prosemill.llm.corpus import (
     DOCUMENTS,
+    SEQUENCE_TOKENS,
     mix_plan,
-    packed_layout,
     pseudonym_key,
     read_corpus,
     spread_if_small,
+    token_pieces,
 )
 from prosemill.llm.frames import store
 from prosemill.llm.jaccard_join import keep_one_per_class, similarity_classes
 from prosemill.llm.language_id import identify_language, train_language_model
 from prosemill.llm.mixing import apply_mix
+from prosemill.llm.packing import pack
 from prosemill.llm.pseudonyms import pseudonymize
 from prosemill.schemas import column_names
 
@@ -66,8 +68,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Tokenize every row, each repeat on its own, and place its pieces in training sequences.
 
     A null or empty text is the end-of-document id alone, and a long text is cut into full pieces.
+    Each piece keeps its ``ids``, so :func:`prosemill.llm.packing.assemble` gives the sequences.
     """
-    return packed_layout(docs)
+    return pack(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

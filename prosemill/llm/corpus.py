@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prosemill.llm.mixing import plan_mix, repeating_weights
-from prosemill.llm.packing import pack
 from prosemill.llm.tokenizing import tokenize, tokenizer_file
 from prosemill.sources.storage import escape_glob
 from prosemill.sources.tables import table_location
@@ -73,7 +72,7 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, repeating_weights(SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
 
 
-def packed_layout(docs: DataFrame) -> DataFrame:
-    """Each piece's place in the training sequences, with a checksum that stands for its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in pieces that fit a sequence, each with its ``ids`` and their checksum."""
     pieces = tokenize(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from prosemill.llm import quality
 from prosemill.llm.corpus import (
+    SEQUENCE_TOKENS,
     held_out,
     mix_plan,
-    packed_layout,
     pseudonym_key,
     read_corpus,
     read_labels,
+    token_pieces,
 )
 from prosemill.llm.expressions import count_of
 from prosemill.llm.fingerprints import near_copy_classes
 from prosemill.llm.jaccard_join import similarity_classes
 from prosemill.llm.language_id import identify_language, train_language_model
+from prosemill.llm.packing import pack
 from prosemill.llm.pseudonyms import pseudonymize
 from prosemill.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from prosemill.llm.sharding import assign_shards
@@ -105,7 +107,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document's pieces in sequences of 2,048 tokens."""
-    return packed_layout(read_corpus(spark, data_dir))
+    return pack(token_pieces(read_corpus(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The five stages together. The card number is made up for the test."""
 
 import random
+import zlib
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from prosemill.llm.packing import assemble
 from tests.llm.support import documents, odd_documents, prose, write_corpus
+from tests.llm.test_packing import plain_pieces
 from tests.support import rows_of
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*anyone can undo")
@@ -46,6 +49,20 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(packed)
 
 
+def test_last_stage_keeps_the_tokens_of_the_training_sequences(spark):
+    rng = random.Random(26)
+    texts = [prose(rng, words) for words in (5, 300, 1_500)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, texts), "")
+    pieces = rows_of(packed, "doc_id", "piece", "ids", "ids_crc32", "sequence_id", "offset")
+    plain = plain_pieces(enumerate(texts))
+    assert [row[:4] for row in pieces] == [(*row[:2], row[4], zlib.crc32(row[4])) for row in plain]
+
+    sequences = {}
+    for _, _, own, _, sequence_id, _ in sorted(pieces, key=lambda row: row[4:]):
+        sequences[sequence_id] = sequences.get(sequence_id, b"") + own
+    assert dict(rows_of(assemble(packed), "sequence_id", "ids")) == sequences
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     known, distinct, *_, packed = stage_outputs(spark, odd_documents(spark), tmp_path)
     assert ids(known) == {4: 2, 5: 1, None: 1} and ids(distinct) == {4: 1, 5: 1, None: 1}

@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -25,6 +26,10 @@ _RECORDS = 96
 _GRAM = 4
 _PIECE_SIZES = (8, 5, 3)
 _COMPARISONS_AT_ONCE = 1 << 20
+_CHARACTERS_AT_ONCE = 1 << 20
+# Up to this limit, following all diagonals costs less than looking for lost pieces.
+_FEW_EDITS = 512
+_EDITS_PER_REVIEW = 16
 
 
 def code_points(text: str) -> np.ndarray:
@@ -34,10 +39,13 @@ def code_points(text: str) -> np.ndarray:
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """SplitMix64's output function. Unlike a library's generator, it can never change."""
-    mixed = numbers.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ mixed >> np.uint64(31)
+    mixed = numbers.astype(np.uint64, copy=False) + 0x9E3779B97F4A7C15
+    mixed ^= mixed >> 30
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
 
 
 @dataclass(frozen=True)
@@ -87,7 +95,9 @@ class EditEmbedding:
         move_at = np.where(self.coins(), steps, PERIOD)
         after_move = np.minimum.accumulate(move_at[:, ::-1], axis=1)[:, ::-1] + 1
         stays = np.minimum(after_move - steps, 255).astype(np.uint8)
-        next_row = (after_move % PERIOD + PERIOD * np.arange(self.walks)[:, None, None]) * CLASSES
+        next_row = after_move % PERIOD + PERIOD * np.arange(self.walks)[:, None, None]
+        # Ordered by class, the entries of a language's few common letters stay in the CPU's cache.
+        stays, next_row = (table.transpose(2, 0, 1).copy() for table in (stays, next_row))
 
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         longest_first = np.argsort(-lengths)
@@ -118,10 +128,11 @@ class EditEmbedding:
         classes = (points ^ points >> 8).astype(np.uint8).reshape(-1, _BLOCK)
         firsts = offsets_of(blocks)
         written = np.empty((self.walks, len(classes), _BLOCK), np.uint8)
-        row = np.repeat(np.arange(self.walks)[:, None] * PERIOD * CLASSES, len(blocks), axis=1)
+        row = np.repeat(np.arange(self.walks)[:, None] * PERIOD, len(blocks), axis=1)
         for block, running in enumerate(np.searchsorted(-blocks, -np.arange(blocks[0]))):
             own, row = firsts[:running] + block, row[:, :running]
-            cells = np.repeat(classes[own].T[:, None].astype(np.intp), self.walks, axis=1)
+            class_starts = classes[own].T.astype(np.intp, "C") * (self.walks * PERIOD)
+            cells = np.repeat(class_starts[:, None], self.walks, axis=1)
             for cell in cells:
                 cell += row
                 row = next_row.take(cell)
@@ -129,17 +140,14 @@ class EditEmbedding:
         return written
 
 
-def _fewest_edits(one: np.ndarray, other: np.ndarray) -> int:
-    """A lower bound on the distance: an edit destroys only the n-grams that it touches."""
-    cells = len(one) + len(other)
-
-    def histogram(points: np.ndarray) -> np.ndarray:
-        grams = np.zeros(max(len(points) - _GRAM + 1, 0), np.int64)
-        for shift in range(_GRAM):
-            grams = grams * 1009 + points[shift : shift + len(grams)]
-        return np.bincount(grams % cells, minlength=cells)
-
-    return int(np.maximum(histogram(one) - histogram(other), 0).sum()) // _GRAM
+def _gram_counts(text: str, bits: int) -> np.ndarray:
+    """How many of the text's n-grams have each hash of that many bits."""
+    points = code_points(text)
+    grams = np.zeros(max(len(text) - _GRAM + 1, 0), np.uint32)
+    for shift in range(_GRAM):
+        grams += points[shift : shift + len(grams)]
+        grams *= np.uint32(0x9E3779B1)
+    return np.bincount(grams >> 32 - bits, minlength=1 << bits).astype(np.int32)
 
 
 def _lost_pieces(one: np.ndarray, other: np.ndarray, size: int, limit: int) -> list[int]:
@@ -167,39 +175,133 @@ def _lost_pieces(one: np.ndarray, other: np.ndarray, size: int, limit: int) -> l
 
 
 def edit_distance(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance in code points; ``None`` if it is above ``limit``.
+    """The Levenshtein distance in code points; ``None`` if it is above ``limit``."""
+    return edit_distances([(one, other, limit)])[0]
 
-    For each number of edits, this finds how far every diagonal gets (Ukkonen, 1985). The work grows
-    with the distance, not with the product of the lengths. It ends as soon as the rest of the text
-    is sure to need more edits than are left.
+
+def edit_distances(pairs: Sequence[tuple[str, str, int]]) -> list[int | None]:
+    """The :func:`edit_distance` for each two texts and their limit.
+
+    Pairs with similar limits advance together, which costs far less than taking them in turn.
     """
-    goal = len(other) - len(one)
-    if abs(goal) > limit:
-        return None
-    left, right = np.append(code_points(one), -1), np.append(code_points(other), -2)
-    if _fewest_edits(left, right) > limit:
-        return None
-    lost = []
-    for size in _PIECE_SIZES:
-        lost.append(_lost_pieces(left[:-1], right[:-1], size, limit))
-        if len(lost[-1]) > limit:
-            return None
-    reached = np.zeros(1, np.int64)
-    for edits in range(limit + 1):
-        sliding, stride = np.arange(len(reached)), 2
+    possible = [i for i, (a, b, limit) in enumerate(pairs) if abs(len(a) - len(b)) <= limit]
+    possible.sort(key=lambda i: pairs[i][2])
+    sizes = np.array([len(pairs[i][0]) + len(pairs[i][1]) for i in possible], np.int64)
+    distances = {}
+    for part in chunks(sizes, _CHARACTERS_AT_ONCE):
+        hopeful, lost = _screen({i: pairs[i] for i in possible[part]})
+        if hopeful:
+            distances |= _follow_diagonals(hopeful, lost)
+    return [distances.get(i) for i in range(len(pairs))]
+
+
+_Pairs = dict[int, tuple[str, str, int]]
+_Lost = dict[int, list[list[int]]]
+
+
+def _screen(pairs: _Pairs) -> tuple[_Pairs, _Lost]:
+    """The pairs that no lower bound rules out, and the :func:`_lost_pieces` of the long ones."""
+    hopeful, lost, counts = {}, {}, cache(_gram_counts)
+    for i, (one, other, limit) in pairs.items():
+        shorter, longer = sorted((one, other), key=len)
+        bits = len(longer).bit_length() + 1
+        # An edit destroys only the n-grams that it touches.
+        if np.maximum(counts(longer, bits) - counts(shorter, bits), 0).sum() > _GRAM * limit:
+            continue
+        if limit > _FEW_EDITS:
+            points = code_points(one), code_points(other)
+            pieces = [_lost_pieces(*points, size, limit) for size in _PIECE_SIZES]
+            if max(map(len, pieces)) > limit:
+                continue
+            lost[i] = pieces
+        hopeful[i] = one, other, limit
+    return hopeful, lost
+
+
+class _Sides:
+    """Two sets of texts, each laid end to end, with a 64-bit word of what follows at each place."""
+
+    def __init__(self, ones: Sequence[str], others: Sequence[str]):
+        (left, self.left_starts), (right, self.right_starts) = map(self._lay_out, (ones, others))
+        used = np.zeros(max(left.max(), right.max()) + 1, bool)
+        used[left] = used[right] = True
+        alphabet = np.flatnonzero(used)
+        codes = np.zeros(len(used), np.min_scalar_type(len(alphabet) + 1).newbyteorder("<"))
+        codes[alphabet] = np.arange(len(alphabet)) + 2
+        self._bits, self._per_word = 8 * codes.itemsize, 8 // codes.itemsize
+        # The codes 0 and 1 end the texts of either side, so that no match runs past an end.
+        self._left = self._words(codes[left], self.left_starts + list(map(len, ones)), 0)
+        self._right = self._words(codes[right], self.right_starts + list(map(len, others)), 1)
+
+    @staticmethod
+    def _lay_out(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        distinct = list(dict.fromkeys(texts))
+        starts = dict(zip(distinct, offsets_of([len(text) + 1 for text in distinct])))
+        return code_points(" ".join([*distinct, ""])), np.array([starts[text] for text in texts])
+
+    def _words(self, codes: np.ndarray, ends: np.ndarray, end_code: int) -> np.ndarray:
+        padded = np.concatenate((codes, np.zeros(self._per_word, codes.dtype)))
+        padded[ends] = end_code
+        return np.ndarray(len(codes), "<u8", padded, strides=padded.strides).copy()
+
+    def _differences(self, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        return self._left.take(here, mode="clip") ^ self._right.take(there, mode="clip")
+
+    def _equal_characters(self, differences: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(~differences & differences - 1) // self._bits
+
+    def slide(self, here: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """The first place from each on the left that differs from the shifted one on the right."""
+        differences = self._differences(here, here + shifts)
+        here = here + self._equal_characters(differences)
+        (sliding,), words = (differences == 0).nonzero(), 8
         while len(sliding):
-            places = reached[sliding, None] + np.arange(stride)
-            across = places + sliding[:, None] - edits
-            equal = left.take(places, mode="clip") == right.take(across, mode="clip")
-            goes_on = equal.all(axis=1)
-            reached[sliding] += np.where(goes_on, stride, equal.argmin(axis=1))
-            sliding = sliding[goes_on]
-            stride = min(8 * stride, _COMPARISONS_AT_ONCE // (len(sliding) + 1) + 1)
-        if abs(goal) <= edits and reached[goal + edits] >= len(one):
-            return edits
-        furthest = int(reached.max())
-        if any(edits + len(starts) - bisect_left(starts, furthest) > limit for starts in lost):
-            return None
-        wider = np.concatenate(([-2, -2], reached, [-2, -2]))
-        reached = np.maximum(np.maximum(wider[1:-1], wider[2:]) + 1, wider[:-2])
-    return None
+            words = min(8 * words, _COMPARISONS_AT_ONCE // len(sliding) + 1)
+            places = here[sliding, None] + np.arange(0, words * self._per_word, self._per_word)
+            differences = self._differences(places, places + shifts[sliding, None])
+            stops = differences != 0
+            stops[:, -1] = True
+            first = np.arange(len(sliding)), stops.argmax(axis=1)
+            differences = differences[first]
+            here[sliding] = places[first] + self._equal_characters(differences)
+            sliding = sliding[differences == 0]
+        return here
+
+
+def _follow_diagonals(pairs: _Pairs, lost: _Lost) -> dict[int, int]:
+    """The distances of the pairs that are within their limits.
+
+    For each number of edits, this finds how far every diagonal gets (Ukkonen, 1985). The work grows
+    with the distance, not with the product of the lengths. A pair leaves as soon as the rest of its
+    text is sure to need more edits than are left.
+    """
+    ones, others, limits = zip(*pairs.values(), strict=True)
+    sides = _Sides(ones, others)
+    starts, lengths = sides.left_starts, np.array(list(map(len, ones)))
+    goals = list(map(len, others)) - lengths
+    table = np.array([[*pairs], limits, goals, starts, starts + lengths, sides.right_starts])
+    reached, lowest, edits, distances = starts[:, None].copy(), 0, 0, {}
+    while table.size:
+        numbers, limits, goals, starts, ends, right_starts = table
+        # No diagonal further from a pair's goal than it has edits left can still lead there.
+        low, high = int((goals - limits).min()), int((goals + limits).max())
+        rows, shifts = np.arange(len(numbers)), (right_starts - starts)[:, None]
+        over = np.zeros(len(numbers), bool)
+        while not over.any():
+            width = reached.shape[1]
+            diagonals = shifts + np.arange(lowest, lowest + width)
+            wider = np.full((len(rows), width + 4), -2)
+            wider[:, 2:-2] = sides.slide(reached.ravel(), diagonals.ravel()).reshape(-1, width)
+            arrived = wider[rows, np.minimum(np.maximum(goals - lowest + 2, 0), width + 2)] >= ends
+            over = arrived | (limits == edits)
+            if lost and not edits % _EDITS_PER_REVIEW:
+                for row, furthest in enumerate((reached.max(axis=1) - starts).tolist()):
+                    for own in lost.get(numbers[row], ()):
+                        over[row] |= edits + len(own) - bisect_left(own, furthest) > limits[row]
+            edits += 1
+            first, last = max(lowest - 1, low + edits), min(lowest + width, high - edits)
+            wider, lowest = wider[:, first - lowest + 1 : last - lowest + 4], first
+            reached = np.maximum(np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1, wider[:, :-2])
+        distances |= dict.fromkeys(numbers[arrived].tolist(), edits - 1)
+        table, reached = table[:, ~over], reached[~over]
+    return distances

@@ -10,8 +10,9 @@ words; this method counts each typo once.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prosemill.llm.batches import to_blobs
-from prosemill.llm.edit_embedding import EditEmbedding, edit_distance
+from prosemill.llm.edit_embedding import EditEmbedding, edit_distances
 from prosemill.llm.expressions import text_or_empty
 from prosemill.llm.frames import store
 from prosemill.llm.gram_bands import BANDS, gram_bands
-from prosemill.llm.neighbourhoods import Wanted, linked_components, with_component
+from prosemill.llm.neighbourhoods import Wanted, linked_components, tile_of, with_component
 
 EMBEDDING = EditEmbedding()
 MAX_EDIT_PERCENT = 5
 
 _BLOCK_TEXTS = 64
 _BLOCK_CHARACTERS = 8 << 20
+_PARTNERS_AT_ONCE = 64
 
 
 def fingerprint(text: Column | str, embedding: EditEmbedding = EMBEDDING) -> Column:
@@ -89,7 +91,7 @@ def compare(
     def judge(ones, others):
         texts = [side.to_numpy(zero_copy_only=False) for side in (ones, others)]
         prints = [embedding.fingerprints(side) for side in texts]
-        is_copy = [_similarity(*pair, max_edit_percent) is not None for pair in zip(*texts)]
+        is_copy = [share is not None for share in _similarities(zip(*texts), max_edit_percent)]
         columns = [*map(_as_binary, prints), pa.array(is_copy, pa.bool_())]
         return pa.StructArray.from_arrays(columns, ["one", "other", "is_near_copy"])
 
@@ -101,29 +103,59 @@ def _as_binary(prints: np.ndarray) -> pa.Array:
     return to_blobs(prints.ravel(), np.arange(len(prints) + 1) * prints.shape[1])
 
 
-def _similarity(one: str, other: str, max_edit_percent: int) -> float | None:
-    """The share of the longer text that needs no edit; ``None`` if too much of it does."""
-    longer = max(len(one), len(other), 1)
-    edits = edit_distance(one, other, longer * max_edit_percent // 100)
-    return None if edits is None else 1 - edits / longer
+def _similarities(pairs: Iterable[tuple[str, str]], max_edit_percent: int) -> list[float | None]:
+    """The share of each pair's longer text that needs no edit; ``None`` if too much of it does."""
+    sized = [(one, other, max(len(one), len(other), 1)) for one, other in pairs]
+    limited = [(one, other, longer * max_edit_percent // 100) for one, other, longer in sized]
+    return [
+        None if edits is None else 1 - edits / longer
+        for edits, (_, _, longer) in zip(edit_distances(limited), sized, strict=True)
+    ]
+
+
+def _packed_bands() -> Column:
+    """A group's bands and their anchors as one blob, which Python reads far faster than structs."""
+    digits = F.concat(*(F.lpad(F.hex(name), 16, "0") for name in ("band", "anchor")))
+    return F.unhex(F.array_join(F.collect_list(digits), ""))
+
+
+def _set_bits(bits: int, first: int) -> Iterator[int]:
+    """The places of the ones in a number, counted from ``first``."""
+    while bits:
+        yield first + (bits & -bits).bit_length() - 1
+        bits &= bits - 1
+
+
+def _earlier_partners(items: list[dict]) -> Iterator[Iterator[int]]:
+    """Each item's candidates. A pair counts only under the lowest anchor of its shared bands."""
+    buckets, first = defaultdict(int), 0
+    for i, item in enumerate(items):
+        if tile_of(item) != tile_of(items[i - 1]):
+            buckets, first = defaultdict(int), i
+        bands, anchors = np.frombuffer(item["bands"], ">i8").reshape(-1, 2).T
+        own, sharers = 1 << (i - first), []
+        for chosen in (anchors == item["anchor"], anchors < item["anchor"]):
+            met = 0
+            for band in bands[chosen].tolist():
+                met |= buckets[band]
+                buckets[band] |= own
+            sharers.append(met)
+        here, elsewhere = sharers
+        yield _set_bits(here & ~elsewhere, first)
 
 
 def _match(
     max_edit_percent: int, items: list[dict], wanted: Wanted
 ) -> Iterator[tuple[int, int, float]]:
-    """Verify a pair only under the lowest anchor of the bands that it shares, not under each."""
-    buckets = defaultdict(list)
-    for i, item in enumerate(items):
-        here, elsewhere = set(), set()
-        for shared in item["bands"]:
-            if shared["anchor"] <= item["anchor"]:
-                bucket = buckets[shared["band"]]
-                (here if shared["anchor"] == item["anchor"] else elsewhere).update(bucket)
-                bucket.append(i)
-        for j in filter(partial(wanted, i), sorted(here - elsewhere)):
-            similarity = _similarity(item["text"], items[j]["text"], max_edit_percent)
-            if similarity is not None:
+    """Verify candidates in growing batches, so that the links of each spare pairs in the next."""
+    partners = [filter(partial(wanted, i), own) for i, own in enumerate(_earlier_partners(items))]
+    each = 1
+    while pairs := [(i, j) for i, own in enumerate(partners) for j in islice(own, each)]:
+        texts = ((items[i]["text"], items[j]["text"]) for i, j in pairs)
+        for (i, j), similarity in zip(pairs, _similarities(texts, max_edit_percent), strict=True):
+            if similarity is not None and wanted(i, j):
                 yield i, j, similarity
+        each = min(4 * each, _PARTNERS_AT_ONCE)
 
 
 def near_copy_classes(
@@ -157,9 +189,11 @@ def near_copy_classes(
     shared = store(postings.join(anchors, "band").drop("texts"), "shared-bands")
     members = shared.select("id", "anchor", "weight").distinct()
 
-    lists = shared.groupBy("id").agg(F.collect_list(F.struct("band", "anchor")).alias("bands"))
+    lists = shared.groupBy("id").agg(_packed_bands().alias("bands"))
     items = distinct.select("id", "text").join(lists.hint("merge"), "id")
     matcher = partial(_match, max_edit_percent)
-    components = linked_components(members, items, matcher, block_texts, _BLOCK_CHARACTERS)
+    components = linked_components(
+        members, items, matcher, block_texts, _BLOCK_CHARACTERS, pooled=True
+    )
     linked = with_component(copies.drop("text"), distinct, components).drop("digest")
     return linked.union(texts.where(doc_id.isNull()).select(doc_id, doc_id))

@@ -30,7 +30,7 @@ _UNFILLED = np.iinfo(np.uint64).max
 
 def _numbered_grams(text: str, size: int) -> np.ndarray:
     """A hash of each n-gram and the number of its occurrence, so that repeats differ."""
-    ring = code_points(text + (text[:size] * size)[: size - 1])
+    ring = code_points(text + (text[:size] * size)[: size - 1]).astype(np.uint64)
     grams = np.zeros(len(text), np.uint64)
     for shift in range(size):
         grams += ring[shift : shift + len(text)]

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,16 @@ _FINER = 3
 _TILE = ("anchor", "first_block", "second_block")
 _LINKS = pa.schema({"left_id": pa.int64(), "right_id": pa.int64(), "similarity": pa.float64()})
 
+tile_of = itemgetter(*_TILE)
+
 
 def _tile_links(items: list[dict], matcher: Matcher, spanning: bool) -> Iterator[dict]:
-    one_block = items[0]["first_block"] == items[0]["second_block"]
+    one_block = [item["first_block"] == item["second_block"] for item in items]
     blocks, labels = ([item[name] for item in items] for name in ("block", "component"))
     connected = DisjointSets()
 
     def wanted(i: int, j: int) -> bool:
-        meets_here = one_block or blocks[i] != blocks[j]
+        meets_here = one_block[i] or blocks[i] != blocks[j]
         return meets_here and connected.find(labels[i]) != connected.find(labels[j])
 
     for i, j, similarity in matcher(items, wanted):
@@ -53,15 +56,17 @@ def _tile_links(items: list[dict], matcher: Matcher, spanning: bool) -> Iterator
         yield {"left_id": left_id, "right_id": right_id, "similarity": similarity}
 
 
-def _match_tiles(matcher: Matcher, spanning: bool, batches: Iterator[pa.RecordBatch]):
+def _match_tiles(matcher: Matcher, spanning: bool, pooled: bool, batches: Iterator[pa.RecordBatch]):
     for table, tiles in whole_groups(batches, _TILE):
         links = []
-        for start, end in pairwise(offsets_of(np.bincount(tiles))):
+        for start, end in pairwise(offsets_of([len(table)] if pooled else np.bincount(tiles))):
             links += _tile_links(table[start:end].to_pylist(), matcher, spanning)
         yield pa.RecordBatch.from_pylist(links, _LINKS)
 
 
-def _verify(seats: DataFrame, items: DataFrame, matcher: Matcher, spanning: bool) -> DataFrame:
+def _verify(
+    seats: DataFrame, items: DataFrame, matcher: Matcher, spanning: bool, pooled: bool = False
+) -> DataFrame:
     """Fetch each item once per neighbourhood, copy it to its ``tiles``, and match these."""
     filled = seats.select("id", "anchor", "component", "tiles").join(items.hint("merge"), "id")
     return (
@@ -69,7 +74,7 @@ def _verify(seats: DataFrame, items: DataFrame, matcher: Matcher, spanning: bool
         .repartition(full_width(items.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "id")
         .mapInArrow(
-            partial(_match_tiles, matcher, spanning),
+            partial(_match_tiles, matcher, spanning, pooled),
             "left_id bigint, right_id bigint, similarity double",
         )
     )
@@ -136,13 +141,21 @@ def _stray_seats(members: DataFrame, components: DataFrame) -> DataFrame | None:
 
 
 def linked_components(
-    members: DataFrame, items: DataFrame, matcher: Matcher, block_items: int, block_weight: int
+    members: DataFrame,
+    items: DataFrame,
+    matcher: Matcher,
+    block_items: int,
+    block_weight: int,
+    pooled: bool = False,
 ) -> DataFrame:
     """The exact :func:`.components.connected_components` of all links within neighbourhoods.
 
     ``members`` has an ``id``, an ``anchor`` and a ``weight`` that stands for the item's memory.
     ``items`` has the ``id`` and whatever the matcher reads. A neighbourhood is split if it has more
     than ``block_items`` members or weighs more than ``block_weight``.
+
+    A ``pooled`` matcher gets a whole batch of tiles in one list, tile after tile, and must pair
+    only items with the same ``tile_of``.
     """
     members, blocks = _with_blocks(members, block_items, block_weight), F.col("small_blocks")
     # Two independent deals connect a dense class; the anchor, in all blocks, connects a star.
@@ -151,11 +164,12 @@ def linked_components(
     )
     tiles = F.transform(own_blocks, lambda block: _seat(block, block))
     seats = members.withColumns({"component": F.col("id"), "tiles": tiles})
-    components = connected_components(_verify(seats, items, matcher, True).drop("similarity"))
+    links = _verify(seats, items, matcher, True, pooled)
+    components = connected_components(links.drop("similarity"))
 
     if (seats := _stray_seats(members, components)) is None:
         return components
-    more = store(_verify(seats, items, matcher, True).drop("similarity"), "stray-links")
+    more = store(_verify(seats, items, matcher, True, pooled).drop("similarity"), "stray-links")
     return components if more.isEmpty() else connected_components(components.union(more))
 
 

@@ -1,10 +1,11 @@
 import random
+import sys
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from prosemill.llm.edit_embedding import CLASSES, PERIOD, edit_distance, scramble
+from prosemill.llm.edit_embedding import CLASSES, PERIOD, edit_distance, edit_distances, scramble
 from prosemill.llm.fingerprints import EMBEDDING, compare, fingerprint, likeness, near_copy_classes
 from tests.llm.support import documents, odd_documents, prose, smallest_reachable
 from tests.support import frame, rows_of
@@ -79,6 +80,39 @@ def test_bounded_distance_is_exact_at_its_limit():
             assert edit_distance(one, other, distance - 1) is None
 
 
+def test_distances_of_many_pairs_equal_the_full_table():
+    rng, pairs = random.Random(27), []
+    for letters in ("ab", "aaaaaaab", " \0a📄", "".join(map(chr, range(0x4E00, 0x5000)))):
+        texts = ["".join(rng.choices(letters, k=rng.randint(0, 30))) for _ in range(40)]
+        pairs += [(*rng.choices(texts, k=2), rng.randint(0, 25)) for _ in range(150)]
+        distances = [(plain_distance(one, other), limit) for one, other, limit in pairs]
+        assert edit_distances(pairs) == [own if own <= limit else None for own, limit in distances]
+
+
+def test_distances_of_long_texts_are_exact_at_their_limit():
+    # The text and its damage are made up for the test. Each "#" takes exactly one edit.
+    text = prose(random.Random(28), 4_000)[:12_000]
+    damaged = "".join("#" if at % 20 == 9 else own for at, own in enumerate(text))
+    pairs = [(text, damaged, 600), (damaged, text, 599), (text, text, 600)]
+    assert edit_distances(pairs) == [600, None, 0]
+
+
+def test_many_pairs_share_the_steps_of_their_verification():
+    # The text and its typos are made up for the test.
+    rng, events = random.Random(29), []
+    text = prose(rng, 600)[:2_000]
+    variants = [with_typos(rng, text, 50) for _ in range(20)]
+    pairs = [(*pair, 100) for pair in combinations(variants, 2)]
+    before = sys.getprofile()
+    sys.setprofile(lambda _frame, event, _argument: events.append(event))
+    try:
+        distances = edit_distances(pairs)
+    finally:
+        sys.setprofile(before)
+    assert min(distances) > 80
+    assert events.count("c_call") < sum(distances)
+
+
 def test_likeness_falls_with_the_edits_and_only_close_pairs_are_verified(spark):
     rng, rows = random.Random(22), []
     for _ in range(40):

@@ -30,6 +30,7 @@ from prosemill.plans.split import place_in_subset
 from prosemill.schemas import TRAINING_CSV
 from prosemill.services.judges import StopWordJudge
 from prosemill.services.ocr import Converter
+from prosemill.session import small_batches
 from prosemill.sources.csv_files import write_csv
 from prosemill.sources.file_sink import RECEIPT, place_files
 from prosemill.sources.folder_scan import open_files
@@ -101,7 +102,8 @@ def scrape_to_training_text_offline(
 
     def collate() -> JobResult:
         folder = child(output, "subsets")
-        checked = checkpoint(check_and_stage(candidates, folder, decoder))
+        with small_batches(candidates.sparkSession):
+            checked = checkpoint(check_and_stage(candidates, folder, decoder))
         if not places.commits():
             places.commit(_plan_places(checked.where("is_valid"), subset_size))
         planned = checked.join(places.latest(), F.col("path") == F.col("source_path"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
+# Whole files pass between the JVM and Python in batches of this size, plus at most one file.
+FILE_BATCH_BYTES = 2 << 20
+
 _CHANGING_SETTINGS = threading.RLock()
 
 
@@ -46,3 +49,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -
                     spark.conf.unset(name)
                 else:
                     spark.conf.set(name, value)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Limit the Arrow batches of actions that hand whole files to Python.
+
+    A worker holds several batches' worth of memory, and keeps it after its task has ended.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": FILE_BATCH_BYTES}
+    return temporary_settings(spark, limit)

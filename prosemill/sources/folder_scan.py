@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prosemill.schemas import FILE_LISTING
+from prosemill.session import FILE_BATCH_BYTES
 from prosemill.sources.scratch import checkpoint
 from prosemill.sources.storage import child, describe_file, exists, is_folder, qualify
 from prosemill.sources.task_io import FileSystems
 
 _FOLDERS_PER_TASK = 2_000
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 32 << 20
 _BYTES_PER_TASK = 256 << 20
 
 _ENTRY_SCHEMA = pa.schema(
@@ -143,7 +143,7 @@ def read_bytes(path: Column) -> Column:
         for paths in batches:
             contents, size = [], 0
             for location in paths.to_pylist():
-                if size >= _BYTES_PER_BATCH:
+                if size >= FILE_BATCH_BYTES:
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
                 contents.append(_read_or_none(file_systems, location))

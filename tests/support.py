@@ -13,6 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +111,23 @@ def stop_at(owner: object, name: str, call: int = 1, before: Callable | None = N
         yield
 
 
+@contextmanager
+def watch_batches(rows: DataFrame):
+    """Gather the size in bytes of each batch that any ``mapInArrow`` function receives."""
+    sizes = rows.sparkSession.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    original = type(rows).mapInArrow
+
+    def note(batch):
+        sizes.add([batch.nbytes])
+        return batch
+
+    def watched(self, function, schema):
+        return original(self, lambda batches: function(map(note, batches)), schema)
+
+    with mock.patch.object(type(rows), "mapInArrow", watched):
+        yield sizes
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

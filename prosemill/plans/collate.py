@@ -15,6 +15,7 @@ from prosemill.operators.naming import assign_unique_names
 from prosemill.operators.ordering import rows_at
 from prosemill.plans.copy_log import CopyLog
 from prosemill.plans.results import JobResult, finish
+from prosemill.session import small_batches
 from prosemill.sources.csv_files import write_csv
 from prosemill.sources.file_sink import stage_files
 from prosemill.sources.folder_scan import list_paths, open_files
@@ -69,7 +70,8 @@ class CollatedFolder:
         Returns the receipts of all valid candidates, and the ``status`` of the rejected ones.
         """
         new_files, earlier = self.log.divide(candidates)
-        checked = self.checks.commit(check_and_stage(new_files, self.folder, decoder))
+        with small_batches(new_files.sparkSession):
+            checked = self.checks.commit(check_and_stage(new_files, self.folder, decoder))
         valid = checked.where("is_valid")
         named = valid.join(self._name(valid, present), "path")
         receipts = self.log.place(named, F.col("dest_name"))

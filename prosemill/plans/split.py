@@ -11,6 +11,7 @@ from prosemill.operators.ordering import sample_exactly
 from prosemill.operators.subsets import SUBSET_SIZE, assign_subsets, subset_name
 from prosemill.plans.copy_log import CopyLog
 from prosemill.plans.results import JobResult, finish, pin_settings
+from prosemill.session import small_batches
 from prosemill.sources.file_sink import RECEIPT, stage_files, write_files
 from prosemill.sources.folder_scan import open_files, with_content
 from prosemill.sources.scratch import checkpoint
@@ -44,7 +45,8 @@ def split_into_subsets(
 
     log = CopyLog(spark, destination, _PLACE)
     missing, earlier = log.divide(files)
-    staged = checkpoint(stage_files(missing, destination)).join(places.read(), "path")
+    with small_batches(missing.sparkSession):
+        staged = checkpoint(stage_files(missing, destination)).join(places.read(), "path")
     rows = log.place(staged, place_in_subset(file_name(F.col("path")))).unionByName(earlier)
 
     total, set_aside, last = rows.agg(
@@ -63,5 +65,6 @@ def copy_trial_sample(
     name = file_name(F.col("path"))
     receipts = write_files(with_content(drawn), destination, name, F.col("modified_at"))
     record = StoredTable(spark, child(destination, BOOKKEEPING, "drawn"), f"path string, {RECEIPT}")
-    rows = record.commit(receipts)
+    with small_batches(receipts.sparkSession):
+        rows = record.commit(receipts)
     return finish("sample", destination, rows, files=rows.count())

@@ -12,6 +12,7 @@ from prosemill.functions.paths import file_name, stem
 from prosemill.functions.text import decode_utf8
 from prosemill.operators.ocr_jobs import download_succeeded
 from prosemill.plans.results import JobResult, finish
+from prosemill.session import small_batches
 from prosemill.sources.file_sink import RECEIPT, write_files
 from prosemill.sources.folder_scan import list_folder, read_bytes, with_content
 from prosemill.sources.scratch import materialize
@@ -43,7 +44,8 @@ def _write_texts(texts: DataFrame, folder: str, extension: str = ".txt") -> Data
 
 def _store_receipts(job: str, folder: str, receipts: DataFrame) -> JobResult:
     written = StoredTable(receipts.sparkSession, child(folder, BOOKKEEPING, "written"), _WRITTEN)
-    rows = written.commit(receipts)
+    with small_batches(receipts.sparkSession):
+        rows = written.commit(receipts)
     files, set_aside = rows.agg(F.count("stored_path"), F.count_if("set_aside")).first()
     return finish(job, folder, rows, files=files, set_aside=set_aside)
 
@@ -124,5 +126,6 @@ def remove_braces_in_place(
     rows = materialize(stripped, "stripped-texts")
     changed = rows.where(F.col("is_new") & (F.col("groups_removed") > 0))
     journal.commit(changed.withColumn("sha256", F.sha2("final_text", 256)))
-    replaced = _write_texts(changed.withColumnRenamed("final_text", "text"), folder).count()
+    with small_batches(changed.sparkSession):
+        replaced = _write_texts(changed.withColumnRenamed("final_text", "text"), folder).count()
     return finish("remove_braces", folder, rows.drop("is_new"), replaced=replaced)

@@ -1,7 +1,8 @@
 """Writing one named file per row, from the executors.
 
 These functions return lazy receipts, and files are written when those are computed, so store them
-once. Each file appears whole or not at all, and a retried task changes nothing.
+once. Each file appears whole or not at all, and a retried task changes nothing. Compute them within
+:func:`prosemill.session.small_batches`, so that a task holds only a few files at a time.
 
 Where names come from a join, use :func:`stage_files` before it and :func:`place_files` after it.
 The bytes then go from the scan straight to the destination, and only paths are shuffled.
@@ -84,7 +85,7 @@ def _for_each_file(rows: DataFrame, folder: str, method: Callable, *arguments: C
     def process(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         destination = _Destination(root)
         for batch in batches:
-            values = zip(*(column.to_pylist() for column in batch.columns[len(names) :]))
+            values = zip(*map(_values, batch.columns[len(names) :]))
             placed = [method(destination, *row) for row in values]
             yield (
                 batch.select(names)
@@ -97,6 +98,13 @@ def _for_each_file(rows: DataFrame, folder: str, method: Callable, *arguments: C
     return rows.select(*names, *numbered).mapInArrow(process, schema)
 
 
+def _values(column: pa.Array) -> Iterable:
+    """A column's Python values. Contents are copied out of it one at a time."""
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        return (content.as_py() for content in column)
+    return column.to_pylist()
+
+
 _Outcome = tuple[str | None, bool]
 _NOTHING_TO_WRITE: _Outcome = (None, False)
 

@@ -8,7 +8,17 @@ import pytest
 from prosemill.plans import collate, split, text_files
 from prosemill.sources.folder_scan import list_folder
 from prosemill.sources.stored_table import StoredTable
-from tests.support import START, Stopped, make_pdf, make_tree, read_tree, rows_of, stop_at
+from tests.support import (
+    START,
+    Stopped,
+    file_table,
+    make_pdf,
+    make_tree,
+    read_tree,
+    rows_of,
+    stop_at,
+    watch_batches,
+)
 
 SCRAPE = {
     "a/broken.pdf": make_pdf("x")[:-9],
@@ -146,3 +156,14 @@ def test_brace_pass_strips_no_text_twice(spark, tmp_path, output):
     text_files.clean_mmd_files(spark, source, output)
     text_files.remove_braces_in_place(spark, output)
     assert read_tree(output) == once
+
+
+def test_collation_hands_python_only_a_few_files_at_a_time(spark, output):
+    contents = {f"{number}.pdf": make_pdf("x" * 500_000) for number in range(24)}
+    files = file_table(spark, contents).coalesce(1)
+    setting = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with watch_batches(files) as sizes:
+        collate.collate_pdfs(spark, files, output)
+    assert 500_000 < max(sizes.value) < 4_000_000
+    assert read_tree(output) == contents
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == setting

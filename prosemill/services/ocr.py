@@ -8,17 +8,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from prosemill.functions.paths import file_name, upload_path
+from prosemill.functions.replies import job_decision, job_id
+from prosemill.operators.execution import compute_once
 from prosemill.operators.joins import broadcast_if_small
-from prosemill.operators.ocr_jobs import (
-    download_succeeded,
-    submitted_jobs,
-    with_conversions,
-    with_decision,
-)
+from prosemill.operators.ocr_jobs import download_succeeded, with_conversions
 from prosemill.operators.ordering import latest_per_key
 from prosemill.schemas import TABLES
 from prosemill.services.calls import CallLimits, call_each, waves
@@ -33,7 +30,6 @@ OCR_OPTIONS = {"conversion_formats": {"md": True}, "rm_spaces": True}
 _LONGEST_PAUSE_SECONDS = 60.0
 # The next wave may start while one job in this many is still open.
 _WAVE_TO_STRAGGLERS = 4
-_PENDING = "pdf_id string, deadline double"
 
 
 class Converter(Protocol):
@@ -119,12 +115,18 @@ class HostedOcr:
         """Do the work that the logs lack, once per path, and then add what the logs say."""
         logs = self.logs(documents.sparkSession)
         stragglers = self.limits.tasks * self.limits.calls_per_task // _WAVE_TO_STRAGGLERS
-        pending = documents.sparkSession.createDataFrame([], _PENDING).limit(0)
+        # These expressions are slow to build, so all waves share them.
+        new_job, status = job_id(F.col("reply")), job_decision(F.col("reply"))["status"]
+        pending = None
         for wave in waves(self._open_work(documents, logs), self.limits):
-            jobs = pending.union(self._start(wave, logs)).dropDuplicates(["pdf_id"])
-            pending = self._follow(checkpoint(jobs), logs, stragglers)
-        if not pending.isEmpty():
-            self._follow(pending, logs, stragglers=0)
+            jobs = self._start(wave, logs, new_job)
+            jobs = jobs if pending is None else pending.union(jobs)
+            # Dealt as the calls will be, the jobs need no further shuffle to drop their repeats.
+            by_job = jobs.repartition(self.limits.tasks, "pdf_id").groupBy("pdf_id")
+            jobs = by_job.agg(F.min("deadline").alias("deadline"))
+            pending = self._follow(jobs, logs, status, stragglers)
+        if pending is not None:
+            self._follow(pending, logs, status, stragglers=0)
         return logs.recorded().convert(documents)
 
     def _open_work(self, documents: DataFrame, logs: OcrLogs) -> DataFrame:
@@ -149,26 +151,36 @@ class HostedOcr:
         others = work.join(in_table, in_table.columns, "left_anti")
         return uploads.unionByName(others, allowMissingColumns=True)
 
-    def _start(self, wave: DataFrame, logs: OcrLogs) -> DataFrame:
+    def _start(self, wave: DataFrame, logs: OcrLogs, new_job: Column) -> DataFrame:
         """Upload what the wave needs, and return its jobs with the time to give up on them."""
-        new_jobs = submitted_jobs(logs.submissions.commit(self._submit(wave.where("upload"))))
-        jobs = wave.where(~F.col("upload")).select("pdf_id").union(new_jobs.select("pdf_id"))
+        submitted = logs.submissions.commit(self._submit(wave.where("upload")))
+        new_jobs = compute_once(submitted, "pdf_id", new_job)
+        jobs = wave.where("NOT upload").select("pdf_id").union(new_jobs.select("pdf_id"))
         return jobs.dropna().withColumn("deadline", F.lit(time.monotonic() + self.deadline_seconds))
 
-    def _follow(self, pending: DataFrame, logs: OcrLogs, stragglers: int) -> DataFrame:
-        """Poll and download, with growing pauses, until at most that many jobs are still open."""
+    def _follow(
+        self, pending: DataFrame, logs: OcrLogs, status: Column, stragglers: int
+    ) -> DataFrame | None:
+        """Poll and download, with growing pauses, until at most that many jobs are still open.
+
+        Returns those, if there are any. The answers are counted while they are saved, so a step
+        with nothing to do costs no Spark job.
+        """
         pause = self.poll_seconds
+        is_completed, is_open = status == "completed", status.isNull()
+        counts = F.count_if(is_completed).alias("completed"), F.count_if(is_open).alias("open")
         while True:
-            polled_at = time.monotonic()
-            answers = with_decision(logs.polls.commit(self._poll(pending)))
-            completed = answers.where(F.col("decision.status") == "completed").select("pdf_id")
-            if not completed.isEmpty():
-                logs.downloads.commit(self._fetch(completed))
-            undecided = answers.where(F.col("decision").isNull())
+            polled_at, polled = time.monotonic(), Observation()
+            answers = logs.polls.commit(self._poll(pending).observe(polled, *counts))
+            found = polled.get
+            if found["completed"]:
+                logs.downloads.commit(self._fetch(answers.where(is_completed).select("pdf_id")))
+            if not found["open"]:
+                return None
             in_time = pending.where(F.col("deadline") > polled_at)
-            pending = checkpoint(in_time.join(undecided, "pdf_id", "left_semi"))
-            if pending.count() <= stragglers:
-                return pending
+            pending = checkpoint(in_time.join(answers.where(is_open), "pdf_id", "left_semi"))
+            if (still_open := pending.count()) <= stragglers:
+                return pending if still_open else None
             time.sleep(pause)
             pause = min(2 * pause, _LONGEST_PAUSE_SECONDS)
 

@@ -169,3 +169,21 @@ def test_job_that_hangs_does_not_hold_up_later_waves(spark, tmp_path):
     converted = service.convert(files.selectExpr("path AS pdf_path"))
     assert len(service.logs(spark).submissions.commits()) > 1
     assert rows_of(converted, "outcome") == [("converted",)] * 9
+
+
+def test_a_further_wave_costs_only_the_jobs_that_save_its_three_steps(spark, tmp_path):
+    def spark_jobs(waves):
+        contents = {f"{number}.pdf": make_pdf("a") for number in range(2 * waves)}
+        files, folder = file_table(spark, contents).coalesce(1), tmp_path / str(waves)
+        limits = replace(QUICK, tasks=2, calls_per_task=1)
+        service = HostedOcr(FakeOcr(folder).connect, f"{folder}-log", files, limits=limits)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(folder))
+        try:
+            converted = service.convert(files.selectExpr("path AS pdf_path"))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert rows_of(converted, "outcome") == [("converted",)] * len(contents)
+        assert len(service.logs(spark).submissions.commits()) == waves
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(folder)))
+
+    assert spark_jobs(2) - spark_jobs(1) <= 6

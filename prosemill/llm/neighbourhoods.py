@@ -164,8 +164,10 @@ def linked_components(
     )
     tiles = F.transform(own_blocks, lambda block: _seat(block, block))
     seats = members.withColumns({"component": F.col("id"), "tiles": tiles})
-    links = _verify(seats, items, matcher, True, pooled)
-    components = connected_components(links.drop("similarity"))
+    # Matching and contracting in one task would take two Python workers per core. An executor keeps
+    # them all and uses them in turn, so each would come to hold the models of every later step.
+    links = store(_verify(seats, items, matcher, True, pooled).drop("similarity"), "block-links")
+    components = connected_components(links)
 
     if (seats := _stray_seats(members, components)) is None:
         return components

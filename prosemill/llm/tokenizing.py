@@ -23,7 +23,8 @@ from prosemill.llm.expressions import text_or_empty
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_CHUNK_BYTES = 8 << 20
+# Encoding a chunk takes many times its size, and its ids go back to the JVM as one batch.
+_CHUNK_BYTES = 2 << 20
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _PLAIN_WORD = "^[a-z]{1,52}$"

@@ -1,8 +1,11 @@
+import os
 import random
 import re
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 
 from prosemill.llm import jaccard_join
 from prosemill.llm.jaccard_join import keep_one_per_class, similar_pairs, similarity_classes
@@ -62,6 +65,25 @@ def test_classes_equal_comparing_all_pairs(spark, texts, rule, block):
     assert rows_of(result) == [(n, len(own), classes[n]) for n, own in enumerate(sets)]
 
 
+def test_no_task_needs_a_second_python_worker(spark, monkeypatch):
+    original = prose(random.Random(19), 100)
+    docs = documents(spark, [original, f"{original} more", "other words"])
+    used = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    map_in_arrow = type(docs).mapInArrow
+
+    def watched_map(rows, function, schema):
+        def watched(batches):
+            used.add([(TaskContext.get().taskAttemptId(), os.getpid())])
+            return function(batches)
+
+        return map_in_arrow(rows, watched, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched_map)
+    assert rows_of(similarity_classes(docs), "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
+    tasks = [task for task, _ in set(used.value)]
+    assert tasks and len(tasks) == len(set(tasks))
+
+
 def test_pairs_are_all_links_between_different_sets(spark, texts):
     sets = [shingle_set(text, 5) for text in texts]
     first = [sets.index(own) if own else n for n, own in enumerate(sets)]

@@ -1,7 +1,10 @@
 import random
 from collections import defaultdict
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -71,6 +74,15 @@ def test_pieces_equal_encoding_each_whole_text(spark, monkeypatch, name):
     assert rows_of(pieces) == plain_pieces(enumerate(texts), name, longest=16)
 
 
+def test_a_large_batch_of_texts_is_encoded_a_little_at_a_time():
+    definition = Path(tokenizer_file(TOKENIZER)).read_text(encoding="utf-8")
+    shared = SimpleNamespace(value={"definition": definition})
+    batch = pa.record_batch({"doc_id": range(600), "text": ["a " * 5_000] * 600})
+    parts = list(tokenizing._pieces(shared, 2048, 0, iter([batch])))
+    assert sum(sum(part["length"].to_pylist()) for part in parts) == 600 * 5_001
+    assert max(part.nbytes for part in parts) < 5_000_000
+
+
 def test_sequences_hold_every_piece_at_its_offset_as_the_plain_method_packs_them(spark):
     rng = random.Random(8)
     texts = [prose(rng, rng.randint(0, 40)) for _ in range(400)] + ["a hot text"] * 200
